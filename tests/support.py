@@ -28,7 +28,7 @@ def arrow_table(schema: StructType | str, rows: Iterable[Sequence | dict]) -> pa
 
 def frame(schema: StructType | str, rows: Iterable[Sequence | dict]) -> DataFrame:
     """Build a DataFrame in the active session, without starting Python workers."""
-    return SparkSession.active().createDataFrame(arrow_table(schema, rows))
+    return SparkSession.active().createDataFrame(arrow_table(schema, rows), schema)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -70,6 +70,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: object) -> None:
-    """Compare a result with a DuckDB statement over the feeds of a folder."""
+    """Compare a result with a DuckDB statement over a folder of feeds. It must give rows."""
     with database(folder) as connection:
-        assert_same_table(result.toArrow(), connection.sql(statement).to_arrow_table())
+        expected = connection.sql(statement).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_table(result.toArrow(), expected)

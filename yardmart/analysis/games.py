@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardmart.functions.numbers import share
-from yardmart.model import GAME, TEAM_SEASON, WEEK
+from yardmart.model import GAME, SIDE, TEAM_SEASON, WEEK
 from yardmart.weeks import in_regular_season
 
 
@@ -55,38 +55,49 @@ def result() -> Column:
     return F.when(scored > conceded, 1.0).when(scored == conceded, 0.5).otherwise(0.0)
 
 
-def box_scores(schedule: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give each played game both sides' total yards and pass shares; null for a side without lines.
+def box_scores(schedule: DataFrame, yards: DataFrame) -> DataFrame:
+    """Give each played game both sides' total yards and pass shares; null for a side without any.
 
-    ``lines`` must be free of repeats. A line does not say who was at home, so it is offered to
-    the fixture both ways, and the schedule's score shows which one was played. One aggregate
-    then does the work of two outer joins, and does it for streams as well, where an outer join
-    would need a limit on lateness.
+    ``yards`` has ``team_pass_yards`` and ``team_total_yards`` per side, whole or in parts. Scores
+    and yards meet in one aggregate per pair of teams. That does the work of two outer joins in
+    one shuffle, and does it for streams too, where an outer join needs a limit on lateness.
     """
-    offered = lines.where("team != opponent").selectExpr(
-        *WEEK,
-        "passing_yards",
-        "passing_yards + rushing_yards AS yards",
-        "stack(2, team, opponent, 'home', opponent, team, 'away') AS (home_team, away_team, end)",
-    )
-
-    def summed(name: str, end: str) -> Column:
-        return F.sum(F.when(F.col("end") == end, F.col(name)))
+    home_sides = _reported(schedule).toDF(*SIDE, "score")
+    gains = yards.select(*SIDE, "team_pass_yards", "team_total_yards")
+
+    def side(own: Column) -> Column:
+        total = F.sum(F.when(own, F.col("team_total_yards")))
+        passing = F.sum(F.when(own, F.col("team_pass_yards")))
+        return F.struct(
+            F.max(F.when(own, F.col("score"))).alias("score_at_home"),
+            total.alias("total_yards"),
+            share(passing, total).alias("pass_share"),
+        )
 
-    ends = ("home", "away")
-    totals = {f"{end}_total_yards": summed("yards", end) for end in ends}
-    shares = {
-        f"{end}_pass_share": share(summed("passing_yards", end), summed("yards", end))
-        for end in ends
-    }
-    figures = {**totals, **shares}
+    pair = [F.least("team", "opponent").alias("one"), F.greatest("team", "opponent").alias("other")]
+    first = F.col("team") < F.col("opponent")
     return (
-        _reported(schedule)
-        .unionByName(offered, allowMissingColumns=True)
-        .groupBy(*GAME)
-        .agg(F.max("score").alias("score"), *[value.alias(name) for name, value in figures.items()])
-        .where("score IS NOT NULL")
-        .select(*GAME, "score.*", *figures)
+        home_sides.unionByName(gains, allowMissingColumns=True)
+        .groupBy(*pair, *WEEK)
+        .agg(side(first).alias("its_side"), side(~first).alias("other_side"))
+        .selectExpr(
+            *WEEK,
+            """
+            stack(2,
+                one, other, its_side, other_side,
+                other, one, other_side, its_side
+            ) AS (home_team, away_team, home, away)
+            """,
+        )
+        .where("home.score_at_home IS NOT NULL")
+        .selectExpr(
+            *GAME,
+            "home.score_at_home.*",
+            "home.total_yards AS home_total_yards",
+            "away.total_yards AS away_total_yards",
+            "home.pass_share AS home_pass_share",
+            "away.pass_share AS away_pass_share",
+        )
     )
 
 

@@ -24,9 +24,9 @@ def whole_part(text: Column) -> Column:
     such as 0.99999999999999999999 to 1.
     """
     digits, point = _digits_and_point(text)
-    return F.when(text.rlike(_PLAIN_INTEGER), text.cast("long")).when(
-        is_number(text), F.rpad(digits, point, "0").try_cast("long")
-    )
+    sign = F.when(text.rlike("^ *-"), "-0").otherwise("0")
+    cut = F.concat(sign, F.rpad(digits, point, "0")).try_cast("long")
+    return F.when(text.rlike(_PLAIN_INTEGER), text.cast("long")).when(is_number(text), cut)
 
 
 def has_fraction(text: Column) -> Column:
@@ -36,8 +36,8 @@ def has_fraction(text: Column) -> Column:
 
 
 def _digits_and_point(text: Column) -> tuple[Column, Column]:
-    """Return a number's sign and digits, and how many of these stand before the point."""
-    mantissa = F.regexp_extract(text, r"[+-]?[0-9.]+", 0)
+    """Return a number's digits, and how many of these stand before the point."""
+    mantissa = F.regexp_extract(text, r"[0-9.]+", 0)
     exponent = F.regexp_substr(text, F.lit(r"(?<=[eE])[+-]?[0-9]+")).cast("double")
     point = F.length(F.substring_index(mantissa, ".", 1)) + F.zeroifnull(exponent)
     within_reach = F.greatest(F.lit(0), F.least(point, F.length(text) + _DIGITS_IN_A_LONG))

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yardmart.functions.aggregates import sum_if
 from yardmart.model import TEAM_SEASON
 from yardmart.runtime import checkpoint, scratch_table
 
@@ -29,21 +30,22 @@ def opponent_adjusted_yards(
     """
     if penalty <= 0:
         raise ValueError("Without a positive penalty the ratings are not unique.")
-    games = checkpoint(metrics.select("season", "team", "opponent", "team_total_yards"))
-    # One row per season is broadcast.
-    means = F.broadcast(games.groupBy("season").agg(F.avg("team_total_yards").alias("mean")))
-    terms = scratch_table(_equation_terms(games.join(means, "season"), penalty))
-    stride = _over_relaxation(terms)
-    effects = terms.where("own AND unknown = 'offense'").selectExpr(
-        *TEAM_SEASON, "0D AS offense", "0D AS defense"
+    meetings = checkpoint(
+        metrics.groupBy(*TEAM_SEASON, "opponent").agg(
+            F.count("*").alias("games"), F.sum("team_total_yards").alias("yards")
+        )
     )
+    teams = checkpoint(_numbered_teams(meetings, penalty))
+    terms = scratch_table(_equation_terms(meetings, teams))
+    stride = _over_relaxation(terms)
+    effects = teams.selectExpr("id", "0D AS offense", "0D AS defense")
     for _ in range(0, max_sweeps, _SWEEPS_PER_CHECKPOINT):
         for _ in range(_SWEEPS_PER_CHECKPOINT):
             effects = _relax(effects, terms, "offense", "defense", stride)
             effects = _relax(effects, terms, "defense", "offense", stride)
         effects = checkpoint(effects)
         if effects.where(F.col("moved") > tolerance).isEmpty():
-            return effects.join(means, "season").selectExpr(
+            return effects.join(teams.select("id", *TEAM_SEASON, "mean"), "id").selectExpr(
                 *TEAM_SEASON,
                 "mean + offense AS adjusted_offense",
                 "mean + defense AS adjusted_defense",
@@ -51,46 +53,74 @@ def opponent_adjusted_yards(
     raise RuntimeError(f"The ratings were still moving after {max_sweeps} sweeps.")
 
 
-def _equation_terms(games: DataFrame, penalty: float) -> DataFrame:
+def _numbered_teams(meetings: DataFrame, penalty: float) -> DataFrame:
+    """Give each team and season an ``id`` to join on, and the constants of its two equations.
+
+    ``weight`` is an unknown's games plus the penalty, and ``base`` its value if all others are 0.
+    """
+    # One row per season is broadcast.
+    means = meetings.groupBy("season").agg(F.expr("sum(yards) / sum(games) AS mean"))
+    ends = meetings.join(F.broadcast(means), "season").selectExpr(
+        "season",
+        "mean",
+        "games",
+        "yards - games * mean AS surplus",
+        "stack(2, 'offense', team, 'defense', opponent) AS (unknown, team)",
+    )
+
+    def constants(unknown: str) -> Column:
+        own = F.col("unknown") == unknown
+        weight = sum_if(own, F.col("games")) + float(penalty)
+        base = sum_if(own, F.col("surplus")) / weight
+        return F.struct(weight.alias("weight"), base.alias("base")).alias(unknown)
+
+    teams = ends.groupBy(*TEAM_SEASON, "mean").agg(constants("offense"), constants("defense"))
+    return teams.withColumn("id", F.monotonically_increasing_id())
+
+
+def _equation_terms(meetings: DataFrame, teams: DataFrame) -> DataFrame:
     """Write each team's ``unknown`` as a sum of ``base - pull * <the source's other unknown>``.
 
-    There is a term per game. A further one, marked ``own``, has the team itself as its source
+    There is a term per opponent. A further one, marked ``own``, has the team itself as its source
     and brings its present values along, so that an update reads the ratings only once.
     """
-    ends = games.selectExpr(
-        "season",
-        "team_total_yards - mean AS surplus",
-        "stack(2, 'offense', team, opponent, 'defense', opponent, team) AS (unknown, team, source)",
+    own_terms = teams.selectExpr(
+        "stack(2, 'offense', offense.base, 'defense', defense.base) AS (unknown, base)",
+        "id",
+        "id AS source",
+        "0D AS pull",
+        "true AS own",
     )
-    unknowns = (
-        ends.groupBy(*TEAM_SEASON)
-        .agg(F.expr("count_if(unknown = 'offense') AS offense"), F.count("*").alias("both"))
+    attackers = teams.selectExpr(*TEAM_SEASON, "id AS attacker", "offense")
+    defenders = teams.selectExpr("season", "team AS opponent", "id AS defender", "defense")
+    opponent_terms = (
+        meetings.join(attackers, list(TEAM_SEASON))
+        .join(defenders, ["season", "opponent"])
         .selectExpr(
-            *TEAM_SEASON,
-            "stack(2, 'offense', offense, 'defense', both - offense) AS (unknown, games)",
+            """
+            stack(2,
+                'offense', attacker, defender, games / offense.weight,
+                'defense', defender, attacker, games / defense.weight
+            ) AS (unknown, id, source, pull)
+            """,
+            "0D AS base",
+            "false AS own",
         )
     )
-    pull = 1 / (F.col("games") + penalty)
-    game_terms = ends.join(unknowns, [*TEAM_SEASON, "unknown"]).select(
-        *TEAM_SEASON, "unknown", "source", F.col("surplus") * pull, pull, F.lit(False)
-    )
-    own_terms = unknowns.selectExpr(
-        *TEAM_SEASON, "unknown", "team AS source", "0D AS base", "0D AS pull", "true AS own"
-    )
-    return own_terms.union(game_terms)
+    return own_terms.unionByName(opponent_terms)
 
 
 def _over_relaxation(terms: DataFrame) -> float:
     """The best factor to overshoot by, from a bound on how slowly plain sweeps could converge."""
     defense_pulls = (
         terms.where("unknown = 'defense'")
-        .groupBy("season", F.col("team").alias("source"))
+        .groupBy(F.col("id").alias("source"))
         .agg(F.sum("pull").alias("onward"))
     )
     (slowest,) = (
         terms.where("unknown = 'offense'")
-        .join(defense_pulls, ["season", "source"])
-        .groupBy(*TEAM_SEASON)
+        .join(defense_pulls, "source")
+        .groupBy("id")
         .agg(F.expr("sum(pull * onward) AS rate"))
         .agg(F.max("rate"))
         .first()
@@ -98,14 +128,18 @@ def _over_relaxation(terms: DataFrame) -> float:
     return 2 / (1 + math.sqrt(1 - (slowest or 0.0)))
 
 
-def _relax(effects: DataFrame, terms: DataFrame, solved: str, held: str, stride: float) -> DataFrame:
+def _relax(
+    effects: DataFrame, terms: DataFrame, solved: str, held: str, stride: float
+) -> DataFrame:
     """Move every ``solved`` effect ``stride`` times the way to its best value for the ``held``."""
     present = f"max(if(own, {solved}, NULL))"
     step = f"{stride!r}D * (sum(base - pull * {held}) - {present})"
+    # The effects arrive partitioned by id, so a hash join neither moves nor sorts them.
     return (
-        effects.withColumnRenamed("team", "source")
-        .join(terms.where(f"unknown = '{solved}'"), ["season", "source"])
-        .groupBy(*TEAM_SEASON)
+        effects.withColumnRenamed("id", "source")
+        .hint("shuffle_hash")
+        .join(terms.where(f"unknown = '{solved}'"), "source")
+        .groupBy("id")
         .agg(
             F.expr(f"{present} + {step} AS {solved}"),
             F.expr(f"max(if(own, {held}, NULL)) AS {held}"),

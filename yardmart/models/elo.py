@@ -6,6 +6,8 @@ sequential: every team sends its rating to its opponents and updates its own, in
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,23 +29,21 @@ def elo_ratings(
     what the ratings before that week predicted; a lead of ``scale`` means odds of ten to one.
     """
     sides = scratch_table(game_sides(games).select(*SIDE, result().alias("result")), ["week"])
-    teams = sides.select(*TEAM_SEASON).distinct()
-    ratings = teams.withColumns(
-        {"rating": F.lit(float(start)), "history": F.array().cast(_HISTORY)}
-    )
-    for week in REGULAR_SEASON:
-        ratings = _play_week(ratings, sides, week, k_factor, scale)
-        if week % _WEEKS_PER_CHECKPOINT == 0:
-            ratings = checkpoint(ratings)
-    return ratings.select(*TEAM_SEASON, F.inline("history")).select(
-        *TEAM_WEEK, "rating_before", "rating_after"
-    )
+    ratings = sides.select(*TEAM_SEASON).distinct().withColumn("rating", F.lit(float(start)))
+    histories = []
+    for skipped in range(0, len(REGULAR_SEASON), _WEEKS_PER_CHECKPOINT):
+        ratings = ratings.withColumn("history", F.array().cast(_HISTORY))
+        for week in REGULAR_SEASON[skipped : skipped + _WEEKS_PER_CHECKPOINT]:
+            ratings = _play_week(ratings, sides, week, k_factor, scale)
+        ratings = checkpoint(ratings)
+        histories.append(ratings.select(*TEAM_SEASON, F.inline("history")))
+    return reduce(DataFrame.union, histories).select(*TEAM_WEEK, "rating_before", "rating_after")
 
 
 def _play_week(
     ratings: DataFrame, sides: DataFrame, week: int, k_factor: float, scale: float
 ) -> DataFrame:
-    """Advance each team's ``rating``, and extend its ``history`` of at most 18 weeks."""
+    """Advance each team's ``rating``, and extend its ``history`` since the last checkpoint."""
     # Each row yields the team's own state, and a note to its opponent about their game.
     notes = (
         ratings.join(sides.where(f"week = {week}"), list(TEAM_SEASON), "left")

@@ -42,8 +42,11 @@ def comparable_groups(schedule: DataFrame) -> DataFrame:
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     """Choose for each team the ``target`` with the lowest lot among it and its opponents."""
     # Lots are hashes, so a task that runs again draws the same ones.
-    lots = [f"struct(xxhash64({seed}, {end}) AS lot, {end} AS code)" for end in ("team", "opponent")]
-    return links.groupBy(*TEAM_SEASON).agg(F.expr(f"min(least({', '.join(lots)})).code AS target"))
+    lots = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("code"))
+        for end in ("team", "opponent")
+    ]
+    return links.groupBy(*TEAM_SEASON).agg(F.min(F.least(*lots))["code"].alias("target"))
 
 
 def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from yardmart.model import DEFAULT_THRESHOLDS, SIDE, Thresholds
 from yardmart.operators import marts
 from yardmart.operators.normalize import conform_lines
-from yardmart.operators.periods import summable
+from yardmart.operators.repeats import summable
 from yardmart.weeks import Weeks
 
 
@@ -30,13 +30,10 @@ class FeedMarts:
         """Open a raw feed, for the given weeks or for every regular season."""
         return cls(conform_lines(stats, weeks))
 
-    def yard_lines(self) -> DataFrame:
-        """Rows of passing and rushing yards per side, whose sums count every line once."""
-        return summable(self.lines, SIDE, list(marts.YARD_SUMS))
-
     def metrics(self, sums: Mapping[str, str] = marts.METRIC_SUMS) -> DataFrame:
         """The rows of ``core_team_week_metrics``."""
-        return marts.team_week_metrics(summable(self.lines, SIDE, list(sums)), sums)
+        lines = self.lines.drop("player_total_yards_official")
+        return marts.team_week_metrics(summable(lines, SIDE, list(sums)), sums)
 
     def yards(self) -> DataFrame:
         """Each side's passing, rushing and total yards, with its pass share."""

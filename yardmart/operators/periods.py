@@ -6,9 +6,7 @@ football a team, a week, a season and the players.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,19 +25,6 @@ def rolling_std(total: str, history: WindowSpec, rows: int = ROLLING_ROWS) -> Co
     return F.stddev_samp(total).over(history.rowsBetween(1 - rows, 0))
 
 
-def summable(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Reduce rows to keys and amounts whose sums count each distinct row once.
-
-    This is a cheaper ``distinct()`` for rows that will only be summed. A row whose amounts are
-    all zero adds nothing however often it comes, so what tells it from other such rows is
-    dropped, and they merge before the shuffle.
-    """
-    others = [name for name in rows.columns if name not in (*keys, *amounts)]
-    adds_something = reduce(operator.or_, (F.col(name) != 0 for name in amounts))
-    identity = F.when(adds_something, F.struct(*others)).alias("identity")
-    return rows.select(*keys, *amounts, identity).distinct().drop("identity")
-
-
 def period_mart(
     facts: DataFrame,
     series: Sequence[str],

@@ -15,7 +15,7 @@ from yardmart.weeks import FIRST_WEEK, LAST_WEEK, MAX_WEEKS, Weeks
 DEVIATION_TOLERANCE = 1e-6
 
 
-def _rejection() -> Column:
+def rejection() -> Column:
     """Why a request cannot be applied; null for a valid one."""
     first, last = F.col("first_week"), F.col("last_week")
     return (
@@ -25,15 +25,10 @@ def _rejection() -> Column:
     )
 
 
-def rejected_requests(requests: DataFrame) -> DataFrame:
-    """List the requests that change nothing, each with its ``reason``."""
-    return requests.withColumn("reason", _rejection()).where("reason IS NOT NULL")
-
-
 def requests_in_force(requests: DataFrame) -> DataFrame:
     """Give each requested week the ``request_id`` of the last valid request that covers it."""
     return (
-        requests.where(_rejection().isNull())
+        requests.where(rejection().isNull())
         .withColumn("week", F.explode(F.sequence("first_week", "last_week")))
         .groupBy(*WEEK)
         .agg(F.max(F.struct("requested_at", "request_id"))["request_id"].alias("request_id"))

@@ -1,12 +1,12 @@
-"""One current line per player and game, where the core table keeps every revision."""
+"""Revised lines, which the core table keeps side by side: the current one, and the history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardmart.model import MEASURES, TEAM_WEEK
-from yardmart.operators.normalize import conform_lines
+from yardmart.operators.normalize import conform_lines, official_total_yards
 
 PLAYER_GAME = (*TEAM_WEEK, "player_id")
 
@@ -32,3 +32,29 @@ def latest_lines(published: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("published_at", *MEASURES)).alias("latest"))
         .select(*PLAYER_GAME, *[f"latest.{name}" for name in (*MEASURES, "published_at")])
     )
+
+
+def revision_history(published: DataFrame) -> DataFrame:
+    """List every version of the lines that were revised, with the span in which it was newest.
+
+    A version is one set of measures, dated by its first publication, so sending it again adds
+    none. ``yards_change`` is the difference in official yards from the version before.
+    """
+    versions = published.groupBy(*PLAYER_GAME, *MEASURES).agg(
+        F.min("published_at").alias("valid_from")
+    )
+    in_order = Window.partitionBy(*PLAYER_GAME).orderBy("valid_from", *MEASURES)
+    yards = official_total_yards()
+    return (
+        versions.select(
+            *PLAYER_GAME,
+            F.row_number().over(in_order).alias("version"),
+            *MEASURES,
+            "valid_from",
+            F.lead("valid_from").over(in_order).alias("valid_until"),
+            (yards - F.lag(yards).over(in_order)).alias("yards_change"),
+            F.lead(F.lit(False), default=True).over(in_order).alias("is_last"),
+        )
+        .where("version > 1 OR NOT is_last")
+        .drop("is_last")
+    )

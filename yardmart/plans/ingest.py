@@ -72,7 +72,7 @@ def _set_aside(
     store: Store, table: Table, findings: DataFrame, files: DataFrame, seasons: list[int]
 ) -> None:
     """Replace the findings about these files, and keep those about files ingested earlier."""
-    stored = store.read_optional(table, Weeks.of(seasons))
+    stored = store.read_optional(table)
     if stored is not None:
         findings = findings.unionByName(stored.join(files.select("file_id"), "file_id", "anti"))
     store.replace_seasons(table, findings, seasons)

@@ -14,11 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from yardmart.model import DEFAULT_THRESHOLDS, GAMES, LINES, METRICS, Thresholds
-from yardmart.operators.marts import team_week_metrics
+from yardmart.model import DEFAULT_THRESHOLDS, GAMES, LINES, Thresholds
 from yardmart.operators.normalize import normalize_games, normalize_player_stats
 from yardmart.operators.reloads import Corrections
-from yardmart.plans.refresh import refresh_marts, write_reports
+from yardmart.plans.refresh import refresh_marts, refresh_metrics, write_reports
 from yardmart.runtime import run_together
 from yardmart.sources.files import Location
 from yardmart.sources.store import DriftPolicy, Store
@@ -78,17 +77,14 @@ class Load:
         )
 
     def _write_metrics(self) -> None:
-        self.store.replace_weeks(METRICS, team_week_metrics(self._stored_lines()), self.weeks)
+        refresh_metrics(self.store, self.weeks)
 
     def _write_marts(self) -> None:
-        refresh_marts(self.store, self._stored_lines(), self.weeks, self.thresholds)
+        refresh_marts(self.store, self.store.read(LINES, self.weeks), self.weeks, self.thresholds)
 
     def _write_reports(self) -> None:
         write_reports(self.store, self.weeks, self.report_folder, self.thresholds)
 
-    def _stored_lines(self) -> DataFrame:
-        return self.store.read(LINES, self.weeks)
-
     def _finished(self, run_id: str, stage: str) -> bool:
         marker = self._marker(run_id, stage)
         noted = marker.read_text() if marker.exists() else ""

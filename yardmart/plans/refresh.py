@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from yardmart.model import DEFAULT_THRESHOLDS, INSIGHTS, METRICS, VOLATILITY, Thresholds
+from yardmart.model import DEFAULT_THRESHOLDS, INSIGHTS, LINES, METRICS, VOLATILITY, Thresholds
 from yardmart.operators import marts
 from yardmart.operators.feed_marts import FeedMarts
 from yardmart.operators.report import weekly_reports
@@ -16,6 +16,11 @@ from yardmart.sources.store import Store
 from yardmart.weeks import Weeks
 
 
+def refresh_metrics(store: Store, weeks: Weeks) -> None:
+    """Sum the weeks' stored lines into their metrics."""
+    store.replace_weeks(METRICS, marts.team_week_metrics(store.read(LINES, weeks)), weeks)
+
+
 def rebuild_volatility(store: Store, seasons: Sequence[int]) -> None:
     """Rebuild whole seasons from all their stored metrics.
 

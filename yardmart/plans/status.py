@@ -7,8 +7,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardmart.model import DEFAULT_THRESHOLDS, LOADED_TABLES, WEEK, Table, Thresholds
+from yardmart.model import (
+    DEFAULT_THRESHOLDS,
+    INSIGHTS,
+    LINES,
+    LOADED_TABLES,
+    METRICS,
+    SIDE,
+    VOLATILITY,
+    WEEK,
+    Table,
+    Thresholds,
+)
+from yardmart.operators import marts
+from yardmart.operators.leaderboards import comparable
 from yardmart.plans.refresh import stored_reports
+from yardmart.runtime import checkpoint
 from yardmart.sources.report_files import read_report_files
 from yardmart.sources.store import MissingTableError, Store
 from yardmart.weeks import Weeks
@@ -31,10 +45,38 @@ def inventory(store: Store) -> DataFrame:
 
     summaries = [summary(table) for table in LOADED_TABLES if store.has(table)]
     if not summaries:
-        raise MissingTableError(f"There are no tables in {store.root}; load them first.")
+        raise MissingTableError(f"{store.root} has no tables; load them first.")
     return reduce(DataFrame.union, summaries)
 
 
+def stale_weeks(store: Store, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Count, per derived table and week, the sides that no longer follow from the stored lines.
+
+    A load is not atomic across tables, and ingesting or streaming lines refreshes no mart. This
+    names the weeks that are left to refresh; a consistent store gives no rows.
+    """
+    lines = store.read(LINES)
+    metrics = checkpoint(marts.team_week_metrics(lines))
+    derived = [
+        (METRICS, metrics),
+        (INSIGHTS, marts.team_week_insights(metrics, marts.top_players(lines), thresholds)),
+        (VOLATILITY, marts.rolling_volatility(metrics)),
+    ]
+
+    def differences(table: Table, fresh: DataFrame) -> DataFrame:
+        stored = store.read(table) if store.has(table) else fresh.limit(0)
+        values = F.struct(*[comparable(name) for name in table.columns if name not in SIDE])
+        return (
+            stored.select(*SIDE, values.alias("stored"))
+            .join(fresh.select(*SIDE, values.alias("fresh")), list(SIDE), "full")
+            .where("stored IS DISTINCT FROM fresh")
+            .groupBy(F.lit(table.name).alias("table_name"), *WEEK)
+            .agg(F.count("*").alias("stale_sides"))
+        )
+
+    return reduce(DataFrame.union, [differences(table, fresh) for table, fresh in derived])
+
+
 def check_reports(
     store: Store, report_folder: object, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from yardmart.operators.normalize import (
     convert_line_values,
     resolve_line_columns,
 )
+from yardmart.operators.reloads import rejection, requests_in_force
 from yardmart.weeks import in_regular_season
 
 _YARDS = "player_total_yards_official"
@@ -113,3 +114,36 @@ def daily_arrivals(stats: DataFrame) -> DataFrame:
             F.max("published_at").alias("last_published_at"),
         )
     )
+
+
+def request_outcomes(requests: DataFrame, reloaded: DataFrame) -> DataFrame:
+    """Tell what became of each reload request, and how many of its rows were used.
+
+    ``outcome`` is ``in_force``, ``partly_superseded`` or ``superseded`` for a valid request, and
+    ``incomplete``, ``reversed`` or ``out_of_range`` for one that was rejected.
+    """
+    in_force = requests_in_force(requests).withColumn("in_force", F.lit(True))
+    usage = (
+        reloaded.groupBy("request_id", *WEEK)
+        .count()
+        .join(in_force, ["request_id", *WEEK], "full")
+        .groupBy("request_id")
+        .agg(
+            F.count("in_force").alias("weeks_in_force"),
+            F.sum("count").alias("returned_rows"),
+            sum_if(F.col("in_force"), F.col("count")).alias("used_rows"),
+        )
+    )
+    figures = usage.columns[1:]
+    outcome = (
+        F.when(rejection().isNotNull(), rejection())
+        .when(F.col("weeks_in_force") == 0, "superseded")
+        .when(F.expr("weeks_in_force <= last_week - first_week"), "partly_superseded")
+        .otherwise("in_force")
+    )
+    return (
+        requests.join(usage, "request_id", "left")
+        .fillna(0, figures)
+        .withColumn("outcome", outcome)
+        .select("request_id", "season", "first_week", "last_week", "outcome", *figures)
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmart.analysis.games import scheduled_sides
-from yardmart.model import GAMES, LINES, METRICS, SIDE, TEAM_WEEK, WEEK
+from yardmart.model import GAMES, LINES, METRICS, SIDE, TEAM_SEASON, TEAM_WEEK, WEEK
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -62,3 +62,25 @@ def reconcile_passes(metrics: DataFrame) -> DataFrame:
         "team_pass_yards - team_receiving_yards AS yard_gap",
         "team_pass_tds - team_receiving_tds AS td_gap",
     ).where("yard_gap != 0 OR td_gap != 0")
+
+
+def team_code_variants(schedule: DataFrame, metrics: DataFrame) -> DataFrame:
+    """List team codes that only the statistics use, with the sides and yards filed under them.
+
+    Codes are compared exactly everywhere else, so a padded or lower-case one splits a team in
+    two. ``likely_team`` is the scheduled code that it matches but for case and outer spaces: the
+    smallest if there are several, null if there is none.
+    """
+    scheduled = scheduled_sides(schedule).select(*TEAM_SEASON).distinct()
+    folded = F.upper(F.trim("team"))
+    likely = scheduled.groupBy("season", folded.alias("folded")).agg(
+        F.min("team").alias("likely_team")
+    )
+    return (
+        metrics.groupBy(*TEAM_SEASON)
+        .agg(F.count("*").alias("sides"), F.sum("team_total_yards").alias("total_yards"))
+        .join(scheduled, list(TEAM_SEASON), "anti")
+        .withColumn("folded", folded)
+        .join(likely, ["season", "folded"], "left")
+        .select(*TEAM_SEASON, "likely_team", "sides", "total_yards")
+    )

@@ -30,7 +30,7 @@ UNION ALL SELECT season, week, away_team, home_team, false, away_score, home_sco
 
 def game_box_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each played game's score, with both sides' yards and pass shares."""
-    return games.box_scores(game_schedule(spark, sf_dir), feed_marts(spark, sf_dir).yard_lines())
+    return games.box_scores(game_schedule(spark, sf_dir), feed_marts(spark, sf_dir).yards())
 
 
 BOX_SCORES_SQL = f"""

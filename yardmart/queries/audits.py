@@ -92,6 +92,25 @@ FROM metrics ANTI JOIN sides USING (season, week, team, opponent)
 """
 
 
+def team_code_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Team codes that the schedule does not know, each with the team that was likely meant."""
+    yards = feed_marts(spark, sf_dir).yards()
+    return tables.team_code_variants(game_schedule(spark, sf_dir), yards)
+
+
+TEAM_CODE_VARIANTS_SQL = f"""
+WITH scheduled AS (SELECT DISTINCT season, team FROM ({SCHEDULED_SIDES_SQL}))
+SELECT season, team,
+    (
+        SELECT min(team) FROM scheduled
+        WHERE season = stray.season AND upper(trim(team, ' ')) = upper(trim(stray.team, ' '))
+    ) AS likely_team,
+    count(*) AS sides, sum(team_total_yards)::BIGINT AS total_yards
+FROM ({METRICS_SQL}) AS stray ANTI JOIN scheduled USING (season, team)
+GROUP BY season, team
+"""
+
+
 def pass_receive_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sides whose passing and receiving yards or touchdowns disagree."""
     return tables.reconcile_passes(feed_marts(spark, sf_dir).metrics())

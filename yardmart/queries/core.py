@@ -12,7 +12,7 @@ from yardmart.sources.feeds import read_table
 IS_NUMBER_SQL = r"regexp_full_match({0}, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
 WHOLE_NUMBER_SQL = f"CASE WHEN {IS_NUMBER_SQL} THEN trunc({{0}}::DOUBLE)::BIGINT ELSE 0 END"
 MADE_GAME_ID_SQL = """
-season || '_W' || week || '_' || coalesce(away_team, 'None') || '_at_' || coalesce(home_team, 'None')
+printf('%d_W%d_%s_at_%s', season, week, coalesce(away_team, 'None'), coalesce(home_team, 'None'))
 """
 
 

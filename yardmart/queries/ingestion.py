@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yardmart.analysis.players import player_history
 from yardmart.model import LINES, MEASURES
+from yardmart.operators.revisions import published_lines, revision_history
 from yardmart.plans.ingest import LATEST_LINES, ingest_files, load_lines, merge_latest_lines
 from yardmart.queries.core import (
     ARCHIVE_LINES_SQL,
@@ -16,19 +17,21 @@ from yardmart.queries.core import (
 )
 from yardmart.queries.inputs import empty_store, player_stats
 from yardmart.sources.feeds import read_table
-from yardmart.sources.stat_files import audit_files, file_lines
+from yardmart.sources.stat_files import audit_files, file_lines, malformed_records
 
 # Each file as a list of header names and a list of records, each a list of field values.
 PARSED_FILES_SQL = r"""
-SELECT file_id, season, parsed[1] AS header, parsed[2:] AS body
+SELECT file_id, season, texts, parsed[1] AS header, parsed[2:] AS body
 FROM (
     SELECT file_id, season, [
+        line FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')
+        IF line != ''
+    ] AS texts, [
         [
             nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
         ]
-        FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')
-        IF line != ''
+        FOR line IN texts
     ] AS parsed
     FROM stat_files
 )
@@ -40,7 +43,8 @@ SELECT *, len(fields) != len(header) AS malformed,
         AND regexp_full_match(fields[list_position(header, 'week')], '0*([1-9]|1[0-8])')
     THEN fields[list_position(header, 'week')]::INT END AS week
 FROM (
-    SELECT file_id, season, header, unnest(body) AS fields
+    SELECT file_id, season, header, unnest(body) AS fields,
+        generate_subscripts(body, 1)::INT AS record_no, unnest(texts[2:]) AS record
     FROM ({PARSED_FILES_SQL})
     WHERE list_contains(header, 'week')
 )
@@ -72,6 +76,19 @@ FROM ({PARSED_FILES_SQL}) LEFT JOIN counts USING (file_id)
 """
 
 
+def quarantined_stat_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records that ingestion sets aside for having too many or too few fields."""
+    return malformed_records(read_table(spark, sf_dir, "stat_files"))
+
+
+MALFORMED_RECORDS_SQL = f"""
+SELECT season, file_id, record_no, len(fields)::INT AS field_count,
+    len(header)::INT AS expected_field_count, record
+FROM ({FILE_RECORDS_SQL})
+WHERE malformed
+"""
+
+
 def ingest_stat_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the fetched files into a new store, and read back the core player table."""
     store = empty_store(spark)
@@ -154,3 +171,27 @@ QUALIFY 1 = row_number() OVER (
     ORDER BY published_at DESC NULLS LAST, {", ".join(f"{name} DESC" for name in MEASURES)}
 )
 """
+
+
+def player_line_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of the lines that the source revised, and when each was the newest."""
+    return revision_history(published_lines(player_stats(spark, sf_dir)))
+
+
+LINE_REVISIONS_SQL = f"""
+SELECT season, week, team, player_id, row_number() OVER versions::INT AS version,
+    {", ".join(MEASURES)}, valid_from, lead(valid_from) OVER versions AS valid_until,
+    yards - lag(yards) OVER versions AS yards_change
+FROM (
+    SELECT season, week, team, player_id, {", ".join(MEASURES)},
+        player_total_yards_official AS yards, min(published_at) AS valid_from
+    FROM ({PUBLISHED_LINES_SQL})
+    WHERE team IS NOT NULL AND player_id IS NOT NULL
+    GROUP BY ALL
+)
+WINDOW versions AS (
+    PARTITION BY season, week, team, player_id
+    ORDER BY valid_from NULLS FIRST, {", ".join(MEASURES)}
+)
+QUALIFY count(*) OVER (PARTITION BY season, week, team, player_id) > 1
+"""

@@ -11,11 +11,12 @@ from yardmart.operators.normalize import normalize_player_stats
 from yardmart.operators.reloads import Corrections, mart_changes
 from yardmart.plans.load import load_weeks, reload_weeks
 from yardmart.plans.pack import publish_view
-from yardmart.plans.refresh import store_marts, write_reports
-from yardmart.plans.status import check_reports
+from yardmart.plans.refresh import refresh_marts, refresh_metrics, store_marts, write_reports
+from yardmart.plans.status import check_reports, stale_weeks
+from yardmart.quality.feeds import request_outcomes
 from yardmart.queries.core import LINES_SQL
 from yardmart.queries.inputs import empty_store, game_schedule, mart_store, player_stats
-from yardmart.queries.marts import MART_SQL
+from yardmart.queries.marts import MART_SQL, SIDES_SQL
 from yardmart.queries.reports import FEED_WEEKS_SQL, REPORTS_OF_WEEKS_SQL, REPORTS_SQL
 from yardmart.runtime import checkpoint, scratch_folder
 from yardmart.sources.feeds import read_table
@@ -28,7 +29,9 @@ FROM (
     FROM reload_requests
     WHERE 1 <= first_week AND first_week <= last_week AND last_week <= 18
 )
-QUALIFY row_number() OVER (PARTITION BY season, week ORDER BY requested_at DESC, request_id DESC) = 1
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY season, week ORDER BY requested_at DESC, request_id DESC
+)
 """
 
 # Followed by a statement in brackets, this has it read the corrected feed as `player_stats`.
@@ -133,3 +136,66 @@ FROM ({MART_SQL}) AS was
 FULL JOIN ({CORRECTED_MART_SQL}) AS now USING (season, week, team, opponent)
 WHERE change IS NOT NULL
 """
+
+
+def reload_request_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which reload requests were rejected, superseded or applied, and with how many rows."""
+    requests = read_table(spark, sf_dir, "reload_requests")
+    return request_outcomes(requests, read_table(spark, sf_dir, "reload_stats"))
+
+
+REQUEST_OUTCOMES_SQL = f"""
+WITH in_force AS ({REQUESTS_IN_FORCE_SQL}),
+used AS (SELECT * FROM reload_stats SEMI JOIN in_force USING (request_id, season, week))
+SELECT request_id, season, first_week, last_week,
+    CASE
+        WHEN first_week IS NULL OR last_week IS NULL THEN 'incomplete'
+        WHEN first_week > last_week THEN 'reversed'
+        WHEN first_week < 1 OR last_week > 18 THEN 'out_of_range'
+        WHEN weeks_in_force = 0 THEN 'superseded'
+        WHEN weeks_in_force = last_week - first_week + 1 THEN 'in_force'
+        ELSE 'partly_superseded'
+    END AS outcome,
+    weeks_in_force, returned_rows, used_rows
+FROM (
+    SELECT *,
+        (SELECT count(*) FROM in_force WHERE request_id = request.request_id) AS weeks_in_force,
+        (SELECT count(*) FROM reload_stats WHERE request_id = request.request_id) AS returned_rows,
+        (SELECT count(*) FROM used WHERE request_id = request.request_id) AS used_rows
+    FROM reload_requests AS request
+)
+"""
+
+
+def stale_mart_weeks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Correct the stored lines alone, as an interrupted reload would, and list the stale weeks."""
+    stats, store = player_stats(spark, sf_dir), empty_store(spark)
+    weeks = Weeks.of(seasons_in(stats))
+    store.replace_weeks(LINES, normalize_player_stats(stats), weeks)
+    refresh_metrics(store, weeks)
+    refresh_marts(store, store.read(LINES), weeks)
+    corrections, reloaded = _corrections(spark, sf_dir)
+    store.replace_weeks(LINES, normalize_player_stats(reloaded), corrections.weeks)
+    return stale_weeks(store)
+
+
+STALE_WEEKS_SQL = f"""
+WITH versions AS (
+    SELECT * FROM ({SIDES_SQL}) UNION ALL SELECT * FROM ({FROM_CORRECTED_FEED_SQL} ({SIDES_SQL}))
+), unmatched AS (
+    SELECT 'core_team_week_metrics' AS table_name, season, week, team, opponent FROM versions
+    GROUP BY season, week, team, opponent, team_pass_yards, team_rush_yards, team_receiving_yards,
+        team_pass_tds, team_rush_tds, team_receiving_tds
+    HAVING count(*) = 1
+    UNION
+    SELECT 'mart_team_week_insights', season, week, team, opponent FROM versions
+    GROUP BY season, week, team, opponent, team_total_yards, pass_share, top_player_name,
+        top_player_yards
+    HAVING count(*) = 1
+    UNION
+    SELECT 'mart_team_week_volatility', season, week, team, opponent FROM versions
+    GROUP BY season, week, team, opponent, round(rolling_std_total_yards, 6)
+    HAVING count(*) = 1
+)
+SELECT table_name, season, week, count(*) AS stale_sides FROM unmatched GROUP BY ALL
+"""

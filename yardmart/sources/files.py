@@ -21,7 +21,9 @@ class Location:
         return self._text
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self}/{name}")
+        child = Location(self.spark, f"{self}/{name}")
+        child._system = self._system
+        return child
 
     @property
     def name(self) -> str:
@@ -45,10 +47,6 @@ class Location:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
-    def is_file(self) -> bool:
-        """Whether there is a file here, as opposed to a folder or nothing."""
-        return self.exists() and self._system.getFileStatus(self._path).isFile()
-
     def children(self) -> Iterator[Location]:
         """The entries of this folder, without the hidden ones that Spark's readers skip too."""
         if not self.exists():

@@ -63,7 +63,7 @@ class Store:
         """Read the table as it is now. With ``weeks``, other weeks are not even listed."""
         schema = self._stored_schema(table)
         if schema is None:
-            raise MissingTableError(f"There is no table {table.name} in {self.root}; load it first.")
+            raise MissingTableError(f"{self.root} has no table {table.name}; load it first.")
         path = str(self._folder(table))
         reader = self.spark.read.schema(schema).option("basePath", path)
         if weeks is None:
@@ -89,16 +89,15 @@ class Store:
 
     def replace_present(self, table: Table, rows: DataFrame) -> None:
         """Replace those partitions for which ``rows`` has a row, and keep the others."""
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(str(self._folder(table)))
+        self._overwrite(table, _rebalanced(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
         # Appends share one folder for unfinished output. An attempt id of its own stops this
         # one from committing what a killed application left there.
         attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = self._writer(table, rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").parquet(str(self._folder(table)))
+        writer = self._writer(table, _rebalanced(table, rows)).mode("append")
+        writer.option("mapreduce.job.application.attempt.id", attempt).save()
 
     def _replace(
         self,
@@ -113,17 +112,21 @@ class Store:
         # an old file that outlives the write reveals such a partition without a second job.
         folders = [self._folder(table, key) for key in partitions] if self.has(table) else []
         old_files = [(folder, next(folder.children(), None)) for folder in folders]
-        self.replace_present(table, rows)
+        self._overwrite(table, _rebalanced(table, rows) if len(partitions) > 1 else rows)
         for folder, old_file in old_files:
             if old_file is not None and old_file.exists():
                 nothing = self.read(table, Weeks()).drop(*partitioning)
                 nothing.write.mode("overwrite").parquet(str(folder))
 
+    def _overwrite(self, table: Table, rows: DataFrame) -> None:
+        writer = self._writer(table, rows).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").save()
+
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         schema = self._schema_for(table, rows)
         aligned = rows if rows.schema.simpleString() == schema.simpleString() else rows.to(schema)
-        # Rebalancing merges small weeks into few files and spreads a large one over many tasks.
-        return aligned.hint("rebalance", *table.partitioning).write.partitionBy(*table.partitioning)
+        writer = aligned.write.format("parquet").option("path", str(self._folder(table)))
+        return writer.partitionBy(*table.partitioning)
 
     def _schema_for(self, table: Table, rows: DataFrame) -> StructType:
         """Return the schema to write ``rows`` with, creating or recreating the table for it."""
@@ -168,3 +171,8 @@ class Store:
             else:
                 folders.append(self._folder(table, (season,)))
         return folders
+
+
+def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
+    """Gather each partition's rows into few files, while spreading a large one over many tasks."""
+    return rows.hint("rebalance", *table.partitioning)

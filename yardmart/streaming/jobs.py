@@ -33,9 +33,9 @@ from yardmart.model import (
     schema_of,
 )
 from yardmart.operators import marts
-from yardmart.operators.feed_marts import FeedMarts
-from yardmart.operators.normalize import conform_lines, normalize_player_stats
+from yardmart.operators.normalize import conform_lines
 from yardmart.operators.reloads import Corrections
+from yardmart.operators.repeats import summable_stream, unseen_rows
 from yardmart.quality.feeds import daily_arrivals
 from yardmart.sources.store import Store
 from yardmart.streaming.sinks import Journal, StreamRun
@@ -85,9 +85,10 @@ def stream_lines(stats: DataFrame, store: Store, run: StreamRun) -> StreamingQue
     """
 
     def write(lines: DataFrame, _batch_id: int) -> None:
-        new = lines.distinct()
         if store.has(LINES):
-            new = new.subtract(store.read(LINES, Weeks.found_in(lines)))
+            new = unseen_rows(lines, store.read(LINES, Weeks.found_in(lines)), TEAM_WEEK)
+        else:
+            new = lines.distinct()
         store.append(LINES, new)
 
     return run.start(conform_lines(stats), "append", write)
@@ -98,7 +99,7 @@ def stream_insights(
 ) -> StreamingQuery:
     """Keep ``mart_team_week_insights`` current from running sums and best lines per side."""
     sides = (
-        normalize_player_stats(stats)
+        summable_stream(conform_lines(stats), marts.YARD_SUMS)
         .where("team IS NOT NULL")
         .groupBy(*SIDE)
         .agg(*marts.measure_sums(marts.YARD_SUMS), marts.best_line())
@@ -124,13 +125,14 @@ def stream_trends(stats: DataFrame, store: Store, run: StreamRun) -> StreamingQu
 
     A late line also moves the games after its own, so those weeks are repaired with it.
     """
+    lines = summable_stream(conform_lines(stats), marts.YARD_SUMS)
 
     def upsert(current: DataFrame, changed: Weeks) -> None:
         seasons = current.where(changed.whole_seasons().condition())
         trends = marts.with_change(marts.with_volatility(seasons))
         store.replace_weeks(TRENDS, trends.select(*TRENDS.columns), changed.and_later())
 
-    return Journal(FeedMarts.of(stats).metrics(marts.YARD_SUMS), SIDE, run).start(upsert)
+    return Journal(marts.team_week_metrics(lines, marts.YARD_SUMS), SIDE, run).start(upsert)
 
 
 def stream_reloads(
@@ -142,6 +144,7 @@ def stream_reloads(
     empties those that have no lines so far; later batches write only the weeks that they change.
     """
     corrections = Corrections.from_requests(requests)
+    lines = summable_stream(conform_lines(corrections.select(reloaded)), marts.METRIC_SUMS)
     unwritten = corrections.weeks
 
     def upsert(current: DataFrame, changed: Weeks) -> None:
@@ -149,18 +152,21 @@ def stream_reloads(
         store.replace_weeks(METRICS, current, changed | unwritten)
         unwritten = Weeks()
 
-    return Journal(FeedMarts.of(corrections.select(reloaded)).metrics(), SIDE, run).start(upsert)
+    return Journal(marts.team_week_metrics(lines), SIDE, run).start(upsert)
 
 
 def stream_box_scores(
     schedule: DataFrame, stats: DataFrame, store: Store, run: StreamRun
 ) -> StreamingQuery:
     """Keep ``mart_game_box_scores`` current from two streams, whichever has a game first."""
+    yards = summable_stream(conform_lines(stats), marts.YARD_SUMS).withColumnsRenamed(
+        {"passing_yards": "team_pass_yards", "player_total_yards_official": "team_total_yards"}
+    )
 
     def upsert(current: DataFrame, changed: Weeks) -> None:
         store.replace_weeks(BOX_SCORES, current, changed)
 
-    return Journal(box_scores(schedule, FeedMarts.of(stats).yard_lines()), GAME, run).start(upsert)
+    return Journal(box_scores(schedule, yards), GAME, run).start(upsert)
 
 
 def stream_arrivals(stats: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:

@@ -22,15 +22,17 @@ class Recording:
     """
 
     def __init__(self, table: DataFrame, schema: StructType, deliveries: int = DELIVERIES) -> None:
-        folder = scratch_folder(table.sparkSession)
+        spark = table.sparkSession
+        folder = scratch_folder(spark)
         waiting, self._landing = folder / "waiting", folder / "landing"
-        rows_per_file = max(math.ceil(table.count() / deliveries), 1)
+        least_files = deliveries * spark.sparkContext.defaultParallelism
+        rows_per_file = max(math.ceil(table.count() / least_files), 1)
         table.to(schema).write.option("maxRecordsPerFile", rows_per_file).parquet(str(waiting))
         files = sorted(waiting.children(), key=str)
         ends = [math.ceil(len(files) * part / deliveries) for part in range(deliveries + 1)]
         self._deliveries = [files[start:end] for start, end in zip(ends, ends[1:]) if start < end]
         self._landing.make_folder()
-        self.stream = watch_folder(table.sparkSession, self._landing, schema)
+        self.stream = watch_folder(spark, self._landing, schema)
 
     @property
     def finished(self) -> bool:

@@ -5,17 +5,32 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardmart.model import Table
-from yardmart.runtime import default_settings
+from yardmart.runtime import on_one_machine, session_settings
 from yardmart.sources.store import Store
 from yardmart.weeks import Weeks
 
-# No line is ever too late, so state is never evicted. It belongs on disk, not on the heap.
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No line is ever too late, so state is never evicted and belongs on disk, not on the heap.
+# Counting its rows would cost a further read for every write.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings to start a stream with. The session's own choice of state store is kept."""
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    if on_one_machine(spark):
+        # Each partition opens a state store of its own, and Spark cannot merge the small ones.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 @dataclass(frozen=True)
@@ -36,7 +51,6 @@ class StreamRun:
         self, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Hand each batch to ``write``, which must be safe to repeat for the same batch."""
-        spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
             rows.writeStream.outputMode(mode)
@@ -44,11 +58,7 @@ class StreamRun:
             .trigger(**trigger)
             .foreachBatch(write)
         )
-        settings = {
-            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        }
-        with default_settings(spark, settings):
+        with session_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
             return writer.start()
 
 
