@@ -5,13 +5,14 @@ import math
 from datetime import date
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame
 from yardmart.functions.aggregates import commonest, sum_if
 from yardmart.functions.csv import field_value, split_fields, text_lines
 from yardmart.functions.numbers import has_fraction, share, whole_amount, whole_part
-from yardmart.functions.text import as_percent, iso_date, with_decimals
+from yardmart.functions.text import fill, iso_date
 
 NUMBERS = [
     *["0", "-0", "+5", " 7 ", "007", "12.0", "12.7", "-3.8", ".5", "-.5", "5.", "1e2", "1E+2"],
@@ -62,12 +63,17 @@ def test_only_real_dates_in_exact_iso_form_are_read():
 def test_printing_agrees_with_python():
     ratios = [part / whole for whole in (8, 40, 200, 400, 1000, 2000) for part in range(-250, 2100)]
     ratios += [1234567.891, -1e-9]
+    template = "{value:.2f}, {value:.1f} or {value:.0%}"
+    expected = [template.format(value=ratio) for ratio in ratios]
+    assert evaluate(lambda _: fill(template), "double", ratios) == expected
 
-    def printed(value):
-        return F.array(with_decimals(value, 2), with_decimals(value, 1), as_percent(value))
 
-    expected = [[f"{ratio:.2f}", f"{ratio:.1f}", f"{ratio * 100:.0f}%"] for ratio in ratios]
-    assert evaluate(printed, "double", ratios) == expected
+def test_text_is_filled_in_as_it_is():
+    names, template = [None, "", " %s {x} \\ ' "], "100% {{{value}}} no. {at:02d}"
+    expected = [template.format(value=name, at=at) for at, name in enumerate(names)]
+    assert evaluate(lambda _: fill(template), "string", names) == expected
+    with pytest.raises(ValueError, match="format"):
+        fill("{value:>10}")
 
 
 def test_text_lines_skip_the_byte_order_mark_and_empty_lines():

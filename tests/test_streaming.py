@@ -171,6 +171,11 @@ def test_the_newest_request_wins_even_if_older_lines_come_last(spark, tmp_path,
         jobs.stream_reloads(reloaded.stream, requests, store, run).awaitTermination()
     assert rows_of(store.read(METRICS), "week", "team_total_yards") == [(1, 30), (3, 1)]
 
+    newer = requests.union(frame(odd_feeds.REQUESTS, [(3, datetime(2026, 1, 3), 2025, 1, 1)]))
+    reloaded.drop([line(1, "p1", 10, 3)])
+    jobs.stream_reloads(reloaded.stream, newer, store, run).awaitTermination()
+    assert rows_of(store.read(METRICS), "week", "team_total_yards") == [(1, 10), (3, 1)]
+
 
 def test_a_replay_delivers_every_row_once_in_several_batches(run, lines):
     table = frame(odd_feeds.STATS, lines)

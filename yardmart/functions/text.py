@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from string import Formatter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,21 +17,31 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def with_decimals(value: Column | str, places: int) -> Column:
-    """Print a double with a fixed number of decimals, halves to even, without separators.
+def fill(template: str) -> Column:
+    """Fill a template from the row's columns, as ``str.format`` would from its arguments.
 
-    ``format_string`` would print 0.625 as 0.63, and ``format_number`` with a digit count adds
-    thousands separators, so this uses the pattern form of ``format_number``.
+    A field is ``{name}``, which prints a null as ``None``, or has a format of the kinds ``02d``,
+    ``.2f`` and ``.0%``.
     """
-    pattern = "0." + "0" * places if places else "0"
-    return F.call_function("format_number", value, F.lit(pattern))
-
-
-def as_percent(ratio: Column) -> Column:
-    """Print a ratio as whole percent, such as ``62%``."""
-    return F.concat(with_decimals(ratio * 100, 0), F.lit("%"))
-
-
-def or_none(text: Column | str) -> Column:
-    """The text, or the word ``None`` where it is missing."""
-    return F.coalesce(text, F.lit("None"))
+    pattern, values = "", []
+    for text, name, spec, _ in Formatter().parse(template):
+        pattern += text.replace("%", "%%")
+        if name is not None:
+            pattern += "%s"
+            values.append(F.expr(_printed(f"`{name}`", spec)))
+    return F.format_string(pattern, *values)
+
+
+def _printed(value: str, spec: str) -> str:
+    if not spec:
+        return f"coalesce(string({value}), 'None')"
+    if re.fullmatch(r"0[0-9]d", spec):
+        return f"format_string('%{spec}', {value})"
+    if not re.fullmatch(r"\.[0-9][f%]", spec):
+        raise ValueError(f"Cannot print {value} with the format {spec!r}.")
+    # format_string would print 0.625 as 0.63. With a pattern, format_number sends exact halves
+    # to the even digit and adds no thousands separators.
+    digits = ("0." + "0" * int(spec[1])).rstrip(".")
+    if spec.endswith("%"):
+        return f"concat(format_number({value} * 100, '{digits}'), '%')"
+    return f"format_number({value}, '{digits}')"

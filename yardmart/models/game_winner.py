@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmart.analysis.games import game_sides
 from yardmart.model import GAME, TEAM_WEEK, WEEK
-from yardmart.models.form import form_before
+from yardmart.models.form import form_before, linear_score
 from yardmart.runtime import checkpoint
 
 _FEATURES = ["points_current", "points_past", "yards_current", "yards_past"]
@@ -22,16 +21,16 @@ def predict_winners(games: DataFrame, metrics: DataFrame, season: int) -> DataFr
     A prediction rests on earlier weeks only. With nothing to train on it is one half.
     """
     examples = checkpoint(_with_features(games, metrics))
-    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
-    training = vectors.where(F.col("season") < season)
-    wanted = vectors.where(F.col("season") == season)
+    training = examples.where(F.col("season") < season)
     if training.isEmpty():
-        chance = F.lit(0.5)
+        log_odds = F.lit(0.0)
     else:
+        vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(training)
         regression = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
-        model = regression.fit(training.withColumn("label", F.col("home_won").cast("double")))
-        wanted, chance = model.transform(wanted), vector_to_array(F.col("probability"))[1]
-    return wanted.select(*GAME, "home_won", chance.alias("home_win_probability"))
+        model = regression.fit(vectors.withColumn("label", F.col("home_won").cast("double")))
+        log_odds = linear_score(model, _FEATURES)
+    chance = (1 / (1 + F.exp(-log_odds))).alias("home_win_probability")
+    return examples.where(F.col("season") == season).select(*GAME, "home_won", chance)
 
 
 def _with_features(games: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardmart.analysis.players import PLAYER_SEASON
@@ -12,29 +12,39 @@ from yardmart.functions.aggregates import commonest
 from yardmart.model import MEASURES
 from yardmart.runtime import checkpoint
 
+# A mean per line is graded from 0, for none, through doublings of a quarter up to this grade.
+_TOP_GRADE = 11
+_TRAITS = [f"{name}:{grade}" for name in MEASURES for grade in range(_TOP_GRADE + 1)]
 
-def infer_positions(lines: DataFrame, season: int, seed: int = 1) -> DataFrame:
-    """Fit a decision tree on the seasons before ``season``, and name a position for its players.
 
-    The tree sees only a player's mean of each measure per line, never an id, name or team. The
-    prediction is null if no earlier player has a listed position.
+def infer_positions(lines: DataFrame, season: int) -> DataFrame:
+    """Learn from the seasons before ``season``, and name a position for each of its players.
+
+    The model is naive Bayes over the graded means of a player's measures, so it trains in one
+    pass of counting and never sees an id, name or team. The prediction is null if no earlier
+    player has a listed position.
     """
-    assembler = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
-    players = assembler.transform(checkpoint(player_seasons(lines)))
+    encoder = CountVectorizerModel.from_vocabulary(_TRAITS, "traits", "features")
+    players = encoder.transform(checkpoint(player_seasons(lines)).withColumn("traits", _traits()))
     training = players.where((F.col("season") < season) & F.col("listed_position").isNotNull())
     wanted = players.where(F.col("season") == season)
-    if training.isEmpty():
-        predicted = wanted.withColumn("predicted_position", F.lit(None).cast("string"))
-    else:
-        labels = StringIndexer(inputCol="listed_position", outputCol="label").fit(training)
-        tree = DecisionTreeClassifier(maxDepth=6, seed=seed).fit(labels.transform(training))
-        names = IndexToString(
-            inputCol="prediction", outputCol="predicted_position", labels=labels.labels
+    positions = StringIndexer(inputCol="listed_position", outputCol="label").fit(training)
+    if positions.labels:
+        model = NaiveBayes(smoothing=0.1).fit(positions.transform(training))
+        decoder = IndexToString(
+            inputCol="prediction", outputCol="predicted_position", labels=positions.labels
         )
-        predicted = names.transform(tree.transform(wanted))
+        predicted = decoder.transform(model.transform(wanted))
+    else:
+        predicted = wanted.withColumn("predicted_position", F.lit(None).cast("string"))
     return predicted.select("player_id", "listed_position", "predicted_position")
 
 
+def _traits() -> Column:
+    grade = f"least(ceil(log2(1 + 4 * greatest({{}}, 0))), {_TOP_GRADE})"
+    return F.array(*[F.expr(f"concat('{name}:', {grade.format(name)})") for name in MEASURES])
+
+
 def player_seasons(lines: DataFrame) -> DataFrame:
     """Give each player's season its commonest ``listed_position`` and each measure's mean."""
     by_position = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmart.model import SIDE, TEAM_WEEK, WEEK
-from yardmart.models.form import form_before
+from yardmart.models.form import form_before, linear_score
 from yardmart.runtime import checkpoint
 
 _FEATURES = ["gained_current", "gained_past", "allowed_current", "allowed_past", "stray_code"]
@@ -24,12 +24,12 @@ def forecast_yards(metrics: DataFrame, season: int) -> DataFrame:
     (usual_yards,) = games.where(training).agg(F.avg("actual_yards")).first()
     examples = checkpoint(_with_features(games, usual_yards or 0.0))
     if usual_yards is None:
-        forecasts = examples.where(wanted).withColumn("prediction", F.col("gained_current"))
+        forecast = F.col("gained_current")
     else:
         vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
         regression = LinearRegression(labelCol="actual_yards", regParam=0.01, solver="normal")
-        forecasts = regression.fit(vectors.where(training)).transform(vectors.where(wanted))
-    return forecasts.select(*SIDE, "actual_yards", F.col("prediction").alias("predicted_yards"))
+        forecast = linear_score(regression.fit(vectors.where(training)), _FEATURES)
+    return examples.where(wanted).select(*SIDE, "actual_yards", forecast.alias("predicted_yards"))
 
 
 def _with_features(games: DataFrame, usual_yards: float) -> DataFrame:

@@ -2,78 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardmart.functions.text import as_percent, or_none, with_decimals
+from yardmart.functions.text import fill
 from yardmart.model import DEFAULT_THRESHOLDS, SIDE, WEEK, Thresholds
 from yardmart.operators.leaderboards import DEVIATION, TIE_BREAK, comparable
 from yardmart.operators.ranking import top_k
 
 BULLETS_SHOWN = 3
 
+# The wording of each rule's bullet, in order of priority.
+BULLET_TEMPLATES = {
+    "high_dependency": (
+        "- **{team}** had high dependency vs {opponent} "
+        "({top_player_share:.0%} of offense via {top_player_name})."
+    ),
+    "pass_heavy": "- **{team}** was pass-heavy vs {opponent} (pass share {pass_share:.0%}).",
+    "run_heavy": "- **{team}** leaned run-heavy vs {opponent} (pass share {pass_share:.0%}).",
+    "consistent": (
+        "- **{team}** has been very consistent over the last 3 weeks "
+        "(stddev {rolling_std_total_yards:.1f} yards)."
+    ),
+}
+
 
 @dataclass(frozen=True)
-class Rule:
-    """A test of one metric against the threshold of the same name.
+class Extreme:
+    """One end of a metric's range."""
 
-    ``number`` is the rule's priority in the report, and ``highest`` tells whether high or low
-    values are the remarkable ones.
-    """
+    metric: str
+    highest: bool
+
+    def degree(self) -> Column:
+        """A number that grows toward this end; null where the metric is missing."""
+        value = comparable(self.metric).cast("double")
+        return value if self.highest else -value
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A test of one metric against the threshold of the rule's name, with its priority."""
 
     number: int
     name: str
-    metric: str
-    highest: bool
-    sentence: Callable[[], Column]
+    extreme: Extreme
 
     def holds(self, thresholds: Thresholds) -> Column:
         """True where the metric is at or beyond the threshold; null where it is missing."""
-        value, threshold = comparable(self.metric), getattr(thresholds, self.name)
-        return value >= threshold if self.highest else value <= threshold
-
-    def extremity(self) -> Column:
-        """A value that is greater the more remarkable the metric is."""
-        return comparable(self.metric) if self.highest else -comparable(self.metric)
+        value, threshold = comparable(self.extreme.metric), getattr(thresholds, self.name)
+        return value >= threshold if self.extreme.highest else value <= threshold
 
     def bullet(self) -> Column:
         """The Markdown line for a side that meets the rule."""
-        return F.format_string("- **%s** %s", "team", self.sentence())
-
-
-def _dependency_sentence() -> Column:
-    return F.format_string(
-        "had high dependency vs %s (%s of offense via %s).",
-        "opponent",
-        as_percent(F.col("top_player_share")),
-        or_none("top_player_name"),
-    )
-
-
-def _pass_heavy_sentence() -> Column:
-    pass_share = as_percent(F.col("pass_share"))
-    return F.format_string("was pass-heavy vs %s (pass share %s).", "opponent", pass_share)
-
-
-def _run_heavy_sentence() -> Column:
-    pass_share = as_percent(F.col("pass_share"))
-    return F.format_string("leaned run-heavy vs %s (pass share %s).", "opponent", pass_share)
-
-
-def _consistent_sentence() -> Column:
-    return F.format_string(
-        "has been very consistent over the last 3 weeks (stddev %s yards).",
-        with_decimals(DEVIATION, 1),
-    )
+        return fill(BULLET_TEMPLATES[self.name])
 
 
-HIGH_DEPENDENCY = Rule(1, "high_dependency", "top_player_share", True, _dependency_sentence)
-PASS_HEAVY = Rule(2, "pass_heavy", "pass_share", True, _pass_heavy_sentence)
-RUN_HEAVY = Rule(3, "run_heavy", "pass_share", False, _run_heavy_sentence)
-CONSISTENT = Rule(4, "consistent", DEVIATION, False, _consistent_sentence)
+HIGH_DEPENDENCY = Rule(1, "high_dependency", Extreme("top_player_share", highest=True))
+PASS_HEAVY = Rule(2, "pass_heavy", Extreme("pass_share", highest=True))
+RUN_HEAVY = Rule(3, "run_heavy", Extreme("pass_share", highest=False))
+CONSISTENT = Rule(4, "consistent", Extreme(DEVIATION, highest=False))
 
 RULES = (HIGH_DEPENDENCY, PASS_HEAVY, RUN_HEAVY, CONSISTENT)
 
@@ -92,7 +83,7 @@ def insight_bullets(
     only sides that meet one are ranked, and the mart is read once for all rules.
     """
     hits = _hits(mart, rules, thresholds)
-    extremes = top_k(hits, [*WEEK, "rule"], [F.desc("extremity"), *TIE_BREAK], 1)
+    extremes = top_k(hits, [*WEEK, "rule"], [F.desc("degree"), *TIE_BREAK], 1)
     line = F.coalesce(*[F.when(F.col("rule") == rule.number, rule.bullet()) for rule in rules])
     shown = F.row_number().over(Window.partitionBy(*WEEK).orderBy("rule")) <= BULLETS_SHOWN
     return extremes.select(
@@ -105,8 +96,8 @@ def _hits(mart: DataFrame, rules: Sequence[Rule], thresholds: Thresholds) -> Dat
         F.struct(
             F.lit(rule.number).alias("rule"),
             F.lit(rule.name).alias("name"),
-            F.col(rule.metric).alias("value"),
-            rule.extremity().alias("extremity"),
+            F.col(rule.extreme.metric).alias("value"),
+            rule.extreme.degree().alias("degree"),
             rule.holds(thresholds).alias("holds"),
         )
         for rule in rules

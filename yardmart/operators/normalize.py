@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yardmart.functions.text import or_none
 from yardmart.model import GAMES, LINES, MEASURES, WEEK
 from yardmart.operators import conform
 from yardmart.weeks import Weeks
@@ -44,9 +43,9 @@ def conform_games(schedule: DataFrame, weeks: Weeks | None = None) -> DataFrame:
 
 def fill_game_ids(games: DataFrame, feed_columns: Sequence[str]) -> DataFrame:
     """Make ids from the teams in weeks where no game has one; leave other weeks as they are."""
-    away = or_none("away_team") if "away_team" in feed_columns else F.lit("AWAY")
-    home = or_none("home_team") if "home_team" in feed_columns else F.lit("HOME")
-    made_id = F.concat("season", F.lit("_W"), "week", F.lit("_"), away, F.lit("_at_"), home)
+    away = "coalesce(away_team, 'None')" if "away_team" in feed_columns else "'AWAY'"
+    home = "coalesce(home_team, 'None')" if "home_team" in feed_columns else "'HOME'"
+    made_id = F.expr(f"concat(season, '_W', week, '_', {away}, '_at_', {home})")
     if "game_id" not in feed_columns:
         return games.withColumn("game_id", made_id)
     # At most 18 rows a season are broadcast; a window would put a whole week into one task.

@@ -2,94 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardmart.functions.text import or_none, with_decimals
+from yardmart.functions.text import fill
 from yardmart.model import DEFAULT_THRESHOLDS, WEEK, Thresholds
 from yardmart.operators import insights as rules
-from yardmart.operators.leaderboards import DEVIATION, comparable, weekly_top
+from yardmart.operators.leaderboards import TIE_BREAK, weekly_top
+from yardmart.operators.ranking import top_k
 from yardmart.weeks import Weeks
 
 SECTION_PLACES = 5
 
-# The fixed wording of the report, in the order in which it appears.
-REPORT_PATH = "season_%d/week_%02d.md"
-TITLE = "# Weekly Insights Report"
-SUBTITLE = "Season: **%d** | Week: **%02d**"
-TOP_OFFENSES_HEADING = "## Top 5 Offenses (Total Yards)"
-BULLETS_HEADING = "## Insight Bullets"
-TENDENCIES_HEADING = "## Offensive Tendencies (Pass Share)"
-PASS_HEAVY_HEADING = "### Most Pass-Heavy"
-RUN_HEAVY_HEADING = "### Most Run-Heavy"
-DEPENDENCY_HEADING = "## Dependency Risk (Top Player Share)"
-CONSISTENCY_HEADING = "## Consistency (Rolling 3-Week StdDev of Total Yards)"
+# The fixed wording of the report, in the order in which it appears. A field named after a
+# section, or `bullets`, stands for those lines, each with a line break before it.
+REPORT_PATH = "season_{season}/week_{week:02d}.md"
+OPENING = """# Weekly Insights Report
+Season: **{season}** | Week: **{week:02d}**
+
+## Top 5 Offenses (Total Yards)
+{top_offenses}"""
+BULLETS_PART = """## Insight Bullets
+{bullets}"""
+INSIGHTS_PART = """## Offensive Tendencies (Pass Share)
+
+### Most Pass-Heavy{pass_heavy}
+
+### Most Run-Heavy{run_heavy}
+
+## Dependency Risk (Top Player Share)
+{dependency}"""
+VOLATILITY_PART = """## Consistency (Rolling 3-Week StdDev of Total Yards)
+{consistency}"""
 NO_CONSISTENCY_YET = "_(Not enough prior weeks yet — available starting Week 03.)_"
 
 
 @dataclass(frozen=True)
 class Section:
-    """A list of a week's five most extreme sides by one metric.
+    """A list of a week's five sides at one end of a metric.
 
-    ``figure`` prints what follows the teams on a line. If the section has a ``rule``, its first
-    side is the one that can earn the rule's bullet.
+    ``figure`` is what follows the teams on a line, and ``details`` the further columns that it
+    shows. If the section has a ``rule``, its first side is the one that can earn that bullet.
     """
 
     name: str
-    metric: str
-    highest: bool
-    figure: Callable[[], Column]
-    rule: rules.Rule | None = None
+    extreme: rules.Extreme
+    figure: str
     details: tuple[str, ...] = ()
+    placeholder: str | None = None
 
-    def top(self, sides: DataFrame) -> DataFrame:
-        """Rank the section's sides in every week and word a ``line`` for each."""
-        value = comparable(self.metric)
-        order = value.desc() if self.highest else value.asc()
-        columns = ["opponent", self.metric, *self.details]
-        line = F.format_string("- **%s** vs %s: %s", "team", "opponent", self.figure())
-        ranked = weekly_top(sides, self.metric, order, SECTION_PLACES, columns)
-        return ranked.withColumn("line", line)
-
-
-def _total_figure() -> Column:
-    return F.format_string("%d yards", "team_total_yards")
-
-
-def _pass_share_figure() -> Column:
-    return with_decimals("pass_share", 2)
+    @property
+    def rule(self) -> rules.Rule | None:
+        """The insight rule that looks at the same end of the same metric."""
+        return next((rule for rule in rules.RULES if rule.extreme == self.extreme), None)
 
+    def line(self) -> Column:
+        """The Markdown line for a side."""
+        return fill("- **{team}** vs {opponent}: " + self.figure)
 
-def _dependency_figure() -> Column:
-    return F.format_string(
-        "%s (%s — %d of %d yards)",
-        with_decimals("top_player_share", 2),
-        or_none("top_player_name"),
-        "top_player_yards",
-        "team_total_yards",
-    )
-
-
-def _deviation_figure() -> Column:
-    return with_decimals(DEVIATION, 1)
+    def top(self, sides: DataFrame) -> DataFrame:
+        """This section alone: every week's ranked sides, each with its ``line``."""
+        metric, order = self.extreme.metric, self.extreme.degree().desc()
+        columns = ["opponent", metric, *self.details]
+        ranked = weekly_top(sides, metric, order, SECTION_PLACES, columns)
+        return ranked.withColumn("line", self.line())
 
 
-TOP_OFFENSES = Section("top_offenses", "team_total_yards", True, _total_figure)
-PASS_HEAVY = Section("pass_heavy", "pass_share", True, _pass_share_figure, rules.PASS_HEAVY)
-RUN_HEAVY = Section("run_heavy", "pass_share", False, _pass_share_figure, rules.RUN_HEAVY)
+TOP_OFFENSES = Section(
+    "top_offenses", rules.Extreme("team_total_yards", highest=True), "{team_total_yards} yards"
+)
+PASS_HEAVY = Section("pass_heavy", rules.PASS_HEAVY.extreme, "{pass_share:.2f}")
+RUN_HEAVY = Section("run_heavy", rules.RUN_HEAVY.extreme, "{pass_share:.2f}")
 DEPENDENCY = Section(
     "dependency",
-    "top_player_share",
-    True,
-    _dependency_figure,
-    rules.HIGH_DEPENDENCY,
+    rules.HIGH_DEPENDENCY.extreme,
+    "{top_player_share:.2f} ({top_player_name} — {top_player_yards} of {team_total_yards} yards)",
     details=("top_player_name", "top_player_yards", "team_total_yards"),
 )
-CONSISTENCY = Section("consistency", DEVIATION, False, _deviation_figure, rules.CONSISTENT)
+CONSISTENCY = Section(
+    "consistency",
+    rules.CONSISTENT.extreme,
+    "{rolling_std_total_yards:.1f}",
+    placeholder=NO_CONSISTENCY_YET,
+)
 
 
 def weekly_reports(
@@ -101,86 +100,69 @@ def weekly_reports(
 ) -> DataFrame:
     """Build ``season``, ``week``, ``path`` and ``markdown`` for each week, even one without data.
 
-    The sections and bullets of a mart that is not given are left out. Sections are cut to five
-    lines before they are gathered, so a week's group holds at most 26 rows.
+    The sections and bullets of a mart that is not given are left out. Each table is read once,
+    and sections are cut to five lines before they are gathered, so a week's group stays tiny.
     """
-    sources = {
-        TOP_OFFENSES: metrics,
-        PASS_HEAVY: insights,
-        RUN_HEAVY: insights,
-        DEPENDENCY: insights,
-        CONSISTENCY: volatility,
-    }
-    entries = [
-        _entries(section, sides.where(weeks.condition()), thresholds)
-        for section, sides in sources.items()
-        if sides is not None
-    ]
-    gathered = (
-        reduce(DataFrame.union, entries)
-        .unionByName(weeks.to_frame(metrics.sparkSession), allowMissingColumns=True)
-        .groupBy(*WEEK)
-        .agg(_gather_bullets(), *[_gather_lines(section) for section in sources])
-    )
-    blocks = [_opening(), _bullets()]
+    tables = {(TOP_OFFENSES,): metrics}
+    parts = [fill(OPENING), F.when(F.col("bullets") != "", fill(BULLETS_PART))]
     if insights is not None:
-        blocks += [_tendencies(), _headed(DEPENDENCY_HEADING, DEPENDENCY.name)]
+        tables[PASS_HEAVY, RUN_HEAVY, DEPENDENCY] = insights
+        parts.append(fill(INSIGHTS_PART))
     if volatility is not None:
-        blocks.append(_consistency())
-    return gathered.select(
-        *WEEK,
-        F.format_string(REPORT_PATH, *WEEK).alias("path"),
-        F.array_join(F.concat(*blocks), "\n").alias("markdown"),
-    )
-
-
-def _entries(section: Section, sides: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """A section's lines, the first of them with the bullet that it earns."""
-    rule = section.rule
-    bullet = F.lit(None).cast("struct<rule: int, line: string>")
-    if rule is not None:
-        worded = F.struct(F.lit(rule.number).alias("rule"), rule.bullet().alias("line"))
-        bullet = F.when((F.col("rank") == 1) & rule.holds(thresholds), worded)
-    return section.top(sides).select(
-        *WEEK, F.lit(section.name).alias("section"), "rank", "line", bullet.alias("bullet")
+        tables[(CONSISTENCY,)] = volatility
+        parts.append(fill(VOLATILITY_PART))
+    sections = [section for group in tables for section in group]
+    return (
+        _listed_sides(tables, weeks)
+        .unionByName(weeks.to_frame(metrics.sparkSession), allowMissingColumns=True)
+        .groupBy(*WEEK)
+        .agg(_gather_bullets(sections, thresholds), *map(_gather_lines, sections))
+        .select(
+            *WEEK, fill(REPORT_PATH).alias("path"), F.concat_ws("\n\n", *parts).alias("markdown")
+        )
     )
 
 
-def _gather_lines(section: Section) -> Column:
-    entry = F.when(F.col("section") == section.name, F.struct("rank", "line"))
-    return F.sort_array(F.collect_list(entry))["line"].alias(section.name)
-
-
-def _gather_bullets() -> Column:
-    by_rule = F.sort_array(F.collect_list("bullet"))["line"]
-    return F.slice(by_rule, 1, rules.BULLETS_SHOWN).alias("bullets")
+def _listed_sides(tables: Mapping[tuple[Section, ...], DataFrame], weeks: Weeks) -> DataFrame:
+    """Enter every side for each ``section`` of its table, and keep those that earn a ``rank``."""
 
+    def entry(section: Section) -> Column:
+        degree = section.extreme.degree()
+        return F.struct(F.lit(section.name).alias("section"), degree.alias("degree"))
 
-def _headed(heading: str, *bodies: Column | str) -> Column:
-    return F.concat(F.lit(["", heading, ""]), *bodies)
-
-
-def _opening() -> Column:
-    title = F.array(F.lit(TITLE), F.format_string(SUBTITLE, *WEEK))
-    return F.concat(title, _headed(TOP_OFFENSES_HEADING, TOP_OFFENSES.name))
-
-
-def _bullets() -> Column:
-    bullets = F.col("bullets")
-    return F.when(F.size(bullets) > 0, _headed(BULLETS_HEADING, bullets)).otherwise(bullets)
+    entries = reduce(
+        lambda some, more: some.unionByName(more, allowMissingColumns=True),
+        [
+            sides.select("*", F.inline(F.array(*map(entry, sections))))
+            for sections, sides in tables.items()
+        ],
+    )
+    rated = entries.where(weeks.condition() & F.col("degree").isNotNull())
+    return top_k(rated, ["section", *WEEK], [F.desc("degree"), *TIE_BREAK], SECTION_PLACES)
 
 
-def _tendencies() -> Column:
-    return _headed(
-        TENDENCIES_HEADING,
-        F.lit([PASS_HEAVY_HEADING]),
-        PASS_HEAVY.name,
-        F.lit(["", RUN_HEAVY_HEADING]),
-        RUN_HEAVY.name,
-    )
+def _gather_lines(section: Section) -> Column:
+    entry = F.struct("rank", section.line().alias("line"))
+    lines = F.sort_array(F.collect_list(F.when(F.col("section") == section.name, entry)))["line"]
+    if section.placeholder:
+        lines = F.when(F.size(lines) > 0, lines).otherwise(F.lit([section.placeholder]))
+    return _each_on_a_new_line(lines).alias(section.name)
+
+
+def _gather_bullets(sections: Sequence[Section], thresholds: Thresholds) -> Column:
+    earned = [
+        F.when(
+            F.expr(f"section = '{section.name}' AND rank = 1") & rule.holds(thresholds),
+            F.struct(F.lit(rule.number).alias("priority"), rule.bullet().alias("line")),
+        )
+        for section in sections
+        if (rule := section.rule)
+    ]
+    if not earned:
+        return F.lit("").alias("bullets")
+    by_priority = F.sort_array(F.collect_list(F.coalesce(*earned)))["line"]
+    return _each_on_a_new_line(F.slice(by_priority, 1, rules.BULLETS_SHOWN)).alias("bullets")
 
 
-def _consistency() -> Column:
-    lines = F.col(CONSISTENCY.name)
-    body = F.when(F.size(lines) > 0, lines).otherwise(F.lit([NO_CONSISTENCY_YET]))
-    return _headed(CONSISTENCY_HEADING, body)
+def _each_on_a_new_line(lines: Column) -> Column:
+    return F.concat_ws("\n", F.lit(""), lines)

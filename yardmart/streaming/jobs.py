@@ -140,19 +140,27 @@ def stream_reloads(
 ) -> StreamingQuery:
     """Replace weeks of ``core_team_week_metrics`` as the lines of their last request arrive.
 
-    ``requests`` is a fixed table. The first batch after a start writes all requested weeks, which
+    Sums are kept apart by request and ``requests`` is read at the start, so a restart can bring
+    newer requests into force. The first batch after a start writes all requested weeks, which
     empties those that have no lines so far; later batches write only the weeks that they change.
     """
     corrections = Corrections.from_requests(requests)
-    lines = summable_stream(conform_lines(corrections.select(reloaded)), marts.METRIC_SUMS)
+    key = ("request_id", *SIDE)
+    sums = (
+        summable_stream(conform_lines(reloaded, carry=["request_id"]), marts.METRIC_SUMS)
+        .where(marts.names_both_teams())
+        .groupBy(*key)
+        .agg(*marts.measure_sums(marts.METRIC_SUMS))
+    )
     unwritten = corrections.weeks
 
     def upsert(current: DataFrame, changed: Weeks) -> None:
         nonlocal unwritten
-        store.replace_weeks(METRICS, current, changed | unwritten)
+        weeks = (changed & corrections.weeks) | unwritten
+        store.replace_weeks(METRICS, corrections.select(current).drop("request_id"), weeks)
         unwritten = Weeks()
 
-    return Journal(marts.team_week_metrics(lines), SIDE, run).start(upsert)
+    return Journal(sums, key, run).start(upsert)
 
 
 def stream_box_scores(
