@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 from yardmart.functions.aggregates import commonest, sum_if
-from yardmart.functions.csv import field_value, split_fields, text_lines
+from yardmart.functions.csv import split_fields, text_lines
 from yardmart.functions.numbers import has_fraction, share, whole_amount, whole_part
 from yardmart.functions.text import fill, iso_date
 
@@ -84,9 +84,7 @@ def test_text_lines_skip_the_byte_order_mark_and_empty_lines():
 def test_fields_agree_with_pythons_csv_reader():
     long_field = '"' + 'x,""' * 20000 + '"'
     lines = ["a,b", ",", "a,,", '"a,b",c', '"""",""', '"a ""b"", c", d ', f"1,{long_field},2"]
-    expected = [[field or None for field in record] for record in csv.reader(lines)]
-    fields = evaluate(lambda line: F.transform(split_fields(line), field_value), "string", lines)
-    assert fields == expected
+    assert evaluate(split_fields, "string", lines) == list(csv.reader(lines))
 
 
 def test_commonest_ignores_nulls_and_breaks_ties_by_value():

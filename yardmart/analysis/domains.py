@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from yardmart.functions.aggregates import sum_if
 from yardmart.functions.numbers import share, whole_amount
 from yardmart.operators.periods import period_mart
+from yardmart.operators.repeats import distinct_rows
 
 
 def event_log_mart(events: DataFrame) -> DataFrame:
     """Daily totals per event type with the top user. Deviation and change restart each month."""
     facts = (
-        events.where("ts IS NOT NULL AND event_type IS NOT NULL")
-        .distinct()
+        distinct_rows(events.where("ts IS NOT NULL AND event_type IS NOT NULL"))
         .withColumns({"day": F.to_date("ts"), "amount": whole_amount(F.col("value"))})
         .withColumn("month", F.trunc("day", "month"))
     )
@@ -39,8 +39,7 @@ def shipment_mart(line_items: DataFrame, suppliers: DataFrame) -> DataFrame:
     """
     amount = whole_amount(F.col("l_quantity"))
     supplier_months = (
-        line_items.where("l_shipdate IS NOT NULL")
-        .distinct()
+        distinct_rows(line_items.where("l_shipdate IS NOT NULL"))
         .groupBy(
             F.col("l_suppkey").alias("supplier"),
             F.year("l_shipdate").alias("ship_year"),

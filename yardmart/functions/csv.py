@@ -22,16 +22,18 @@ def text_lines(content: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Split a line at the commas outside double quotes. Fields keep their quotes."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+    """Split a line at the commas outside double quotes, and undo the quoting of its fields."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    unquoted = F.transform(with_quotes, _unquoted)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def field_value(field: Column) -> Column:
-    """A field's text without its quoting; null if that is empty."""
+def field_at(fields: Column, position: Column) -> Column:
+    """The field at a position counted from 1; null if it is empty or there is none."""
+    field = F.try_element_at(fields, position)
+    return F.when(field != "", field)
+
+
+def _unquoted(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

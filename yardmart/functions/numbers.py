@@ -23,10 +23,16 @@ def whole_part(text: Column) -> Column:
     The cut is made on the digits. Going through a double or a decimal would first lift a value
     such as 0.99999999999999999999 to 1.
     """
-    digits, point = _digits_and_point(text)
-    sign = F.when(text.rlike("^ *-"), "-0").otherwise("0")
-    cut = F.concat(sign, F.rpad(digits, point, "0")).try_cast("long")
-    return F.when(text.rlike(_PLAIN_INTEGER), text.cast("long")).when(is_number(text), cut)
+
+    def cut(number: Column) -> Column:
+        digits, point = _digits_and_point(number)
+        sign = F.when(number.rlike("^ *-"), "-0").otherwise("0")
+        return F.concat(sign, F.rpad(digits, point, "0")).try_cast("long")
+
+    # Few values need cutting. Spark generates no code for a lambda, which keeps the code for a
+    # row of many measures small enough for the JVM to compile.
+    slow_way = F.transform(F.array(text), cut)[0]
+    return F.when(text.rlike(_PLAIN_INTEGER), text.cast("long")).when(is_number(text), slow_way)
 
 
 def has_fraction(text: Column) -> Column:

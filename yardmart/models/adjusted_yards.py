@@ -37,15 +37,18 @@ def opponent_adjusted_yards(
     )
     teams = checkpoint(_numbered_teams(meetings, penalty))
     terms = scratch_table(_equation_terms(meetings, teams))
-    stride = _over_relaxation(terms)
-    effects = teams.selectExpr("id", "0D AS offense", "0D AS defense")
+    offense_terms = terms.where("unknown = 'offense'")
+    defense_terms = terms.where("unknown = 'defense'")
+    stride = _over_relaxation(offense_terms, defense_terms)
+    names = teams.selectExpr("id AS source", *TEAM_SEASON, "mean")
+    effects = offense_terms.where("own").selectExpr("source", "0D AS offense", "0D AS defense")
     for _ in range(0, max_sweeps, _SWEEPS_PER_CHECKPOINT):
         for _ in range(_SWEEPS_PER_CHECKPOINT):
-            effects = _relax(effects, terms, "offense", "defense", stride)
-            effects = _relax(effects, terms, "defense", "offense", stride)
+            effects = _relax(effects, offense_terms, "offense", "defense", stride)
+            effects = _relax(effects, defense_terms, "defense", "offense", stride)
         effects = checkpoint(effects)
         if effects.where(F.col("moved") > tolerance).isEmpty():
-            return effects.join(teams.select("id", *TEAM_SEASON, "mean"), "id").selectExpr(
+            return effects.join(names, "source").selectExpr(
                 *TEAM_SEASON,
                 "mean + offense AS adjusted_offense",
                 "mean + defense AS adjusted_defense",
@@ -110,16 +113,11 @@ def _equation_terms(meetings: DataFrame, teams: DataFrame) -> DataFrame:
     return own_terms.unionByName(opponent_terms)
 
 
-def _over_relaxation(terms: DataFrame) -> float:
+def _over_relaxation(offense_terms: DataFrame, defense_terms: DataFrame) -> float:
     """The best factor to overshoot by, from a bound on how slowly plain sweeps could converge."""
-    defense_pulls = (
-        terms.where("unknown = 'defense'")
-        .groupBy(F.col("id").alias("source"))
-        .agg(F.sum("pull").alias("onward"))
-    )
+    onward = defense_terms.groupBy(F.expr("id AS source")).agg(F.sum("pull").alias("onward"))
     (slowest,) = (
-        terms.where("unknown = 'offense'")
-        .join(defense_pulls, "source")
+        offense_terms.join(onward, "source")
         .groupBy("id")
         .agg(F.expr("sum(pull * onward) AS rate"))
         .agg(F.max("rate"))
@@ -134,12 +132,11 @@ def _relax(
     """Move every ``solved`` effect ``stride`` times the way to its best value for the ``held``."""
     present = f"max(if(own, {solved}, NULL))"
     step = f"{stride!r}D * (sum(base - pull * {held}) - {present})"
-    # The effects arrive partitioned by id, so a hash join neither moves nor sorts them.
+    # The effects arrive partitioned by team, so a hash join neither moves nor sorts them.
     return (
-        effects.withColumnRenamed("id", "source")
-        .hint("shuffle_hash")
-        .join(terms.where(f"unknown = '{solved}'"), "source")
-        .groupBy("id")
+        effects.hint("shuffle_hash")
+        .join(terms, "source")
+        .groupBy(F.expr("id AS source"))
         .agg(
             F.expr(f"{present} + {step} AS {solved}"),
             F.expr(f"max(if(own, {held}, NULL)) AS {held}"),

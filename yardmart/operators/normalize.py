@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from yardmart.model import GAMES, LINES, MEASURES, WEEK
 from yardmart.operators import conform
+from yardmart.operators.repeats import distinct_rows
 from yardmart.weeks import Weeks
 
 # Names that feeds use for core columns. Of several columns for one name, the leftmost is used.
@@ -59,7 +60,7 @@ def fill_game_ids(games: DataFrame, feed_columns: Sequence[str]) -> DataFrame:
 
 def normalize_games(schedule: DataFrame, weeks: Weeks | None = None) -> DataFrame:
     """Build rows of ``core_games``: conformed, with ids where a week has none, without repeats."""
-    return fill_game_ids(conform_games(schedule, weeks), schedule.columns).distinct()
+    return distinct_rows(fill_game_ids(conform_games(schedule, weeks), schedule.columns))
 
 
 def resolve_line_columns(stats: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -95,4 +96,4 @@ def normalize_player_stats(stats: DataFrame, weeks: Weeks | None = None) -> Data
     Lines that are equal once conformed count once. A revised line differs from the old one, so
     both stay. The shuffle is on the whole line, which spreads even the largest team evenly.
     """
-    return conform_lines(stats, weeks).distinct()
+    return distinct_rows(conform_lines(stats, weeks))

@@ -15,6 +15,20 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Like ``distinct()``, but on the row as one struct, which is much faster for wide rows."""
+    return rows.select(F.struct("*").alias("row")).distinct().select("row.*")
+
+
+def merge_repeats(rows: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Keep one row per distinct value of the columns, with named aggregates over its copies."""
+    return (
+        rows.groupBy(F.struct(*columns).alias("row"))
+        .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        .select("row.*", *aggregates)
+    )
+
+
 def summable(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Reduce rows to keys and amounts whose sums count each distinct row once.
 
@@ -44,14 +58,9 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame, clustered_by: Sequence[st
     clusters = arrived.select(cluster).distinct()
     if clusters.count() <= MAX_BROADCAST_KEYS:
         stored = stored.select("*", cluster).join(F.broadcast(clusters), "cluster", "semi")
-    return (
-        arrived.withColumn("seen", F.lit(False))
-        .union(stored.select(*arrived.columns, F.lit(True)))
-        .groupBy(*arrived.columns)
-        .agg(F.max("seen").alias("seen"))
-        .where("NOT seen")
-        .drop("seen")
-    )
+    seen = stored.select(*arrived.columns, F.lit(True).alias("seen"))
+    both = seen.union(arrived.select("*", F.lit(False)))
+    return merge_repeats(both, arrived.columns, seen=F.max("seen")).where("NOT seen").drop("seen")
 
 
 def _adds_something(amounts: Iterable[str]) -> Column:

@@ -26,9 +26,8 @@ def latest_lines(published: DataFrame) -> DataFrame:
     A line without a time is the oldest, and equal times go to the greater measures. The order is
     total, so merging lines in any batches, or twice, picks the same winner.
     """
-    # This aggregate sorts by its key, and a sort is fastest when the first column varies most.
     return (
-        published.groupBy(*reversed(PLAYER_GAME))
+        published.groupBy(*PLAYER_GAME)
         .agg(F.max(F.struct("published_at", *MEASURES)).alias("latest"))
         .select(*PLAYER_GAME, *[f"latest.{name}" for name in (*MEASURES, "published_at")])
     )

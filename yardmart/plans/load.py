@@ -19,7 +19,7 @@ from yardmart.operators.normalize import normalize_games, normalize_player_stats
 from yardmart.operators.reloads import Corrections
 from yardmart.plans.refresh import refresh_marts, refresh_metrics, write_reports
 from yardmart.runtime import run_together
-from yardmart.sources.files import Location
+from yardmart.sources.files import AnyPath, Location
 from yardmart.sources.store import DriftPolicy, Store
 from yardmart.weeks import Seasons, WeekNumbers, Weeks
 
@@ -36,7 +36,7 @@ class Load:
     stats: DataFrame
     weeks: Weeks
     store: Store
-    report_folder: object
+    report_folder: AnyPath
     thresholds: Thresholds = DEFAULT_THRESHOLDS
 
     def run(self, run_id: str | None = None, until: str = STAGES[-1]) -> list[str]:
@@ -106,8 +106,8 @@ def load_weeks(
     stats: DataFrame,
     season: Seasons,
     weeks: WeekNumbers,
-    store_path: object,
-    report_folder: object,
+    store_path: AnyPath,
+    report_folder: AnyPath,
     *,
     run_id: str | None = None,
     until: str = STAGES[-1],
@@ -130,7 +130,7 @@ def reload_weeks(
     requests: DataFrame,
     reloaded: DataFrame,
     store: Store,
-    report_folder: object,
+    report_folder: AnyPath,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> Weeks:
     """Load the weeks of all valid requests again from the lines that came back, and name them.

@@ -15,6 +15,7 @@ from yardmart.operators import leaderboards
 from yardmart.operators.conform import conform_schema
 from yardmart.operators.marts import join_marts
 from yardmart.runtime import checkpoint, run_together
+from yardmart.sources.files import AnyPath
 from yardmart.sources.store import Store
 from yardmart.weeks import Weeks
 
@@ -114,7 +115,7 @@ def pack_queries(*names: str) -> list[PackQuery]:
 
 def run_pack(
     spark: SparkSession,
-    store_path: object,
+    store_path: AnyPath,
     season: int,
     week: int,
     queries: Sequence[PackQuery] = PACK,

@@ -11,6 +11,7 @@ from yardmart.operators import marts
 from yardmart.operators.feed_marts import FeedMarts
 from yardmart.operators.report import weekly_reports
 from yardmart.runtime import run_together
+from yardmart.sources.files import AnyPath
 from yardmart.sources.report_files import write_report_files
 from yardmart.sources.store import Store
 from yardmart.weeks import Weeks
@@ -63,7 +64,7 @@ def stored_reports(
 
 
 def write_reports(
-    store: Store, weeks: Weeks, folder: object, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    store: Store, weeks: Weeks, folder: AnyPath, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> None:
     """Write the weeks' report files. Those of other weeks keep their text."""
     write_report_files(stored_reports(store, weeks, thresholds), folder)

@@ -23,6 +23,7 @@ from yardmart.operators import marts
 from yardmart.operators.leaderboards import comparable
 from yardmart.plans.refresh import stored_reports
 from yardmart.runtime import checkpoint
+from yardmart.sources.files import AnyPath
 from yardmart.sources.report_files import read_report_files
 from yardmart.sources.store import MissingTableError, Store
 from yardmart.weeks import Weeks
@@ -78,7 +79,7 @@ def stale_weeks(store: Store, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Da
 
 
 def check_reports(
-    store: Store, report_folder: object, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    store: Store, report_folder: AnyPath, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Read the report files, and mark as ``stale`` those that the store would now word otherwise.
 

@@ -16,6 +16,7 @@ from yardmart.operators.normalize import (
     resolve_line_columns,
 )
 from yardmart.operators.reloads import rejection, requests_in_force
+from yardmart.operators.repeats import merge_repeats
 from yardmart.weeks import in_regular_season
 
 _YARDS = "player_total_yards_official"
@@ -28,8 +29,7 @@ def load_accounting(stats: DataFrame) -> DataFrame:
     in_range = F.coalesce(in_regular_season(), F.lit(False))
     unassigned, counted = in_range & ~names_both_teams(), in_range & names_both_teams()
     return (
-        lines.groupBy(*LINES.columns)
-        .agg(F.count("*").alias("copies"))
+        merge_repeats(lines, LINES.columns, copies=F.count("*"))
         .groupBy(*WEEK)
         .agg(
             F.sum(copies).alias("raw_rows"),
@@ -90,10 +90,9 @@ def late_lines(stats: DataFrame, schedule: DataFrame, load_delay_days: int = 2)
         "late_teams": F.count_distinct(F.when(late, F.col("team"))),
         "late_yards": sum_if(late, F.col(_YARDS)),
     }
+    published = conform_lines(stats, carry=["published_at"])
     weekly = (
-        conform_lines(stats, carry=["published_at"])
-        .groupBy(*LINES.columns)
-        .agg(F.min("published_at").alias("first_published_at"))
+        merge_repeats(published, LINES.columns, first_published_at=F.min("published_at"))
         .join(F.broadcast(load_days), list(WEEK))
         .groupBy(*WEEK)
         .agg(*[figure.alias(name) for name, figure in figures.items()])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yardmart.model import GAMES, MEASURES, SIDE, WEEK
-from yardmart.operators import conform, normalize
+from yardmart.operators import conform, normalize, repeats
 from yardmart.queries.inputs import game_schedule, player_stats
 from yardmart.sources.feeds import read_table
 
@@ -126,7 +126,7 @@ FROM ({LISTINGS_SQL})
 
 def distinct_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The schedule's listings that still differ once conformed, with their ids as published."""
-    return normalize.conform_games(game_schedule(spark, sf_dir)).distinct()
+    return repeats.distinct_rows(normalize.conform_games(game_schedule(spark, sf_dir)))
 
 
 DISTINCT_LISTINGS_SQL = f"SELECT DISTINCT * FROM ({LISTINGS_SQL})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 class Location:
     """A path on HDFS, an object store or the local disk. Table data never passes through here."""
 
-    def __init__(self, spark: SparkSession, path: object) -> None:
+    def __init__(self, spark: SparkSession, path: AnyPath) -> None:
         self.spark = spark
         self._text = str(path).rstrip("/")
 
@@ -82,3 +83,6 @@ class Location:
         """Move this file into an existing folder, under the same name."""
         if not self._system.rename(self._path, (folder / self.name)._path):
             raise OSError(f"Could not move {self} into {folder}.")
+
+
+AnyPath = str | os.PathLike[str] | Location

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardmart.runtime import collect_bounded
-from yardmart.sources.files import Location
+from yardmart.sources.files import AnyPath, Location
 from yardmart.weeks import MAX_WEEKS
 
 _REPORT_PATH = r"season_(-?[0-9]+)/week_([0-9]{2})\.md$"
 
 
-def write_report_files(reports: DataFrame, folder: object) -> None:
+def write_report_files(reports: DataFrame, folder: AnyPath) -> None:
     """Write each row's ``markdown`` to its ``path`` under the folder, replacing an older file.
 
     Spark's text sink can neither name a file nor leave out the last line break, so the finished
@@ -23,7 +23,7 @@ def write_report_files(reports: DataFrame, folder: object) -> None:
         (root / report.path).write_text(report.markdown)
 
 
-def read_report_files(spark: SparkSession, folder: object) -> DataFrame:
+def read_report_files(spark: SparkSession, folder: AnyPath) -> DataFrame:
     """Read the folder back as ``season``, ``week``, ``path`` and ``markdown``."""
     folders = [str(folder)] if Location(spark, folder).exists() else []
     files = spark.read.text(

@@ -10,27 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardmart.functions.csv import field_value, split_fields, text_lines
+from yardmart.functions.csv import field_at, split_fields, text_lines
 from yardmart.model import LINES, MEASURES
 from yardmart.operators.normalize import LINE_ALIASES, LINE_PREFERENCES
-from yardmart.weeks import FIRST_WEEK, LAST_WEEK
+from yardmart.weeks import REGULAR_SEASON
 
 # The season is the one that was fetched and the total is derived, so a file supplies neither.
-_FILE_COLUMNS = [
-    name for name in LINES.columns if name not in ("season", "week", "player_total_yards_official")
-]
+_COLUMNS = [name for name in LINES.columns if name not in ("season", "player_total_yards_official")]
 
 
 def file_lines(files: DataFrame) -> DataFrame:
     """Read the usable records as raw statistics: well formed, and of a regular-season week."""
-    fields = F.col("fields")
-    values = [_field(fields, F.col("positions")[name]).alias(name) for name in _FILE_COLUMNS]
-    week = _regular_week(_field(fields, F.col("positions.week")))
+    fields, positions = F.col("fields"), F.col("positions")
     return (
         _records(files)
         .where(F.size(fields) == F.col("width"))
-        .select("season", week.alias("week"), *values)
-        .where("week IS NOT NULL")
+        .select("season", *[field_at(fields, positions[name]).alias(name) for name in _COLUMNS])
+        .where(_is_regular_week(F.col("week")))
+        .withColumn("week", F.col("week").try_cast("int"))
     )
 
 
@@ -63,11 +60,10 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
     def outcome(fields: Column) -> Column:
-        week = _regular_week(_field(fields, F.col("week_position")))
         return (
             F.when(F.size(fields) != F.col("width"), "malformed")
-            .when(week.isNull(), "skipped")
-            .otherwise("usable")
+            .when(_is_regular_week(field_at(fields, F.col("week_position"))), "usable")
+            .otherwise("skipped")
         )
 
     def count(kind: str) -> Column:
@@ -91,7 +87,7 @@ def audit_files(files: DataFrame) -> DataFrame:
 def _opened(files: DataFrame) -> DataFrame:
     """Split each file into its ``header`` names and its ``records``, and give it a ``status``."""
     lines = F.col("lines")
-    header = F.transform(split_fields(F.get(lines, 0)), field_value)
+    header = split_fields(F.get(lines, 0))
     status = (
         F.when(F.size(lines) == 0, "empty")
         .when(F.array_contains("header", "week"), "accepted")
@@ -108,7 +104,7 @@ def _opened(files: DataFrame) -> DataFrame:
 
 def _records(files: DataFrame) -> DataFrame:
     """One row per record of an accepted file, with its ``fields`` and its header's layout."""
-    positions = F.struct(*[_position(name).alias(name) for name in ("week", *_FILE_COLUMNS)])
+    positions = F.struct(*[_position(name).alias(name) for name in _COLUMNS])
     return (
         _opened(files)
         .where("status = 'accepted'")
@@ -137,11 +133,6 @@ def _position(name: str) -> Column:
     return F.coalesce(*preferred, leftmost)
 
 
-def _field(fields: Column, position: Column) -> Column:
-    return field_value(F.try_element_at(fields, position))
-
-
-def _regular_week(text: Column) -> Column:
-    """The week, if the text is only digits and names one of the regular season; else null."""
-    week = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
-    return F.when(week.between(FIRST_WEEK, LAST_WEEK), week)
+def _is_regular_week(text: Column) -> Column:
+    """True if the text is only digits and names a week of the regular season."""
+    return F.ltrim(text, F.lit("0")).isin([str(week) for week in REGULAR_SEASON])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yardmart.model import SEASON, WEEK, Table
-from yardmart.sources.files import Location
+from yardmart.sources.files import AnyPath, Location
 from yardmart.weeks import REGULAR_SEASON, Weeks
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ class Store:
     ``"recreate"`` starts it afresh with the incoming columns and loses all its seasons.
     """
 
-    def __init__(self, spark: SparkSession, root: object, on_drift: DriftPolicy = "fail") -> None:
+    def __init__(self, spark: SparkSession, root: AnyPath, on_drift: DriftPolicy = "fail") -> None:
         if on_drift not in ("fail", "recreate"):
             raise ValueError(f"on_drift is 'fail' or 'recreate', not {on_drift!r}.")
         self.spark = spark

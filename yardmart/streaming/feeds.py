@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from yardmart.model import INT, LONG, MEASURES, TEXT, TIMESTAMP, schema_of
+from yardmart.sources.files import AnyPath
 
 # The columns that the streaming jobs read. A file may hold more.
 STATS_SCHEMA = schema_of(
@@ -27,7 +28,7 @@ SCHEDULE_SCHEMA = schema_of(
 
 
 def watch_folder(
-    spark: SparkSession, folder: object, schema: StructType, files_per_batch: int = 1000
+    spark: SparkSession, folder: AnyPath, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the files of a folder as they appear, taking a backlog in batches."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

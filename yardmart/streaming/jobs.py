@@ -35,7 +35,7 @@ from yardmart.model import (
 from yardmart.operators import marts
 from yardmart.operators.normalize import conform_lines
 from yardmart.operators.reloads import Corrections
-from yardmart.operators.repeats import summable_stream, unseen_rows
+from yardmart.operators.repeats import distinct_rows, summable_stream, unseen_rows
 from yardmart.quality.feeds import daily_arrivals
 from yardmart.sources.store import Store
 from yardmart.streaming.sinks import Journal, StreamRun
@@ -88,7 +88,7 @@ def stream_lines(stats: DataFrame, store: Store, run: StreamRun) -> StreamingQue
         if store.has(LINES):
             new = unseen_rows(lines, store.read(LINES, Weeks.found_in(lines)), TEAM_WEEK)
         else:
-            new = lines.distinct()
+            new = distinct_rows(lines)
         store.append(LINES, new)
 
     return run.start(conform_lines(stats), "append", write)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yardmart.model import Table
 from yardmart.runtime import on_one_machine, session_settings
+from yardmart.sources.files import AnyPath
 from yardmart.sources.store import Store
 from yardmart.weeks import Weeks
 
@@ -43,7 +44,7 @@ class StreamRun:
     often a :class:`Journal` is condensed.
     """
 
-    folder: object
+    folder: AnyPath
     interval: str | None = None
     batches_per_volume: int = 30
 
