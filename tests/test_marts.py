@@ -22,7 +22,8 @@ def feed(*lines):
 
 
 def test_the_small_league():
-    mart = marts.with_change(FeedMarts.of(league.stats()).team_weeks()).select(
+    team_weeks = FeedMarts.of(league.stats()).team_weeks()
+    mart = team_weeks.select(
         "week",
         "team",
         "team_total_yards",

@@ -9,6 +9,7 @@ import pytest
 from tests.support import database, frame, rows_of
 from yardmart.models.adjusted_yards import opponent_adjusted_yards
 from yardmart.models.team_groups import comparable_groups
+from yardmart.operators import hot_keys
 from yardmart.queries import estimates
 from yardmart.queries.analysis import PLAYED_GAMES_SQL
 from yardmart.queries.marts import METRICS_SQL
@@ -60,7 +61,8 @@ def test_adjusted_yards_solve_the_ridge_regression(spark, odd_feeds):
     assert_close(estimates.opponent_adjusted_yards(spark, odd_feeds), ridge_by_matrix(games), 2)
 
 
-def test_adjusted_yards_cope_with_a_team_that_plays_everyone():
+def test_adjusted_yards_cope_with_a_team_that_plays_everyone(monkeypatch):
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 100)
     draw = random.Random(4)
     games = [(2025, "LONE", "ONLY_DEFENDS", 50)]
     for number in range(150):
@@ -77,7 +79,9 @@ def test_unsettled_ratings_are_an_error_not_a_result():
         opponent_adjusted_yards(games, max_sweeps=1)
 
 
-def test_elo_equals_a_loop_over_the_weeks(spark, odd_feeds):
+@pytest.mark.parametrize("hot_key_rows", [1, hot_keys.HOT_KEY_ROWS])
+def test_elo_equals_a_loop_over_the_weeks(spark, odd_feeds, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", hot_key_rows)
     games = database(odd_feeds).sql(PLAYED_GAMES_SQL).fetchall()
     assert_close(estimates.team_elo_ratings(spark, odd_feeds), elo_by_loop(games), 3)
 

@@ -13,7 +13,6 @@ from yardmart.analysis.games import box_scores
 from yardmart.model import INSIGHTS, LINES, METRICS
 from yardmart.operators import repeats
 from yardmart.operators.feed_marts import FeedMarts
-from yardmart.operators.marts import with_change
 from yardmart.operators.normalize import normalize_player_stats
 from yardmart.quality.feeds import daily_arrivals
 from yardmart.sources.store import Store
@@ -87,7 +86,7 @@ def batch_insights(feed):
 
 
 def batch_trends(feed):
-    return with_change(FeedMarts.of(feed).volatility())
+    return FeedMarts.of(feed).volatility()
 
 
 @pytest.mark.parametrize(

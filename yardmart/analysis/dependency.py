@@ -6,12 +6,14 @@ Both functions take sides with their insights and all ``top_player_*`` columns,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardmart.functions.numbers import share
-from yardmart.model import TEAM_SEASON
-from yardmart.operators.marts import team_history
+from yardmart.model import SIDE, TEAM_SEASON
+from yardmart.operators.marts import opponent_initials
 
 
 def dependency_by_position(insights: DataFrame) -> DataFrame:
@@ -26,22 +28,57 @@ def dependency_by_position(insights: DataFrame) -> DataFrame:
 
 
 def dependency_streaks(insights: DataFrame, min_games: int = 3) -> DataFrame:
-    """Find the unbroken runs of games in which a team was flagged for one and the same player."""
-    carrier = F.col("player_id")
-    starts_run = ~carrier.eqNullSafe(F.lag(carrier).over(team_history()))
+    """Find the unbroken runs of games in which a team was flagged for one and the same player.
+
+    So that a team with very many sides is spread out, runs are first found within stretches of
+    its season. Only the streaks among them, and runs that touch an end, are brought together.
+    """
+    games = insights.select(
+        *SIDE,
+        opponent_initials().alias("initials"),
+        F.expr("if(high_dependency_flag, top_player_id, NULL) AS player_id"),
+        F.lit(1).alias("games"),
+        F.col("top_player_share").alias("shares"),
+    )
+    is_streak = F.col("player_id").isNotNull() & (F.col("games") >= min_games)
+    is_first = F.col("run") == 1
+    team, stretch = ["team", "season"], ["week", "initials"]
     streaks = (
-        insights.withColumn("player_id", F.expr("if(high_dependency_flag, top_player_id, NULL)"))
-        .withColumn("starts_run", starts_run)
-        .withColumn("run", F.count_if("starts_run").over(team_history()))
-        .where(carrier.isNotNull())
-        .groupBy(*TEAM_SEASON, "run", "player_id")
+        _merge_runs(games, [*team, *stretch], ["opponent"], adjacent=F.lit(True))
+        .where(is_streak | is_first | F.col("is_last"))
+        .transform(_merge_runs, team, [*stretch, "run"], adjacent=is_first)
+        .where(is_streak)
+    )
+    return streaks.select(
+        *TEAM_SEASON,
+        F.row_number().over(Window.partitionBy(*team).orderBy("run")).alias("streak_no"),
+        "player_id",
+        "first_week",
+        "last_week",
+        "games",
+        F.expr("shares / games AS avg_share"),
+    )
+
+
+def _merge_runs(
+    runs: DataFrame, within: Sequence[str], order: Sequence[str], adjacent: Column
+) -> DataFrame:
+    """Merge each run into the one before if it is ``adjacent`` to it and has the same player.
+
+    The merged runs are numbered from 1 in ``run``, and the final one ``is_last``.
+    """
+    in_order = Window.partitionBy(*within).orderBy(*order)
+    same_player = F.col("player_id").eqNullSafe(F.lag("player_id").over(in_order))
+    goes_on = F.lag("games").over(in_order).isNotNull() & adjacent & same_player
+    return (
+        runs.withColumns({"is_new": ~goes_on, "is_last": F.lead("games").over(in_order).isNull()})
+        .withColumn("run", F.count_if("is_new").over(in_order))
+        .groupBy(*within, "run", "player_id")
         .agg(
             F.min("week").alias("first_week"),
             F.max("week").alias("last_week"),
-            F.count("*").alias("games"),
-            F.avg("top_player_share").alias("avg_share"),
+            F.sum("games").alias("games"),
+            F.sum("shares").alias("shares"),
+            F.max("is_last").alias("is_last"),
         )
-        .where(F.col("games") >= min_games)
     )
-    number = F.row_number().over(Window.partitionBy(*TEAM_SEASON).orderBy("run"))
-    return streaks.withColumn("run", number).withColumnRenamed("run", "streak_no")

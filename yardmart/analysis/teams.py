@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yardmart.functions.numbers import share
 from yardmart.model import DEFAULT_THRESHOLDS, TEAM_SEASON, TEAM_WEEK, WEEK, Thresholds
+from yardmart.operators.hot_keys import join_lookup
 from yardmart.operators.ranking import rank_all
 
 
@@ -63,20 +64,25 @@ def defense_yards_allowed(metrics: DataFrame) -> DataFrame:
     An attacker's games against others are all its games less those against this defense, so no
     pairs of games are formed.
     """
-    all_games = Window.partitionBy(*TEAM_SEASON)
-    meetings = Window.partitionBy(*TEAM_SEASON, "opponent")
-    yards, games = F.sum("team_total_yards"), F.count("*")
-    usual = F.try_divide(
-        yards.over(all_games) - yards.over(meetings), games.over(all_games) - games.over(meetings)
+    meetings = metrics.groupBy(*TEAM_SEASON, "opponent").agg(
+        F.count("*").alias("games"),
+        F.sum("team_pass_yards").alias("passing"),
+        F.sum("team_rush_yards").alias("rushing"),
+    )
+    attackers = meetings.groupBy(*TEAM_SEASON).agg(
+        F.sum("games").alias("all_games"), F.expr("sum(passing + rushing) AS all_yards")
     )
+    usual = F.expr("try_divide(all_yards - passing - rushing, all_games - games)")
+    games_with_usual = F.expr("sum(games) FILTER (WHERE usual IS NOT NULL)")
     return (
-        metrics.withColumn("usual", usual)
+        join_lookup(meetings, attackers, TEAM_SEASON)
+        .withColumn("usual", usual)
         .groupBy("season", F.col("opponent").alias("team"))
         .agg(
-            games.alias("games"),
-            F.sum("team_pass_yards").alias("pass_yards_allowed"),
-            F.sum("team_rush_yards").alias("rush_yards_allowed"),
-            F.avg("team_total_yards").alias("avg_yards_allowed"),
-            F.avg("usual").alias("avg_yards_expected"),
+            F.sum("games").alias("games"),
+            F.sum("passing").alias("pass_yards_allowed"),
+            F.sum("rushing").alias("rush_yards_allowed"),
+            F.expr("sum(passing + rushing) / sum(games) AS avg_yards_allowed"),
+            (F.expr("sum(usual * games)") / games_with_usual).alias("avg_yards_expected"),
         )
     )

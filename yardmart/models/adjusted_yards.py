@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from yardmart.functions.aggregates import sum_if
 from yardmart.model import TEAM_SEASON
+from yardmart.operators.hot_keys import has_hot_key, join_lookup
 from yardmart.runtime import checkpoint, scratch_table
 
 _SWEEPS_PER_CHECKPOINT = 7
@@ -40,12 +41,13 @@ def opponent_adjusted_yards(
     offense_terms = terms.where("unknown = 'offense'")
     defense_terms = terms.where("unknown = 'defense'")
     stride = _over_relaxation(offense_terms, defense_terms)
+    join = join_lookup if has_hot_key(terms, ["source"]) else _join_in_place
     names = teams.selectExpr("id AS source", *TEAM_SEASON, "mean")
     effects = offense_terms.where("own").selectExpr("source", "0D AS offense", "0D AS defense")
     for _ in range(0, max_sweeps, _SWEEPS_PER_CHECKPOINT):
         for _ in range(_SWEEPS_PER_CHECKPOINT):
-            effects = _relax(effects, offense_terms, "offense", "defense", stride)
-            effects = _relax(effects, defense_terms, "defense", "offense", stride)
+            effects = _relax(join(offense_terms, effects, ["source"]), "offense", "defense", stride)
+            effects = _relax(join(defense_terms, effects, ["source"]), "defense", "offense", stride)
         effects = checkpoint(effects)
         if effects.where(F.col("moved") > tolerance).isEmpty():
             return effects.join(names, "source").selectExpr(
@@ -117,7 +119,7 @@ def _over_relaxation(offense_terms: DataFrame, defense_terms: DataFrame) -> floa
     """The best factor to overshoot by, from a bound on how slowly plain sweeps could converge."""
     onward = defense_terms.groupBy(F.expr("id AS source")).agg(F.sum("pull").alias("onward"))
     (slowest,) = (
-        offense_terms.join(onward, "source")
+        join_lookup(offense_terms, onward, ["source"])
         .groupBy("id")
         .agg(F.expr("sum(pull * onward) AS rate"))
         .agg(F.max("rate"))
@@ -126,20 +128,20 @@ def _over_relaxation(offense_terms: DataFrame, defense_terms: DataFrame) -> floa
     return 2 / (1 + math.sqrt(1 - (slowest or 0.0)))
 
 
-def _relax(
-    effects: DataFrame, terms: DataFrame, solved: str, held: str, stride: float
-) -> DataFrame:
-    """Move every ``solved`` effect ``stride`` times the way to its best value for the ``held``."""
+def _join_in_place(terms: DataFrame, effects: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the effects where the last update left them: a shuffle less, but no key is split."""
+    return terms.join(effects.hint("shuffle_hash"), keys)
+
+
+def _relax(terms: DataFrame, solved: str, held: str, stride: float) -> DataFrame:
+    """Move every ``solved`` effect ``stride`` times the way to its best value for the ``held``.
+
+    Each term comes with the present effects of its source.
+    """
     present = f"max(if(own, {solved}, NULL))"
     step = f"{stride!r}D * (sum(base - pull * {held}) - {present})"
-    # The effects arrive partitioned by team, so a hash join neither moves nor sorts them.
-    return (
-        effects.hint("shuffle_hash")
-        .join(terms, "source")
-        .groupBy(F.expr("id AS source"))
-        .agg(
-            F.expr(f"{present} + {step} AS {solved}"),
-            F.expr(f"max(if(own, {held}, NULL)) AS {held}"),
-            F.expr(f"abs({step}) AS moved"),
-        )
+    return terms.groupBy(F.expr("id AS source")).agg(
+        F.expr(f"{present} + {step} AS {solved}"),
+        F.expr(f"max(if(own, {held}, NULL)) AS {held}"),
+        F.expr(f"abs({step}) AS moved"),
     )

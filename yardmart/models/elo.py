@@ -1,7 +1,8 @@
 """Elo ratings, week by week, for all teams and seasons at once.
 
 A week depends on the one before, so there are as many steps as weeks. Within a step nothing is
-sequential: every team sends its rating to its opponents and updates its own, in one shuffle.
+sequential: ratings are joined to the week's games, and the changes are summed per team. Each step
+reads only its own week, so all of them together pass over the games once.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 from yardmart.analysis.games import game_sides, result
 from yardmart.model import SIDE, TEAM_SEASON, TEAM_WEEK
+from yardmart.operators.hot_keys import has_hot_key, join_lookup
 from yardmart.runtime import checkpoint, scratch_table
-from yardmart.weeks import REGULAR_SEASON
+from yardmart.weeks import FIRST_WEEK, REGULAR_SEASON
 
 _WEEKS_PER_CHECKPOINT = 6
-_HISTORY = "array<struct<week: int, rating_before: double, rating_after: double>>"
 
 
 def elo_ratings(
@@ -28,45 +29,68 @@ def elo_ratings(
     Every season begins at ``start``. A game moves a rating by ``k_factor`` times the result less
     what the ratings before that week predicted; a lead of ``scale`` means odds of ten to one.
     """
-    sides = scratch_table(game_sides(games).select(*SIDE, result().alias("result")), ["week"])
-    ratings = sides.select(*TEAM_SEASON).distinct().withColumn("rating", F.lit(float(start)))
+    calendar = scratch_table(_sides_and_byes(games), ["week"])
+    hot_team = has_hot_key(calendar, TEAM_WEEK)
+    change = f"{k_factor!r}D * (result - 1 / (1 + power(10, (other - rating) / {scale!r}D)))"
+    teams = calendar.where(F.col("week") == FIRST_WEEK).select(*TEAM_SEASON).distinct()
+    ratings = teams.withColumn("rating", F.lit(float(start)))
     histories = []
-    for skipped in range(0, len(REGULAR_SEASON), _WEEKS_PER_CHECKPOINT):
-        ratings = ratings.withColumn("history", F.array().cast(_HISTORY))
-        for week in REGULAR_SEASON[skipped : skipped + _WEEKS_PER_CHECKPOINT]:
-            ratings = _play_week(ratings, sides, week, k_factor, scale)
+    for done in range(0, len(REGULAR_SEASON), _WEEKS_PER_CHECKPOINT):
+        weeks = REGULAR_SEASON[done : done + _WEEKS_PER_CHECKPOINT]
+        ratings = ratings.select(*TEAM_SEASON, "rating")
+        for week in weeks:
+            sides = _with_both_ratings(calendar.where(f"week = {week}"), ratings, hot_team)
+            ratings = _after_week(sides, week, change)
         ratings = checkpoint(ratings)
-        histories.append(ratings.select(*TEAM_SEASON, F.inline("history")))
-    return reduce(DataFrame.union, histories).select(*TEAM_WEEK, "rating_before", "rating_after")
+        week_columns = [str(week) for week in weeks]
+        histories.append(ratings.unpivot(list(TEAM_SEASON), week_columns, "week", "rating_after"))
+    before = F.lag("rating_after", 1, start).over(Window.partitionBy(*TEAM_SEASON).orderBy("week"))
+    return (
+        reduce(DataFrame.union, histories)
+        .where("rating_after IS NOT NULL")
+        .withColumn("week", F.col("week").cast("int"))
+        .select(*TEAM_WEEK, before.alias("rating_before"), "rating_after")
+    )
 
 
-def _play_week(
-    ratings: DataFrame, sides: DataFrame, week: int, k_factor: float, scale: float
-) -> DataFrame:
-    """Advance each team's ``rating``, and extend its ``history`` since the last checkpoint."""
-    # Each row yields the team's own state, and a note to its opponent about their game.
-    notes = (
-        ratings.join(sides.where(f"week = {week}"), list(TEAM_SEASON), "left")
+def _sides_and_byes(games: DataFrame) -> DataFrame:
+    """Give every team a row in every week: one per game, or else one without a ``result``."""
+    sides = game_sides(games).select(*SIDE, result().alias("result"))
+    idle_weeks = F.array_except(F.lit(list(REGULAR_SEASON)), F.collect_set("week"))
+    byes = sides.groupBy(*TEAM_SEASON).agg(F.explode(idle_weeks).alias("week"))
+    return sides.unionByName(byes, allowMissingColumns=True)
+
+
+def _with_both_ratings(sides: DataFrame, ratings: DataFrame, hot_team: bool) -> DataFrame:
+    """Give each side its team's ratings row and the ``other`` team's rating.
+
+    Joining the ratings a second time would double the plan every week. Instead each side leaves
+    a note with its rating for the opposite side. The notes stay, but have no ``result``.
+    """
+    carried = [f"if(own, `{name}`, NULL) AS `{name}`" for name in ["result", *ratings.columns[2:]]]
+    with_notes = (
+        join_lookup(sides, ratings, TEAM_SEASON)
+        .selectExpr("*", "explode(array(true, false)) AS own")
         .selectExpr(
             "season",
-            """
-            stack(2,
-                team,     rating, history, NULL,   NULL,
-                opponent, NULL,   NULL,    rating, 1 - result
-            ) AS (team, rating, history, other_rating, result)
-            """,
+            "if(own, team, opponent) AS team",
+            "if(own, opponent, team) AS opponent",
+            "if(own, NULL, rating) AS note",
+            *carried,
         )
         .where("team IS NOT NULL")
     )
-    expected = f"1 / (1 + power(10, (other_rating - before) / {scale!r}D))"
-    change = f"sum({k_factor!r}D * (result - {expected}))"
-    entry = f"CAST(array(struct({week}, max(before), max(before) + {change})) AS {_HISTORY})"
-    history = "any_value(history, true)"
-    return (
-        notes.withColumn("before", F.max("rating").over(Window.partitionBy(*TEAM_SEASON)))
-        .groupBy(*TEAM_SEASON)
-        .agg(
-            F.expr(f"max(before) + coalesce({change}, 0) AS rating"),
-            F.expr(f"if({change} IS NULL, {history}, concat({history}, {entry})) AS history"),
-        )
+    if not hot_team:
+        # One shuffle by team then serves both the window and the sum that follows.
+        with_notes = with_notes.repartition(*TEAM_SEASON)
+    return with_notes.selectExpr("*", "max(note) OVER (PARTITION BY team, opponent, season) other")
+
+
+def _after_week(sides: DataFrame, week: int, change: str) -> DataFrame:
+    """Advance each team's ``rating``, and note it in a column named after the week if it played."""
+    after = f"max(rating) + sum({change})"
+    return sides.groupBy(*TEAM_SEASON).agg(
+        F.expr(f"coalesce({after}, max(rating)) AS rating"),
+        *[F.expr(f"max(`{name}`) AS `{name}`") for name in sides.columns if name.isdigit()],
+        F.expr(f"{after} AS `{week}`"),
     )

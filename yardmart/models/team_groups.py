@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from yardmart.analysis.games import scheduled_sides
 from yardmart.model import TEAM_SEASON
+from yardmart.operators.hot_keys import join_lookup
 from yardmart.runtime import checkpoint
 
 
@@ -29,14 +30,14 @@ def comparable_groups(schedule: DataFrame) -> DataFrame:
     members = merges.pop()
     for earlier in reversed(merges):
         later = members.toDF("season", "target", "final")
-        members = earlier.join(later, ["season", "target"], "left").selectExpr(
+        members = join_lookup(earlier, later, ["season", "target"], "left").selectExpr(
             *TEAM_SEASON, "coalesce(final, target) AS target"
         )
     members = checkpoint(members)
     groups = members.groupBy("season", "target").agg(
         F.min("team").alias("group_team"), F.count("*").alias("group_size")
     )
-    return members.join(groups, ["season", "target"]).drop("target")
+    return join_lookup(members, groups, ["season", "target"]).drop("target")
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
@@ -51,9 +52,10 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
     """Link the targets of linked teams. Links run both ways, and those within a target vanish."""
+    opponents = targets.toDF("season", "opponent", "other")
     return (
-        links.join(targets, list(TEAM_SEASON))
-        .join(targets.toDF("season", "opponent", "other"), ["season", "opponent"])
+        join_lookup(links, targets, TEAM_SEASON)
+        .transform(join_lookup, opponents, ["season", "opponent"])
         .where("target != other")
         .selectExpr("season", "target AS team", "other AS opponent")
         .distinct()

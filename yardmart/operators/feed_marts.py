@@ -40,8 +40,8 @@ class FeedMarts:
         return marts.with_pass_share(self.metrics(marts.YARD_SUMS))
 
     def volatility(self) -> DataFrame:
-        """:meth:`yards` with the rolling deviation."""
-        return marts.with_volatility(self.yards())
+        """:meth:`yards` with the rolling deviation and the change since the last game."""
+        return marts.with_trend(self.yards())
 
     def top_players(self) -> DataFrame:
         """Each team's best line of each week."""
@@ -53,5 +53,6 @@ class FeedMarts:
         return marts.with_insights(yards, self.top_players(), self.thresholds)
 
     def team_weeks(self) -> DataFrame:
-        """:meth:`insights` with the rolling deviation: everything ``mart_team_week`` offers."""
-        return marts.with_volatility(self.insights())
+        """:meth:`insights` and :meth:`volatility` together: all that ``mart_team_week`` offers."""
+        trends = marts.with_trend(self.metrics(marts.YARD_SUMS))
+        return marts.with_insights(trends, self.top_players(), self.thresholds)

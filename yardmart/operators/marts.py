@@ -1,14 +1,14 @@
 """From player lines to team metrics, insights and volatility.
 
 Lines only ever meet in aggregates that combine before the shuffle, so a team with a huge roster
-sends one row per task and side. Windows come afterwards, when a team has one row per game.
+sends one row per task and side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardmart.functions.numbers import reaches, share
@@ -21,6 +21,7 @@ from yardmart.model import (
     VOLATILITY,
     Thresholds,
 )
+from yardmart.operators.hot_keys import join_lookup, with_previous
 from yardmart.operators.periods import rolling_std
 
 # The measures of a line that are summed per side, with the name of each sum.
@@ -50,31 +51,37 @@ def names_both_teams() -> Column:
     return F.expr("team IS NOT NULL AND opponent IS NOT NULL")
 
 
-def best_line() -> Column:
-    """Aggregate: the line with the most official yards, as a struct that sorts best first.
+def ranked_line() -> Column:
+    """A line as a struct that sorts the one with the most official yards first.
 
     Ties go to the smallest id, then name, then position, each with nulls last.
     """
     return F.expr(
         """
-        min(struct(
+        struct(
             -player_total_yards_official AS negated_yards,
             player_id IS NULL AS no_id, player_id,
             player_name IS NULL AS no_name, player_name,
             position IS NULL AS no_position, position
-        )) AS best_line
+        )
         """
     )
 
 
-def top_player_columns(best: Column) -> dict[str, Column]:
-    """Spread a :func:`best_line` struct over the ``top_player_*`` columns."""
-    return {
-        "top_player_id": best["player_id"],
-        "top_player_name": best["player_name"],
-        "top_player_position": best["position"],
-        "top_player_yards": -best["negated_yards"],
-    }
+def best_per_team_week(rows: DataFrame, candidate: Column) -> DataFrame:
+    """Keep the best :func:`ranked_line` of each team and week, as ``top_player_*`` columns."""
+    return (
+        rows.where("team IS NOT NULL")
+        .groupBy(*TEAM_WEEK)
+        .agg(F.min(candidate).alias("best"))
+        .selectExpr(
+            *TEAM_WEEK,
+            "best.player_id AS top_player_id",
+            "best.player_name AS top_player_name",
+            "best.position AS top_player_position",
+            "-best.negated_yards AS top_player_yards",
+        )
+    )
 
 
 def top_players(lines: DataFrame) -> DataFrame:
@@ -82,18 +89,12 @@ def top_players(lines: DataFrame) -> DataFrame:
 
     A repeated line cannot change the answer, so the lines need not be distinct.
     """
-    return (
-        lines.where("team IS NOT NULL")
-        .groupBy(*TEAM_WEEK)
-        .agg(best_line())
-        .withColumns(top_player_columns(F.col("best_line")))
-        .drop("best_line")
-    )
+    return best_per_team_week(lines, ranked_line())
 
 
 def join_top_player(metrics: DataFrame, top: DataFrame) -> DataFrame:
     """Attach the week's top player to each of a team's sides."""
-    return metrics.join(top, list(TEAM_WEEK), "left")
+    return join_lookup(metrics, top, TEAM_WEEK, "left")
 
 
 def with_pass_share(sides: DataFrame) -> DataFrame:
@@ -126,34 +127,43 @@ def team_week_insights(
     return with_insights(metrics, top, thresholds).select(*INSIGHTS.columns)
 
 
-def team_history() -> WindowSpec:
-    """A team's games of one season, in order. Two in one week go by opponent."""
-    return Window.partitionBy(*TEAM_SEASON).orderBy("week", "opponent")
+def opponent_initials() -> Column:
+    """How the opponent's code begins: a salt that splits a team's week and keeps its order."""
+    return F.expr("left(opponent, 2)")
+
 
+def with_trend(sides: DataFrame) -> DataFrame:
+    """Add ``prev_week_yards``, ``wow_change`` and ``rolling_std_total_yards``.
 
-def with_volatility(sides: DataFrame) -> DataFrame:
-    """Add ``rolling_std_total_yards``, the deviation over a team's last three games."""
-    deviation = rolling_std("team_total_yards", team_history())
-    return sides.withColumn("rolling_std_total_yards", deviation)
+    They look back over a team's games of the season, not over weeks, so byes are stepped over.
+    Two games in one week go by opponent. All are null in a team's first game.
+    """
+    totals = ["team_total_yards", "prev_week_yards", "yards_before_that"]
+    looked_back = with_previous(
+        sides,
+        value=totals[0],
+        names=totals[1:],
+        group=["team", "season"],
+        order=["week", "opponent"],
+        block=F.concat_ws("/", "week", opponent_initials()),
+    )
+    return looked_back.withColumns(
+        {
+            "wow_change": F.expr("team_total_yards - prev_week_yards"),
+            "rolling_std_total_yards": rolling_std(*map(F.col, totals)),
+        }
+    ).drop("yards_before_that")
 
 
 def rolling_volatility(metrics: DataFrame) -> DataFrame:
     """Build rows of ``mart_team_week_volatility`` from the metrics of whole seasons."""
-    return with_volatility(metrics).select(*VOLATILITY.columns)
-
-
-def with_change(sides: DataFrame) -> DataFrame:
-    """Add the total of the team's previous game and the change since; null in its first."""
-    previous = F.lag("team_total_yards").over(team_history())
-    return sides.withColumn("prev_week_yards", previous).withColumn(
-        "wow_change", F.expr("team_total_yards - prev_week_yards")
-    )
+    return with_trend(metrics).select(*VOLATILITY.columns)
 
 
 def period_change(metrics: DataFrame) -> DataFrame:
     """List every game that has one before it, with the change in total yards."""
     return (
-        with_change(metrics)
+        with_trend(metrics)
         .where("prev_week_yards IS NOT NULL")
         .select(*SIDE, "team_total_yards", "prev_week_yards", "wow_change")
     )

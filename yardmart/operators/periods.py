@@ -8,21 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardmart.functions.numbers import reaches, share
 from yardmart.model import DEFAULT_THRESHOLDS
 
-ROLLING_ROWS = 3
 
+def rolling_std(total: Column, previous: Column, before_that: Column) -> Column:
+    """Sample standard deviation of a total and the one or two before it; null if there is none.
 
-def rolling_std(total: str, history: WindowSpec, rows: int = ROLLING_ROWS) -> Column:
-    """Sample standard deviation of a row's total and those just before it; null on the first.
-
-    Rows count, not periods, so a missing period is stepped over.
+    It is worked out from the differences, so equal spreads give exactly equal results.
     """
-    return F.stddev_samp(total).over(history.rowsBetween(1 - rows, 0))
+    last_step = (total - previous) ** 2
+    of_three = (last_step + (total - before_that) ** 2 + (previous - before_that) ** 2) / 6
+    return F.sqrt(F.coalesce(of_three, last_step / 2))
 
 
 def period_mart(
@@ -51,6 +51,7 @@ def period_mart(
         *part_sums,
     )
     history = Window.partitionBy(*series).orderBy(period)
+    previous, before_that = (F.lag("total", back).over(history) for back in (1, 2))
     top_total = -F.col("top.negated")
     top_share = share(top_total, "total")
     return periods.select(
@@ -61,6 +62,6 @@ def period_mart(
         top_total.alias("top_total"),
         top_share.alias("top_share"),
         reaches(top_share, dependency_threshold).alias("high_dependency_flag"),
-        rolling_std("total", history).alias("rolling_std"),
-        (F.col("total") - F.lag("total").over(history)).alias("change"),
+        rolling_std(F.col("total"), previous, before_that).alias("rolling_std"),
+        (F.col("total") - previous).alias("change"),
     )

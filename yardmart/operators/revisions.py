@@ -1,12 +1,13 @@
-"""Revised lines, which the core table keeps side by side: the current one, and the history."""
+"""Revised lines, which the core table keeps side by side: the current one, and what changed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmart.model import MEASURES, TEAM_WEEK
 from yardmart.operators.normalize import conform_lines, official_total_yards
+from yardmart.operators.repeats import merge_repeats
 
 PLAYER_GAME = (*TEAM_WEEK, "player_id")
 
@@ -33,27 +34,28 @@ def latest_lines(published: DataFrame) -> DataFrame:
     )
 
 
-def revision_history(published: DataFrame) -> DataFrame:
-    """List every version of the lines that were revised, with the span in which it was newest.
+def revised_lines(published: DataFrame) -> DataFrame:
+    """List the players and games with several versions, and what the revisions did to the yards.
 
     A version is one set of measures, dated by its first publication, so sending it again adds
-    none. ``yards_change`` is the difference in official yards from the version before.
+    none. Versions are ordered as in :func:`latest_lines`.
     """
-    versions = published.groupBy(*PLAYER_GAME, *MEASURES).agg(
-        F.min("published_at").alias("valid_from")
-    )
-    in_order = Window.partitionBy(*PLAYER_GAME).orderBy("valid_from", *MEASURES)
-    yards = official_total_yards()
+    version = F.struct("published_at", *MEASURES, official_total_yards().alias("yards"))
     return (
-        versions.select(
+        merge_repeats(published, [*PLAYER_GAME, *MEASURES], published_at=F.min("published_at"))
+        .groupBy(*PLAYER_GAME)
+        .agg(
+            F.count("*").alias("versions"),
+            F.min(version).alias("original"),
+            F.max(version).alias("revised"),
+        )
+        .where("versions > 1")
+        .selectExpr(
             *PLAYER_GAME,
-            F.row_number().over(in_order).alias("version"),
-            *MEASURES,
-            "valid_from",
-            F.lead("valid_from").over(in_order).alias("valid_until"),
-            (yards - F.lag(yards).over(in_order)).alias("yards_change"),
-            F.lead(F.lit(False), default=True).over(in_order).alias("is_last"),
+            "versions",
+            "original.published_at AS first_published_at",
+            "revised.published_at AS last_revised_at",
+            "original.yards AS original_yards",
+            "revised.yards - original.yards AS yards_change",
         )
-        .where("version > 1 OR NOT is_last")
-        .drop("is_last")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from yardmart.analysis.games import scheduled_sides
 from yardmart.model import GAMES, LINES, METRICS, SIDE, TEAM_SEASON, TEAM_WEEK, WEEK
+from yardmart.operators.hot_keys import join_lookup
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -48,7 +49,7 @@ def reconcile_schedule(schedule: DataFrame, metrics: DataFrame) -> DataFrame:
     return (
         fixtures.join(metrics.select(*SIDE, "team_total_yards"), list(SIDE), "full")
         .where("side_scheduled IS NULL OR team_total_yards IS NULL")
-        .join(playing, list(TEAM_WEEK), "left")
+        .transform(join_lookup, playing, TEAM_WEEK, "left")
         .select(*SIDE, problem.alias("problem"), "team_total_yards")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yardmart.analysis.players import player_history
 from yardmart.model import LINES, MEASURES
-from yardmart.operators.revisions import published_lines, revision_history
+from yardmart.operators.revisions import published_lines, revised_lines
 from yardmart.plans.ingest import LATEST_LINES, ingest_files, load_lines, merge_latest_lines
 from yardmart.queries.core import (
     ARCHIVE_LINES_SQL,
@@ -174,24 +174,26 @@ QUALIFY 1 = row_number() OVER (
 
 
 def player_line_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every version of the lines that the source revised, and when each was the newest."""
-    return revision_history(published_lines(player_stats(spark, sf_dir)))
+    """The lines that the source revised: how often, when, and by how many yards."""
+    return revised_lines(published_lines(player_stats(spark, sf_dir)))
 
 
 LINE_REVISIONS_SQL = f"""
-SELECT season, week, team, player_id, row_number() OVER versions::INT AS version,
-    {", ".join(MEASURES)}, valid_from, lead(valid_from) OVER versions AS valid_until,
-    yards - lag(yards) OVER versions AS yards_change
-FROM (
+WITH dated AS (
     SELECT season, week, team, player_id, {", ".join(MEASURES)},
-        player_total_yards_official AS yards, min(published_at) AS valid_from
+        player_total_yards_official AS yards, min(published_at) AS since
     FROM ({PUBLISHED_LINES_SQL})
     WHERE team IS NOT NULL AND player_id IS NOT NULL
     GROUP BY ALL
+), listed AS (
+    SELECT season, week, team, player_id,
+        list(struct_pack(since, yards) ORDER BY since NULLS FIRST, {", ".join(MEASURES)}) AS history
+    FROM dated
+    GROUP BY ALL
 )
-WINDOW versions AS (
-    PARTITION BY season, week, team, player_id
-    ORDER BY valid_from NULLS FIRST, {", ".join(MEASURES)}
-)
-QUALIFY count(*) OVER (PARTITION BY season, week, team, player_id) > 1
+SELECT season, week, team, player_id, len(history) AS versions,
+    history[1].since AS first_published_at, history[-1].since AS last_revised_at,
+    history[1].yards AS original_yards, history[-1].yards - history[1].yards AS yards_change
+FROM listed
+WHERE versions > 1
 """

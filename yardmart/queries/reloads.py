@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardmart.model import LINES, WEEK
 from yardmart.operators.feed_marts import FeedMarts
-from yardmart.operators.marts import with_volatility
+from yardmart.operators.marts import with_trend
 from yardmart.operators.normalize import normalize_player_stats
 from yardmart.operators.reloads import Corrections, mart_changes
 from yardmart.plans.load import load_weeks, reload_weeks
@@ -114,7 +114,7 @@ def reload_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     feed = FeedMarts.of(player_stats(spark, sf_dir), corrections.weeks.whole_seasons())
     old = checkpoint(feed.insights())
     new = corrections.replace(old, FeedMarts.of(reloaded).insights())
-    return mart_changes(with_volatility(old), with_volatility(new))
+    return mart_changes(with_trend(old), with_trend(new))
 
 
 MART_CHANGES_SQL = f"""

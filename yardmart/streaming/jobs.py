@@ -7,7 +7,7 @@ started query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -102,20 +102,15 @@ def stream_insights(
         summable_stream(conform_lines(stats), marts.YARD_SUMS)
         .where("team IS NOT NULL")
         .groupBy(*SIDE)
-        .agg(*marts.measure_sums(marts.YARD_SUMS), marts.best_line())
+        .agg(*marts.measure_sums(marts.YARD_SUMS), F.min(marts.ranked_line()).alias("best_line"))
     )
-    # A line against another opponent, or against none, can be the team's best of the week.
-    best_of_week = F.min("best_line").over(Window.partitionBy(*TEAM_WEEK))
 
     def upsert(current: DataFrame, changed: Weeks) -> None:
-        insights = (
-            current.withColumn("best_line", best_of_week)
-            .withColumns(marts.top_player_columns(F.col("best_line")))
-            .where(marts.names_both_teams())
-            .transform(marts.with_pass_share)
-            .transform(marts.with_dependency, thresholds)
-        )
-        store.replace_weeks(INSIGHTS, insights.select(*INSIGHTS.columns), changed)
+        totals = current.where(changed.condition())
+        # A line against another opponent, or against none, can be the team's best of the week.
+        top = marts.best_per_team_week(totals, F.col("best_line"))
+        insights = marts.team_week_insights(totals.where(marts.names_both_teams()), top, thresholds)
+        store.replace_weeks(INSIGHTS, insights, changed)
 
     return Journal(sides, SIDE, run).start(upsert)
 
@@ -129,7 +124,7 @@ def stream_trends(stats: DataFrame, store: Store, run: StreamRun) -> StreamingQu
 
     def upsert(current: DataFrame, changed: Weeks) -> None:
         seasons = current.where(changed.whole_seasons().condition())
-        trends = marts.with_change(marts.with_volatility(seasons))
+        trends = marts.with_trend(seasons)
         store.replace_weeks(TRENDS, trends.select(*TRENDS.columns), changed.and_later())
 
     return Journal(marts.team_week_metrics(lines, marts.YARD_SUMS), SIDE, run).start(upsert)
