@@ -1,4 +1,4 @@
-"""Small feeds in which odd rows are the rule. All names and corrupt text are made up for tests.
+"""Small feeds in which odd rows are the rule.
 
 Values come from short lists, so that ties, zero totals, repeats and clashing keys are frequent.
 """
@@ -32,6 +32,7 @@ REQUESTS = (
 )
 FILES = "file_id bigint, season int, content string"
 
+# Codes, names and corrupt text, all made up for the tests.
 _TEAMS = ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF", "GGG", "aaa", "BBB ", "", "Ωμ", "𝒜", None]
 _PLAYERS = ["p1", "p2", "p3", "p10", "P1", "", None]
 _NAMES = ["Ada Quill", "ADA QUILL", " Bo ", 'Cy "Q", Jr.', "Zoé", "Zoe\u0301", "100%s *x*", None]

@@ -1,4 +1,4 @@
-"""Column functions against Python's own conversions. The corrupt values are made up."""
+"""Column functions against Python's own conversions."""
 
 import csv
 import math
@@ -20,6 +20,7 @@ NUMBERS = [
     *["0." + "9" * 40, "1." + "0" * 40 + "1", "0" * 30 + "12", "999999999999999.9"],
     *["9" * 30 + "e-28", "0." + "0" * 30 + "45e32"],
 ]
+# Corrupt values, made up for the test.
 JUNK = ["", " ", "NaN", "inf", "1,050", "12 yds", "5d", "0x10", "\t7", "7\n", "٣", "1e", ".", "--"]
 
 

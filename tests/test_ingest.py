@@ -1,4 +1,4 @@
-"""Fetched CSV files and merged revisions. The files, broken ones included, are made up."""
+"""Fetched CSV files and merged revisions."""
 
 import random
 from datetime import datetime
@@ -16,6 +16,7 @@ from yardmart.plans.ingest import (
 )
 from yardmart.sources.stat_files import audit_files
 
+# Files, broken ones included, made up for the test.
 HEADER = "season,recent_team,team,week,player_name,rushing_yards,rushing_yards"
 MIXED_FILE = "\r\n".join(
     [

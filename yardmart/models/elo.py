@@ -7,6 +7,8 @@ reads only its own week, so all of them together pass over the games once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -29,26 +31,20 @@ def elo_ratings(
     Every season begins at ``start``. A game moves a rating by ``k_factor`` times the result less
     what the ratings before that week predicted; a lead of ``scale`` means odds of ten to one.
     """
-    calendar = scratch_table(_sides_and_byes(games), ["week"])
-    hot_team = has_hot_key(calendar, TEAM_WEEK)
-    change = f"{k_factor!r}D * (result - 1 / (1 + power(10, (other - rating) / {scale!r}D)))"
-    teams = calendar.where(F.col("week") == FIRST_WEEK).select(*TEAM_SEASON).distinct()
+    sides = scratch_table(_sides_and_byes(games), ["week"])
+    seasons = _Seasons(sides, k_factor, scale, hot_team=has_hot_key(sides, TEAM_WEEK))
+    teams = sides.where(F.col("week") == FIRST_WEEK).select(*TEAM_SEASON).distinct()
     ratings = teams.withColumn("rating", F.lit(float(start)))
     histories = []
     for done in range(0, len(REGULAR_SEASON), _WEEKS_PER_CHECKPOINT):
         weeks = REGULAR_SEASON[done : done + _WEEKS_PER_CHECKPOINT]
-        ratings = ratings.select(*TEAM_SEASON, "rating")
-        for week in weeks:
-            sides = _with_both_ratings(calendar.where(f"week = {week}"), ratings, hot_team)
-            ratings = _after_week(sides, week, change)
-        ratings = checkpoint(ratings)
-        week_columns = [str(week) for week in weeks]
-        histories.append(ratings.unpivot(list(TEAM_SEASON), week_columns, "week", "rating_after"))
+        ratings = checkpoint(seasons.play(ratings, weeks))
+        after_each_week = F.explode("history").alias("week", "rating_after")
+        histories.append(ratings.select(*TEAM_SEASON, after_each_week))
     before = F.lag("rating_after", 1, start).over(Window.partitionBy(*TEAM_SEASON).orderBy("week"))
     return (
         reduce(DataFrame.union, histories)
         .where("rating_after IS NOT NULL")
-        .withColumn("week", F.col("week").cast("int"))
         .select(*TEAM_WEEK, before.alias("rating_before"), "rating_after")
     )
 
@@ -61,36 +57,50 @@ def _sides_and_byes(games: DataFrame) -> DataFrame:
     return sides.unionByName(byes, allowMissingColumns=True)
 
 
-def _with_both_ratings(sides: DataFrame, ratings: DataFrame, hot_team: bool) -> DataFrame:
-    """Give each side its team's ratings row and the ``other`` team's rating.
+@dataclass(frozen=True)
+class _Seasons:
+    """The sides and byes of all seasons, and the rules by which they move ratings."""
 
-    Joining the ratings a second time would double the plan every week. Instead each side leaves
-    a note with its rating for the opposite side. The notes stay, but have no ``result``.
-    """
-    carried = [f"if(own, `{name}`, NULL) AS `{name}`" for name in ["result", *ratings.columns[2:]]]
-    with_notes = (
-        join_lookup(sides, ratings, TEAM_SEASON)
-        .selectExpr("*", "explode(array(true, false)) AS own")
-        .selectExpr(
-            "season",
-            "if(own, team, opponent) AS team",
-            "if(own, opponent, team) AS opponent",
-            "if(own, NULL, rating) AS note",
-            *carried,
+    sides: DataFrame
+    k_factor: float
+    scale: float
+    hot_team: bool
+
+    def play(self, ratings: DataFrame, weeks: Sequence[int]) -> DataFrame:
+        """Advance ``rating``, and map each week to the rating after it, or null, in ``history``."""
+        expected = f"1 / (1 + power(10, (other - rating) / {self.scale!r}D))"
+        after = f"max(rating) + sum({self.k_factor!r}D * (result - {expected}))"
+        noted: dict[int, str] = {}
+        for week in weeks:
+            sides = self._with_both_ratings(week, ratings, ["rating", *noted.values()])
+            ratings = sides.groupBy(*TEAM_SEASON).agg(
+                F.expr(f"coalesce({after}, max(rating)) AS rating"),
+                *[F.expr(f"max({name}) AS {name}") for name in noted.values()],
+                F.expr(f"{after} AS after_week_{week}"),
+            )
+            noted[week] = f"after_week_{week}"
+        entries = ", ".join(f"{week}, {name}" for week, name in noted.items())
+        return ratings.selectExpr(*TEAM_SEASON, "rating", f"map({entries}) AS history")
+
+    def _with_both_ratings(self, week: int, ratings: DataFrame, columns: list[str]) -> DataFrame:
+        """Give a week's sides their team's ``columns``, and the ``other`` team's rating.
+
+        Joining the ratings a second time would double the plan every week. Instead each side
+        leaves a note of its rating for the opposite side. Notes stay, but are otherwise null.
+        """
+        with_notes = (
+            join_lookup(self.sides.where(f"week = {week}"), ratings, TEAM_SEASON)
+            .selectExpr("*", "explode(if(result IS NULL, array(true), array(true, false))) AS own")
+            .selectExpr(
+                "season",
+                "if(own, team, opponent) AS team",
+                "if(own, opponent, team) AS opponent",
+                "if(own, NULL, rating) AS note",
+                *[f"if(own, {name}, NULL) AS {name}" for name in ["result", *columns]],
+            )
         )
-        .where("team IS NOT NULL")
-    )
-    if not hot_team:
-        # One shuffle by team then serves both the window and the sum that follows.
-        with_notes = with_notes.repartition(*TEAM_SEASON)
-    return with_notes.selectExpr("*", "max(note) OVER (PARTITION BY team, opponent, season) other")
-
-
-def _after_week(sides: DataFrame, week: int, change: str) -> DataFrame:
-    """Advance each team's ``rating``, and note it in a column named after the week if it played."""
-    after = f"max(rating) + sum({change})"
-    return sides.groupBy(*TEAM_SEASON).agg(
-        F.expr(f"coalesce({after}, max(rating)) AS rating"),
-        *[F.expr(f"max(`{name}`) AS `{name}`") for name in sides.columns if name.isdigit()],
-        F.expr(f"{after} AS `{week}`"),
-    )
+        if not self.hot_team:
+            # One shuffle by team then serves both the window and the sum that follows it.
+            with_notes = with_notes.repartition(*TEAM_SEASON)
+        other = "max(note) OVER (PARTITION BY team, opponent, season) AS other"
+        return with_notes.selectExpr("*", other)

@@ -39,30 +39,40 @@ INSIGHTS_PART = """## Offensive Tendencies (Pass Share)
 VOLATILITY_PART = """## Consistency (Rolling 3-Week StdDev of Total Yards)
 {consistency}"""
 NO_CONSISTENCY_YET = "_(Not enough prior weeks yet — available starting Week 03.)_"
+# The wording of a line in each section.
+LINE_TEMPLATES = {
+    "top_offenses": "- **{team}** vs {opponent}: {team_total_yards} yards",
+    "pass_heavy": "- **{team}** vs {opponent}: {pass_share:.2f}",
+    "run_heavy": "- **{team}** vs {opponent}: {pass_share:.2f}",
+    "dependency": (
+        "- **{team}** vs {opponent}: {top_player_share:.2f} "
+        "({top_player_name} — {top_player_yards} of {team_total_yards} yards)"
+    ),
+    "consistency": "- **{team}** vs {opponent}: {rolling_std_total_yards:.1f}",
+}
 
 
 @dataclass(frozen=True)
 class Section:
     """A list of a week's five sides at one end of a metric.
 
-    ``figure`` is what follows the teams on a line, and ``details`` the further columns that it
-    shows. If the section has a ``rule``, its first side is the one that can earn that bullet.
+    ``details`` are the further columns that its lines show, and ``placeholder`` is the line of a
+    week for which it has no sides.
     """
 
     name: str
     extreme: rules.Extreme
-    figure: str
     details: tuple[str, ...] = ()
     placeholder: str | None = None
 
     @property
     def rule(self) -> rules.Rule | None:
-        """The insight rule that looks at the same end of the same metric."""
+        """The insight rule, if any, whose bullet this section's first side can earn."""
         return next((rule for rule in rules.RULES if rule.extreme == self.extreme), None)
 
     def line(self) -> Column:
         """The Markdown line for a side."""
-        return fill("- **{team}** vs {opponent}: " + self.figure)
+        return fill(LINE_TEMPLATES[self.name])
 
     def top(self, sides: DataFrame) -> DataFrame:
         """This section alone: every week's ranked sides, each with its ``line``."""
@@ -72,23 +82,15 @@ class Section:
         return ranked.withColumn("line", self.line())
 
 
-TOP_OFFENSES = Section(
-    "top_offenses", rules.Extreme("team_total_yards", highest=True), "{team_total_yards} yards"
-)
-PASS_HEAVY = Section("pass_heavy", rules.PASS_HEAVY.extreme, "{pass_share:.2f}")
-RUN_HEAVY = Section("run_heavy", rules.RUN_HEAVY.extreme, "{pass_share:.2f}")
+TOP_OFFENSES = Section("top_offenses", rules.Extreme("team_total_yards", highest=True))
+PASS_HEAVY = Section("pass_heavy", rules.PASS_HEAVY.extreme)
+RUN_HEAVY = Section("run_heavy", rules.RUN_HEAVY.extreme)
 DEPENDENCY = Section(
     "dependency",
     rules.HIGH_DEPENDENCY.extreme,
-    "{top_player_share:.2f} ({top_player_name} — {top_player_yards} of {team_total_yards} yards)",
     details=("top_player_name", "top_player_yards", "team_total_yards"),
 )
-CONSISTENCY = Section(
-    "consistency",
-    rules.CONSISTENT.extreme,
-    "{rolling_std_total_yards:.1f}",
-    placeholder=NO_CONSISTENCY_YET,
-)
+CONSISTENCY = Section("consistency", rules.CONSISTENT.extreme, placeholder=NO_CONSISTENCY_YET)
 
 
 def weekly_reports(

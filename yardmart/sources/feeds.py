@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Reader options by file format. CSV stays text, because normalization does its own conversion.
+# Reader options by file format. CSV stays text, because normalization does its own conversion,
+# and files whose headers differ are an error here; `stat_files` reads such a mix.
 FORMATS: dict[str, dict[str, str]] = {
     "parquet": {},
     "orc": {},
     "json": {},
-    "csv": {"header": "true", "escape": '"'},
+    "csv": {"header": "true", "escape": '"', "enforceSchema": "false"},
 }
 
 
