@@ -48,7 +48,7 @@ def with_previous(
     stretches, and most rows of a large group find their predecessors in their own stretch. Only
     the few at either end of a stretch then meet, to pass values across the cuts.
     """
-    reach = len(names)
+    rows, reach = rows.drop(*names), len(names)
     in_block = Window.partitionBy(*group, "_block").orderBy(*order)
     at_start = F.row_number().over(in_block) <= reach
     at_end = F.lead(F.lit(False), reach, True).over(in_block)
