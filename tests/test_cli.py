@@ -5,12 +5,13 @@ import random
 import pytest
 
 from tests import league, odd_feeds
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 from yardmart.cli import main
-from yardmart.model import INSIGHTS, LINES
+from yardmart.model import INSIGHTS, LINES, METRICS
 from yardmart.plans.ingest import LATEST_LINES
 from yardmart.plans.status import stale_weeks
-from yardmart.streaming.jobs import ARRIVALS
+from yardmart.sources.store import Store
+from yardmart.streaming.jobs import ARRIVALS, BOX_SCORES
 
 
 def yardmart(command, **options):
@@ -74,15 +75,38 @@ def test_ingested_lines_reach_the_marts_through_refresh(store, tmp_path):
     assert rows_of(store.read(INSIGHTS), "team", "pass_share") == [("AAA", 1.0)]
 
 
-def test_merge_and_stream_read_a_folder_of_statistics(store, tmp_path):
-    lines = odd_feeds.player_lines(random.Random(1), 20, seasons=[2025])
-    frame(odd_feeds.STATS, lines).write.parquet(str(tmp_path / "stats"))
-    places = {"stats": tmp_path / "stats", "store": store.root}
+@pytest.fixture(scope="module")
+def arrived(tmp_path_factory):
+    """Folders of Parquet files, by the name of the option that takes each."""
+    folder, draw = tmp_path_factory.mktemp("arrived"), random.Random(1)
+    feeds = {
+        "stats": frame(odd_feeds.RELOADED_STATS, odd_feeds.reloaded_lines(draw)),
+        "schedule": frame(odd_feeds.SCHEDULE, odd_feeds.schedule_rows(draw, 20)),
+        "requests": frame(odd_feeds.REQUESTS, odd_feeds.reload_requests()),
+    }
+    for name, rows in feeds.items():
+        rows.write.parquet(str(folder / name))
+    return {name: str(folder / name) for name in feeds}
+
+
+def test_merge_and_streams_read_folders_of_files(spark, arrived, store, tmp_path):
+    places = {"stats": arrived["stats"], "store": store.root}
+    box_scores = {"schedule": arrived["schedule"], "state": tmp_path / "box_scores"}
     assert yardmart("merge", **places) == 0
-    assert yardmart(["stream", "arrivals"], state=tmp_path / "state", **places) == 0
-    assert store.read(LATEST_LINES).count() > 0
+    assert yardmart(["stream", "arrivals"], state=tmp_path / "arrivals", **places) == 0
+    assert yardmart("stream-box-scores", **box_scores, **places) == 0
+    assert store.read(LATEST_LINES).count() > 0 and store.read(BOX_SCORES).count() > 0
     counted = sum(count for (count,) in rows_of(store.read(ARRIVALS), "row_count"))
-    assert counted == sum(line["published_at"] is not None for line in lines)
+    assert counted == spark.read.parquet(arrived["stats"]).dropna(subset="published_at").count()
+
+
+def test_batch_and_streaming_reloads_agree(spark, arrived, store, tmp_path):
+    streamed = Store(spark, tmp_path / "streamed")
+    feeds = {name: arrived[name] for name in ("stats", "requests")}
+    assert yardmart("reload", store=store.root, reports=tmp_path / "reports", **arrived) == 0
+    assert yardmart("stream-reloads", store=streamed.root, state=tmp_path / "state", **feeds) == 0
+    assert store.read(METRICS).count() > 0
+    assert_same_rows(streamed.read(METRICS), store.read(METRICS))
 
 
 def test_ready_made_queries_can_be_listed_and_run(tmp_path, capsys):

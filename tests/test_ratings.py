@@ -73,6 +73,11 @@ def test_adjusted_yards_cope_with_a_team_that_plays_everyone(monkeypatch):
     assert_close(ratings, ridge_by_matrix(games, penalty=2), 2)
 
 
+def test_offenses_must_settle_even_if_no_defense_moves():
+    games = [(2025, "A", "C", 100), (2025, "B", "C", 500)] * 6
+    assert_close(opponent_adjusted_yards(frame(GAME_TOTALS, games)), ridge_by_matrix(games), 2)
+
+
 def test_unsettled_ratings_are_an_error_not_a_result():
     games = frame(GAME_TOTALS, [(2025, "A", "B", 100)] * 200 + [(2025, "B", "A", 400)] * 200)
     with pytest.raises(RuntimeError, match="still moving"):

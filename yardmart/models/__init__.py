@@ -1 +1 @@
-"""Ratings and learned models. Unlike operators, these run Spark jobs when they are called."""
+"""Ratings and learned models. They iterate or train, and so run Spark jobs when called."""

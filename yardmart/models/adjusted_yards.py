@@ -43,13 +43,15 @@ def opponent_adjusted_yards(
     stride = _over_relaxation(offense_terms, defense_terms)
     join = join_lookup if has_hot_key(terms, ["source"]) else _join_in_place
     names = teams.selectExpr("id AS source", *TEAM_SEASON, "mean")
-    effects = offense_terms.where("own").selectExpr("source", "0D AS offense", "0D AS defense")
+    effects = offense_terms.where("own").selectExpr(
+        "source", "0D AS offense", "0D AS defense", "0D AS defense_step"
+    )
     for _ in range(0, max_sweeps, _SWEEPS_PER_CHECKPOINT):
         for _ in range(_SWEEPS_PER_CHECKPOINT):
             effects = _relax(join(offense_terms, effects, ["source"]), "offense", "defense", stride)
             effects = _relax(join(defense_terms, effects, ["source"]), "defense", "offense", stride)
         effects = checkpoint(effects)
-        if effects.where(F.col("moved") > tolerance).isEmpty():
+        if effects.where(F.greatest("offense_step", "defense_step") > tolerance).isEmpty():
             return effects.join(names, "source").selectExpr(
                 *TEAM_SEASON,
                 "mean + offense AS adjusted_offense",
@@ -142,6 +144,6 @@ def _relax(terms: DataFrame, solved: str, held: str, stride: float) -> DataFrame
     step = f"{stride!r}D * (sum(base - pull * {held}) - {present})"
     return terms.groupBy(F.expr("id AS source")).agg(
         F.expr(f"{present} + {step} AS {solved}"),
-        F.expr(f"max(if(own, {held}, NULL)) AS {held}"),
-        F.expr(f"abs({step}) AS moved"),
+        F.expr(f"abs({step}) AS {solved}_step"),
+        *[F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in (held, f"{held}_step")],
     )

@@ -1,7 +1,7 @@
 """A join and a look-back that hold up when one key has a large part of all rows.
 
 A real team has about 18 sides a season, but nothing promises that: a placeholder code can be
-listed against every other team. Neither needs to know which keys are hot.
+listed against every other team. The join and the look-back work without knowing the hot keys.
 """
 
 from __future__ import annotations
@@ -44,9 +44,9 @@ def with_previous(
 ) -> DataFrame:
     """Add under ``names`` the value of the row before in the group, of the one before that, etc.
 
-    This is ``lag`` without a window over the whole group. ``block`` cuts the ordered group into
-    stretches, and most rows of a large group find their predecessors in their own stretch. Only
-    the few at either end of a stretch then meet, to pass values across the cuts.
+    This is ``lag`` without a window over the whole group. ``block`` must be non-null and cut the
+    ordered group into unbroken stretches. Most rows of a large group find their predecessors in
+    their own stretch. Only the few at either end then meet, to pass values across the cuts.
     """
     rows, reach = rows.drop(*names), len(names)
     in_block = Window.partitionBy(*group, "_block").orderBy(*order)

@@ -48,21 +48,17 @@ def malformed_records(files: DataFrame) -> DataFrame:
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
-    """List the files that give no lines at all, with ``status`` ``empty`` or ``no_week``."""
+    """List the files that cannot be read, with ``status`` ``empty`` or ``no_week``."""
     return _opened(files).where("status != 'accepted'").select("season", "file_id", "status")
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Tell for each file whether it is usable, what becomes of its records and what it lacks."""
-    # A lambda evaluates its whole body per record, so the header's facts become columns first.
-    measured = _opened(files).withColumns(
-        {"width": F.size("header"), "week_position": _position("week")}
-    )
 
     def outcome(fields: Column) -> Column:
         return (
-            F.when(F.size(fields) != F.col("width"), "malformed")
-            .when(_is_regular_week(field_at(fields, F.col("week_position"))), "usable")
+            F.when(F.size(fields) != F.size("header"), "malformed")
+            .when(_is_regular_week(field_at(fields, _position("week"))), "usable")
             .otherwise("skipped")
         )
 
@@ -73,7 +69,8 @@ def audit_files(files: DataFrame) -> DataFrame:
     accepted = F.col("status") == "accepted"
     outcomes = F.transform(F.transform("records", split_fields), outcome)
     missing = F.array_join(F.array_except(F.lit(sorted(MEASURES)), "header"), ",")
-    return measured.withColumn("outcomes", F.when(accepted, outcomes)).select(
+    classified = _opened(files).withColumn("outcomes", F.when(accepted, outcomes))
+    return classified.select(
         "file_id",
         "status",
         F.size("records").cast("long").alias("records"),
