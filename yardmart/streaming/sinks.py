@@ -15,6 +15,8 @@ from yardmart.sources.files import AnyPath
 from yardmart.sources.store import Store
 from yardmart.weeks import Weeks
 
+_VOLUME = "journal_"
+
 # No line is ever too late, so state is never evicted and belongs on disk, not on the heap.
 # Counting its rows would cost a further read for every write.
 _STATE_DEFAULTS = {
@@ -86,11 +88,10 @@ class Journal:
         """
 
         def write(changed: DataFrame, batch: int) -> None:
-            if batch > 0 and self._volume(batch) != self._volume(batch - 1):
-                self._record(self._volume(batch), self._current(batch - 1), batch - 1)
-            self._record(self._volume(batch), changed, batch)
-            weeks = Weeks.found_in(self._entries(batch).where(F.col("batch") == batch))
-            upsert(self._current(batch), weeks)
+            volume = self._volume_for(batch)
+            self._record(volume, changed, batch)
+            weeks = Weeks.found_in(self._store.read(volume).where(F.col("batch") == batch))
+            upsert(self._current(volume), weeks)
 
         return self.run.start(self.aggregate, "update", write)
 
@@ -98,16 +99,24 @@ class Journal:
     def _store(self) -> Store:
         return Store(self.aggregate.sparkSession, self.run.folder)
 
-    def _volume(self, batch: int) -> Table:
-        name = f"journal_{batch // self.run.batches_per_volume}"
-        return Table(name, self.aggregate.schema, ("season", "batch"))
+    def _volume_for(self, batch: int) -> Table:
+        """Find the volume that a batch goes into, opening a new one if the last is full."""
+        names = [child.name for child in self._store.root.children()]
+        starts = [int(name.removeprefix(_VOLUME)) for name in names if name.startswith(_VOLUME)]
+        last = max((start for start in starts if start < batch), default=None)
+        if last is None:
+            return self._volume(batch)
+        if batch - last < self.run.batches_per_volume and batch not in starts:
+            return self._volume(last)
+        self._record(self._volume(batch), self._current(self._volume(last)), batch - 1)
+        return self._volume(batch)
+
+    def _volume(self, first_batch: int) -> Table:
+        return Table(f"{_VOLUME}{first_batch}", self.aggregate.schema, ("season", "batch"))
 
     def _record(self, volume: Table, rows: DataFrame, batch: int) -> None:
         self._store.replace_present(volume, rows.withColumn("batch", F.lit(batch).cast("long")))
 
-    def _entries(self, batch: int) -> DataFrame:
-        return self._store.read(self._volume(batch))
-
-    def _current(self, batch: int) -> DataFrame:
+    def _current(self, volume: Table) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-        return self._entries(batch).withColumn("age", age).where("age = 1").drop("age", "batch")
+        return self._store.read(volume).withColumn("age", age).where("age = 1").drop("age", "batch")
