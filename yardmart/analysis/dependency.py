@@ -23,6 +23,7 @@ def dependency_by_position(insights: DataFrame) -> DataFrame:
         F.count_if("high_dependency_flag").alias("flagged_weeks"),
         F.avg("top_player_share").alias("avg_top_player_share"),
     )
+    # By now a season has one row per position, so its window is tiny.
     all_flags = F.sum("flagged_weeks").over(Window.partitionBy("season"))
     return positions.withColumn("share_of_flags", share("flagged_weeks", all_flags))
 

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmart.model import TEAM_WEEK
@@ -26,8 +24,7 @@ def form_before(observations: DataFrame, values: Sequence[str]) -> DataFrame:
 
     ``values`` are columns centred on 0, null where not observed. Each gives ``<value>_current``
     and ``<value>_past``, the parts of a cautious average that come from this season and from
-    earlier ones, and ``<value>_games``, the number of observations behind them. Weeks are summed
-    first, so a team's window has at most 18 rows a season.
+    earlier ones. Weeks are summed first, so a team's window has at most 18 rows a season.
     """
     weekly = observations.groupBy(*TEAM_WEEK).agg(
         *[F.expr(f"{how}({name}) AS {name}_{how}") for name in values for how in ("sum", "count")]
@@ -41,22 +38,9 @@ def form_before(observations: DataFrame, values: Sequence[str]) -> DataFrame:
         features += [
             f"{_earlier(f'{name}_sum', _THIS_SEASON)} / {weight} AS {name}_current",
             f"{past_sum} / {weight} AS {name}_past",
-            f"{games} + {past_games} AS {name}_games",
         ]
     return weekly.repartition("team").selectExpr(*TEAM_WEEK, *features)
 
 
-def linear_score(
-    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]
-) -> Column:
-    """Apply a fitted model's weights to the feature columns, as a plain expression.
-
-    Weights are cut to seven decimals. Their last digits depend on the order in which tasks
-    finish, and the same data should give the same predictions.
-    """
-    intercept, *weights = (round(float(w), 7) for w in (model.intercept, *model.coefficients))
-    return sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(intercept))
-
-
 def _earlier(column: str, window: str) -> str:
     return f"coalesce(sum({column}) OVER ({window} {_STRICTLY_BEFORE}), 0)"

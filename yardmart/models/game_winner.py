@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from yardmart.analysis.games import game_sides
 from yardmart.model import GAME, TEAM_WEEK, WEEK
-from yardmart.models.form import form_before, linear_score
+from yardmart.models.form import form_before
+from yardmart.models.scoring import linear_score
 from yardmart.runtime import checkpoint
 
 _FEATURES = ["points_current", "points_past", "yards_current", "yards_past"]

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardmart.model import SIDE, TEAM_WEEK, WEEK
-from yardmart.models.form import form_before, linear_score
+from yardmart.models.form import form_before
+from yardmart.models.scoring import linear_score
 from yardmart.runtime import checkpoint
 
 _FEATURES = ["gained_current", "gained_past", "allowed_current", "allowed_past", "stray_code"]
