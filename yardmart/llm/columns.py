@@ -35,9 +35,14 @@ def block_udf(
     return F.arrow_udf(run, returns).asNondeterministic()
 
 
+def spare_name() -> str:
+    """A name for a working column that no input column has."""
+    return f"spare_{uuid.uuid4().hex}"
+
+
 def with_fields(rows: DataFrame, record: Column, **others: Column) -> DataFrame:
     """Add the named columns, then every field of a struct, replacing columns of the same names."""
-    holder = f"record_{uuid.uuid4().hex}"
+    holder = spare_name()
     held = rows.withColumns({**others, holder: record})
     fields = {name: F.col(holder)[name] for name in held.schema[holder].dataType.names}
     return held.withColumns(fields).drop(holder)
