@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yardmart.sources.feeds import read_table
 
@@ -15,6 +16,16 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the third whose labels are kept back to measure a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in a folder, which by default is the one that TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardmart.llm.bpe import Vocabulary, round_trip
-from yardmart.llm.inputs import documents, tokenizer_file
+from yardmart.llm.inputs import documents, is_held_out, tokenizer_file, training_labels
 from yardmart.llm.licenses import scan_licenses
+from yardmart.llm.minmax import MinMaxScheme
+from yardmart.llm.near_duplicates import group_near_duplicates
+from yardmart.llm.neighbours import nearest_neighbours
 from yardmart.llm.packing import pack_documents
+from yardmart.llm.secret_examples import starter_findings
+from yardmart.llm.secret_scan import find_secrets, train_secret_filter
 from yardmart.llm.sharding import assign_shards
+from yardmart.llm.similar_vectors import group_similar_vectors
+from yardmart.llm.toxicity import score_toxicity, train_toxicity
 from yardmart.llm.url_filter import UrlRule, judge_urls
 from yardmart.runtime import scratch_table
 from yardmart.sources.feeds import read_table
@@ -24,6 +31,13 @@ URL_RULES = (
 )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with a network that has not seen the held-out labels."""
+    corpus = documents(spark, sf_dir)
+    scored = score_toxicity(corpus, train_toxicity(corpus, training_labels(spark, sf_dir)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL; with none, allow it."""
     judged = judge_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
@@ -62,11 +76,34 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return assigned.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Search all embeddings for the ten nearest to each one whose id is divisible by 100."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group all documents by a Jaccard similarity of 0.8 or more on two-word shingles."""
+    scheme = MinMaxScheme(shingle_words=2, similarity=0.8)
+    return group_near_duplicates(documents(spark, sf_dir), scheme).drop("n_rows")
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group all embeddings by a cosine of 0.9 or more."""
+    return group_similar_vectors(read_table(spark, sf_dir, "embeddings"), min_cosine=0.9)
+
+
 def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the license wordings that each document holds, and where."""
     return scan_licenses(documents(spark, sf_dir))
 
 
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List where in each document a credential lies, taking its source for its path."""
+    forest = train_secret_filter(starter_findings(spark))
+    return find_secrets(documents(spark, sf_dir), forest, path="source")
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and decoded bytes."""
     vocabulary = Vocabulary.read(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
