@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import string
+import textwrap
 import uuid
 
 import pyarrow as pa
@@ -62,12 +63,13 @@ class _Inventor(random.Random):
         prefix, length, alphabet = self.choice(_ISSUED)
         issued = prefix + self.characters(alphabet, length)
         signed = "eyJ" + ".".join(self.characters(_URL_SAFE, size) for size in (33, 90, 43))
-        key = "\n".join(self.characters(_BASE64, 64) for _ in range(self.randint(1, 6)))
+        key = textwrap.fill(self.characters(_BASE64, 16 << self.randrange(6)), 64)
+        title = self.choice(("", "EC ", "OPENSSH ", "RSA ")) + "PRIVATE KEY"
         lines = (
             issued,
             issued,
             signed,
-            f"-----BEGIN PRIVATE KEY-----\n{key}\n-----END PRIVATE KEY-----",
+            f"-----BEGIN {title}-----\n{key}\n-----END {title}-----",
             self.assigned(_SECRET_NAMES, issued),
             self.assigned(_SECRET_NAMES, self.opaque()),
             self.assigned(_SECRET_NAMES, self.opaque()),
