@@ -8,30 +8,22 @@ length form a bucket from which batches are drawn. Token ids are written once an
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
-
-from yardmart.llm.arrays import (
-    blocks,
-    from_bytes,
-    join_lists,
-    offsets_of,
-    ranges,
-    split_before_spaces,
-    to_lists,
-)
+from tokenizers import Tokenizer, models, pre_tokenizers
+
+from yardmart.llm.arrays import blocks, from_bytes, offsets_of, ranges
 from yardmart.llm.columns import text_of
+from yardmart.llm.word_memo import WordMemo
 from yardmart.runtime import scratch_table
 
-# Within so much text, each distinct word is tokenized once.
 _BLOCK_BYTES = 8 << 20
-_WORDS_PER_CALL = 512
 
 
 def pack_documents(
@@ -60,14 +52,11 @@ def pack_documents(
     bucket_lengths = max_length >> np.arange(max_length.bit_length())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
+        encode = _encoder(definition)
         filled = np.zeros(len(bucket_lengths), np.int64)
         for batch in batches:
             for block in blocks(batch["text"], _BLOCK_BYTES):
-                ids = _tokenize(tokenizer, batch["text"][block])
+                ids = encode(batch["text"][block])
                 pieces, filled = _decompose(batch["id"][block], ids, end_id, bucket_lengths, filled)
                 yield pieces
 
@@ -123,28 +112,36 @@ def _decompose(
     return pa.record_batch(pieces), filled + counts.sum(axis=0)
 
 
-def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    """The ids of each text, from one encoding of each distinct word where that gives the same."""
-    if not _encodes_words_apart(tokenizer):
-        whole = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array((encoding.ids for encoding in whole), pa.list_(pa.uint32()))
-    parts = split_before_spaces(texts)
-    ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-    for first in range(0, len(parts.distinct), _WORDS_PER_CALL):
-        words = parts.distinct[first : first + _WORDS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        lengths.append(np.bincount(encoding.word_ids, minlength=len(words)))
-    by_word = to_lists(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
-    return join_lists(by_word.take(parts.indexes), parts.offsets)
-
-
-def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    """Load a tokenizer as a function from texts to their ids."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = True
+
+    def ids_of(string: str) -> list[int]:
+        return tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids
+
+    def end_to_end(strings: list[str]) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(map(ids_of, strings)), np.int32)
+
+    if not _is_plain_byte_level(tokenizer):
+        return lambda texts: pa.array(map(ids_of, texts.to_pylist()), pa.list_(pa.int32()))
+    # A byte-level token is written with one character per byte.
+    tokens, ids = zip(*tokenizer.get_vocab().items())
+    return WordMemo(end_to_end, np.bincount(ids, list(map(len, tokens))).astype(np.int32)).encode
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether words are encoded apart, into tokens that spell out exactly their bytes."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
