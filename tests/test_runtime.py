@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame
 from yardmart import runtime
+from yardmart.sources.files import Location
 
 
 def session_without_checkpoint_folder(master):
@@ -46,6 +47,15 @@ def test_materialized_rows_are_unchanged(rows):
     assert_same_rows(runtime.scratch_table(table, ["week"]), table)
 
 
+def test_checkpoints_are_due_for_removal_when_the_application_ends(spark):
+    shared = Path(urlparse(runtime.shared_folder(spark)).path)
+    before = set(shared.rglob("rdd-*"))
+    runtime.checkpoint(spark.range(3))
+    (folder,) = set(shared.rglob("rdd-*")) - before
+    place = Location(spark, f"file:{folder}")
+    assert place._system.cancelDeleteOnExit(place._path)
+
+
 def test_concurrent_jobs_all_finish_before_an_error_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -3,7 +3,8 @@
 import pytest
 
 from tests.support import frame, rows_of
-from yardmart.weeks import MAX_SEASONS, Weeks, seasons_in
+from yardmart.runtime import session_settings
+from yardmart.weeks import DEFAULT_MAX_SEASONS, MAX_SEASONS_SETTING, Weeks, seasons_in
 
 
 @pytest.mark.parametrize(
@@ -38,5 +39,8 @@ def test_only_regular_weeks_are_found():
 
 
 def test_a_season_column_full_of_ids_is_refused_rather_than_collected(spark):
-    with pytest.raises(ValueError, match="seasons"):
-        seasons_in(spark.range(MAX_SEASONS + 1).toDF("season"))
+    ids = spark.range(DEFAULT_MAX_SEASONS + 1).toDF("season")
+    with pytest.raises(ValueError, match=MAX_SEASONS_SETTING):
+        seasons_in(ids)
+    with session_settings(spark, {MAX_SEASONS_SETTING: "5000"}):
+        assert len(seasons_in(ids)) == DEFAULT_MAX_SEASONS + 1

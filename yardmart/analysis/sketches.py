@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardmart.model import BINARY, INT, SEASON, WEEK, Table, schema_of
-from yardmart.weeks import in_regular_season, seasons_in
+from yardmart.weeks import in_regular_season
 
 QUANTILE_METRICS = (
     "team_total_yards",
@@ -63,15 +63,15 @@ def weekly_player_sketches(stats: DataFrame, log_buckets: int = 14) -> DataFrame
 def running_player_counts(sketches: DataFrame) -> DataFrame:
     """Estimate the players of each week, of its season so far and of all time so far.
 
-    Each season's merged sketch is handed to the later seasons as their week 0, so that a window
-    within the season is enough.
+    The merged sketch of all earlier seasons is handed to each season as its week 0, so that a
+    window within the season is enough. Only one sketch per season meets the others.
     """
-    seasons = F.lit(seasons_in(sketches)).cast("array<int>")
-    later_seasons = F.filter(seasons, lambda season: season > F.col("season"))
+    before = Window.orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.when(F.count("*").over(before) > 0, F.hll_union_agg("players").over(before))
     inherited = (
         sketches.groupBy("season")
         .agg(F.hll_union_agg("players").alias("players"))
-        .select(F.explode(later_seasons).alias("season"), F.lit(0).alias("week"), "players")
+        .withColumns({"week": F.lit(0), "players": earlier})
     )
     own = F.col("week") > 0
 

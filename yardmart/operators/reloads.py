@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardmart.model import SIDE, WEEK
-from yardmart.runtime import collect_bounded
-from yardmart.weeks import FIRST_WEEK, LAST_WEEK, MAX_WEEKS, Weeks
+from yardmart.weeks import FIRST_WEEK, LAST_WEEK, Weeks, collect_calendar
 
 DEVIATION_TOLERANCE = 1e-6
 
@@ -48,7 +47,7 @@ class Corrections:
     @classmethod
     def from_requests(cls, requests: DataFrame) -> Corrections:
         """Settle a table of requests, ignoring the invalid ones."""
-        in_force = collect_bounded(requests_in_force(requests), MAX_WEEKS, "requested weeks")
+        in_force = collect_calendar(requests_in_force(requests))
         return cls({(row.season, row.week): row.request_id for row in in_force})
 
     @property

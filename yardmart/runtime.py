@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -10,7 +12,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from yardmart.sources.files import Location
 
@@ -47,6 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="yardmart-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -60,9 +63,15 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, so that a lost executor cannot change them."""
+    """Compute ``rows`` once into shared storage, so that a lost executor cannot change them.
+
+    The files are removed when the application ends, if Spark's cleaner has not done so before.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    Location(rows.sparkSession, folder).remove_at_exit()
+    return stored
 
 
 def scratch_table(rows: DataFrame, partitioning: Sequence[str] = ()) -> DataFrame:
@@ -78,14 +87,6 @@ def scratch_table(rows: DataFrame, partitioning: Sequence[str] = ()) -> DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect rows that ought to be few, and fail rather than fetch more than ``limit``."""
-    collected = rows.limit(limit + 1).collect()
-    if len(collected) > limit:
-        raise ValueError(f"Found more than {limit} {what}; the input looks corrupt.")
-    return collected
-
-
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs at once, so that one uses the executors another leaves idle.
 

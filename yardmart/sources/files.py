@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
+from typing import Any
 
 from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
@@ -44,6 +46,15 @@ class Location:
             return system.getRawFileSystem()
         return system
 
+    @cached_property
+    def uri(self) -> str:
+        """The one full spelling of this path."""
+        return self._system.makeQualified(self._path).toString()
+
+    def is_file(self) -> bool:
+        """Whether there is a file here, as opposed to a folder or nothing."""
+        return self._system.isFile(self._path)
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
@@ -62,6 +73,13 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
+    def read_json(self) -> Any:
+        """Read a small JSON list or object; ``None`` if it is absent or was not written whole."""
+        try:
+            return json.loads(self.read_text()) if self.exists() else None
+        except json.JSONDecodeError:
+            return None
+
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file, making its folder and replacing an older version."""
         with closing(self._system.create(self._path, True)) as stream:
@@ -77,6 +95,10 @@ class Location:
         if self.exists():
             raise FileExistsError(str(self))
         self.make_folder()
+        self.remove_at_exit()
+
+    def remove_at_exit(self) -> None:
+        """Have this folder, which the application must have made, removed when it ends."""
         self._system.deleteOnExit(self._path)
 
     def move_into(self, folder: Location) -> None:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardmart.runtime import collect_bounded
 from yardmart.sources.files import AnyPath, Location
-from yardmart.weeks import MAX_WEEKS
+from yardmart.weeks import collect_calendar
 
 _REPORT_PATH = r"season_(-?[0-9]+)/week_([0-9]{2})\.md$"
 
@@ -19,7 +18,7 @@ def write_report_files(reports: DataFrame, folder: AnyPath) -> None:
     documents are fetched and written one by one. There is one per week, of at most 50 lines.
     """
     root = Location(reports.sparkSession, folder)
-    for report in collect_bounded(reports.select("path", "markdown"), MAX_WEEKS, "reports"):
+    for report in collect_calendar(reports.select("path", "markdown")):
         (root / report.path).write_text(report.markdown)
 
 

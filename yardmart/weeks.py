@@ -8,19 +8,19 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from yardmart.model import WEEK
-from yardmart.runtime import collect_bounded
 
 FIRST_WEEK = 1
 LAST_WEEK = 18
 REGULAR_SEASON = range(FIRST_WEEK, LAST_WEEK + 1)
 
 # Seasons are calendar years, so lists of seasons and weeks stay short however large the data is.
-MAX_SEASONS = 1000
-MAX_WEEKS = MAX_SEASONS * len(REGULAR_SEASON)
+# A feed with more seasons than this session setting allows is refused as corrupt.
+MAX_SEASONS_SETTING = "spark.yardmart.maxSeasons"
+DEFAULT_MAX_SEASONS = 1000
 
 Seasons = int | Iterable[int]
 WeekNumbers = int | str | Iterable[int]
@@ -43,12 +43,21 @@ def week_numbers(weeks: WeekNumbers) -> list[int]:
     return list(range(int(match[1]), int(match[2] or match[1]) + 1))
 
 
+def collect_calendar(rows: DataFrame, per_season: int = len(REGULAR_SEASON)) -> list[Row]:
+    """Collect a table that has one row per week, or at most ``per_season`` rows per season."""
+    seasons = int(rows.sparkSession.conf.get(MAX_SEASONS_SETTING, str(DEFAULT_MAX_SEASONS)))
+    collected = rows.limit(seasons * per_season + 1).collect()
+    if len(collected) > seasons * per_season:
+        raise ValueError(f"Found more than {seasons} seasons; see {MAX_SEASONS_SETTING}.")
+    return collected
+
+
 def seasons_in(*tables: DataFrame) -> list[int]:
     """List the seasons that occur in any of the tables."""
     seasons = reduce(
         DataFrame.union, (table.select(F.col("season").try_cast("int")) for table in tables)
     )
-    found = collect_bounded(seasons.dropna().distinct(), MAX_SEASONS, "seasons")
+    found = collect_calendar(seasons.dropna().distinct(), per_season=1)
     return sorted(season for (season,) in found)
 
 
@@ -76,7 +85,7 @@ class Weeks:
     def found_in(cls, rows: DataFrame) -> Weeks:
         """The regular-season weeks for which ``rows`` has a row."""
         pairs = rows.select(*WEEK).where(in_regular_season()).dropna().distinct()
-        return cls(frozenset(map(tuple, collect_bounded(pairs, MAX_WEEKS, "weeks"))))
+        return cls(frozenset(map(tuple, collect_calendar(pairs))))
 
     def __iter__(self) -> Iterator[tuple[int, int]]:
         return iter(sorted(self.pairs))
