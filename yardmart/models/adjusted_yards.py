@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from yardmart.functions.aggregates import sum_if
 from yardmart.model import TEAM_SEASON
-from yardmart.operators.hot_keys import has_hot_key, join_lookup
+from yardmart.operators.hot_keys import join_lookup
 from yardmart.runtime import checkpoint, scratch_table
 
 _SWEEPS_PER_CHECKPOINT = 7
@@ -41,15 +41,14 @@ def opponent_adjusted_yards(
     offense_terms = terms.where("unknown = 'offense'")
     defense_terms = terms.where("unknown = 'defense'")
     stride = _over_relaxation(offense_terms, defense_terms)
-    join = join_lookup if has_hot_key(terms, ["source"]) else _join_in_place
     names = teams.selectExpr("id AS source", *TEAM_SEASON, "mean")
     effects = offense_terms.where("own").selectExpr(
         "source", "0D AS offense", "0D AS defense", "0D AS defense_step"
     )
     for _ in range(0, max_sweeps, _SWEEPS_PER_CHECKPOINT):
         for _ in range(_SWEEPS_PER_CHECKPOINT):
-            effects = _relax(join(offense_terms, effects, ["source"]), "offense", "defense", stride)
-            effects = _relax(join(defense_terms, effects, ["source"]), "defense", "offense", stride)
+            effects = _relax(offense_terms, effects, "offense", "defense", stride)
+            effects = _relax(defense_terms, effects, "defense", "offense", stride)
         effects = checkpoint(effects)
         if effects.where(F.greatest("offense_step", "defense_step") > tolerance).isEmpty():
             return effects.join(names, "source").selectExpr(
@@ -130,16 +129,11 @@ def _over_relaxation(offense_terms: DataFrame, defense_terms: DataFrame) -> floa
     return 2 / (1 + math.sqrt(1 - (slowest or 0.0)))
 
 
-def _join_in_place(terms: DataFrame, effects: DataFrame, keys: list[str]) -> DataFrame:
-    """Join the effects where the last update left them: a shuffle less, but no key is split."""
-    return terms.join(effects.hint("shuffle_hash"), keys)
-
-
-def _relax(terms: DataFrame, solved: str, held: str, stride: float) -> DataFrame:
-    """Move every ``solved`` effect ``stride`` times the way to its best value for the ``held``.
-
-    Each term comes with the present effects of its source.
-    """
+def _relax(
+    terms: DataFrame, effects: DataFrame, solved: str, held: str, stride: float
+) -> DataFrame:
+    """Move every ``solved`` effect ``stride`` times the way to its best value for the ``held``."""
+    terms = join_lookup(terms, effects, ["source"])
     present = f"max(if(own, {solved}, NULL))"
     step = f"{stride!r}D * (sum(base - pull * {held}) - {present})"
     return terms.groupBy(F.expr("id AS source")).agg(

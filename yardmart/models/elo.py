@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from yardmart.analysis.games import game_sides, result
 from yardmart.model import SIDE, TEAM_SEASON, TEAM_WEEK
-from yardmart.operators.hot_keys import has_hot_key, join_lookup
+from yardmart.operators.hot_keys import join_lookup
 from yardmart.runtime import checkpoint, scratch_table
 from yardmart.weeks import FIRST_WEEK, REGULAR_SEASON
 
@@ -32,7 +32,7 @@ def elo_ratings(
     what the ratings before that week predicted; a lead of ``scale`` means odds of ten to one.
     """
     sides = scratch_table(_sides_and_byes(games), ["week"])
-    seasons = _Seasons(sides, k_factor, scale, hot_team=has_hot_key(sides, TEAM_WEEK))
+    seasons = _Seasons(sides, k_factor, scale)
     teams = sides.where(F.col("week") == FIRST_WEEK).select(*TEAM_SEASON).distinct()
     ratings = teams.withColumn("rating", F.lit(float(start)))
     histories = []
@@ -64,7 +64,6 @@ class _Seasons:
     sides: DataFrame
     k_factor: float
     scale: float
-    hot_team: bool
 
     def play(self, ratings: DataFrame, weeks: Sequence[int]) -> DataFrame:
         """Advance ``rating``, and map each week to the rating after it, or null, in ``history``."""
@@ -99,8 +98,5 @@ class _Seasons:
                 *[f"if(own, {name}, NULL) AS {name}" for name in ["result", *columns]],
             )
         )
-        if not self.hot_team:
-            # One shuffle by team then serves both the window and the sum that follows it.
-            with_notes = with_notes.repartition(*TEAM_SEASON)
         other = "max(note) OVER (PARTITION BY team, opponent, season) AS other"
         return with_notes.selectExpr("*", other)
