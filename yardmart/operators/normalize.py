@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from yardmart.model import GAMES, LINES, MEASURES, WEEK
 from yardmart.operators import conform
 from yardmart.operators.repeats import distinct_rows
-from yardmart.weeks import Weeks
+from yardmart.weeks import FIRST_WEEK, Weeks
 
 # Names that feeds use for core columns. Of several columns for one name, the leftmost is used.
 GAME_ALIASES = {"gameday": "game_date"}
@@ -60,7 +60,13 @@ def fill_game_ids(games: DataFrame, feed_columns: Sequence[str]) -> DataFrame:
 
 def normalize_games(schedule: DataFrame, weeks: Weeks | None = None) -> DataFrame:
     """Build rows of ``core_games``: conformed, with ids where a week has none, without repeats."""
-    return distinct_rows(fill_game_ids(conform_games(schedule, weeks), schedule.columns))
+    if "week" in schedule.columns:
+        return distinct_rows(fill_game_ids(conform_games(schedule, weeks), schedule.columns))
+    # Every week gets the same games, so repeats are removed in one week, before the copying.
+    seasons = None if weeks is None else weeks.whole_seasons()
+    one_week = distinct_rows(conform_games(schedule.withColumn("week", F.lit(FIRST_WEEK)), seasons))
+    games = conform.stamp_period(one_week.drop("week"), weeks).select(*GAMES.columns)
+    return fill_game_ids(games, schedule.columns)
 
 
 def resolve_line_columns(stats: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
