@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardmart.model import MEASURES, TEAM_WEEK
@@ -12,12 +14,12 @@ from yardmart.operators.repeats import merge_repeats
 PLAYER_GAME = (*TEAM_WEEK, "player_id")
 
 
-def published_lines(stats: DataFrame) -> DataFrame:
+def published_lines(stats: DataFrame, key: Sequence[str] = PLAYER_GAME) -> DataFrame:
     """The raw lines that name a team and a player, with their measures and ``published_at``."""
     return (
         conform_lines(stats, carry=["published_at"])
         .where("team IS NOT NULL AND player_id IS NOT NULL")
-        .select(*PLAYER_GAME, *MEASURES, "published_at")
+        .select(*key, *MEASURES, "published_at")
     )
 
 
@@ -34,28 +36,35 @@ def latest_lines(published: DataFrame) -> DataFrame:
     )
 
 
-def revised_lines(published: DataFrame) -> DataFrame:
-    """List the players and games with several versions, and what the revisions did to the yards.
+def revised_lines(stats: DataFrame) -> DataFrame:
+    """List the lines that came in several versions, and what the revisions did to the yards.
 
-    A version is one set of measures, dated by its first publication, so sending it again adds
-    none. Versions are ordered as in :func:`latest_lines`.
+    A line is one player's in one game, so two games in a week are no revision of each other. A
+    version is one set of measures, and sending it again adds none. The change runs from the
+    version published first to the one published last, as :func:`latest_lines` picks it. It is 0
+    if a revision was taken back.
     """
-    version = F.struct("published_at", *MEASURES, official_total_yards().alias("yards"))
+    key = [*PLAYER_GAME, "game_id", "opponent"]
+
+    def version(time: str) -> Column:
+        return F.struct(time, *MEASURES, official_total_yards().alias("yards"))
+
+    times = {"since": F.min("published_at"), "until": F.max("published_at")}
     return (
-        merge_repeats(published, [*PLAYER_GAME, *MEASURES], published_at=F.min("published_at"))
-        .groupBy(*PLAYER_GAME)
+        merge_repeats(published_lines(stats, key), [*key, *MEASURES], **times)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("versions"),
-            F.min(version).alias("original"),
-            F.max(version).alias("revised"),
+            F.min(version("since")).alias("original"),
+            F.max(version("until")).alias("latest"),
         )
         .where("versions > 1")
         .selectExpr(
-            *PLAYER_GAME,
+            *key,
             "versions",
-            "original.published_at AS first_published_at",
-            "revised.published_at AS last_revised_at",
+            "original.since AS first_published_at",
+            "latest.until AS last_published_at",
             "original.yards AS original_yards",
-            "revised.yards - original.yards AS yards_change",
+            "latest.yards - original.yards AS yards_change",
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yardmart.analysis.players import player_history
 from yardmart.model import LINES, MEASURES
-from yardmart.operators.revisions import published_lines, revised_lines
+from yardmart.operators.revisions import revised_lines
 from yardmart.plans.ingest import LATEST_LINES, ingest_files, load_lines, merge_latest_lines
 from yardmart.queries.core import (
     ARCHIVE_LINES_SQL,
@@ -175,25 +175,22 @@ QUALIFY 1 = row_number() OVER (
 
 def player_line_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines that the source revised: how often, when, and by how many yards."""
-    return revised_lines(published_lines(player_stats(spark, sf_dir)))
+    return revised_lines(player_stats(spark, sf_dir))
 
 
 LINE_REVISIONS_SQL = f"""
 WITH dated AS (
-    SELECT season, week, team, player_id, {", ".join(MEASURES)},
-        player_total_yards_official AS yards, min(published_at) AS since
+    SELECT season, week, team, player_id, game_id, opponent, {", ".join(MEASURES)},
+        player_total_yards_official AS yards, min(published_at) AS since, max(published_at) AS until
     FROM ({PUBLISHED_LINES_SQL})
     WHERE team IS NOT NULL AND player_id IS NOT NULL
     GROUP BY ALL
-), listed AS (
-    SELECT season, week, team, player_id,
-        list(struct_pack(since, yards) ORDER BY since NULLS FIRST, {", ".join(MEASURES)}) AS history
-    FROM dated
-    GROUP BY ALL
 )
-SELECT season, week, team, player_id, len(history) AS versions,
-    history[1].since AS first_published_at, history[-1].since AS last_revised_at,
-    history[1].yards AS original_yards, history[-1].yards - history[1].yards AS yards_change
-FROM listed
-WHERE versions > 1
+SELECT season, week, team, player_id, game_id, opponent, count(*) AS versions,
+    first(since ORDER BY since NULLS FIRST) AS first_published_at, max(until) AS last_published_at,
+    first(yards ORDER BY since NULLS FIRST, {", ".join(MEASURES)}) AS original_yards,
+    last(yards ORDER BY until NULLS FIRST, {", ".join(MEASURES)}) - original_yards AS yards_change
+FROM dated
+GROUP BY season, week, team, player_id, game_id, opponent
+HAVING versions > 1
 """
