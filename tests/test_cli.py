@@ -53,6 +53,18 @@ def test_sql_runs_a_file_with_parameters(spark, site, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [("AAA", 320), ("CCC", 0)]
 
 
+def test_sql_parameters_keep_their_types_in_statements_and_folders(site, tmp_path, capsys):
+    statement = "SELECT team_total_yards FROM mart_team_week WHERE team = :team ORDER BY 1 LIMIT :k"
+    (tmp_path / "broken.sql").write_text("SELECT nothing")
+    (tmp_path / "fewest.sql").write_text(statement)
+    for target, status in ((statement, 0), (str(tmp_path), 1)):
+        command = ["sql", target, "--param", "k", "1", "--param", "team", "AAA"]
+        assert yardmart(command, store=site / "store") == status
+        printed = capsys.readouterr()
+        assert "300" in printed.out and "310" not in printed.out
+    assert "broken.sql" in printed.err
+
+
 def test_status_lists_the_tables(site, capsys):
     assert yardmart("status", store=site / "store", reports=site / "reports") == 0
     printed = capsys.readouterr().out

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_feeds import STATS
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of
+from yardmart.analysis.dependency import dependency_streaks
 from yardmart.operators import hot_keys
 from yardmart.operators.marts import with_trend
 from yardmart.queries import analysis, marts
@@ -56,28 +57,42 @@ def test_results_for_a_team_with_many_opponents_a_week(spark, hot_feeds, query,
 
 
 @pytest.mark.parametrize("reach", [1, 3])
-def test_looking_back_by_blocks_equals_lag(spark, reach):
+def test_looking_back_over_tiny_stretches_equals_lag(spark, monkeypatch, reach):
+    monkeypatch.setattr(hot_keys, "_MIN_STRETCH", 1)
     rows = spark.range(600).selectExpr("id % 3 AS owner", "id", "nullif(id % 7, 0) AS value")
     names = [f"back_{back}" for back in range(1, reach + 1)]
-    growing_blocks = F.floor(F.sqrt("id"))
     in_order = Window.partitionBy("owner").orderBy("id")
     lags = {name: F.lag("value", back).over(in_order) for back, name in enumerate(names, 1)}
     assert_same_rows(
-        hot_keys.with_previous(rows, "value", names, ["owner"], ["id"], growing_blocks),
+        hot_keys.with_previous(rows, "value", names, ["owner"], ["id"]),
         rows.withColumns(lags),
     )
 
 
-def test_the_trend_of_one_huge_team_is_spread_over_all_tasks(spark):
-    sides = spark.range(50_000).selectExpr(
+@pytest.fixture
+def huge_team(spark):
+    return spark.range(50_000).selectExpr(
         "2025 AS season",
         "1 AS week",
         "concat('TBD', id DIV 50000) AS team",
-        "md5(string(id)) AS opponent",
+        "concat('ONE LEAGUE FOR ALL ', id) AS opponent",
         "id % 500 AS team_total_yards",
     )
+
+
+def test_the_trend_of_one_huge_team_is_spread_over_all_tasks(spark, huge_team):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert largest_share_of_a_task(with_trend(sides)) < 0.25
+        assert largest_share_of_a_task(with_trend(huge_team)) < 0.25
+
+
+def test_the_streak_of_one_huge_team_is_found_in_many_small_stretches(huge_team):
+    stretch = hot_keys.stretch_number(huge_team, ["team", "season", "week", "opponent"])
+    sizes = huge_team.select(stretch.alias("stretch")).groupBy("stretch").count()
+    assert max(size for _, size in rows_of(sizes)) < 2500
+    flagged = huge_team.selectExpr(
+        "*", "true AS high_dependency_flag", "'p1' AS top_player_id", "0.5D AS top_player_share"
+    )
+    assert rows_of(dependency_streaks(flagged)) == [(2025, "TBD0", 1, "p1", 1, 1, 50_000, 0.5)]
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
@@ -90,4 +105,3 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     with session_settings(spark, like_a_cluster):
         joined = hot_keys.join_lookup(rows, rows.groupBy("key").count(), ["key"], "left")
         assert largest_share_of_a_task(joined.selectExpr("nullif(id + count, -1) AS both")) < 0.25
-    assert hot_keys.has_hot_key(rows, ["key"]) and not hot_keys.has_hot_key(rows, ["id"])

@@ -1,8 +1,11 @@
 """Fetched CSV files and merged revisions."""
 
 import random
+import shutil
 from datetime import datetime
 
+import pytest
+
 from tests.odd_feeds import FILES, STATS, player_lines
 from tests.support import assert_same_rows, frame, rows_of
 from yardmart.model import LINES
@@ -81,3 +84,17 @@ def test_batches_may_come_in_any_order_and_twice(store):
     for batch in (lines[200:], lines[:200], lines[200:]):
         merge_latest_lines(store, frame(STATS, batch))
     assert_same_rows(store.read(LATEST_LINES), latest_lines(published_lines(frame(STATS, lines))))
+
+
+def test_a_merge_that_dies_between_removing_and_placing_loses_nothing(store, monkeypatch):
+    def remove_and_die(table, _rows):
+        shutil.rmtree(f"{store.root}/{table.name}/season=2025")
+        raise ConnectionError("made up for the test")
+
+    lines = player_lines(random.Random(2), 200, seasons=[2025])
+    merge_latest_lines(store, frame(STATS, lines[:100]))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(store, "_overwrite", remove_and_die)
+        merge_latest_lines(store, frame(STATS, lines[100:]))
+    merge_latest_lines(store, frame(STATS, lines[100:]))
+    assert_same_rows(store.read(LATEST_LINES), latest_lines(published_lines(frame(STATS, lines))))

@@ -1,17 +1,21 @@
 """Loads of the small league: repeated, split, interrupted and corrected."""
 
 import shutil
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import league
 from tests.odd_feeds import REQUESTS
 from tests.support import assert_same_rows, frame, rows_of
-from yardmart.model import GAMES, INSIGHTS, LINES, LOADED_TABLES, METRICS, VOLATILITY
+from yardmart.model import GAMES, INSIGHTS, LINES, LOADED_TABLES, METRICS, VOLATILITY, Thresholds
 from yardmart.plans import refresh
+from yardmart.plans.changes import load_changes
 from yardmart.plans.load import Load, load_weeks, reload_weeks
 from yardmart.plans.pack import PACK, PackError, PackQuery, pack_queries, publish_view, run_pack
+from yardmart.plans.sql_files import raise_failures, run_sql_files
 from yardmart.plans.status import check_reports, inventory, stale_weeks
 from yardmart.sources.store import MissingTableError, Store
 from yardmart.weeks import Weeks
@@ -115,6 +119,9 @@ def test_a_crashed_load_resumes_at_the_stage_that_failed(loaded, store, tmp_path
     assert_same_tables(store, loaded)
     with pytest.raises(ValueError, match="other weeks"):
         load(tmp_path, 1, run_id="first")
+    for other in ({"report_folder": tmp_path / "elsewhere"}, {"thresholds": Thresholds(0.5)}):
+        with pytest.raises(ValueError, match="already used"):
+            replace(backfill, **other).run("first")
 
 
 def test_a_reload_clears_an_empty_week_and_leaves_later_reports_stale(copy, tmp_path):
@@ -173,3 +180,52 @@ def test_the_pack_needs_a_store_and_known_names(spark, tmp_path):
         run_pack(spark, tmp_path / "nowhere", league.SEASON, 3)
     with pytest.raises(ValueError, match="no query"):
         pack_queries("best_kickers")
+
+
+def test_a_view_published_once_follows_loads_and_reaches_new_sessions(spark, copy, tmp_path):
+    question = "SELECT week, max(top_player_yards) FROM mart_team_week GROUP BY week"
+    publish_view(copy)
+    moved = league.stats().where("week = 1").withColumn("week", F.lit(4))
+    load(tmp_path, "3-4", moved)
+    expected = [(1, 250), (2, 160), (4, 250)]
+    assert rows_of(spark.sql(question)) == expected
+    other_session = spark.newSession()
+    Store.open(other_session, tmp_path / "store")
+    assert rows_of(other_session.sql(question)) == expected
+
+
+def test_sql_files_run_in_order_and_failures_are_reported_with_reasons(spark, loaded, tmp_path):
+    files = {
+        "a.sql": b"SELECT raise_error(team) FROM mart_team_week WHERE team = 'CCC'",
+        "b.sql": b"\n",
+        "c.sql": b"\xff",
+        "d.sql": "﻿-- ß\nSELECT team FROM mart_team_week ORDER BY 1 DESC LIMIT :k;".encode(),
+        "e.txt": b"no SQL",
+    }
+    with pytest.raises(ValueError, match="no .sql file"):
+        run_sql_files(spark, loaded.root, tmp_path)
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    with pytest.raises(MissingTableError):
+        run_sql_files(spark, tmp_path / "nowhere", tmp_path)
+    outcomes = run_sql_files(spark, loaded.root, tmp_path, {"k": 1, "unused": "x"})
+    assert [outcome.status for outcome in outcomes] == ["failed", "empty", "failed", "passed"]
+    assert rows_of(outcomes[-1].rows) == [("CCC",)]
+    with pytest.raises(PackError, match="(?s)3 of 4.*a.sql: .*CCC.*b.sql: .*no statement.*utf-8"):
+        raise_failures(outcomes)
+
+
+def test_scheduled_runs_load_only_new_weeks_and_make_up_for_a_broken_run(
+    loaded, store, tmp_path, monkeypatch
+):
+    def update(stats):
+        return load_changes(league.schedule(), stats, store.root, tmp_path / "reports")
+
+    assert update(league.stats().where("week < 3")) == {(2025, 1): 6, (2025, 2): 3}
+    grown = frame(league.STATS_SCHEMA, [*league.STATS, league.STATS[0]])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(refresh, "rebuild_volatility", None)
+        update(grown)
+    assert update(grown) == {(2025, 1): 1, (2025, 3): 5}
+    assert update(grown) == {}
+    assert_same_tables(store, loaded)

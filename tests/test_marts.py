@@ -47,12 +47,18 @@ def test_the_small_league():
 def test_operators_give_the_declared_tables():
     lines = normalize_player_stats(league.stats())
     metrics = marts.team_week_metrics(lines)
-    insights = marts.team_week_insights(metrics, marts.top_players(lines))
+    insights = marts.team_week_insights(marts.side_totals(lines))
     assert metrics.schema.toNullable() == METRICS.schema
     assert insights.schema.toNullable() == INSIGHTS.schema
     assert marts.rolling_volatility(metrics).schema.toNullable() == VOLATILITY.schema
 
 
+def test_a_line_without_yards_can_be_the_best():
+    players = [("p1", -4, 0), ("p3", 0, 0), ("p2", 0, 0)]
+    lines = feed(*[(2025, 1, "A", "B", *player) for player in players])
+    assert rows_of(lines.insights(), "team_total_yards", "top_player_id") == [(-4, "p2")]
+
+
 def test_a_line_without_opponent_can_be_the_best_but_adds_no_yards():
     lines = feed((2025, 1, "A", "B", "p1", 100, 0), (2025, 1, "A", None, "p2", 500, 0))
     columns = ["team_total_yards", "top_player_id", "top_player_share"]

@@ -9,6 +9,7 @@ from tests import league
 from yardmart.model import LINES
 from yardmart.operators.feed_marts import FeedMarts
 from yardmart.operators.normalize import normalize_player_stats
+from yardmart.plans.load import load_weeks
 from yardmart.plans.pack import publish_view
 from yardmart.plans.refresh import store_marts
 from yardmart.queries import analysis, audits, core, domains, ingestion, marts, rankings, reports
@@ -25,6 +26,20 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def stored_plans(spark, plan_of, monkeypatch):
+    """The plans of all checkpoints that the test makes."""
+    plans, frames = [], type(spark.range(0))
+    store = frames.checkpoint
+
+    def note_and_store(rows):
+        plans.append(plan_of(rows))
+        return store(rows)
+
+    monkeypatch.setattr(frames, "checkpoint", note_and_store)
+    return plans
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -43,8 +58,8 @@ def plan_of(capsys):
         domains.shipment_period_mart,
     ],
 )
-def test_work_stays_in_the_jvm_and_spread_out(spark, odd_feeds, plan_of, query):
-    plan = plan_of(query(spark, odd_feeds))
+def test_work_stays_in_the_jvm_and_spread_out(spark, odd_feeds, plan_of, stored_plans, query):
+    plan = "".join([plan_of(query(spark, odd_feeds)), *stored_plans])
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
@@ -72,6 +87,24 @@ def test_the_feed_is_filtered_and_pruned_in_the_scan(spark, odd_feeds, plan_of):
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 2
 
 
+@pytest.mark.parametrize(
+    "query", [marts.team_week_insights, reports.insight_bullets, rankings.summary_pack_week]
+)
+def test_the_marts_take_one_scan_of_the_feed(spark, odd_feeds, plan_of, stored_plans, query):
+    plans = [plan_of(query(spark, odd_feeds)), *stored_plans]
+    assert len(re.findall("ReadSchema: .*player_display_name", "".join(plans))) == 1
+
+
+def test_a_load_reads_its_stored_lines_once(tmp_path, stored_plans):
+    load_weeks(league.schedule(), league.stats(), league.SEASON, 1, tmp_path, tmp_path / "reports")
+    assert len(re.findall("ReadSchema: .*player_id", "".join(stored_plans))) == 1
+
+
+def test_a_weekless_schedule_is_copied_only_after_its_shuffle(spark, odd_feeds, plan_of):
+    plan = plan_of(core.normalize_weekless_schedule(spark, odd_feeds))
+    assert re.findall(r"\(\d+\) (Exchange|Generate)", plan) == ["Exchange", "Generate"]
+
+
 def test_a_fetched_file_is_split_only_once(spark, odd_feeds, plan_of):
     assert plan_of(ingestion.quarantined_stat_records(spark, odd_feeds)).count("array_remove") == 1
 

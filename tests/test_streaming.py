@@ -18,7 +18,8 @@ from yardmart.quality.feeds import daily_arrivals
 from yardmart.sources.store import Store
 from yardmart.streaming import feeds, jobs
 from yardmart.streaming.replay import Recording, replay
-from yardmart.streaming.sinks import StreamRun
+from yardmart.streaming.sinks import Journal, StreamRun
+from yardmart.weeks import Weeks
 
 
 class CrashingStore(Store):
@@ -65,7 +66,7 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def run(tmp_path):
-    return StreamRun(tmp_path / "state", batches_per_volume=2)
+    return StreamRun(tmp_path / "state")
 
 
 @pytest.fixture
@@ -150,11 +151,50 @@ def test_lines_may_come_before_or_after_their_game(spark, tmp_path, stats, store
     )
 
 
-def test_the_newest_request_wins_even_if_older_lines_come_last(spark, tmp_path, store, run):
-    def line(week, player, yards, request_id=None):
-        side = {"season": 2025, "week": week, "team": "AAA", "opponent_team": "BBB"}
-        return {**side, "player_id": player, "passing_yards": yards, "request_id": request_id}
+def line(week, player, yards, request_id=None, team="AAA"):
+    side = {"season": 2025, "week": week, "team": team, "opponent_team": "BBB"}
+    return {**side, "player_id": player, "passing_yards": yards, "request_id": request_id}
+
+
+def test_a_late_flood_of_one_line_recomputes_only_its_own_team(spark, stats, store, run):
+    stats.drop([line(week, "p1", 10, team=team) for week in (1, 2, 3) for team in ("AAA", "CCC")])
+    jobs.stream_trends(stats.stream, store, run).awaitTermination()
+    stats.drop([line(2, "p2", 5)] * 10_000)
+    query = jobs.stream_trends(stats.stream, store, run)
+    query.awaitTermination()
+
+    def noted(journal):
+        entries = Journal(spark, run, journal).read(Weeks.of(2025))
+        return rows_of(entries.where("batch = 1"), "team", "week")
+
+    assert noted("seen") == [("AAA", 2)] and noted("trends") == [("AAA", 2), ("AAA", 3)]
+    assert query.lastProgress.stateOperators == []
+    assert rows_of(store.read(jobs.TRENDS).where("week > 1"), "team", "week", "wow_change") == [
+        ("AAA", 2, 5),
+        ("AAA", 3, -5),
+        ("CCC", 2, 0),
+        ("CCC", 3, 0),
+    ]
+
+
+def test_a_request_that_brings_no_file_still_clears_its_week(spark, tmp_path, store, run):
+    original = frame(odd_feeds.STATS, [line(week, "p1", 1) for week in (1, 2, 3)])
+    store.replace_present(METRICS, FeedMarts.of(original).metrics())
+    reloaded = Landing(spark, tmp_path / "reloaded", feeds.RELOAD_SCHEMA)
+    requests = [(week, datetime(2026, 1, week), 2025, week, week) for week in (1, 2)]
+
+    def weeks_after(known):
+        in_table = frame(odd_feeds.REQUESTS, known)
+        jobs.stream_reloads(reloaded.stream, in_table, store, run).awaitTermination()
+        return rows_of(store.read(METRICS), "week", "team_total_yards")
 
+    assert weeks_after(requests[:1]) == [(2, 1), (3, 1)]
+    reloaded.drop([line(1, "p1", 10, 1)])
+    assert weeks_after(requests[:1]) == [(1, 10), (2, 1), (3, 1)]
+    assert weeks_after(requests) == [(1, 10), (3, 1)]
+
+
+def test_the_newest_request_wins_even_if_older_lines_come_last(spark, tmp_path, store, run):
     original = frame(odd_feeds.STATS, [line(week, "p1", 1) for week in (1, 2, 3)])
     store.replace_present(METRICS, FeedMarts.of(original).metrics())
     requests = frame(

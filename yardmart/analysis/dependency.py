@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from yardmart.functions.numbers import share
 from yardmart.model import SIDE, TEAM_SEASON
-from yardmart.operators.marts import opponent_initials
+from yardmart.operators.hot_keys import stretch_number
+from yardmart.runtime import checkpoint
 
 
 def dependency_by_position(insights: DataFrame) -> DataFrame:
@@ -34,20 +35,23 @@ def dependency_streaks(insights: DataFrame, min_games: int = 3) -> DataFrame:
     So that a team with very many sides is spread out, runs are first found within stretches of
     its season. Only the streaks among them, and runs that touch an end, are brought together.
     """
-    games = insights.select(
-        *SIDE,
-        opponent_initials().alias("initials"),
-        F.expr("if(high_dependency_flag, top_player_id, NULL) AS player_id"),
-        F.lit(1).alias("games"),
-        F.col("top_player_share").alias("shares"),
+    games = checkpoint(
+        insights.select(
+            *SIDE,
+            F.expr("if(high_dependency_flag, top_player_id, NULL) AS player_id"),
+            F.lit(1).alias("games"),
+            F.col("top_player_share").alias("shares"),
+        )
     )
     is_streak = F.col("player_id").isNotNull() & (F.col("games") >= min_games)
     is_first = F.col("run") == 1
-    team, stretch = ["team", "season"], ["week", "initials"]
+    team, in_order = ["team", "season"], ["week", "opponent"]
+    stretch = stretch_number(games, [*team, *in_order])
     streaks = (
-        _merge_runs(games, [*team, *stretch], ["opponent"], adjacent=F.lit(True))
+        games.withColumns({"stretch": stretch, "first_week": games.week, "last_week": games.week})
+        .transform(_merge_runs, [*team, "stretch"], in_order, adjacent=F.lit(True))
         .where(is_streak | is_first | F.col("is_last"))
-        .transform(_merge_runs, team, [*stretch, "run"], adjacent=is_first)
+        .transform(_merge_runs, team, ["stretch", "run"], adjacent=is_first)
         .where(is_streak)
     )
     return streaks.select(
@@ -76,8 +80,8 @@ def _merge_runs(
         .withColumn("run", F.count_if("is_new").over(in_order))
         .groupBy(*within, "run", "player_id")
         .agg(
-            F.min("week").alias("first_week"),
-            F.max("week").alias("last_week"),
+            F.min("first_week").alias("first_week"),
+            F.max("last_week").alias("last_week"),
             F.sum("games").alias("games"),
             F.sum("shares").alias("shares"),
             F.max("is_last").alias("is_last"),

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
+import re
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from pathlib import Path
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardmart.model import LINES, LOADED_TABLES
-from yardmart.plans import ingest, load, pack, refresh, status
+from yardmart.model import LINES
+from yardmart.plans import changes, ingest, load, pack, refresh, sql_files, status
 from yardmart.queries.catalog import all_queries
 from yardmart.runtime import start_session
 from yardmart.sources.feeds import FORMATS, read_feed
@@ -49,6 +51,18 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Load just the weeks that got new lines since the last update."""
+    new_rows = changes.load_changes(
+        read_feed(spark, args.schedule, args.format),
+        read_feed(spark, args.stats, args.format),
+        args.store,
+        args.reports,
+        args.before,
+    )
+    print(f"Loaded {len(new_rows)} weeks, which had {sum(new_rows.values())} new rows.")
+
+
 def _reload(spark: SparkSession, args: Namespace) -> None:
     """Load corrected weeks again, as a Parquet table of requests asks."""
     weeks = load.reload_weeks(
@@ -73,9 +87,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Derive metrics, insights and volatility again from the stored lines."""
-    store, weeks = Store(spark, args.store), Weeks.of(args.season, args.weeks)
-    refresh.refresh_metrics(store, weeks)
-    refresh.refresh_marts(store, store.read(LINES, weeks), weeks)
+    refresh.refresh_weeks(Store(spark, args.store), Weeks.of(args.season, args.weeks))
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -93,13 +105,25 @@ def _pack(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL against the view mart_team_week and the loaded tables."""
-    store = Store(spark, args.store)
-    pack.publish_view(store)
-    for table in filter(store.has, LOADED_TABLES):
-        store.read(table).createOrReplaceTempView(table.name)
-    from_file = args.statement.endswith(".sql")
-    statement = Path(args.statement).read_text(encoding="utf-8") if from_file else args.statement
-    _emit("result", spark.sql(statement, dict(args.param)), args)
+    parameters = {name: _typed(value) for name, value in args.param}
+    if re.search(r"\s", args.statement) and not args.statement.endswith((".sql", "/")):
+        pack.publish_view(Store(spark, args.store))
+        _emit("result", spark.sql(args.statement, parameters), args)
+        return
+    outcomes = sql_files.run_sql_files(spark, args.store, args.statement, parameters)
+    for outcome in outcomes:
+        if outcome.rows is not None:
+            is_only = args.statement.endswith(outcome.name)
+            _emit("result" if is_only else outcome.name.removesuffix(".sql"), outcome.rows, args)
+    sql_files.raise_failures(outcomes)
+
+
+def _typed(text: str) -> Any:
+    """Read a parameter as JSON, such as 3, 0.5, true or "007"; anything else is plain text."""
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return text
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
@@ -167,6 +191,7 @@ _REPORTS = _path("reports", "folder of the Markdown reports")
 _SCHEDULE = _path("schedule", "file or folder of the schedule")
 _STATS = _path("stats", "file or folder of the player statistics")
 _REQUESTS = _path("requests", "file or folder of the reload requests")
+_FORMAT = _option("--format", choices=FORMATS, default="parquet", help="format of both feeds")
 _WEEKS = [
     _option("--season", type=int, nargs="+", required=True, help="one or more seasons"),
     _option("--weeks", "--week", required=True, help="a week such as 3, or a range such as 1-6"),
@@ -191,7 +216,7 @@ _COMMANDS: dict[str, tuple[Command, list[Option]]] = {
             *_WEEKS,
             _STORE,
             _REPORTS,
-            _option("--format", choices=FORMATS, default="parquet", help="format of both feeds"),
+            _FORMAT,
             _option("--run-id", help="skip the stages that a run of this id has finished"),
             _option("--until", choices=load.STAGES, default=load.STAGES[-1], help="last stage"),
             _option(
@@ -202,6 +227,17 @@ _COMMANDS: dict[str, tuple[Command, list[Option]]] = {
             ),
         ],
     ),
+    "update": (
+        _update,
+        [
+            _SCHEDULE,
+            _STATS,
+            _STORE,
+            _REPORTS,
+            _FORMAT,
+            _option("--before", type=datetime.fromisoformat, help="ignore lines from this time on"),
+        ],
+    ),
     "reload": (_reload, [_SCHEDULE, _REQUESTS, _STATS, _STORE, _REPORTS]),
     "ingest": (_ingest, [_path("files", "table with one row per fetched file"), _STORE]),
     "merge": (_merge, [_STATS, _STORE]),
@@ -220,7 +256,7 @@ _COMMANDS: dict[str, tuple[Command, list[Option]]] = {
     "sql": (
         _sql,
         [
-            _option("statement", help="a statement, or the path of a .sql file"),
+            _option("statement", help="a statement, a .sql file or a folder of such files"),
             _STORE,
             _option(
                 "--param",
@@ -228,7 +264,7 @@ _COMMANDS: dict[str, tuple[Command, list[Option]]] = {
                 action="append",
                 default=[],
                 metavar=("NAME", "VALUE"),
-                help="text for the marker :NAME",
+                help="a number, true, false or text for the marker :NAME",
             ),
             *_RESULT,
         ],

@@ -45,11 +45,15 @@ def schema_of(**columns: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A table of the store: its folder name, its columns and the columns it is split by."""
+    """A table of the store: its folder name, its columns and the columns it is split by.
+
+    Within a file, rows are sorted by ``order``, which lets a scan for a few of them skip the rest.
+    """
 
     name: str
     schema: T.StructType
     partitioning: tuple[str, ...] = WEEK
+    order: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -88,6 +92,7 @@ LINES = Table(
         **MEASURE_TYPES,
         player_total_yards_official=LONG,
     ),
+    order=("team",),
 )
 
 METRICS = Table(

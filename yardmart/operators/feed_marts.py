@@ -11,15 +11,17 @@ from yardmart.model import DEFAULT_THRESHOLDS, SIDE, Thresholds
 from yardmart.operators import marts
 from yardmart.operators.normalize import conform_lines
 from yardmart.operators.repeats import summable
+from yardmart.runtime import checkpoint
 from yardmart.weeks import Weeks
 
 
 @dataclass(frozen=True)
 class FeedMarts:
-    """Lazy views over conformed lines that may still hold repeats.
+    """Views over conformed lines that may still hold repeats. Each reads the lines once.
 
     Removing repeats is the costly step, so each view does no more of it than it must: sums tell
-    apart only the lines that add to them, and the top player needs none at all.
+    apart only the lines that add to them, and the top player needs none at all. Views that use
+    the sides more than once compute them at once into shared storage.
     """
 
     lines: DataFrame
@@ -41,18 +43,25 @@ class FeedMarts:
 
     def volatility(self) -> DataFrame:
         """:meth:`yards` with the rolling deviation and the change since the last game."""
-        return marts.with_trend(self.yards())
+        return marts.with_trend(checkpoint(self.yards()))
 
     def top_players(self) -> DataFrame:
         """Each team's best line of each week."""
         return marts.top_players(self.lines)
 
+    def totals(self, sums: Mapping[str, str] = marts.METRIC_SUMS) -> DataFrame:
+        """Each side's sums and best line, from which all marts follow."""
+        player = ("player_id", "player_name", "position", "player_total_yards_official")
+        return marts.side_totals(summable(self.lines, [*SIDE, *player], list(sums)), sums)
+
     def insights(self) -> DataFrame:
         """:meth:`yards` with the top player, that player's share and the dependency flag."""
-        yards = self.metrics(marts.YARD_SUMS)
-        return marts.with_insights(yards, self.top_players(), self.thresholds)
+        totals = checkpoint(self.totals(marts.YARD_SUMS))
+        sides = marts.join_top_player(marts.metrics_of(totals), totals)
+        return marts.with_insights(sides, self.thresholds)
 
     def team_weeks(self) -> DataFrame:
         """:meth:`insights` and :meth:`volatility` together: all that ``mart_team_week`` offers."""
-        trends = marts.with_trend(self.metrics(marts.YARD_SUMS))
-        return marts.with_insights(trends, self.top_players(), self.thresholds)
+        totals = checkpoint(self.totals(marts.YARD_SUMS))
+        sides = marts.join_top_player(marts.with_trend(marts.metrics_of(totals)), totals)
+        return marts.with_insights(sides, self.thresholds)

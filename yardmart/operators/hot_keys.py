@@ -10,14 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-# More rows than this under one key are too many to leave to one task.
-HOT_KEY_ROWS = 100_000
-
-
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key is hot. If none is, a loop can save a shuffle in each of its steps."""
-    return not rows.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS).isEmpty()
+# Several stretches to a task even out their random sizes.
+_STRETCHES_PER_TASK, _MIN_STRETCH = 32, 64
+# The bounds between stretches travel with the plan; so many take a few megabytes.
+_MAX_STRETCHES = 1 << 15
 
 
 def join_lookup(
@@ -34,35 +32,49 @@ def join_lookup(
     return joined.drop("_key_hash")
 
 
+def stretch_number(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Number the ranges of ``key`` that cut the rows into many stretches of about equal size.
+
+    The bounds are keys drawn from the rows, so only the last stretch can be empty, and a group of
+    rows gets as many stretches as its size calls for. This reads the rows twice.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_in = max(rows.count() // min(tasks * _STRETCHES_PER_TASK, _MAX_STRETCHES), _MIN_STRETCH)
+    keys = rows.select(F.struct(*key).alias("key"))
+    drawn = keys.where(F.pmod(F.xxhash64("key"), one_in) == 0).select(F.to_json("key")).collect()
+    listed = f"[{','.join(text for (text,) in drawn)}]"
+    bounds = F.sort_array(F.from_json(F.lit(listed), ArrayType(keys.schema["key"].dataType)))
+
+    def advance(passed: Column, step: Column) -> Column:
+        beyond = F.struct(*key) > F.get(bounds, passed + step - 1)
+        return F.when(beyond, passed + step).otherwise(passed)
+
+    halving_steps = [1 << power for power in range(len(drawn).bit_length(), -1, -1)]
+    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+
+
 def with_previous(
-    rows: DataFrame,
-    value: str,
-    names: Sequence[str],
-    group: Sequence[str],
-    order: Sequence[str],
-    block: Column,
+    rows: DataFrame, value: str, names: Sequence[str], group: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add under ``names`` the value of the row before in the group, of the one before that, etc.
 
-    This is ``lag`` without a window over the whole group. ``block`` must be non-null and cut the
-    ordered group into unbroken stretches. Most rows of a large group find their predecessors in
-    their own stretch. Only the few at either end then meet, to pass values across the cuts.
+    This is ``lag`` without a window over the whole group: rows are shuffled once, by stretch, and
+    copies of each stretch's last few are handed on to the next ones. Group and order must tell
+    all rows apart. The rows are read several times, so they should be stored ones.
     """
-    rows, reach = rows.drop(*names), len(names)
-    in_block = Window.partitionBy(*group, "_block").orderBy(*order)
-    at_start = F.row_number().over(in_block) <= reach
-    at_end = F.lead(F.lit(False), reach, True).over(in_block)
-    blocks = rows.withColumn("_block", block).select(
-        "*",
-        *[F.lag(value, back).over(in_block).alias(name) for back, name in enumerate(names, 1)],
-        at_start.alias("_at_start"),
-        F.when(~(at_start | at_end), F.col("_block")).alias("_inside"),
+    rows, reach, key = rows.drop(*names), len(names), [*group, *order]
+    placed = rows.withColumn("_stretch", stretch_number(rows, key))
+    from_end = F.row_number().over(Window.partitionBy("_stretch").orderBy(*map(F.desc, key)))
+    handed_on = (
+        placed.select(*key, value, "_stretch", from_end.alias("_from_end"))
+        .where(F.col("_from_end") <= reach)
+        .withColumn("_stretch", F.expr(f"explode(sequence(_stretch + 1, _stretch + {reach}))"))
+    )
+    in_stretch = Window.partitionBy(*group, "_stretch").orderBy(*order)
+    previous = {name: F.lag(value, back).over(in_stretch) for back, name in enumerate(names, 1)}
+    return (
+        placed.unionByName(handed_on, allowMissingColumns=True)
+        .withColumns(previous)
+        .where("_from_end IS NULL")
+        .drop("_stretch", "_from_end")
     )
-    across_cuts = Window.partitionBy(*group, "_inside").orderBy(*order)
-    previous = [
-        F.when(F.col("_at_start"), F.lag(value, back).over(across_cuts))
-        .otherwise(F.col(name))
-        .alias(name)
-        for back, name in enumerate(names, 1)
-    ]
-    return blocks.select(*rows.columns, *previous)

@@ -19,6 +19,7 @@ from yardmart.model import (
     TEAM_SEASON,
     TEAM_WEEK,
     VOLATILITY,
+    WEEK,
     Thresholds,
 )
 from yardmart.operators.hot_keys import join_lookup, with_previous
@@ -72,7 +73,7 @@ def best_per_team_week(rows: DataFrame, candidate: Column) -> DataFrame:
     """Keep the best :func:`ranked_line` of each team and week, as ``top_player_*`` columns."""
     return (
         rows.where("team IS NOT NULL")
-        .groupBy(*TEAM_WEEK)
+        .groupBy("team", *WEEK)
         .agg(F.min(candidate).alias("best"))
         .selectExpr(
             *TEAM_WEEK,
@@ -92,9 +93,25 @@ def top_players(lines: DataFrame) -> DataFrame:
     return best_per_team_week(lines, ranked_line())
 
 
-def join_top_player(metrics: DataFrame, top: DataFrame) -> DataFrame:
-    """Attach the week's top player to each of a team's sides."""
-    return join_lookup(metrics, top, TEAM_WEEK, "left")
+def side_totals(lines: DataFrame, sums: Mapping[str, str] = METRIC_SUMS) -> DataFrame:
+    """Reduce lines without repeats to all that the marts need: sums and ``best_line`` per side.
+
+    Lines without an opponent make a row too, since one of them can be the week's best.
+    """
+    # Picking a line takes a sort, which is quickest with the most varied key first.
+    by_side = lines.where("team IS NOT NULL").groupBy("team", "opponent", *WEEK)
+    totals = by_side.agg(*measure_sums(sums), F.min(ranked_line()).alias("best_line"))
+    return totals.select(*SIDE, *sums.values(), "team_total_yards", "best_line")
+
+
+def metrics_of(totals: DataFrame) -> DataFrame:
+    """The metrics among :func:`side_totals`."""
+    return totals.where(names_both_teams()).drop("best_line")
+
+
+def join_top_player(metrics: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach to each of a team's sides its top player of the week in :func:`side_totals`."""
+    return join_lookup(metrics, best_per_team_week(totals, F.col("best_line")), TEAM_WEEK, "left")
 
 
 def with_pass_share(sides: DataFrame) -> DataFrame:
@@ -113,30 +130,23 @@ def with_dependency(sides: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLD
     )
 
 
-def with_insights(
-    metrics: DataFrame, top: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
-    """Add the top player, both shares and the dependency flag to the metrics."""
-    return with_dependency(with_pass_share(join_top_player(metrics, top)), thresholds)
-
-
-def team_week_insights(
-    metrics: DataFrame, top: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
-    """Build rows of ``mart_team_week_insights``."""
-    return with_insights(metrics, top, thresholds).select(*INSIGHTS.columns)
+def with_insights(sides: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Add both shares and the dependency flag to metrics that have their top player."""
+    return with_dependency(with_pass_share(sides), thresholds)
 
 
-def opponent_initials() -> Column:
-    """How the opponent's code begins: a salt that splits a team's week and keeps its order."""
-    return F.expr("left(opponent, 2)")
+def team_week_insights(totals: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Build rows of ``mart_team_week_insights`` from :func:`side_totals`."""
+    sides = join_top_player(metrics_of(totals), totals)
+    return with_insights(sides, thresholds).select(*INSIGHTS.columns)
 
 
 def with_trend(sides: DataFrame) -> DataFrame:
     """Add ``prev_week_yards``, ``wow_change`` and ``rolling_std_total_yards``.
 
     They look back over a team's games of the season, not over weeks, so byes are stepped over.
-    Two games in one week go by opponent. All are null in a team's first game.
+    Two games in one week go by opponent. All are null in a team's first game. The sides are read
+    several times, so they should be stored ones.
     """
     totals = ["team_total_yards", "prev_week_yards", "yards_before_that"]
     looked_back = with_previous(
@@ -145,7 +155,6 @@ def with_trend(sides: DataFrame) -> DataFrame:
         names=totals[1:],
         group=["team", "season"],
         order=["week", "opponent"],
-        block=F.concat_ws("/", "week", opponent_initials()),
     )
     return looked_back.withColumns(
         {

@@ -39,25 +39,32 @@ def summable(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> Da
     return rows.select(*keys, *amounts, identity).distinct().drop("identity")
 
 
-def summable_stream(rows: DataFrame, amounts: Iterable[str]) -> DataFrame:
-    """Drop from a stream the repeats that would change a sum of the amounts, which are not null.
+def fingerprints(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Reduce the rows that add something to keys, amounts and a 128-bit hash of all the rest."""
+    others = [F.col(name) for name in rows.columns if name not in (*keys, *amounts)]
+    # Hashing skips nulls, so their places are hashed too.
+    hashed = [*others, *(column.isNull() for column in others)]
+    halves = [F.xxhash64(F.lit(half), *hashed).alias(f"hash_{half}") for half in (1, 2)]
+    return rows.where(_adds_something(amounts)).select(*keys, *amounts, *halves)
 
-    Rows that add nothing go past the shuffle and take up no state.
+
+def rows_near(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose ``keys``, among them ``team``, hash like those of an arrived row.
+
+    The range of the arrived teams reaches the scan. Few enough hashes are broadcast, which drops
+    the other rows before any shuffle.
     """
-    adds = _adds_something(amounts)
-    return rows.where(adds).dropDuplicates().union(rows.where(~adds))
+    cluster = F.xxhash64(*keys).alias("cluster")
+    clusters = arrived.select(cluster, "team").distinct()
+    count, first, last = clusters.agg(F.count("*"), F.min("team"), F.max("team")).first()
+    in_range = stored.where(F.col("team").between(first, last) | F.col("team").isNull())
+    clusters = F.broadcast(clusters) if count <= MAX_BROADCAST_KEYS else clusters
+    return in_range.select("*", cluster).join(clusters, "cluster", "semi").drop("cluster")
 
 
 def unseen_rows(arrived: DataFrame, stored: DataFrame, clustered_by: Sequence[str]) -> DataFrame:
-    """The distinct rows of ``arrived`` that ``stored`` lacks, with nulls counting as equal.
-
-    While the arrived rows have few enough values of ``clustered_by`` to broadcast, stored rows
-    with other values are dropped before the shuffle. Beyond that all of them take part.
-    """
-    cluster = F.xxhash64(*clustered_by).alias("cluster")
-    clusters = arrived.select(cluster).distinct()
-    if clusters.count() <= MAX_BROADCAST_KEYS:
-        stored = stored.select("*", cluster).join(F.broadcast(clusters), "cluster", "semi")
+    """The distinct rows of ``arrived`` that ``stored`` lacks, with nulls counting as equal."""
+    stored = rows_near(stored, arrived, clustered_by)
     seen = stored.select(*arrived.columns, F.lit(True).alias("seen"))
     both = seen.union(arrived.select("*", F.lit(False)))
     return merge_repeats(both, arrived.columns, seen=F.max("seen")).where("NOT seen").drop("seen")

@@ -72,18 +72,19 @@ def _set_aside(
     store: Store, table: Table, findings: DataFrame, files: DataFrame, seasons: list[int]
 ) -> None:
     """Replace the findings about these files, and keep those about files ingested earlier."""
-    stored = store.read_optional(table)
-    if stored is not None:
-        findings = findings.unionByName(stored.join(files.select("file_id"), "file_id", "anti"))
-    store.replace_seasons(table, findings, seasons)
+    store.rewrite(
+        table,
+        Weeks.of(seasons),
+        lambda old: findings.unionByName(old.join(files.select("file_id"), "file_id", "anti")),
+    )
 
 
 def merge_latest_lines(store: Store, stats: DataFrame) -> None:
     """Merge published lines into the table of current lines; an older line never wins.
 
-    Only the weeks that the batch touches are read and written again.
+    Only the weeks that the batch touches are read and written again. A merge that died loses
+    nothing: running its batch again, or any other, brings the table back whole.
     """
     incoming = published_lines(stats)
-    if store.has(LATEST_LINES):
-        incoming = incoming.unionByName(store.read(LATEST_LINES, Weeks.found_in(incoming)))
-    store.replace_present(LATEST_LINES, latest_lines(incoming))
+    weeks = Weeks.found_in(incoming)
+    store.rewrite(LATEST_LINES, weeks, lambda stored: latest_lines(incoming.unionByName(stored)))

@@ -11,13 +11,14 @@ import re
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from yardmart.model import DEFAULT_THRESHOLDS, GAMES, LINES, Thresholds
 from yardmart.operators.normalize import normalize_games, normalize_player_stats
 from yardmart.operators.reloads import Corrections
-from yardmart.plans.refresh import refresh_marts, refresh_metrics, write_reports
+from yardmart.plans.refresh import refresh_marts, refresh_metrics, stored_totals, write_reports
 from yardmart.runtime import run_together
 from yardmart.sources.files import AnyPath, Location
 from yardmart.sources.store import DriftPolicy, Store
@@ -47,11 +48,13 @@ class Load:
         """
         if until not in STAGES:
             raise ValueError(f"Unknown stage {until!r}; the stages are {', '.join(STAGES)}.")
+        store, weeks = self.store, self.weeks
+        totals = cache(lambda: stored_totals(store, weeks))
         actions: dict[str, Callable[[], None]] = {
             "core": self._write_core,
-            "metrics": self._write_metrics,
-            "marts": self._write_marts,
-            "reports": self._write_reports,
+            "metrics": lambda: refresh_metrics(store, totals(), weeks),
+            "marts": lambda: refresh_marts(store, totals(), weeks, self.thresholds),
+            "reports": lambda: write_reports(store, weeks, self.report_folder, self.thresholds),
         }
         pending = [
             stage
@@ -76,20 +79,13 @@ class Load:
             lambda: self.store.replace_weeks(GAMES, games, self.weeks),
         )
 
-    def _write_metrics(self) -> None:
-        refresh_metrics(self.store, self.weeks)
-
-    def _write_marts(self) -> None:
-        refresh_marts(self.store, self.store.read(LINES, self.weeks), self.weeks, self.thresholds)
-
-    def _write_reports(self) -> None:
-        write_reports(self.store, self.weeks, self.report_folder, self.thresholds)
-
     def _finished(self, run_id: str, stage: str) -> bool:
         marker = self._marker(run_id, stage)
         noted = marker.read_text() if marker.exists() else ""
         if noted and noted != self._description():
-            raise ValueError(f"The run id {run_id!r} was already used for other weeks.")
+            raise ValueError(
+                f"The run id {run_id!r} was already used for other weeks, reports or thresholds."
+            )
         return bool(noted)
 
     def _marker(self, run_id: str, stage: str) -> Location:
@@ -98,7 +94,8 @@ class Load:
         return self.store.root / f"_runs/{run_id}/{stage}"
 
     def _description(self) -> str:
-        return "".join(f"{season}\t{week}\n" for season, week in self.weeks)
+        reports = Location(self.store.spark, self.report_folder).uri
+        return f"{self.weeks.by_season()}\n{reports}\n{self.thresholds}\n"
 
 
 def load_weeks(

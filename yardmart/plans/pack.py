@@ -10,13 +10,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardmart.model import INSIGHTS, MART_COLUMNS, MART_VIEW, METRICS, VOLATILITY, schema_of
+from yardmart.model import INSIGHTS, MART_COLUMNS, MART_VIEW, METRICS, SIDE, VOLATILITY, schema_of
 from yardmart.operators import leaderboards
 from yardmart.operators.conform import conform_schema
 from yardmart.operators.marts import join_marts
 from yardmart.runtime import checkpoint, run_together
 from yardmart.sources.files import AnyPath
-from yardmart.sources.store import Store
+from yardmart.sources.store import MissingTableError, Store
 from yardmart.weeks import Weeks
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,13 @@ _JOINED_SCHEMA = schema_of(
     }
 )
 
+_VIEW_STATEMENT = f"""
+SELECT {", ".join(f"metrics.{name}" if name in METRICS.columns else name for name in MART_COLUMNS)}
+FROM {METRICS.name} AS metrics
+LEFT JOIN {INSIGHTS.name} USING ({", ".join(SIDE)})
+LEFT JOIN {VOLATILITY.name} USING ({", ".join(SIDE)})
+"""
+
 
 def stored_sides(store: Store) -> DataFrame:
     """Join the stored metrics, insights and volatility; what a side lacks is null."""
@@ -37,11 +44,13 @@ def stored_sides(store: Store) -> DataFrame:
 
 
 def publish_view(store: Store) -> DataFrame:
-    """Create or replace the session's view ``mart_team_week``, and return it.
+    """Publish the view ``mart_team_week`` on a store that has metrics, and return its rows now.
 
-    The view names the files that are stored now, so publish it again after a load.
+    Once is enough: the name follows later loads, and other sessions get it by ``Store.open``.
     """
-    stored_sides(store).select(*MART_COLUMNS).createOrReplaceTempView(MART_VIEW)
+    if not store.has(METRICS):
+        raise MissingTableError(f"{store.root} has no table {METRICS.name}; load it first.")
+    store.publish(MART_VIEW, _VIEW_STATEMENT)
     return store.spark.table(MART_VIEW)
 
 
@@ -127,11 +136,12 @@ def run_pack(
     """
     one_week = Weeks.of(season, week)
     view = publish_view(Store(spark, store_path))
+    sides = checkpoint(view.where(F.col("season") == season))
 
     def attempt(query: PackQuery) -> DataFrame | Exception:
-        weeks = one_week.whole_seasons() if query.whole_season else one_week
         try:
-            return checkpoint(query.ranking(view.where(weeks.condition())))
+            scope = sides if query.whole_season else sides.where(one_week.condition())
+            return checkpoint(query.ranking(scope))
         except Exception as error:
             log.error("Query %s failed: %s", query.name, error)
             return error

@@ -10,16 +10,21 @@ from yardmart.model import DEFAULT_THRESHOLDS, INSIGHTS, LINES, METRICS, VOLATIL
 from yardmart.operators import marts
 from yardmart.operators.feed_marts import FeedMarts
 from yardmart.operators.report import weekly_reports
-from yardmart.runtime import run_together
+from yardmart.runtime import checkpoint, run_together
 from yardmart.sources.files import AnyPath
 from yardmart.sources.report_files import write_report_files
 from yardmart.sources.store import Store
 from yardmart.weeks import Weeks
 
 
-def refresh_metrics(store: Store, weeks: Weeks) -> None:
-    """Sum the weeks' stored lines into their metrics."""
-    store.replace_weeks(METRICS, marts.team_week_metrics(store.read(LINES, weeks)), weeks)
+def stored_totals(store: Store, weeks: Weeks | None = None) -> DataFrame:
+    """Read the weeks' stored lines once, into the side totals from which all marts follow."""
+    return checkpoint(marts.side_totals(store.read(LINES, weeks)))
+
+
+def refresh_metrics(store: Store, totals: DataFrame, weeks: Weeks) -> None:
+    """Replace the weeks' metrics by those among the side totals."""
+    store.replace_weeks(METRICS, marts.metrics_of(totals), weeks)
 
 
 def rebuild_volatility(store: Store, seasons: Sequence[int]) -> None:
@@ -32,22 +37,28 @@ def rebuild_volatility(store: Store, seasons: Sequence[int]) -> None:
 
 
 def refresh_marts(
-    store: Store, lines: DataFrame, weeks: Weeks, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    store: Store, totals: DataFrame, weeks: Weeks, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> None:
     """Derive insights and volatility, once the weeks' metrics are in the store."""
-    metrics = store.read(METRICS, weeks)
-    insights = marts.team_week_insights(metrics, marts.top_players(lines), thresholds)
     run_together(
         store.spark,
-        lambda: store.replace_weeks(INSIGHTS, insights, weeks),
+        lambda: store.replace_weeks(INSIGHTS, marts.team_week_insights(totals, thresholds), weeks),
         lambda: rebuild_volatility(store, weeks.seasons),
     )
 
 
+def refresh_weeks(store: Store, weeks: Weeks, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
+    """Derive metrics, insights and volatility again from the weeks' stored lines."""
+    totals = stored_totals(store, weeks)
+    refresh_metrics(store, totals, weeks)
+    refresh_marts(store, totals, weeks, thresholds)
+
+
 def store_marts(store: Store, feed: FeedMarts, weeks: Weeks) -> None:
-    """Store metrics, insights and volatility straight from a feed, without keeping its lines."""
-    store.replace_weeks(METRICS, feed.metrics(), weeks)
-    refresh_marts(store, feed.lines, weeks, feed.thresholds)
+    """Store metrics, insights and volatility from one pass over a feed, without its lines."""
+    totals = checkpoint(feed.totals().where(weeks.condition()))
+    refresh_metrics(store, totals, weeks)
+    refresh_marts(store, totals, weeks, feed.thresholds)
 
 
 def stored_reports(

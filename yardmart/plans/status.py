@@ -21,8 +21,7 @@ from yardmart.model import (
 )
 from yardmart.operators import marts
 from yardmart.operators.leaderboards import comparable
-from yardmart.plans.refresh import stored_reports
-from yardmart.runtime import checkpoint
+from yardmart.plans.refresh import stored_reports, stored_totals
 from yardmart.sources.files import AnyPath
 from yardmart.sources.report_files import read_report_files
 from yardmart.sources.store import MissingTableError, Store
@@ -50,17 +49,32 @@ def inventory(store: Store) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
+def week_figures(store: Store) -> DataFrame:
+    """For each week with stored lines: their number, the total yards and the mean deviation."""
+    figures = {
+        LINES: "count(*) AS line_count",
+        METRICS: "sum(team_total_yards) AS total_yards",
+        VOLATILITY: "avg(rolling_std_total_yards) AS avg_rolling_std",
+    }
+    lines, yards, deviations = (
+        store.read_or_empty(table).groupBy(*WEEK).agg(F.expr(figure))
+        for table, figure in figures.items()
+    )
+    joined = lines.join(yards, list(WEEK), "left").join(deviations, list(WEEK), "left")
+    return joined.fillna({"total_yards": 0})
+
+
 def stale_weeks(store: Store, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Count, per derived table and week, the sides that no longer follow from the stored lines.
 
     A load is not atomic across tables, and ingesting or streaming lines refreshes no mart. This
     names the weeks that are left to refresh; a consistent store gives no rows.
     """
-    lines = store.read(LINES)
-    metrics = checkpoint(marts.team_week_metrics(lines))
+    totals = stored_totals(store)
+    metrics = marts.metrics_of(totals)
     derived = [
         (METRICS, metrics),
-        (INSIGHTS, marts.team_week_insights(metrics, marts.top_players(lines), thresholds)),
+        (INSIGHTS, marts.team_week_insights(totals, thresholds)),
         (VOLATILITY, marts.rolling_volatility(metrics)),
     ]
 

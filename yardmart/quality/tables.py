@@ -65,12 +65,13 @@ def reconcile_passes(metrics: DataFrame) -> DataFrame:
     ).where("yard_gap != 0 OR td_gap != 0")
 
 
-def team_code_variants(schedule: DataFrame, metrics: DataFrame) -> DataFrame:
+def team_code_variants(schedule: DataFrame, totals: DataFrame) -> DataFrame:
     """List team codes that only the statistics use, with the sides and yards filed under them.
 
     Codes are compared exactly everywhere else, so a padded or lower-case one splits a team in
     two. ``likely_team`` is the scheduled code that it matches but for case and outer spaces: the
-    smallest if there are several, null if there is none.
+    smallest if there are several, null if there is none. ``totals`` are side totals, in which a
+    week's lines without an opponent make a side too.
     """
     scheduled = scheduled_sides(schedule).select(*TEAM_SEASON).distinct()
     folded = F.upper(F.trim("team"))
@@ -78,7 +79,7 @@ def team_code_variants(schedule: DataFrame, metrics: DataFrame) -> DataFrame:
         F.min("team").alias("likely_team")
     )
     return (
-        metrics.groupBy(*TEAM_SEASON)
+        totals.groupBy(*TEAM_SEASON)
         .agg(F.count("*").alias("sides"), F.sum("team_total_yards").alias("total_yards"))
         .join(scheduled, list(TEAM_SEASON), "anti")
         .withColumn("folded", folded)

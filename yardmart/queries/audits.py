@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardmart.operators.marts import team_week_metrics
+from yardmart.operators.marts import YARD_SUMS, team_week_metrics
 from yardmart.operators.normalize import normalize_games, normalize_player_stats
 from yardmart.quality import feeds, tables
 from yardmart.queries.core import (
@@ -94,8 +94,8 @@ FROM metrics ANTI JOIN sides USING (season, week, team, opponent)
 
 def team_code_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Team codes that the schedule does not know, each with the team that was likely meant."""
-    yards = feed_marts(spark, sf_dir).yards()
-    return tables.team_code_variants(game_schedule(spark, sf_dir), yards)
+    totals = feed_marts(spark, sf_dir).totals(YARD_SUMS)
+    return tables.team_code_variants(game_schedule(spark, sf_dir), totals)
 
 
 TEAM_CODE_VARIANTS_SQL = f"""
@@ -105,8 +105,10 @@ SELECT season, team,
         SELECT min(team) FROM scheduled
         WHERE season = stray.season AND upper(trim(team, ' ')) = upper(trim(stray.team, ' '))
     ) AS likely_team,
-    count(*) AS sides, sum(team_total_yards)::BIGINT AS total_yards
-FROM ({METRICS_SQL}) AS stray ANTI JOIN scheduled USING (season, team)
+    count(DISTINCT (week, opponent)) AS sides,
+    sum(player_total_yards_official)::BIGINT AS total_yards
+FROM ({LINES_SQL}) AS stray ANTI JOIN scheduled USING (season, team)
+WHERE team IS NOT NULL
 GROUP BY season, team
 """
 

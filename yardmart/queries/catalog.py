@@ -20,6 +20,7 @@ from yardmart.queries import (
     reloads,
     reports,
     streams,
+    views,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -31,6 +32,7 @@ _MODULES = (
     reports,
     loads,
     reloads,
+    views,
     ingestion,
     streams,
     audits,

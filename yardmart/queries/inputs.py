@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yardmart.operators.feed_marts import FeedMarts
+from yardmart.plans.load import Load
 from yardmart.plans.refresh import store_marts
 from yardmart.runtime import scratch_folder
 from yardmart.sources.feeds import read_table
+from yardmart.sources.files import Location
 from yardmart.sources.store import Store
-from yardmart.weeks import Weeks, seasons_in
+from yardmart.weeks import FIRST_WEEK, Weeks, seasons_in
 
 # The season and week meant by queries that are about a single one.
 CURRENT_SEASON = 2025
@@ -42,3 +44,13 @@ def mart_store(spark: SparkSession, sf_dir: str) -> tuple[Store, Weeks]:
     store, weeks = empty_store(spark), Weeks.of(seasons_in(stats))
     store_marts(store, FeedMarts.of(stats), weeks)
     return store, weeks
+
+
+def store_before_current_week(spark: SparkSession, sf_dir: str) -> tuple[Store, Location]:
+    """A new store loaded with everything before the current week, and its report folder."""
+    schedule, stats = game_schedule(spark, sf_dir), player_stats(spark, sf_dir)
+    past_seasons = [season for season in seasons_in(schedule, stats) if season < CURRENT_SEASON]
+    history = Weeks.of(past_seasons) | Weeks.of(CURRENT_SEASON, range(FIRST_WEEK, CURRENT_WEEK))
+    store, reports = empty_store(spark), scratch_folder(spark)
+    Load(schedule, stats, history, store, reports).run()
+    return store, reports

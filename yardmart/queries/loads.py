@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from yardmart.model import GAMES, METRICS, VOLATILITY
+from yardmart.model import GAMES, METRICS, VOLATILITY, WEEK
 from yardmart.operators.feed_marts import FeedMarts
 from yardmart.operators.normalize import normalize_games
-from yardmart.plans.load import Load, load_weeks
+from yardmart.plans.changes import load_changes
+from yardmart.plans.load import load_weeks
 from yardmart.plans.pack import publish_view, stored_sides
 from yardmart.plans.refresh import rebuild_volatility
-from yardmart.plans.status import inventory
+from yardmart.plans.status import inventory, week_figures
 from yardmart.queries.core import ARCHIVE_GAMES_SQL, ARCHIVE_LINES_SQL, GAMES_SQL, LINES_SQL
 from yardmart.queries.inputs import (
     CURRENT_SEASON,
@@ -20,11 +23,14 @@ from yardmart.queries.inputs import (
     empty_store,
     game_schedule,
     player_stats,
+    store_before_current_week,
 )
 from yardmart.queries.marts import MART_FROM_LINES_SQL, METRICS_SQL, SIDES_SQL
-from yardmart.runtime import scratch_folder
+from yardmart.runtime import checkpoint, scratch_folder
 from yardmart.sources.feeds import read_table
-from yardmart.weeks import FIRST_WEEK, REGULAR_SEASON, Weeks, seasons_in
+from yardmart.weeks import REGULAR_SEASON, Weeks, seasons_in
+
+_FIRST_RUN = datetime(2025, 12, 1)
 
 
 def backfill_weeks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,10 +89,7 @@ GROUP BY table_name, season, week
 def load_week(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all before the current week, add that week in a run of its own and read the mart."""
     schedule, stats = game_schedule(spark, sf_dir), player_stats(spark, sf_dir)
-    past_seasons = [season for season in seasons_in(schedule, stats) if season < CURRENT_SEASON]
-    history = Weeks.of(past_seasons) | Weeks.of(CURRENT_SEASON, range(FIRST_WEEK, CURRENT_WEEK))
-    store, reports = empty_store(spark), scratch_folder(spark)
-    Load(schedule, stats, history, store, reports).run()
+    store, reports = store_before_current_week(spark, sf_dir)
     load_weeks(schedule, stats, CURRENT_SEASON, CURRENT_WEEK, store.root, reports)
     return publish_view(store)
 
@@ -99,6 +102,51 @@ WITH lines AS (
 """
 
 
+def load_changed_weeks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Make two scheduled runs, the first as of December 2025, and describe the store after each."""
+    schedule, stats = game_schedule(spark, sf_dir), player_stats(spark, sf_dir)
+    store, reports = empty_store(spark), scratch_folder(spark)
+
+    def run(number: int, before: datetime | None) -> DataFrame:
+        counts = load_changes(schedule, stats, store.root, reports, before)
+        listed = ",".join(f"{season} {week}:{rows}" for (season, week), rows in counts.items())
+        new_rows = F.str_to_map(F.lit(listed))[F.concat_ws(" ", *WEEK)].cast("long")
+        figures = checkpoint(week_figures(store))
+        return figures.select(
+            F.lit(number).alias("run_no"),
+            *WEEK,
+            new_rows.isNotNull().alias("loaded"),
+            F.zeroifnull(new_rows).alias("new_rows"),
+            *figures.drop(*WEEK).columns,
+        )
+
+    return run(1, _FIRST_RUN).union(run(2, None))
+
+
+def _scheduled_run_sql(number: int, seen: str, new: str) -> str:
+    return f"""
+    SELECT * FROM (
+        WITH seen AS (SELECT * FROM player_stats WHERE {seen}), player_stats AS (SELECT * FROM seen)
+        SELECT {number} AS run_no, season, week, new_rows > 0 AS loaded, new_rows, line_count,
+            coalesce(total_yards, 0) AS total_yards, avg_rolling_std
+        FROM (SELECT season, week, count(*) AS line_count FROM ({LINES_SQL}) GROUP BY ALL)
+        JOIN (SELECT season, week, count(*) FILTER ({new}) AS new_rows FROM seen GROUP BY ALL)
+            USING (season, week)
+        LEFT JOIN (
+            SELECT season, week, sum(team_total_yards)::BIGINT AS total_yards,
+                avg(rolling_std_total_yards) AS avg_rolling_std
+            FROM ({SIDES_SQL}) GROUP BY ALL
+        ) USING (season, week)
+    )
+    """
+
+
+SCHEDULED_RUNS_SQL = f"""
+{_scheduled_run_sql(1, f"published_at IS NULL OR published_at < '{_FIRST_RUN}'", "true")}
+UNION ALL {_scheduled_run_sql(2, "true", f"published_at >= '{_FIRST_RUN}'")}
+"""
+
+
 def sink_create_aligned(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Create the games table from the archive, then insert the current schedule by column name."""
     store = empty_store(spark)

@@ -9,6 +9,7 @@ from yardmart.operators import marts
 from yardmart.plans.pack import publish_view
 from yardmart.queries.core import LINES_SQL
 from yardmart.queries.inputs import feed_marts, mart_store
+from yardmart.runtime import checkpoint
 
 
 def team_week_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,8 +80,8 @@ FROM ({SIDES_SQL})
 
 def join_top_player(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each side's metrics beside its team's top player of the week."""
-    feed = feed_marts(spark, sf_dir)
-    return marts.join_top_player(feed.metrics(), feed.top_players())
+    totals = checkpoint(feed_marts(spark, sf_dir).totals())
+    return marts.join_top_player(marts.metrics_of(totals), totals)
 
 
 METRICS_WITH_TOP_PLAYER_SQL = f"""
@@ -125,7 +126,7 @@ FROM ({SIDES_SQL})
 
 def rolling_volatility(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The volatility mart: the deviation of each team's total over its last three games."""
-    return marts.rolling_volatility(feed_marts(spark, sf_dir).yards())
+    return marts.rolling_volatility(checkpoint(feed_marts(spark, sf_dir).yards()))
 
 
 VOLATILITY_SQL = f"""
@@ -155,7 +156,7 @@ WHERE rolling_std_total_yards IS NOT NULL
 
 def period_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each team's change in total yards since its previous game."""
-    return marts.period_change(feed_marts(spark, sf_dir).yards())
+    return marts.period_change(checkpoint(feed_marts(spark, sf_dir).yards()))
 
 
 PERIOD_CHANGES_SQL = f"""

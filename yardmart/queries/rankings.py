@@ -8,6 +8,7 @@ from yardmart.operators import leaderboards
 from yardmart.plans.pack import publish_view, run_pack
 from yardmart.queries.inputs import CURRENT_SEASON, CURRENT_WEEK, feed_marts, mart_store
 from yardmart.queries.marts import MART_SQL, PERIOD_CHANGES_SQL, SEASON_AVERAGES_SQL
+from yardmart.runtime import checkpoint
 from yardmart.weeks import Weeks
 
 WEEKLY_RANK_SQL = """
@@ -120,7 +121,7 @@ TOP_PLAYER_IMPACT_SQL = f"SELECT * EXCLUDE (top_player_yards) FROM ({HIGH_DEPEND
 
 def biggest_wow_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each season's twenty largest swings from one game to the next."""
-    return leaderboards.biggest_wow_change(feed_marts(spark, sf_dir).yards())
+    return leaderboards.biggest_wow_change(checkpoint(feed_marts(spark, sf_dir).yards()))
 
 
 BIGGEST_CHANGES_SQL = f"""

@@ -11,7 +11,7 @@ from yardmart.operators.normalize import normalize_player_stats
 from yardmart.operators.reloads import Corrections, mart_changes
 from yardmart.plans.load import load_weeks, reload_weeks
 from yardmart.plans.pack import publish_view
-from yardmart.plans.refresh import refresh_marts, refresh_metrics, store_marts, write_reports
+from yardmart.plans.refresh import refresh_weeks, store_marts, write_reports
 from yardmart.plans.status import check_reports, stale_weeks
 from yardmart.quality.feeds import request_outcomes
 from yardmart.queries.core import LINES_SQL
@@ -113,7 +113,7 @@ def reload_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     corrections, reloaded = _corrections(spark, sf_dir)
     feed = FeedMarts.of(player_stats(spark, sf_dir), corrections.weeks.whole_seasons())
     old = checkpoint(feed.insights())
-    new = corrections.replace(old, FeedMarts.of(reloaded).insights())
+    new = corrections.replace(old, checkpoint(FeedMarts.of(reloaded).insights()))
     return mart_changes(with_trend(old), with_trend(new))
 
 
@@ -172,8 +172,7 @@ def stale_mart_weeks(spark: SparkSession, sf_dir: str) -> DataFrame:
     stats, store = player_stats(spark, sf_dir), empty_store(spark)
     weeks = Weeks.of(seasons_in(stats))
     store.replace_weeks(LINES, normalize_player_stats(stats), weeks)
-    refresh_metrics(store, weeks)
-    refresh_marts(store, store.read(LINES), weeks)
+    refresh_weeks(store, weeks)
     corrections, reloaded = _corrections(spark, sf_dir)
     store.replace_weeks(LINES, normalize_player_stats(reloaded), corrections.weeks)
     return stale_weeks(store)

@@ -2,7 +2,8 @@
 
 Every table is plain Parquet that any reader can open, plus a ``_schema.json`` that records its
 columns. Writes are safe to repeat but not transactional: a table takes one writer at a time, and
-the remedy for an interrupted write is to run it again.
+the remedy for an interrupted write is to run it again. A store also keeps the SQL views that were
+published on it, and needs no metastore for that.
 """
 
 from __future__ import annotations
@@ -10,14 +11,14 @@ from __future__ import annotations
 import json
 import logging
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yardmart.model import SEASON, WEEK, Table
+from yardmart.model import LOADED_TABLES, SEASON, WEEK, Table
 from yardmart.sources.files import AnyPath, Location
 from yardmart.weeks import REGULAR_SEASON, Weeks
 
@@ -26,6 +27,10 @@ log = logging.getLogger(__name__)
 DriftPolicy = Literal["fail", "recreate"]
 
 _SCHEMA_FILE = "_schema.json"
+_VIEW_FOLDER = "_views"
+_STAGING_FOLDER, _STAGED_PARTITIONS = "_staging", "_partitions.json"
+# Holds the root of the store whose tables and views a session's SQL sees.
+_OPEN_STORE_SETTING = "spark.yardmart.openStore"
 
 
 class StoreError(RuntimeError):
@@ -55,6 +60,31 @@ class Store:
         self.root = Location(spark, root)
         self.on_drift = on_drift
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: AnyPath) -> Store:
+        """Let the session's SQL name the store's loaded tables and published views.
+
+        They follow every later write in this session, and a table that is not loaded yet is
+        empty. To see what another session wrote, open the store again.
+        """
+        store = cls(spark, root)
+        if not store.root.exists():
+            raise MissingTableError(f"There is no store at {root}; load it first.")
+        spark.conf.set(_OPEN_STORE_SETTING, store.root.uri)
+        for table in LOADED_TABLES:
+            store._show_to_sql(table)
+        for view in (store.root / _VIEW_FOLDER).children():
+            name = view.name.removesuffix(".sql")
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {view.read_text()}")
+        return store
+
+    def publish(self, name: str, statement: str) -> None:
+        """Keep a view of the loaded tables with the store, and :meth:`open` the store."""
+        file = self.root / f"{_VIEW_FOLDER}/{name}.sql"
+        if not file.exists() or file.read_text() != statement:
+            file.write_text(statement)
+        self.open(self.spark, self.root)
+
     def has(self, table: Table) -> bool:
         """Whether the table has been created."""
         return self._stored_schema(table) is not None
@@ -69,12 +99,19 @@ class Store:
         if weeks is None:
             return reader.parquet(path).select(*schema.names)
         folders = [str(folder) for folder in self._folders_with(table, weeks) if folder.exists()]
-        return reader.parquet(*folders).where(weeks.condition()).select(*schema.names)
+        rows = reader.parquet(*folders).select(*schema.names)
+        return rows.where(weeks.condition()) if "week" in schema.names else rows
 
     def read_optional(self, table: Table, weeks: Weeks | None = None) -> DataFrame | None:
         """Read the table, or return ``None`` if it does not exist."""
         return self.read(table, weeks) if self.has(table) else None
 
+    def read_or_empty(self, table: Table, weeks: Weeks | None = None) -> DataFrame:
+        """Read the table, or give its declared columns without rows if it does not exist."""
+        if self.has(table):
+            return self.read(table, weeks)
+        return self.spark.read.schema(table.schema).parquet()
+
     def replace_weeks(self, table: Table, rows: DataFrame, weeks: Weeks) -> None:
         """Make the given weeks hold exactly their share of ``rows``, which may be nothing.
 
@@ -82,6 +119,10 @@ class Store:
         """
         self._replace(table, WEEK, list(weeks), rows.where(weeks.condition()))
 
+    def clear_weeks(self, table: Table, weeks: Weeks) -> None:
+        """Make the given weeks hold nothing."""
+        self.replace_weeks(table, self.read_or_empty(table, Weeks()), weeks)
+
     def replace_seasons(self, table: Table, rows: DataFrame, seasons: Sequence[int]) -> None:
         """Like :meth:`replace_weeks`, for a table that is split by season alone."""
         wanted = rows.where(F.col("season").isin(list(seasons)))
@@ -90,6 +131,22 @@ class Store:
     def replace_present(self, table: Table, rows: DataFrame) -> None:
         """Replace those partitions for which ``rows`` has a row, and keep the others."""
         self._overwrite(table, _rebalanced(table, rows))
+        self._show_to_sql(table)
+
+    def rewrite(self, table: Table, weeks: Weeks, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that hold the weeks by ``change`` of their present rows.
+
+        Those rows exist nowhere else, so the new ones are staged in full before any is removed.
+        If the job dies after that, the next rewrite of the table first finishes this one.
+        """
+        self._finish_rewrite(table)
+        partitions = sorted({week[: len(table.partitioning)] for week in weeks})
+        whole = weeks if table.partitioning == WEEK else weeks.whole_seasons()
+        rows = change(self.read_or_empty(table, whole))
+        staging = self._staging(table)
+        rows.write.mode("overwrite").parquet(str(staging))
+        (staging / _STAGED_PARTITIONS).write_text(json.dumps(partitions))
+        self._finish_rewrite(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
@@ -98,6 +155,23 @@ class Store:
         attempt = random.SystemRandom().randrange(1, 2**31)
         writer = self._writer(table, _rebalanced(table, rows)).mode("append")
         writer.option("mapreduce.job.application.attempt.id", attempt).save()
+        self._show_to_sql(table)
+
+    def _show_to_sql(self, table: Table) -> None:
+        """If the session has this store open, point the table's name at its present files."""
+        if table in LOADED_TABLES and self.spark.conf.get(_OPEN_STORE_SETTING, "") == self.root.uri:
+            self.read_or_empty(table).createOrReplaceTempView(table.name)
+
+    def _staging(self, table: Table) -> Location:
+        return self.root / f"{_STAGING_FOLDER}/{table.name}"
+
+    def _finish_rewrite(self, table: Table) -> None:
+        staging = self._staging(table)
+        if (partitions := (staging / _STAGED_PARTITIONS).read_json()) is not None:
+            staged = self.spark.read.parquet(str(staging))
+            self._replace(table, table.partitioning, partitions, staged)
+            (staging / _STAGED_PARTITIONS).write_text("")
+            staged.limit(0).write.mode("overwrite").parquet(str(staging))
 
     def _replace(
         self,
@@ -117,6 +191,7 @@ class Store:
             if old_file is not None and old_file.exists():
                 nothing = self.read(table, Weeks()).drop(*partitioning)
                 nothing.write.mode("overwrite").parquet(str(folder))
+        self._show_to_sql(table)
 
     def _overwrite(self, table: Table, rows: DataFrame) -> None:
         writer = self._writer(table, rows).mode("overwrite")
@@ -125,6 +200,8 @@ class Store:
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         schema = self._schema_for(table, rows)
         aligned = rows if rows.schema.simpleString() == schema.simpleString() else rows.to(schema)
+        if table.order:
+            aligned = aligned.sortWithinPartitions(*table.partitioning, *table.order)
         writer = aligned.write.format("parquet").option("path", str(self._folder(table)))
         return writer.partitionBy(*table.partitioning)
 
@@ -166,7 +243,7 @@ class Store:
         """The fewest folders that hold the given weeks."""
         folders = []
         for season, numbers in weeks.by_season().items():
-            if table.partitioning == WEEK and len(numbers) < len(REGULAR_SEASON):
+            if table.partitioning[:2] == WEEK and len(numbers) < len(REGULAR_SEASON):
                 folders += [self._folder(table, (season, week)) for week in numbers]
             else:
                 folders.append(self._folder(table, (season,)))

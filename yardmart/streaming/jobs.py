@@ -7,11 +7,11 @@ started query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yardmart.analysis.games import box_scores
+from yardmart.analysis.games import box_scores, played_games
 from yardmart.model import (
     DATE,
     DEFAULT_THRESHOLDS,
@@ -25,6 +25,7 @@ from yardmart.model import (
     SEASON,
     SIDE,
     SIDE_TYPES,
+    TEAM_SEASON,
     TEAM_WEEK,
     TEXT,
     TIMESTAMP,
@@ -35,10 +36,12 @@ from yardmart.model import (
 from yardmart.operators import marts
 from yardmart.operators.normalize import conform_lines
 from yardmart.operators.reloads import Corrections
-from yardmart.operators.repeats import distinct_rows, summable_stream, unseen_rows
+from yardmart.operators.repeats import distinct_rows, unseen_rows
 from yardmart.quality.feeds import daily_arrivals
+from yardmart.runtime import checkpoint
 from yardmart.sources.store import Store
 from yardmart.streaming.sinks import Journal, StreamRun
+from yardmart.streaming.totals import RunningTotals
 from yardmart.weeks import Weeks
 
 TRENDS = Table(
@@ -98,36 +101,35 @@ def stream_insights(
     stats: DataFrame, store: Store, run: StreamRun, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> StreamingQuery:
     """Keep ``mart_team_week_insights`` current from running sums and best lines per side."""
-    sides = (
-        summable_stream(conform_lines(stats), marts.YARD_SUMS)
-        .where("team IS NOT NULL")
-        .groupBy(*SIDE)
-        .agg(*marts.measure_sums(marts.YARD_SUMS), F.min(marts.ranked_line()).alias("best_line"))
-    )
-
-    def upsert(current: DataFrame, changed: Weeks) -> None:
-        totals = current.where(changed.condition())
-        # A line against another opponent, or against none, can be the team's best of the week.
-        top = marts.best_per_team_week(totals, F.col("best_line"))
-        insights = marts.team_week_insights(totals.where(marts.names_both_teams()), top, thresholds)
+    totals = RunningTotals(store.spark, run, marts.YARD_SUMS, best_line=marts.ranked_line())
+
+    def write(lines: DataFrame, batch: int) -> None:
+        changed = totals.add(lines, batch)
+        insights = marts.team_week_insights(totals.current(changed), thresholds)
         store.replace_weeks(INSIGHTS, insights, changed)
 
-    return Journal(sides, SIDE, run).start(upsert)
+    return run.start(conform_lines(stats).where("team IS NOT NULL"), "append", write)
 
 
 def stream_trends(stats: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
     """Keep each side's total, rolling deviation and change current in ``mart_team_week_trend``.
 
-    A late line also moves the games after its own, so those weeks are repaired with it.
+    A late line also moves the games after its own, so those weeks are repaired with it. Only the
+    teams that got a line are worked out again; the others' rows come from a journal.
     """
-    lines = summable_stream(conform_lines(stats), marts.YARD_SUMS)
+    totals = RunningTotals(store.spark, run, marts.YARD_SUMS)
+    trends = Journal(store.spark, run, "trends")
+    age = F.row_number().over(Window.partitionBy(*SIDE).orderBy(F.desc("batch")))
 
-    def upsert(current: DataFrame, changed: Weeks) -> None:
-        seasons = current.where(changed.whole_seasons().condition())
-        trends = marts.with_trend(seasons)
-        store.replace_weeks(TRENDS, trends.select(*TRENDS.columns), changed.and_later())
+    def write(lines: DataFrame, batch: int) -> None:
+        moved = totals.add(lines, batch).and_later()
+        sides = totals.current(moved.whole_seasons(), only=lines.select(*TEAM_SEASON))
+        fresh = marts.with_trend(checkpoint(sides)).where(moved.condition())
+        trends.record(fresh.select(*TRENDS.columns), batch)
+        latest = trends.read(moved).withColumn("age", age).where("age = 1")
+        store.replace_weeks(TRENDS, latest.select(*TRENDS.columns), moved)
 
-    return Journal(marts.team_week_metrics(lines, marts.YARD_SUMS), SIDE, run).start(upsert)
+    return run.start(conform_lines(stats).where(marts.names_both_teams()), "append", write)
 
 
 def stream_reloads(
@@ -136,40 +138,44 @@ def stream_reloads(
     """Replace weeks of ``core_team_week_metrics`` as the lines of their last request arrive.
 
     Sums are kept apart by request and ``requests`` is read at the start, so a restart can bring
-    newer requests into force. The first batch after a start writes all requested weeks, which
-    empties those that have no lines so far; later batches write only the weeks that they change.
+    newer requests into force. Every start writes all requested weeks, which empties those that
+    have no lines so far even if no file comes. A batch writes only the weeks that it changes.
     """
     corrections = Corrections.from_requests(requests)
-    key = ("request_id", *SIDE)
-    sums = (
-        summable_stream(conform_lines(reloaded, carry=["request_id"]), marts.METRIC_SUMS)
-        .where(marts.names_both_teams())
-        .groupBy(*key)
-        .agg(*marts.measure_sums(marts.METRIC_SUMS))
-    )
-    unwritten = corrections.weeks
+    totals = RunningTotals(store.spark, run, marts.METRIC_SUMS, ("request_id", *SIDE))
+
+    def replace(weeks: Weeks) -> None:
+        if (sums := totals.current(weeks)) is None:
+            store.clear_weeks(METRICS, weeks)
+        else:
+            store.replace_weeks(METRICS, corrections.select(sums).drop("request_id"), weeks)
 
-    def upsert(current: DataFrame, changed: Weeks) -> None:
-        nonlocal unwritten
-        weeks = (changed & corrections.weeks) | unwritten
-        store.replace_weeks(METRICS, corrections.select(current).drop("request_id"), weeks)
-        unwritten = Weeks()
+    def write(lines: DataFrame, batch: int) -> None:
+        replace(totals.add(lines, batch) & corrections.weeks)
 
-    return Journal(sums, key, run).start(upsert)
+    replace(corrections.weeks)
+    arriving = conform_lines(reloaded, carry=["request_id"]).where(marts.names_both_teams())
+    return run.start(arriving, "append", write)
 
 
 def stream_box_scores(
     schedule: DataFrame, stats: DataFrame, store: Store, run: StreamRun
 ) -> StreamingQuery:
     """Keep ``mart_game_box_scores`` current from two streams, whichever has a game first."""
-    yards = summable_stream(conform_lines(stats), marts.YARD_SUMS).withColumnsRenamed(
-        {"passing_yards": "team_pass_yards", "player_total_yards_official": "team_total_yards"}
-    )
-
-    def upsert(current: DataFrame, changed: Weeks) -> None:
+    totals = RunningTotals(store.spark, run, marts.YARD_SUMS)
+    scores = Journal(store.spark, run, "scores", order=())
+    lines = conform_lines(stats).where(marts.names_both_teams())
+
+    def write(arrived: DataFrame, batch: int) -> None:
+        games = played_games(arrived)
+        scores.record(games, batch)
+        changed = totals.add(arrived.where(marts.names_both_teams()).select(*LINES.columns), batch)
+        changed |= Weeks.found_in(games)
+        current = box_scores(scores.read(changed), totals.current(changed))
         store.replace_weeks(BOX_SCORES, current, changed)
 
-    return Journal(box_scores(schedule, yards), GAME, run).start(upsert)
+    listings = schedule.select(*GAME, "home_score", "away_score")
+    return run.start(lines.unionByName(listings, allowMissingColumns=True), "append", write)
 
 
 def stream_arrivals(stats: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:

@@ -2,39 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yardmart.model import Table
-from yardmart.runtime import on_one_machine, session_settings
+from yardmart.model import WEEK, Table, schema_of
 from yardmart.sources.files import AnyPath
 from yardmart.sources.store import Store
 from yardmart.weeks import Weeks
 
-_VOLUME = "journal_"
-
-# No line is ever too late, so state is never evicted and belongs on disk, not on the heap.
-# Counting its rows would cost a further read for every write.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """The settings to start a stream with. The session's own choice of state store is kept."""
-    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
-    if on_one_machine(spark):
-        # Each partition opens a state store of its own, and Spark cannot merge the small ones.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -42,81 +21,56 @@ class StreamRun:
 
     ``folder`` must be in shared storage and belong to this job alone; starting the job on it
     again resumes it. With an ``interval`` such as ``"5 minutes"`` the job runs until it is
-    stopped. Without one it takes in what has arrived and ends. ``batches_per_volume`` says how
-    often a :class:`Journal` is condensed.
+    stopped. Without one it takes in what has arrived and ends.
     """
 
     folder: AnyPath
     interval: str | None = None
-    batches_per_volume: int = 30
 
     def start(
         self, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Hand each batch to ``write``, which must be safe to repeat for the same batch."""
+        """Hand each batch to ``write``, which must be safe to repeat for the same batch.
+
+        However often ``write`` uses the batch, its files are read once.
+        """
+
+        def write_cached(batch: DataFrame, number: int) -> None:
+            try:
+                write(batch.persist(), number)
+            finally:
+                batch.unpersist()
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = (
+        return (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(write)
+            .foreachBatch(write_cached)
+            .start()
         )
-        with session_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
-            return writer.start()
 
 
-@dataclass(frozen=True)
 class Journal:
-    """The values that a streaming aggregate has emitted, kept batch by batch in the job's folder.
+    """Rows that a job notes in its own folder, split by week and then by ``batch``.
 
     Parquet cannot change a row in place, so an upsert writes the row's week again. Taking the
     week's other rows from the target table would lose them if the job died during the swap. A
-    batch never changes the entries of earlier ones, so the journal can always rebuild the week.
-
-    To keep reads short, the journal is split into volumes, each of which opens with the last
-    values of the one before. Only the newest two volumes are ever needed.
+    batch never changes the entries of earlier ones, so a journal can always rebuild the week.
+    Weeks that a batch does not touch are not even listed.
     """
 
-    aggregate: DataFrame
-    key: Sequence[str]
-    run: StreamRun
-
-    def start(self, upsert: Callable[[DataFrame, Weeks], None]) -> StreamingQuery:
-        """After each batch, call ``upsert`` with all current rows and the weeks that changed.
+    def __init__(
+        self, spark: SparkSession, run: StreamRun, name: str, order: tuple[str, ...] = ("team",)
+    ) -> None:
+        self._store = Store(spark, run.folder)
+        self._table = Table(name, schema_of(), (*WEEK, "batch"), order)
 
-        The rows are lazy, and a filter on their key reaches the scan.
-        """
+    def record(self, rows: DataFrame, batch: int) -> None:
+        """Note a batch's rows, in place of what an earlier attempt at it noted."""
+        entries = rows.withColumn("batch", F.lit(batch).cast("long"))
+        self._store.replace_present(self._table, entries)
 
-        def write(changed: DataFrame, batch: int) -> None:
-            volume = self._volume_for(batch)
-            self._record(volume, changed, batch)
-            weeks = Weeks.found_in(self._store.read(volume).where(F.col("batch") == batch))
-            upsert(self._current(volume), weeks)
-
-        return self.run.start(self.aggregate, "update", write)
-
-    @property
-    def _store(self) -> Store:
-        return Store(self.aggregate.sparkSession, self.run.folder)
-
-    def _volume_for(self, batch: int) -> Table:
-        """Find the volume that a batch goes into, opening a new one if the last is full."""
-        names = [child.name for child in self._store.root.children()]
-        starts = [int(name.removeprefix(_VOLUME)) for name in names if name.startswith(_VOLUME)]
-        last = max((start for start in starts if start < batch), default=None)
-        if last is None:
-            return self._volume(batch)
-        if batch - last < self.run.batches_per_volume and batch not in starts:
-            return self._volume(last)
-        self._record(self._volume(batch), self._current(self._volume(last)), batch - 1)
-        return self._volume(batch)
-
-    def _volume(self, first_batch: int) -> Table:
-        return Table(f"{_VOLUME}{first_batch}", self.aggregate.schema, ("season", "batch"))
-
-    def _record(self, volume: Table, rows: DataFrame, batch: int) -> None:
-        self._store.replace_present(volume, rows.withColumn("batch", F.lit(batch).cast("long")))
-
-    def _current(self, volume: Table) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-        return self._store.read(volume).withColumn("age", age).where("age = 1").drop("age", "batch")
+    def read(self, weeks: Weeks) -> DataFrame | None:
+        """All entries about the weeks, or ``None`` if nothing was ever noted."""
+        return self._store.read_optional(self._table, weeks)
