@@ -199,7 +199,7 @@ def test_sql_files_run_in_order_and_failures_are_reported_with_reasons(spark, lo
         "a.sql": b"SELECT raise_error(team) FROM mart_team_week WHERE team = 'CCC'",
         "b.sql": b"\n",
         "c.sql": b"\xff",
-        "d.sql": "﻿-- ß\nSELECT team FROM mart_team_week ORDER BY 1 DESC LIMIT :k;".encode(),
+        "d.sql": "\ufeff-- ß\nSELECT team FROM mart_team_week ORDER BY 1 DESC LIMIT :k;".encode(),
         "e.txt": b"no SQL",
     }
     with pytest.raises(ValueError, match="no .sql file"):
