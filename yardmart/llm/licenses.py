@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardmart.llm.bounded import filter_by_ids
 from yardmart.llm.license_templates import TEMPLATES, Template
 from yardmart.runtime import scratch_table
 
@@ -60,8 +61,7 @@ def scan_licenses(
     bands = bands_needed((MIN_TEMPLATE_WORDS - 1) / WINDOW, miss_chance)
     known = _template_table(documents.sparkSession, templates, bands)
     texts = documents.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
-    # Once stored, the candidates have a known size, by which Spark chooses how to join them.
-    candidates = scratch_table(_retrieve(texts, known, bands))
+    candidates = scratch_table(_passages(_collisions(texts, known, bands), min_containment))
     matches = _verify(texts, candidates, known).where(F.col("containment") >= min_containment)
     return _best_per_passage(matches).select(
         F.col("id").alias(key),
@@ -94,25 +94,46 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], bands: i
     return known
 
 
-def _retrieve(texts: DataFrame, known: DataFrame, bands: int) -> DataFrame:
-    """Per document ``id``, the ``places``: a template's number and the word where it may begin."""
-    index = _band_keys(known.select("number", "words"), 1, bands).select(
-        "band_key", "number", F.col("start").alias("offset"), F.struct(*_window()).alias("piece")
+def _collisions(texts: DataFrame, known: DataFrame, bands: int) -> DataFrame:
+    """The windows that collide with a template, and the word at which it would then begin."""
+    templates = known.select("number", "words", F.size("words").alias("length"))
+    piece = F.struct(*_window()).alias("piece")
+    index = _band_keys(templates, 1, bands).select(
+        "band_key", "number", "length", F.col("start").alias("offset"), piece
     )
     windows = _band_keys(texts.select("id", _words("text").alias("words")), STRIDE, bands)
     hits = windows.join(F.broadcast(index), "band_key")
     # One common pair of words, such as "of the", can make a band collide but is no evidence.
-    piece = [F.col("piece")[name] for name in index.schema["piece"].dataType.names]
+    own = [F.col("piece")[name] for name in index.schema["piece"].dataType.names]
     shared = sum(
-        (shingle.isin(piece) & (F.col("start") + place < F.size("hashes"))).cast("int")
+        (shingle.isin(own) & (F.col("start") + place < F.size("hashes"))).cast("int")
         for place, shingle in enumerate(_window())
     )
     return (
         hits.where(shared >= MIN_TEMPLATE_WORDS - 1)
-        .selectExpr("id", "number", "start - offset AS anchor")
+        .selectExpr("id", "number", "length", "start", "start - offset AS anchor")
         .distinct()
+    )
+
+
+def _passages(collisions: DataFrame, min_containment: float) -> DataFrame:
+    """Per document, the ``places`` to verify: a template, and the words to skip and to take."""
+    # Each missing shingle strands at most one other, and the rest lie in colliding windows.
+    covered = (2 * min_containment - 1) * (F.col("length") - 1) - 1
+    # Room on both sides for words put in or left out, and for windows that only overlap.
+    slack = F.expr("CAST(length / 4 AS INT)") + WINDOW - 2
+    place = F.struct(
+        "number",
+        F.greatest(F.col("anchor") - slack, F.lit(0)).alias("skipped"),
+        (F.col("length") + 2 * slack).alias("taken"),
+    )
+    return (
+        collisions.groupBy("id", "number", "length")
+        .agg(F.collect_set("start").alias("starts"), F.collect_set("anchor").alias("anchors"))
+        .where(F.size("starts") * WINDOW >= covered)
+        .withColumn("anchor", F.explode("anchors"))
         .groupBy("id")
-        .agg(F.collect_list(F.struct("number", "anchor")).alias("places"))
+        .agg(F.collect_list(place).alias("places"))
     )
 
 
@@ -152,16 +173,20 @@ def _verify(texts: DataFrame, candidates: DataFrame, known: DataFrame) -> DataFr
         *("number", "license", "template"),
         F.array_distinct(_shingles(F.col("words"))).alias("wanted"),
         F.size("words").alias("length"),
-        # Room on both sides for words put in or left out, and for windows that only overlap.
-        (F.expr("CAST(size(words) / 4 AS INT)") + WINDOW - 2).alias("slack"),
     )
+
+    def cut_out(words: Column) -> Column:
+        return F.transform(
+            "places", lambda at: at.withField("words", F.slice(words, at.skipped + 1, at.taken))
+        )
+
+    lot = F.xxhash64("id").alias("lot")
     passages = (
-        texts.join(candidates.toDF("found_id", "places"), F.expr("id <=> found_id"))
-        .select("id", "places", _words("text").alias("words"))
-        .select("id", "words", F.inline("places"))
+        filter_by_ids(texts.select("*", lot), "lot", candidates.select(lot), "semi")
+        .join(candidates.toDF("found_id", "places"), F.expr("id <=> found_id"))
+        # As the argument of a function, a text is split once however many places it has.
+        .select("id", F.inline(F.transform(F.array(_words("text")), cut_out)[0]))
         .join(F.broadcast(wanted), "number")
-        .withColumn("skipped", F.expr("greatest(anchor - slack, 0)"))
-        .withColumn("words", F.expr("slice(words, skipped + 1, length + 2 * slack)"))
         .withColumn("present", _shingles(F.col("words")))
         .withColumn("shared", F.array_intersect("present", "wanted"))
     )
