@@ -25,7 +25,6 @@ STATEMENTS = {
     loads.load_week: loads.MART_TO_DATE_SQL,
     loads.load_changed_weeks: loads.SCHEDULED_RUNS_SQL,
     views.mart_view_across_loads: views.VIEW_STAGES_SQL,
-    views.run_sql_folder: views.FOLDER_RESULTS_SQL,
     loads.backfill_resume: loads.INVENTORY_SQL,
     loads.backfill_archive: loads.ARCHIVE_MART_SQL,
     loads.sink_create_aligned: loads.ALL_GAMES_SQL,
