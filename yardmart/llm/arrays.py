@@ -75,11 +75,6 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def join_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
-    """Join each run of lists, as the offsets mark them, into one list."""
-    return to_lists(lists.values, lists.offsets.to_numpy()[offsets])
-
-
 def split_words(texts: pa.Array) -> Words:
     """Split texts without nulls at ASCII white space."""
     parts = pc.ascii_split_whitespace(texts)
@@ -89,22 +84,3 @@ def split_words(texts: pa.Array) -> Words:
     empty = np.flatnonzero(indexes == encoded.dictionary.index("").as_py())
     offsets = offsets - np.searchsorted(empty, offsets)
     return Words(encoded.dictionary, np.delete(indexes, empty), offsets)
-
-
-def split_before_spaces(texts: pa.Array) -> Words:
-    """Cut texts before each space that follows a visible character. No byte is lost.
-
-    Byte-level tokenizers never let a token span such a place, so each distinct part needs to be
-    encoded only once.
-    """
-    data, offsets = to_bytes(texts)
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, second_last = data[spaces - 1], data[spaces - 2]
-    # Every white-space character beyond ASCII has one of these as its last byte but one.
-    maybe_blank = (last >= 0x80) & np.isin(second_last, (0x80, 0x81, 0x9A, 0xC2))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(last > ord(" ")) & ~maybe_blank]] = True
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    parts = from_bytes(data, cuts, pa.string()).dictionary_encode()
-    return Words(parts.dictionary, parts.indices.to_numpy(), np.searchsorted(cuts, offsets))

@@ -11,9 +11,9 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,15 +23,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardmart.llm.arrays import (
-    join_lists,
-    offsets_of,
-    run_offsets,
-    split_before_spaces,
-    to_bytes,
-    to_lists,
-)
+from yardmart.llm.arrays import offsets_of, run_offsets, to_bytes, to_lists
 from yardmart.llm.columns import block_udf, text_of, with_fields
+from yardmart.llm.word_memo import WordMemo
 
 # The pattern that cuts text into words for the byte-level vocabularies of about 50,000 tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,7 +56,8 @@ class Vocabulary:
     def of(cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Vocabulary:
         """Index ranks that cover all single bytes.
 
-        No match of ``pattern`` may hold a space right after a visible character.
+        The matches of ``pattern`` must cover any text, and none may hold a space right after a
+        visible character.
         """
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
@@ -90,15 +85,15 @@ class Vocabulary:
         found = self.pair_keys.searchsorted(keys)
         return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], _NO_TOKEN)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of texts without nulls."""
-        parts = split_before_spaces(texts)
-        split = regex.compile(self.pattern).findall
-        matches = pa.array(map(split, parts.distinct.to_pylist()), pa.list_(pa.string()))
-        words = matches.flatten().cast(pa.binary()).dictionary_encode()
-        word_ids = _MergeReplay(self, words.dictionary).run()
-        part_ids = join_lists(word_ids.take(words.indices), matches.offsets.to_numpy())
-        return join_lists(part_ids.take(parts.indexes), parts.offsets)
+    def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
+        """A function from texts without nulls to their ids, which remembers the words it met."""
+        token_bytes = pc.binary_length(self.tokens).fill_null(0).to_numpy()
+        return WordMemo(self._encode_end_to_end, token_bytes).encode
+
+    def _encode_end_to_end(self, strings: list[str]) -> np.ndarray:
+        matches = chain.from_iterable(map(regex.compile(self.pattern).findall, strings))
+        words = pa.array(matches, pa.binary()).dictionary_encode()
+        return _MergeReplay(self, words.dictionary).run().take(words.indices).values.to_numpy()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of lists of ids; null for a list that is null or holds an unknown id."""
@@ -116,7 +111,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
     equal merges in a word the leftmost goes first. Repeated rows stay, an empty table stays
     empty, and an input column named ``ids`` is replaced.
     """
-    encode = block_udf(vocabulary.encode, "array<int>", REPLAY_BYTES)
+    encode = block_udf(vocabulary.encoder(), "array<int>", REPLAY_BYTES)
     return documents.withColumn("ids", encode(text_of(text)))
 
 
@@ -131,9 +126,10 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids") ->
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Do :func:`encode_texts` and then :func:`decode_ids` in one Python process per task."""
+    encode = vocabulary.encoder()
 
     def both_ways(texts: pa.Array) -> pa.Array:
-        ids = vocabulary.encode(texts)
+        ids = encode(texts)
         return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
 
     convert = block_udf(both_ways, "ids array<int>, decoded binary", REPLAY_BYTES)
@@ -172,6 +168,8 @@ class _MergeReplay:
             places = np.sort(filed[self.waiting[filed] == rank])
             if len(places):
                 self._merge(self._due_now(places, rank), rank)
+            if len(put_off := places[self.waiting[places] == rank]):
+                self._file(put_off)
         left = np.flatnonzero(self.tokens != _NO_TOKEN)
         return to_lists(self.tokens[left], np.searchsorted(left, self.offsets))
 
@@ -204,9 +202,7 @@ class _MergeReplay:
         opened = np.minimum(self.vocabulary.merged(left, rank), self.vocabulary.merged(rank, right))
         words = self.offsets.searchsorted(places, "right")
         held_word = np.maximum.accumulate(np.where(opened < rank, words, 0))
-        waits = np.append(False, held_word[:-1] == words[1:])
-        self._file(places[waits])
-        return places[~waits]
+        return places[np.append(True, held_word[:-1] != words[1:])]
 
     def _merge(self, places: np.ndarray, rank: int) -> None:
         absorbed = self.after[places]
