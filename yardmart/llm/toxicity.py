@@ -20,7 +20,7 @@ def train_toxicity(
     labels: DataFrame,
     max_toxic: int = 1000,
     max_clean: int = 2000,
-    max_bytes: int = 32 << 20,
+    max_bytes: int = 16 << 20,
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",

@@ -34,20 +34,23 @@ _LEARNING_RATE, _EMBEDDING_RATE = 0.01, 0.002
 _WORD_DROPOUT, _INPUT_NOISE, _LABEL_NOISE = 0.05, 0.2, 0.05
 # A word or n-gram gets an embedding if so many texts hold it.
 _MIN_TEXTS = 2
-# A marker is so many times as frequent in toxic text, and these are the log odds of being one.
-_MARKER_LIFT, _MARKER_LOG_ODDS = 200, -9
+# A marker is so many times as frequent in toxic text, and about so many are expected beforehand.
+_MARKER_LIFT, _MARKERS = 200, 10
 # A word has one embedding of its own, but sums those of several n-grams.
 _EVIDENCE_SCALE = {"word": 4, "gram": 1}
+# More n-grams than this are averaged, or a long random string would spell something by chance.
+_SUMMED_FEATURES = 48
 _WINDOWS_AT_ONCE = 512
 # By byte: itself if it can be part of a word, else a space.
 _WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
 
 class _Features(NamedTuple):
-    """For each distinct word, the rows of an embedding table that add up to its vector."""
+    """For each distinct word, the rows of an embedding table whose scaled sum is its vector."""
 
     rows: np.ndarray
     offsets: np.ndarray
+    scales: np.ndarray | None = None
 
     def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of some words, and to which of these words each belongs."""
@@ -94,7 +97,9 @@ class ToxicityModel:
         for name, (keys, offsets) in _feature_keys(distinct).items():
             rows = pc.index_in(keys, self.known[name]).fill_null(-1).to_numpy()
             kept = np.flatnonzero(rows >= 0)
-            features[name] = _Features(rows[kept], np.append(kept.searchsorted(offsets), len(kept)))
+            offsets = np.append(offsets, offsets[-1])
+            scales = _SUMMED_FEATURES / np.maximum(np.diff(offsets), _SUMMED_FEATURES)
+            features[name] = _Features(rows[kept], kept.searchsorted(offsets), scales)
         return features
 
     def _embed(
@@ -102,8 +107,9 @@ class ToxicityModel:
     ) -> tuple[np.ndarray, Callable[[np.ndarray], gru.Weights]]:
         """The words' vectors, and a function that hands a gradient by them on to the tables."""
         used = {name: each.of(words) for name, each in features.items()}
+        scales = {name: each.scales[words] for name, each in features.items()}
         columns = [
-            np.bincount(owners, column.take(rows), len(words))
+            np.bincount(owners, column.take(rows), len(words)) * scales[name]
             for name, (rows, owners) in used.items()
             for column in self.weights[name]
         ]
@@ -111,7 +117,7 @@ class ToxicityModel:
         def backward(by_vector: np.ndarray) -> gru.Weights:
             gradients = {}
             for (name, (rows, owners)), part in zip(used.items(), np.split(by_vector.T, 2)):
-                size = len(self.known[name])
+                size, part = len(self.known[name]), part * scales[name]
                 gradients[name] = np.stack([np.bincount(rows, each[owners], size) for each in part])
             return gradients
 
@@ -128,6 +134,7 @@ class ToxicityModel:
         return logits
 
     def _learn(self, words: Words, toxic: np.ndarray, draw: np.random.Generator) -> None:
+        """Train on toxic texts' worst windows, against hard, typical and random clean ones."""
         features, (windows, owners) = self._features(words.distinct), _windows(words)
         optimizer = _Adam(self.weights)
         clean = np.flatnonzero(~toxic[owners])
@@ -142,7 +149,8 @@ class ToxicityModel:
             pools = (bad, innocent[: len(bad)], innocent, clean)
             for _ in range(_STEPS_PER_ROUND):
                 batch = np.concatenate([draw.choice(pool, _BATCH // len(pools)) for pool in pools])
-                optimizer.step(self._gradients(features, windows[batch], toxic[owners[batch]], draw))
+                labels = toxic[owners[batch]]
+                optimizer.step(self._gradients(features, windows[batch], labels, draw))
 
     def _gradients(
         self,
@@ -258,9 +266,10 @@ def _weigh_evidence(
         # Repeats within one text are less than independent evidence.
         counts[int(label), held] += np.minimum(amounts, np.sqrt(amounts))
         texts[held] += 1
-    usual = counts.sum(axis=1) / counts.sum()
+    usual = (counts.sum(axis=1) + 1) / (counts.sum() + 2)
     marking = usual * (1 / _MARKER_LIFT, 1)
-    log_odds = np.log(marking / marking.sum() / usual) @ counts + _MARKER_LOG_ODDS
+    log_odds = np.log(marking / marking.sum() / usual) @ counts
+    log_odds += np.log(_MARKERS / (len(texts) + _MARKERS))
     kept = np.flatnonzero(texts >= _MIN_TEXTS)
     marks = gru.sigmoid(log_odds[kept])
     return encoded.dictionary.take(kept), np.stack([marks, marks / (1 + counts[0, kept])])
