@@ -64,11 +64,15 @@ def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
+    """Each point's ``count`` nearest centres, the very nearest first."""
     found = np.empty((len(points), count), np.int32)
     for first in range(0, len(points), _POINTS_AT_ONCE):
         some = slice(first, first + _POINTS_AT_ONCE)
         far = _remoteness(points[some], centres)
-        found[some] = far.argmin(axis=1)[:, None] if count == 1 else far.argsort()[:, :count]
+        if count == 1:
+            found[some, 0] = far.argmin(axis=1)
+        else:
+            found[some] = far.argpartition([0, count - 1])[:, :count]
     return found
 
 

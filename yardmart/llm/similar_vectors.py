@@ -25,6 +25,7 @@ from yardmart.llm.tiles import compare_tiles, deal_tiles
 from yardmart.llm.vectors import count_and_width, to_matrix, to_unit_length, vectors_by_id
 from yardmart.runtime import scratch_table
 
+_MET = "id long, root long, links long"
 _SAMPLE_PER_LIST = 64
 # Covers the rounding of squared distances in single precision.
 _ROUNDING = 1e-4
@@ -34,7 +35,7 @@ def group_similar_vectors(
     embeddings: DataFrame,
     min_cosine: float = 0.9,
     recall: float = 0.995,
-    sample_rows: int = 65_536,
+    sample_rows: int = 262_144,
     tile_rows: int = 1024,
     key: str = "vec_id",
     vector: str = "embedding",
@@ -106,7 +107,9 @@ def _probe(
     """Bring each list's visitors, on the left, together with its members."""
     shared = ("id", "copies", "vector", "lists[0] AS home")
     visitors = index.selectExpr(*shared, "explode(lists) AS group", "true AS is_left")
-    members = index.selectExpr(*shared, "lists[0] AS group", "false AS is_left", *index.columns[-3:])
+    members = index.selectExpr(
+        *shared, "lists[0] AS group", "false AS is_left", "lists", "codes", "error"
+    )
     sides = members.unionByName(visitors, allowMissingColumns=True)
     sizes = sides.groupBy("group").agg(
         F.count_if("is_left").alias("visitors"), F.count_if(~F.col("is_left")).alias("members")
@@ -114,7 +117,7 @@ def _probe(
     sized = sides.join(F.broadcast(sizes), "group")
     tiles = deal_tiles(sized, F.col("visitors"), F.col("members"), tile_rows)
     compare = partial(_link, quantizer, min_cosine)
-    return compare_tiles(tiles.drop("visitors", "members"), compare, "id long, root long, links long")
+    return compare_tiles(tiles.drop("visitors", "members"), compare, _MET)
 
 
 def _link(
