@@ -21,7 +21,12 @@ class RandomForest:
 
     @classmethod
     def fit(
-        cls, examples: np.ndarray, labels: np.ndarray, trees: int = 64, depth: int = 14, seed: int = 0
+        cls,
+        examples: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 64,
+        depth: int = 14,
+        seed: int = 0,
     ) -> RandomForest:
         """Grow each tree on a bootstrap sample, trying a random few features at each node.
 

@@ -139,7 +139,8 @@ def _bucket_members(sets: DataFrame, scheme: MinMaxScheme) -> DataFrame:
     """The members of all buckets that have several, with the smallest one as the ``pivot``."""
     rows = scheme.band_rows
     banded = sets.selectExpr("*", f"explode(sequence(0, {scheme.bands - 1})) AS band").selectExpr(
-        "id", "weight", "band", f"xxhash64(band, substr(signature, band * {rows} + 1, {rows})) bucket"
+        *("id", "weight", "band"),
+        f"xxhash64(band, substr(signature, band * {rows} + 1, {rows})) AS bucket",
     )
     shared = banded.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size"))
     return banded.join(scratch_table(shared.where("size > 1")), "bucket")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +46,14 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-URL_VERDICTS_SQL = """
+URL_VERDICTS_SQL = f"""
 WITH rules(verdict, site, prefix) AS (
     VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'),
            ('allow', 'www.example.com', '/en/'), ('block', 'net', '/es/'), ('block', 'net', '/fr/')
 ), urls AS (
     SELECT page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
-                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+                     '{ascii_uppercase}', '{ascii_lowercase}') AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )
@@ -88,11 +90,62 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return group_near_duplicates(documents(spark, sf_dir), scheme).drop("n_rows")
 
 
+def _components_sql(nodes: str, links: str) -> str:
+    """Each ``id`` with its ``component_id``, from links that run both ways."""
+    return f"""
+    WITH RECURSIVE links(id, other) AS MATERIALIZED ({links}), reached(id, other) AS (
+        SELECT id, id FROM ({nodes}) AS nodes(id)
+        UNION SELECT reached.id, links.other FROM reached JOIN links ON links.id = reached.other
+    )
+    SELECT id, min(other) AS component_id, id = min(other) AS kept FROM reached GROUP BY id
+    """
+
+
+DOCUMENT_GROUPS_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^ \t-\r]+'
+    ) AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id, list_distinct(list_transform(
+        range(1, if(len(words) = 1, 2, len(words))), lambda place: words[place : place + 1]
+    )) AS shingles, len(shingles) AS n_shingles
+    FROM texts
+), members AS (
+    SELECT doc_id, n_shingles, unnest(shingles) AS shingle FROM sets
+), near AS (
+    SELECT one.doc_id, other.doc_id
+    FROM members AS one JOIN members AS other USING (shingle)
+    GROUP BY ALL
+    HAVING 100 * count(*) >= 80 * (max(one.n_shingles + other.n_shingles) - count(*))
+)
+SELECT doc_id, n_shingles, component_id, kept
+FROM sets JOIN ({_components_sql("SELECT doc_id FROM sets", "FROM near")}) ON id = doc_id
+"""
+
+
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all embeddings by a cosine of 0.9 or more."""
     return group_similar_vectors(read_table(spark, sf_dir, "embeddings"), min_cosine=0.9)
 
 
+VECTOR_GROUPS_SQL = f"""
+WITH usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE list_bool_and(list_transform(embedding, lambda part: coalesce(isfinite(part), false)))
+        AND list_bool_or(list_transform(embedding, lambda part: part != 0))
+), near AS (
+    SELECT one.vec_id, other.vec_id AS other
+    FROM usable AS one JOIN usable AS other ON one.vec_id != other.vec_id
+    WHERE list_cosine_similarity(one.vector, other.vector) >= 0.9
+)
+SELECT id AS vec_id, (SELECT count(*) FROM near WHERE vec_id = id) AS n_links, component_id, kept
+FROM ({_components_sql("SELECT vec_id FROM embeddings", "FROM near")})
+"""
+
+
 def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the license wordings that each document holds, and where."""
     return scan_licenses(documents(spark, sf_dir))

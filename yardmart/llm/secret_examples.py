@@ -32,9 +32,13 @@ _ISSUED = (
     ("sk_live_", 24, _MIXED),
     ("xoxb-", 46, _MIXED + "-"),
 )
-_SECRET_NAMES = "access_token api_key apiKey auth_token client_secret secret SECRET_KEY token".split()
+_SECRET_NAMES = (
+    "access_token api_key apiKey auth_token client_secret secret SECRET_KEY token".split()
+)
 _PASSWORD_NAMES = "DB_PASSWORD passphrase passwd password Password pwd".split()
-_HARMLESS_NAMES = "cache_key checksum commit digest etag id public_key request_id sha256 uuid".split()
+_HARMLESS_NAMES = (
+    "cache_key checksum commit digest etag id public_key request_id sha256 uuid".split()
+)
 _ASSIGNMENTS = ("{}={}", "{} = {}", '{} = "{}"', "{}='{}'", "{}: {}", '"{}": "{}",')
 _ANY_PATHS = ("", "", "", "web", "src/client.py", "config/settings.yml", "deploy/prod.env")
 _EXAMPLE_PATHS = ("README.md", "docs/setup.md", "examples/demo.py", "tests/fixtures/keys.json")
@@ -129,7 +133,7 @@ class _Inventor(random.Random):
 
     def placeholder(self) -> str:
         name = "_".join(self.sample(self.WORDS, self.randint(1, 3)))
-        forms = ("{}", "<{}>", "${{{}}}", "${}", "{{{{{}}}}}", "your_{}_here", "settings.{}", "{}()")
+        forms = "{} <{}> ${{{}}} ${} {{{{{}}}}} your_{}_here settings.{} {}()".split()
         filled = [form.format(self.choice((name, name.upper()))) for form in forms]
         return self.choice([*filled, self.choice("x*X") * self.randint(6, 32), "1234567890abcdef"])
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 import re
-import string
 from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase, digits, hexdigits
 from typing import NamedTuple
 
 CONTEXT_CHARS = 48
@@ -61,7 +61,9 @@ NEIGHBOUR_CUES = (
 )
 # Parts of paths that hint at live configuration, at lists of checksums, and at examples.
 PATH_CUES = (
-    frozenset("conf config credentials deploy env ini pem prod properties secrets settings".split()),
+    frozenset(
+        "conf config credentials deploy env ini pem prod properties secrets settings".split()
+    ),
     frozenset("changelog checksums lock log manifest sum".split()),
     frozenset("doc docs example examples fixtures mock readme sample spec test tests".split()),
 )
@@ -73,7 +75,7 @@ ISSUER_PREFIXES = tuple(
 
 _CLASSES = {
     character: number
-    for number, members in enumerate((string.ascii_lowercase, string.ascii_uppercase, string.digits))
+    for number, members in enumerate((ascii_lowercase, ascii_uppercase, digits))
     for character in members
 }
 _WORD_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -132,7 +134,7 @@ def _character_features(value: str) -> list[float]:
         jumps[0] / steps,
         jumps[1] / steps,
         -sum(count / length * math.log2(count / length) for count in counts.values()),
-        sum(counts[character] for character in string.hexdigits) / length,
+        sum(counts[character] for character in hexdigits) / length,
         sum(counts[character] for character in "aeiouAEIOU") / length,
         sum(counts[character] for character in "<>{}[]()") / length,
     ]

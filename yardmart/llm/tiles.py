@@ -33,7 +33,8 @@ def deal_tiles(rows: DataFrame, left_size: Column, right_size: Column, block: in
     row, column = (F.pmod(F.xxhash64("id"), count) for count in (down, across))
     own_row = F.sequence(row * across, (row + 1) * across - 1)
     own_column = F.sequence(column, down * across - 1, across)
-    return rows.withColumn("tile", F.explode(F.when(F.col("is_left"), own_row).otherwise(own_column)))
+    own_tiles = F.when(F.col("is_left"), own_row).otherwise(own_column)
+    return rows.withColumn("tile", F.explode(own_tiles))
 
 
 def compare_tiles(rows: DataFrame, compare: Comparison, returns: str) -> DataFrame:

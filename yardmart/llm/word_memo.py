@@ -61,7 +61,7 @@ class WordMemo:
 
 
 def _can_cut(data: np.ndarray) -> np.ndarray:
-    """For each place in UTF-8 text, whether it is surely between a visible character and a space."""
+    """Which places in UTF-8 text are surely between a visible character and a space."""
     spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
     last, second_last = data[spaces - 1], data[spaces - 2]
     # Every white-space character beyond ASCII has one of these as its last byte but one.
