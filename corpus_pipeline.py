@@ -1,21 +1,26 @@
 """From raw documents to training sequences: drop toxic texts and near copies, redact, and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names, and an
+empty table stays empty. Texts of any length are handled whole. A null or empty text is never
+toxic or a copy, and is packed as a lone end token. Rows that repeat an id become one in the second
+stage, rows without an id are never taken for copies, and other nulls pass unchanged.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardmart.llm.inputs import documents, tokenizer_file, training_labels
 from yardmart.llm.near_duplicates import drop_near_duplicates
-from yardmart.llm.packing import pack_documents
+from yardmart.llm.packing import pack_documents, write_buckets
 from yardmart.llm.secret_examples import starter_findings
 from yardmart.llm.secret_scan import redact_secrets, train_secret_filter
 from yardmart.llm.toxicity import drop_toxic, train_toxicity
-from yardmart.runtime import scratch_table
+from yardmart.runtime import scratch_table, start_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, as ``spark-submit`` does."""
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, split by their length")
+    arguments = parser.parse_args()
+    write_buckets(run(start_session("corpus pipeline"), arguments.tables), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
