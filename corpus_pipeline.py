@@ -14,6 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardmart.llm.columns import prefer_small_batches
 from yardmart.llm.inputs import documents, tokenizer_file, training_labels
 from yardmart.llm.near_duplicates import drop_near_duplicates
 from yardmart.llm.packing import pack_documents, write_buckets
@@ -25,23 +26,27 @@ from yardmart.runtime import scratch_table, start_session
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a network trained on the folder's labelled documents takes for toxic."""
+    prefer_small_batches(spark)
     model = train_toxicity(documents(spark, sf_dir), training_labels(spark, sf_dir))
     return drop_toxic(docs, model)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is 0.8 similar on five-word shingles."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact credentials, keep every document, and bring ``n_chars`` up to date."""
+    prefer_small_batches(spark)
     forest = train_secret_filter(starter_findings(spark))
     return redact_secrets(docs, forest, path="source", length="n_chars")
 
 
 def as_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' token ids into sequences of up to 1024, each a power of two long."""
+    prefer_small_batches(spark)
     sequences = pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
     return sequences.withColumns({"ids_crc32": F.crc32("ids"), "offset": F.lit(0).cast("long")})
 

@@ -22,7 +22,10 @@ class Words(NamedTuple):
 
 
 def blocks(values: pa.Array, block_bytes: int) -> Iterator[slice]:
-    """Cut texts or lists of ids into runs of about so many bytes. A larger value stands alone."""
+    """Cut texts or lists of ids into runs of about so many bytes. A larger value stands alone.
+
+    Python workers outlive their tasks, so the memory that a run has freed goes back to the system.
+    """
     if pa.types.is_list(values.type):
         sizes = pc.list_value_length(values).fill_null(0).to_numpy() * np.int64(4)
     else:
@@ -31,6 +34,7 @@ def blocks(values: pa.Array, block_bytes: int) -> Iterator[slice]:
     while start < len(values):
         stop = max(start + 1, np.searchsorted(offsets, offsets[start] + block_bytes, "right") - 1)
         yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardmart.llm.arrays import blocks
@@ -14,6 +14,18 @@ from yardmart.llm.arrays import blocks
 # Working arrays are some tens of times as large as the text, so batches are cut to this size.
 BLOCK_BYTES = 2 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session says otherwise.
+
+    A batch is held several times over, outside the heap on both sides, and by default may be tens
+    of megabytes. Results are lazy, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def text_of(column: str) -> Column:
     """A column as text that Python can read: null is empty, and broken bytes are U+FFFD."""

@@ -12,8 +12,6 @@ from yardmart.llm.toxicity_model import ToxicityModel
 
 THRESHOLD = 0.7
 
-_BLOCK_BYTES = 4 << 20
-
 
 def train_toxicity(
     documents: DataFrame,
@@ -53,7 +51,9 @@ def train_toxicity(
         .where(F.col("bytes") <= max_bytes)
         .toArrow()
     )
-    return ToxicityModel.fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy(), seed)
+    model = ToxicityModel.fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy(), seed)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(
@@ -77,5 +77,5 @@ def drop_toxic(
 
 
 def _score(model: ToxicityModel, text: str) -> Column:
-    score = block_udf(lambda texts: pa.array(model.score(texts)), "double", _BLOCK_BYTES)
+    score = block_udf(lambda texts: pa.array(model.score(texts)), "double")
     return score(text_of(text))
