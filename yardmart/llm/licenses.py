@@ -59,24 +59,26 @@ def scan_licenses(
     empty result.
     """
     bands = bands_needed((MIN_TEMPLATE_WORDS - 1) / WINDOW, miss_chance)
-    known = _template_table(documents.sparkSession, templates, bands)
+    known = _template_table(documents.sparkSession, templates)
+    longest = _longest_template(known, bands)
     texts = documents.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     candidates = scratch_table(_passages(_collisions(texts, known, bands), min_containment))
-    matches = _verify(texts, candidates, known).where(F.col("containment") >= min_containment)
+    passages = _fetch(texts, candidates, reach=2 * (longest + WINDOW))
+    matches = _verify(passages, known).where(F.col("containment") >= min_containment)
     return _best_per_passage(matches).select(
         F.col("id").alias(key),
         *("license", "template", "containment", "first_word", "end_word", "wording"),
     )
 
 
-def _template_table(spark: SparkSession, templates: Sequence[Template], bands: int) -> DataFrame:
+def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """The templates with their ``words``, numbered so that earlier names get higher numbers."""
     ordered = sorted(templates, key=lambda template: template.name, reverse=True)
     listed = F.from_json(
         F.lit(json.dumps([template._asdict() for template in ordered])),
         "array<struct<license: string, name: string, text: string>>",
     )
-    known = (
+    return (
         spark.range(1, numPartitions=1)
         .select(F.posexplode(listed).alias("number", "entry"))
         .select(
@@ -86,12 +88,17 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], bands: i
             _words("entry.text").alias("words"),
         )
     )
-    fewest, total = known.agg(F.min(F.size("words")), F.sum(F.size("words"))).first()
-    if not templates or fewest < MIN_TEMPLATE_WORDS:
+
+
+def _longest_template(known: DataFrame, bands: int) -> int:
+    """The most words in a template. Refuses templates that are too short or too many."""
+    words = F.size("words")
+    fewest, most, total = known.agg(F.min(words), F.max(words), F.sum(words)).first()
+    if fewest is None or fewest < MIN_TEMPLATE_WORDS:
         raise ValueError(f"A scan needs templates of at least {MIN_TEMPLATE_WORDS} words each.")
     if total * bands > MAX_BAND_KEYS:
         raise ValueError(f"One scan takes templates of {MAX_BAND_KEYS // bands} words in all.")
-    return known
+    return most
 
 
 def _collisions(texts: DataFrame, known: DataFrame, bands: int) -> DataFrame:
@@ -117,23 +124,18 @@ def _collisions(texts: DataFrame, known: DataFrame, bands: int) -> DataFrame:
 
 
 def _passages(collisions: DataFrame, min_containment: float) -> DataFrame:
-    """Per document, the ``places`` to verify: a template, and the words to skip and to take."""
+    """The passages to verify: a document, a template, and the words to skip and to take."""
     # Each missing shingle strands at most one other, and the rest lie in colliding windows.
     covered = (2 * min_containment - 1) * (F.col("length") - 1) - 1
     # Room on both sides for words put in or left out, and for windows that only overlap.
     slack = F.expr("CAST(length / 4 AS INT)") + WINDOW - 2
-    place = F.struct(
-        "number",
-        F.greatest(F.col("anchor") - slack, F.lit(0)).alias("skipped"),
-        (F.col("length") + 2 * slack).alias("taken"),
-    )
     return (
         collisions.groupBy("id", "number", "length")
         .agg(F.collect_set("start").alias("starts"), F.collect_set("anchor").alias("anchors"))
         .where(F.size("starts") * WINDOW >= covered)
         .withColumn("anchor", F.explode("anchors"))
-        .groupBy("id")
-        .agg(F.collect_list(place).alias("places"))
+        .withColumn("skipped", F.greatest(F.col("anchor") - slack, F.lit(0)))
+        .select("id", "number", "skipped", (F.col("length") + 2 * slack).alias("taken"))
     )
 
 
@@ -167,26 +169,37 @@ def _window() -> list[Column]:
     return [F.get("hashes", F.least(F.col("start") + place, last)) for place in range(WINDOW)]
 
 
-def _verify(texts: DataFrame, candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """Measure on the words themselves how much of each template lies around its candidate place."""
+def _fetch(texts: DataFrame, candidates: DataFrame, reach: int) -> DataFrame:
+    """Give each candidate its ``words``, which number at most ``reach``.
+
+    Texts are cut into sections that overlap by as much, so no row holds a whole text or all its
+    passages.
+    """
+    step, length = 3 * reach, 4 * reach
+
+    def sections_of(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words), F.lit(0)), F.lit(step))
+        return F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, length)))
+
+    lot = F.xxhash64("id").alias("lot")
+    # As the argument of a function, a text is split once however many sections it has.
+    cut = F.posexplode(F.transform(F.array(_words("text")), sections_of)[0])
+    needed = filter_by_ids(texts.select("*", lot), "lot", candidates.select(lot).distinct(), "semi")
+    return candidates.join(
+        needed.select(F.col("id").alias("owner"), cut.alias("place", "section")),
+        F.expr(f"id <=> owner AND skipped DIV {step} = place"),
+    ).withColumn("words", F.expr(f"slice(split(section, ' '), skipped % {step} + 1, taken)"))
+
+
+def _verify(passages: DataFrame, known: DataFrame) -> DataFrame:
+    """Measure on the words themselves how much of its template each passage holds."""
     wanted = known.select(
         *("number", "license", "template"),
         F.array_distinct(_shingles(F.col("words"))).alias("wanted"),
         F.size("words").alias("length"),
     )
-
-    def cut_out(words: Column) -> Column:
-        return F.transform(
-            "places", lambda at: at.withField("words", F.slice(words, at.skipped + 1, at.taken))
-        )
-
-    lot = F.xxhash64("id").alias("lot")
-    passages = (
-        filter_by_ids(texts.select("*", lot), "lot", candidates.select(lot), "semi")
-        .join(candidates.toDF("found_id", "places"), F.expr("id <=> found_id"))
-        # As the argument of a function, a text is split once however many places it has.
-        .select("id", F.inline(F.transform(F.array(_words("text")), cut_out)[0]))
-        .join(F.broadcast(wanted), "number")
+    compared = (
+        passages.join(F.broadcast(wanted), "number")
         .withColumn("present", _shingles(F.col("words")))
         .withColumn("shared", F.array_intersect("present", "wanted"))
     )
@@ -194,7 +207,7 @@ def _verify(texts: DataFrame, candidates: DataFrame, known: DataFrame) -> DataFr
         F.array_position("present", F.try_element_at("shared", F.lit(end))).cast("int")
         for end in (1, -1)
     )
-    return passages.select(
+    return compared.select(
         *("id", "number", "license", "template", "length"),
         (F.size("shared") / F.size("wanted")).alias("containment"),
         (F.col("skipped") + first - 1).alias("first_word"),
