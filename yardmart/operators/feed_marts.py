@@ -52,7 +52,8 @@ class FeedMarts:
     def totals(self, sums: Mapping[str, str] = marts.METRIC_SUMS) -> DataFrame:
         """Each side's sums and best line, from which all marts follow."""
         player = ("player_id", "player_name", "position", "player_total_yards_official")
-        return marts.side_totals(summable(self.lines, [*SIDE, *player], list(sums)), sums)
+        lines = self.lines.withColumn("ranked", marts.ranked_line()).drop(*player)
+        return marts.side_totals(summable(lines, [*SIDE, "ranked"], list(sums)), sums, "ranked")
 
     def insights(self) -> DataFrame:
         """:meth:`yards` with the top player, that player's share and the dependency flag."""

@@ -93,14 +93,17 @@ def top_players(lines: DataFrame) -> DataFrame:
     return best_per_team_week(lines, ranked_line())
 
 
-def side_totals(lines: DataFrame, sums: Mapping[str, str] = METRIC_SUMS) -> DataFrame:
+def side_totals(
+    lines: DataFrame, sums: Mapping[str, str] = METRIC_SUMS, ranked: str | None = None
+) -> DataFrame:
     """Reduce lines without repeats to all that the marts need: sums and ``best_line`` per side.
 
-    Lines without an opponent make a row too, since one of them can be the week's best.
+    Lines without an opponent make a row too, since one of them can be the week's best. ``ranked``
+    names a column that already holds :func:`ranked_line`.
     """
     # Picking a line takes a sort, which is quickest with the most varied key first.
     by_side = lines.where("team IS NOT NULL").groupBy("team", "opponent", *WEEK)
-    totals = by_side.agg(*measure_sums(sums), F.min(ranked_line()).alias("best_line"))
+    totals = by_side.agg(*measure_sums(sums), F.min(ranked or ranked_line()).alias("best_line"))
     return totals.select(*SIDE, *sums.values(), "team_total_yards", "best_line")
 
 

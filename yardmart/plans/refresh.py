@@ -57,8 +57,15 @@ def refresh_weeks(store: Store, weeks: Weeks, thresholds: Thresholds = DEFAULT_T
 def store_marts(store: Store, feed: FeedMarts, weeks: Weeks) -> None:
     """Store metrics, insights and volatility from one pass over a feed, without its lines."""
     totals = checkpoint(feed.totals().where(weeks.condition()))
-    refresh_metrics(store, totals, weeks)
-    refresh_marts(store, totals, weeks, feed.thresholds)
+    insights = marts.team_week_insights(totals, feed.thresholds)
+    other_weeks = store.read_or_empty(METRICS, weeks.whole_seasons() - weeks)
+    seasons = marts.metrics_of(totals).unionByName(other_weeks, allowMissingColumns=True)
+    run_together(
+        store.spark,
+        lambda: refresh_metrics(store, totals, weeks),
+        lambda: store.replace_weeks(INSIGHTS, insights, weeks),
+        lambda: store.replace_seasons(VOLATILITY, marts.rolling_volatility(seasons), weeks.seasons),
+    )
 
 
 def stored_reports(

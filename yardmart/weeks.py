@@ -99,6 +99,9 @@ class Weeks:
     def __and__(self, other: Weeks) -> Weeks:
         return Weeks(self.pairs & other.pairs)
 
+    def __sub__(self, other: Weeks) -> Weeks:
+        return Weeks(self.pairs - other.pairs)
+
     @property
     def seasons(self) -> list[int]:
         """The seasons that have a week in the set, in order."""
