@@ -17,6 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from yardmart.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Jobs run many short stages that differ little; these spare them compiling and call tracing.
+QUICK_PLANNING = {
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 Result = TypeVar("Result")
 
@@ -25,6 +30,7 @@ def start_session(name: str = "yardmart") -> SparkSession:
     """Return the running session, or start one. Sizing is left to ``spark-submit``."""
     return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(name)
+        .config(map=QUICK_PLANNING)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
