@@ -23,7 +23,7 @@ from yardmart.llm.columns import text_of
 from yardmart.llm.word_memo import WordMemo
 from yardmart.runtime import scratch_table
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 3 << 20
 
 
 def pack_documents(

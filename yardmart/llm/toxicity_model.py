@@ -40,7 +40,7 @@ _MARKER_LIFT, _MARKERS = 200, 10
 _EVIDENCE_SCALE = {"word": 4, "gram": 1}
 # More n-grams than this are averaged, or a long random string would spell something by chance.
 _SUMMED_FEATURES = 48
-_WINDOWS_AT_ONCE = 512
+_WORDS_AT_ONCE, _WINDOWS_AT_ONCE = 8192, 512
 # By byte: itself if it can be part of a word, else a space.
 _WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
@@ -78,6 +78,7 @@ class ToxicityModel:
             # Embeddings start from the counts alone, so that a rare feature means nothing.
             weights[name] = np.zeros((EMBEDDING, len(known[name])), np.float32)
             weights[name][: len(evidence)] = _EVIDENCE_SCALE[name] * evidence
+        pa.default_memory_pool().release_unused()
         model = cls(known, weights)
         model._learn(words, toxic, draw)
         return model
@@ -123,9 +124,14 @@ class ToxicityModel:
 
         return np.stack(columns, axis=1).astype(np.float32), backward
 
+    def _embed_all(self, features: dict[str, _Features]) -> np.ndarray:
+        words = np.arange(len(features["word"].offsets) - 1)
+        parts = np.array_split(words, len(words) // _WORDS_AT_ONCE + 1)
+        return np.concatenate([self._embed(features, part)[0] for part in parts])
+
     def _logits(self, features: dict[str, _Features], windows: np.ndarray) -> np.ndarray:
-        padding = len(features["word"].offsets) - 2
-        vectors, _ = self._embed(features, np.arange(padding + 1))
+        vectors = self._embed_all(features)
+        padding = len(vectors) - 1
         logits = np.empty(len(windows))
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):
             some = slice(first, first + _WINDOWS_AT_ONCE)
@@ -138,8 +144,7 @@ class ToxicityModel:
         features, (windows, owners) = self._features(words.distinct), _windows(words)
         optimizer = _Adam(self.weights)
         clean = np.flatnonzero(~toxic[owners])
-        vectors, _ = self._embed(features, np.arange(len(words.distinct) + 1))
-        suspicion = vectors.sum(axis=1)[windows].max(axis=1)
+        suspicion = self._embed_all(features).sum(axis=1)[windows].max(axis=1)
         for round_number in range(_ROUNDS):
             if round_number:
                 suspicion = self._logits(features, windows)
@@ -224,7 +229,8 @@ def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _feature_keys(distinct: pa.Array) -> dict[str, tuple[pa.Array, np.ndarray]]:
     """Per table, the keys of all words' features and each word's offsets into these."""
     data, offsets = to_bytes(pc.binary_join_element_wise("<", distinct, ">", ""))
-    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+    room = offsets[1:].astype(np.int32).repeat(np.diff(offsets))
+    room -= np.arange(len(data), dtype=np.int32)
     # The eight bytes from each position on, read as one number.
     padded = np.append(data, np.zeros(8, np.uint8))
     ahead = np.ndarray(len(data), "<u8", padded, strides=1)
@@ -242,8 +248,8 @@ def _novelty(words: Words) -> list[np.ndarray]:
     own = words.indexes.astype(np.uint64)
     base = np.uint64(len(words.distinct))
     triples = (np.roll(own, 1) * base + own) * base + np.roll(own, -1)
-    _, places, counts = np.unique(triples, return_inverse=True, return_counts=True)
-    by_text = np.split(counts[places], words.offsets[1:-1])
+    distinct, counts = np.unique(triples, return_counts=True)
+    by_text = (counts[distinct.searchsorted(own)] for own in np.split(triples, words.offsets[1:-1]))
     return [1 / np.maximum(copies, np.median(copies) if len(copies) else 1) for copies in by_text]
 
 
