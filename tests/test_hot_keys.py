@@ -69,6 +69,19 @@ def test_looking_back_over_tiny_stretches_equals_lag(spark, monkeypatch, reach):
     )
 
 
+def test_small_groups_beside_a_hot_one_stay_whole_and_look_back_alike(spark):
+    rows = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, -1, nullif(id DIV 6, 5)) AS owner", "id", "id % 11 AS value"
+    )
+    placed = rows.withColumn("stretch", hot_keys.stretch_number(rows, ["owner"], ["id"]))
+    assert placed.where("owner = -1").select("stretch").distinct().count() > 20
+    assert placed.where("stretch IS NULL").count() > 5000
+    assert_same_rows(
+        hot_keys.with_previous(rows, "value", ["back"], ["owner"], ["id"]),
+        rows.withColumn("back", F.lag("value").over(Window.partitionBy("owner").orderBy("id"))),
+    )
+
+
 @pytest.fixture
 def huge_team(spark):
     return spark.range(50_000).selectExpr(
@@ -86,7 +99,7 @@ def test_the_trend_of_one_huge_team_is_spread_over_all_tasks(spark, huge_team):
 
 
 def test_the_streak_of_one_huge_team_is_found_in_many_small_stretches(huge_team):
-    stretch = hot_keys.stretch_number(huge_team, ["team", "season", "week", "opponent"])
+    stretch = hot_keys.stretch_number(huge_team, ["team", "season"], ["week", "opponent"])
     sizes = huge_team.select(stretch.alias("stretch")).groupBy("stretch").count()
     assert max(size for _, size in rows_of(sizes)) < 2500
     flagged = huge_team.selectExpr(

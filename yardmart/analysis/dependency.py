@@ -45,12 +45,13 @@ def dependency_streaks(insights: DataFrame, min_games: int = 3) -> DataFrame:
     )
     is_streak = F.col("player_id").isNotNull() & (F.col("games") >= min_games)
     is_first = F.col("run") == 1
+    may_go_on = F.col("stretch").isNotNull() & (is_first | F.col("is_last"))
     team, in_order = ["team", "season"], ["week", "opponent"]
-    stretch = stretch_number(games, [*team, *in_order])
+    stretch = stretch_number(games, team, in_order)
     streaks = (
         games.withColumns({"stretch": stretch, "first_week": games.week, "last_week": games.week})
         .transform(_merge_runs, [*team, "stretch"], in_order, adjacent=F.lit(True))
-        .where(is_streak | is_first | F.col("is_last"))
+        .where(is_streak | may_go_on)
         .transform(_merge_runs, team, ["stretch", "run"], adjacent=is_first)
         .where(is_streak)
     )

@@ -32,25 +32,28 @@ def join_lookup(
     return joined.drop("_key_hash")
 
 
-def stretch_number(rows: DataFrame, key: Sequence[str]) -> Column:
-    """Number the ranges of ``key`` that cut the rows into many stretches of about equal size.
+def stretch_number(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Column:
+    """Number the ranges that cut the groups, in order, into stretches of about equal size.
 
-    The bounds are keys drawn from the rows, so only the last stretch can be empty, and a group of
-    rows gets as many stretches as its size calls for. This reads the rows twice.
+    The bounds are keys drawn from the rows, so only the last stretch can be empty, and a group
+    gets as many stretches as its size calls for. Most groups hold no bound and stay whole: their
+    rows get null without a search. This reads the rows twice.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     one_in = max(rows.count() // min(tasks * _STRETCHES_PER_TASK, _MAX_STRETCHES), _MIN_STRETCH)
-    keys = rows.select(F.struct(*key).alias("key"))
-    drawn = keys.where(F.pmod(F.xxhash64("key"), one_in) == 0).select(F.to_json("key")).collect()
-    listed = f"[{','.join(text for (text,) in drawn)}]"
+    key, owner = F.struct(*group, *order), f"xxhash64({', '.join(group)})"
+    keys = rows.select(key.alias("key"), *group).where(f"pmod(xxhash64(key), {one_in}) = 0")
+    drawn = keys.selectExpr("to_json(key) AS key", f"{owner} AS owner").collect()
+    is_cut = F.expr(f"{owner} IN ({', '.join(f'{row.owner}L' for row in drawn) or 'NULL'})")
+    listed = f"[{','.join(row.key for row in drawn)}]"
     bounds = F.sort_array(F.from_json(F.lit(listed), ArrayType(keys.schema["key"].dataType)))
 
     def advance(passed: Column, step: Column) -> Column:
-        beyond = F.struct(*key) > F.get(bounds, passed + step - 1)
+        beyond = key > F.get(bounds, passed + step - 1)
         return F.when(beyond, passed + step).otherwise(passed)
 
-    halving_steps = [1 << power for power in range(len(drawn).bit_length(), -1, -1)]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+    halving_steps = ", ".join(str(1 << power) for power in range(len(drawn).bit_length(), -1, -1))
+    return F.when(is_cut, F.aggregate(F.expr(f"array({halving_steps})"), F.lit(0), advance))
 
 
 def with_previous(
@@ -58,15 +61,16 @@ def with_previous(
 ) -> DataFrame:
     """Add under ``names`` the value of the row before in the group, of the one before that, etc.
 
-    This is ``lag`` without a window over the whole group: rows are shuffled once, by stretch, and
-    copies of each stretch's last few are handed on to the next ones. Group and order must tell
-    all rows apart. The rows are read several times, so they should be stored ones.
+    This is ``lag`` without a window over a large group: rows are shuffled and sorted once, by
+    group and stretch, and copies of each stretch's last few are handed on to the next ones. Group
+    and order must tell all rows apart. The rows are read several times, so they should be stored.
     """
     rows, reach, key = rows.drop(*names), len(names), [*group, *order]
-    placed = rows.withColumn("_stretch", stretch_number(rows, key))
+    placed = rows.withColumn("_stretch", stretch_number(rows, group, order))
     from_end = F.row_number().over(Window.partitionBy("_stretch").orderBy(*map(F.desc, key)))
     handed_on = (
-        placed.select(*key, value, "_stretch", from_end.alias("_from_end"))
+        placed.where("_stretch IS NOT NULL")
+        .select(*key, value, "_stretch", from_end.alias("_from_end"))
         .where(F.col("_from_end") <= reach)
         .withColumn("_stretch", F.expr(f"explode(sequence(_stretch + 1, _stretch + {reach}))"))
     )
