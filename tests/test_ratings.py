@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import database, frame, rows_of
+from yardmart.models import adjusted_yards
 from yardmart.models.adjusted_yards import opponent_adjusted_yards
 from yardmart.models.team_groups import comparable_groups
 from yardmart.queries import estimates
@@ -60,7 +61,8 @@ def test_adjusted_yards_solve_the_ridge_regression(spark, odd_feeds):
     assert_close(estimates.opponent_adjusted_yards(spark, odd_feeds), ridge_by_matrix(games), 2)
 
 
-def test_adjusted_yards_cope_with_a_team_that_plays_everyone():
+def test_adjusted_yards_cope_with_a_team_that_plays_everyone(monkeypatch):
+    monkeypatch.setattr(adjusted_yards, "_TERMS_PER_LANE", 20)
     draw = random.Random(4)
     games = [(2025, "LONE", "ONLY_DEFENDS", 50)]
     for number in range(150):

@@ -70,3 +70,11 @@ def test_settings_are_put_back(spark):
         assert spark.conf.get(partitions) == "3"
     assert spark.conf.get(partitions) == "8"
     assert spark.conf.get(ansi, None) is None
+
+
+def test_rows_stored_by_a_key_stay_in_place_when_joined_on_it(spark):
+    stored = runtime.stored_by(spark.range(1000).selectExpr("id % 50 AS key", "id"), ["key"])
+    joined = stored.join(spark.range(40).toDF("key").hint("shuffle_hash"), "key")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert joined.count() == 800
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"

@@ -3,7 +3,8 @@
 Each season is a ridge regression, ``total = mean + offense[team] + defense[opponent]``, with two
 unknowns per team. MLlib would hold all unknowns in one vector on one machine, so the normal
 equations are instead solved in place, by successive over-relaxation (Young, 1954): offenses are
-updated from defenses and defenses from offenses, each with one join and one aggregate.
+updated from defenses and defenses from offenses, each with one join and one aggregate. The terms
+of the equations never change, so they are laid out for that join once and only ratings move.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from yardmart.functions.aggregates import sum_if
 from yardmart.model import TEAM_SEASON
 from yardmart.operators.hot_keys import join_lookup
-from yardmart.runtime import checkpoint, scratch_table
+from yardmart.runtime import checkpoint, scratch_table, stored_by
 
 _SWEEPS_PER_CHECKPOINT = 7
+# The terms that read one team's rating are dealt into lanes of about this size.
+_TERMS_PER_LANE = 1000
 
 
 def opponent_adjusted_yards(
@@ -38,12 +41,14 @@ def opponent_adjusted_yards(
     )
     teams = checkpoint(_numbered_teams(meetings, penalty))
     terms = scratch_table(_equation_terms(meetings, teams))
-    offense_terms = terms.where("unknown = 'offense'")
-    defense_terms = terms.where("unknown = 'defense'")
+    offense_terms, defense_terms = (
+        stored_by(terms.where(F.col("unknown") == unknown).drop("unknown"), ["source", "lane"])
+        for unknown in ("offense", "defense")
+    )
     stride = _over_relaxation(offense_terms, defense_terms)
     names = teams.selectExpr("id AS source", *TEAM_SEASON, "mean")
-    effects = offense_terms.where("own").selectExpr(
-        "source", "0D AS offense", "0D AS defense", "0D AS defense_step"
+    effects = teams.selectExpr(
+        "id AS source", "lanes", "0D AS offense", "0D AS defense", "0D AS defense_step"
     )
     for _ in range(0, max_sweeps, _SWEEPS_PER_CHECKPOINT):
         for _ in range(_SWEEPS_PER_CHECKPOINT):
@@ -63,6 +68,7 @@ def _numbered_teams(meetings: DataFrame, penalty: float) -> DataFrame:
     """Give each team and season an ``id`` to join on, and the constants of its two equations.
 
     ``weight`` is an unknown's games plus the penalty, and ``base`` its value if all others are 0.
+    ``lanes`` tells over how many tasks the team's terms may be spread.
     """
     # One row per season is broadcast.
     means = meetings.groupBy("season").agg(F.expr("sum(yards) / sum(games) AS mean"))
@@ -80,7 +86,11 @@ def _numbered_teams(meetings: DataFrame, penalty: float) -> DataFrame:
         base = sum_if(own, F.col("surplus")) / weight
         return F.struct(weight.alias("weight"), base.alias("base")).alias(unknown)
 
-    teams = ends.groupBy(*TEAM_SEASON, "mean").agg(constants("offense"), constants("defense"))
+    teams = ends.groupBy(*TEAM_SEASON, "mean").agg(
+        constants("offense"),
+        constants("defense"),
+        F.ceil(F.count("*") / _TERMS_PER_LANE).alias("lanes"),
+    )
     return teams.withColumn("id", F.monotonically_increasing_id())
 
 
@@ -94,20 +104,25 @@ def _equation_terms(meetings: DataFrame, teams: DataFrame) -> DataFrame:
         "stack(2, 'offense', offense.base, 'defense', defense.base) AS (unknown, base)",
         "id",
         "id AS source",
+        "0L AS lane",
         "0D AS pull",
         "true AS own",
     )
-    attackers = teams.selectExpr(*TEAM_SEASON, "id AS attacker", "offense")
-    defenders = teams.selectExpr("season", "team AS opponent", "id AS defender", "defense")
+    attackers = teams.selectExpr(*TEAM_SEASON, "id AS attacker", "offense", "lanes")
+    defenders = teams.selectExpr(
+        "season", "team AS opponent", "id AS defender", "defense", "lanes AS defender_lanes"
+    )
     opponent_terms = (
         meetings.join(attackers, list(TEAM_SEASON))
         .join(defenders, ["season", "opponent"])
         .selectExpr(
             """
             stack(2,
-                'offense', attacker, defender, games / offense.weight,
-                'defense', defender, attacker, games / defense.weight
-            ) AS (unknown, id, source, pull)
+                'offense', attacker, defender, pmod(xxhash64(attacker), defender_lanes),
+                games / offense.weight,
+                'defense', defender, attacker, pmod(xxhash64(defender), lanes),
+                games / defense.weight
+            ) AS (unknown, id, source, lane, pull)
             """,
             "0D AS base",
             "false AS own",
@@ -133,11 +148,13 @@ def _relax(
     terms: DataFrame, effects: DataFrame, solved: str, held: str, stride: float
 ) -> DataFrame:
     """Move every ``solved`` effect ``stride`` times the way to its best value for the ``held``."""
-    terms = join_lookup(terms, effects, ["source"])
+    per_lane = effects.selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
+    terms = terms.join(per_lane.hint("shuffle_hash"), ["source", "lane"])
     present = f"max(if(own, {solved}, NULL))"
     step = f"{stride!r}D * (sum(base - pull * {held}) - {present})"
+    carried = (held, f"{held}_step", "lanes")
     return terms.groupBy(F.expr("id AS source")).agg(
         F.expr(f"{present} + {step} AS {solved}"),
         F.expr(f"abs({step}) AS {solved}_step"),
-        *[F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in (held, f"{held}_step")],
+        *[F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in carried],
     )

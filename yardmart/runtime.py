@@ -80,6 +80,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def stored_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Checkpoint rows dealt by the keys, so that later joins on those keys do not shuffle them.
+
+    Spark cannot split a hot key of such a join, so the keys must include a salt for it.
+    """
+    # An adaptive plan does not tell its checkpoint how the rows are dealt.
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(rows.repartition(*keys))
+
+
 def scratch_table(rows: DataFrame, partitioning: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in shared storage.
 
