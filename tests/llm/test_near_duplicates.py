@@ -73,7 +73,7 @@ def test_crowded_buckets_near_the_threshold_lose_no_link():
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(monkeypatch):
-    monkeypatch.setattr(bounded, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 0)
     story = " ".join(f"w{number}" for number in range(60))
     kept = [(None, story, "a"), (1, story, None), (3, "the longer one of two texts", "b")]
     kept += [(4, "", "c")]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from yardmart.runtime import scratch_table
 
-# So many ids make a broadcast of some tens of megabytes.
-MAX_BROADCAST_IDS = 2_000_000
+# So many rows of a few numbers make a broadcast of about a hundred megabytes.
+MAX_BROADCAST_ROWS = 2_000_000
 
 _LOTS = 1 << 52
 
@@ -23,12 +23,27 @@ def sample_by_id(rows: DataFrame, size: int, total: int) -> DataFrame:
     return rows.where(lot < int(share * _LOTS)).orderBy(lot, "id").limit(size)
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store rows of a few numbers each, to be joined to wide rows.
+
+    They are counted, and few enough are broadcast, which leaves the wide rows where they are.
+    More take a shuffle.
+    """
+    stored = scratch_table(rows)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def filter_by_ids(rows: DataFrame, key: str, ids: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join wide rows to a column of distinct ids.
+    """Semi- or anti-join wide rows to a column of integer ids, which may repeat.
 
-    Few enough ids are broadcast, which leaves the rows where they are. More take a shuffle.
+    The ids travel as a sparse bitmap, 64 neighbours to a word. So a corpus of 128 million
+    consecutive ids is filtered without a shuffle, however many of them are listed.
     """
-    listed = scratch_table(ids.toDF(key))
-    if listed.count() <= MAX_BROADCAST_IDS:
-        listed = F.broadcast(listed)
-    return rows.join(listed, rows[key] == listed[key], how)
+    words = lookup_table(
+        ids.toDF("id")
+        .groupBy(F.expr("shiftright(bigint(id), 6) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS bits"))
+    )
+    own = rows[key].cast("long")
+    is_set = F.getbit(words["bits"], own.bitwiseAND(63).cast("int")) == 1
+    return rows.join(words, (F.shiftright(own, 6) == words["word"]) & is_set, how)

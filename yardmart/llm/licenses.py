@@ -181,10 +181,11 @@ def _fetch(texts: DataFrame, candidates: DataFrame, reach: int) -> DataFrame:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words), F.lit(0)), F.lit(step))
         return F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, length)))
 
-    lot = F.xxhash64("id").alias("lot")
+    # Whole numbers stand for themselves, since neighbours pack tighter than hashes.
+    lot = F.expr("coalesce(try_cast(string(id) AS BIGINT), xxhash64(id)) AS lot")
     # As the argument of a function, a text is split once however many sections it has.
     cut = F.posexplode(F.transform(F.array(_words("text")), sections_of)[0])
-    needed = filter_by_ids(texts.select("*", lot), "lot", candidates.select(lot).distinct(), "semi")
+    needed = filter_by_ids(texts.select("*", lot), "lot", candidates.select(lot), "semi")
     return candidates.join(
         needed.select(F.col("id").alias("owner"), cut.alias("place", "section")),
         F.expr(f"id <=> owner AND skipped DIV {step} = place"),

@@ -107,7 +107,7 @@ def _groups(
     )
     members = scratch_table(_bucket_members(sets, scheme))
     contested = scratch_table(
-        filter_by_ids(texts, "id", members.select("id").distinct(), "semi")
+        filter_by_ids(texts, "id", members.select("id"), "semi")
         .dropDuplicates(["id", "version"])
         .join(sets.select("id", "version", "signature"), ["id", "version"])
     )

@@ -2,7 +2,8 @@
 
 A document is cut into full-length pieces and then one piece for each binary digit of what is
 left. Every piece is a sequence of its own, so none crosses documents, and sequences of equal
-length form a bucket from which batches are drawn. Token ids are written once and never shuffled.
+length form a bucket from which batches are drawn. Token ids are written once. They are not
+shuffled as long as the offsets of all tasks and buckets fit a broadcast: about 180,000 tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from yardmart.llm.arrays import blocks, from_bytes, offsets_of, ranges
+from yardmart.llm.bounded import lookup_table
 from yardmart.llm.columns import text_of
 from yardmart.llm.word_memo import WordMemo
 from yardmart.runtime import scratch_table
@@ -76,11 +78,11 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
 
 def _number(pieces: DataFrame) -> DataFrame:
     """Turn each piece's place in its task's share of a bucket into numbers over all tasks."""
-    shares = pieces.groupBy("length", "part").count()
+    shares = scratch_table(pieces.groupBy("length", "part").count())
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    starts = scratch_table(shares.withColumn("first_slot", earlier))
+    starts = lookup_table(shares.select("length", "part", earlier.alias("first_slot")))
     longer = F.sum("count").over(Window.orderBy(F.desc("length"))) - F.col("count")
-    buckets = starts.groupBy("length").agg(F.sum("count").alias("count"))
+    buckets = shares.groupBy("length").agg(F.sum("count").alias("count"))
     return (
         pieces.join(starts, ["length", "part"])
         .join(F.broadcast(buckets.select("length", longer.alias("first_id"))), "length")
