@@ -101,6 +101,29 @@ def test_groups_equal_those_of_all_pairs_when_crowds_span_many_tiles():
     ]
 
 
+@pytest.mark.parametrize("spread", [0.23, 0.35])
+def test_a_crowd_that_spans_many_lists_keeps_all_its_links(spread):
+    draw = np.random.default_rng(6)
+    crowd = draw.normal(size=64) + spread * draw.normal(size=(3000, 64))
+    points = to_unit_length(draw.permutation(np.vstack([crowd, draw.normal(size=(1000, 64))])))
+    links = (points @ points.T >= 0.9).sum(axis=1) - 1
+    found = np.array(rows_of(group_similar_vectors(table_of(points)), "vec_id", "n_links"))[:, 1]
+    assert found.sum() == links.sum() and (found == links).all()
+
+
+def test_at_full_recall_every_pair_meets_even_far_from_all_centroids():
+    draw = np.random.default_rng(7)
+    first, aside = (to_unit_length(draw.normal(size=(50_000, 64))) for _ in range(2))
+    aside = to_unit_length(aside - first * (first * aside).sum(axis=1, keepdims=True))
+    sides = first, 0.9 * first + math.sqrt(1 - 0.9**2) * aside
+    quantizer = ProductQuantizer.fit(first[:4096], 64, min_cosine=0.9, recall=1.0)
+    probed, met = [quantizer.encode(side)[0] for side in sides], np.zeros(len(first), bool)
+    for side, own, other in zip(sides, probed, probed[::-1]):
+        lists, offsets = quantizer.visits(side, own)
+        met |= np.logical_or.reduceat(lists == other[:, 0].repeat(np.diff(offsets)), offsets[:-1])
+    assert met.all()
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below():
     draw = np.random.default_rng(5)
     first, aside = (to_unit_length(draw.normal(size=(2000, 64))) for _ in range(2))

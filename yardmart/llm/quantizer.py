@@ -7,20 +7,30 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from yardmart.llm.arrays import offsets_of
+
 SUBSPACE_WIDTH, CODEWORDS = 4, 256
 
 _KMEANS_ROUNDS = 8
 _TRIAL_PAIRS = 4096
 _POINTS_AT_ONCE = 1024
+# Covers the rounding of distances that are roots of squares in double precision.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class ProductQuantizer:
-    """For unit vectors: a centroid per list, a codebook per subspace, and the lists to probe."""
+    """For unit vectors: a centroid per list, a codebook per subspace, and the lists to probe.
+
+    Linked points are at most ``radius`` apart. A point within ``assured`` of its own centroid
+    meets every point that it is linked to.
+    """
 
     centroids: np.ndarray
     codebooks: np.ndarray
     probes: int
+    radius: float
+    assured: float
 
     @classmethod
     def fit(
@@ -32,7 +42,9 @@ class ProductQuantizer:
         centroids = _kmeans(learned, lists, draw)
         residuals = learned - centroids[_nearest(learned, centroids)[:, 0]]
         codebooks = np.stack([_kmeans(part, CODEWORDS, draw) for part in _subspaces(residuals)])
-        return cls(centroids, codebooks, _probes_for(centroids, unseen, min_cosine, recall, draw))
+        probes = _probes_for(centroids, unseen, min_cosine, recall, draw)
+        radius = math.sqrt(2 - 2 * min_cosine)
+        return cls(centroids, codebooks, probes, radius, radius if recall < 1 else math.inf)
 
     def encode(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each point's lists to probe with its own first, its codes, and their distance from it."""
@@ -43,6 +55,24 @@ class ProductQuantizer:
         lost = parts - np.take_along_axis(self.codebooks, codes, axis=1)
         return lists, codes[:, :, 0].T.astype(np.uint8), np.sqrt(np.square(lost).sum(axis=(0, 2)))
 
+    def visits(self, points: np.ndarray, probed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's ``probed`` lists and all others within its reach, flat and with offsets.
+
+        A crowd of near copies can span any number of lists, so no count of probes suits it. Of two
+        linked points, take the one nearer to its own centroid: the other is no farther from that
+        centroid than ``radius`` plus this distance, which is at most its own.
+        """
+        centroids, lists, counts = self.centroids.astype(np.float64), [], []
+        for first in range(0, len(points), _POINTS_AT_ONCE):
+            some = slice(first, first + _POINTS_AT_ONCE)
+            distances = np.sqrt((1 + _remoteness(points[some], centroids)).clip(0))
+            own = np.take_along_axis(distances, probed[some, :1], axis=1)
+            visited = distances <= self.radius + np.minimum(own, self.assured) + _ROUNDING
+            np.put_along_axis(visited, probed[some], True, axis=1)
+            lists.append(np.nonzero(visited)[1].astype(np.int32))
+            counts.append(visited.sum(axis=1))
+        return np.concatenate(lists), offsets_of(np.concatenate(counts))
+
     def squared_distances(self, number: int, codes: np.ndarray, points: np.ndarray) -> np.ndarray:
         """From each coded member of a list to each exact point, as sums of table entries."""
         residuals = (points - self.centroids[number]).astype(np.float32)

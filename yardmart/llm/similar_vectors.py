@@ -1,9 +1,10 @@
 """Group near-duplicate embeddings with a product-quantised inverted index.
 
-Every distinct vector is coded into one list and probes its nearest lists. There, table lookups
-give its distance to each member's codes. A member is ruled out only if that distance exceeds the
-allowed one by more than the member's own coding error, so the codes lose no link. The exact
-cosine decides on the rest. A tile reports link counts and a spanning forest, never its pairs.
+Every distinct vector is coded into one list. It visits its nearest lists, and all others whose
+centroid is within its reach, however many they are. There, table lookups give its distance to each
+member's codes. A member is ruled out only if that distance exceeds the allowed one by more than
+the member's own coding error, so the codes lose no link. The exact cosine decides on the rest.
+A tile reports link counts and a spanning forest, never its pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardmart.llm.arrays import from_bytes, to_bytes, to_lists
+from yardmart.llm.arrays import from_bytes, owners_of, to_bytes, to_lists
 from yardmart.llm.bounded import sample_by_id
 from yardmart.llm.columns import block_udf, with_fields
 from yardmart.llm.components import connected_components, local_components, relabel
@@ -44,10 +45,13 @@ def group_similar_vectors(
     """Link vectors whose cosine, in double precision, is ``min_cosine`` or more.
 
     Returns per ``key``: ``n_links`` to other vectors, ``component_id`` (the smallest key that
-    links reach) and ``kept`` (it is that one). No link is false, and probes are set to find the
-    share ``recall`` of links at the very threshold. All rows are indexed, but the quantiser is
-    fitted on at most ``sample_rows``. The lists number the square root of the distinct vectors,
-    up to one per 64 of ``sample_rows``.
+    links reach) and ``kept`` (it is that one). No link is false. A vector that lies within linking
+    distance of its list's centroid, as those of a large crowd of near copies do, gets all its
+    links. Among the others, probes are set to find the share ``recall`` of links at the very
+    threshold. A ``recall`` of 1 finds every link, but compares all pairs of unclustered vectors.
+
+    All rows are indexed, but the quantiser is fitted on at most ``sample_rows``. The lists number
+    the square root of the distinct vectors, up to one per 64 of ``sample_rows``.
 
     A vector that is null, zero or holds a null or non-finite element is linked to nothing, and
     a shorter one counts as filled up with zeros. Rows that share a key are one vector, rows with
@@ -84,20 +88,21 @@ def group_similar_vectors(
 
 
 def _index(distinct: DataFrame, quantizer: ProductQuantizer) -> DataFrame:
-    """Store each vector with the ``lists`` that it probes, its ``codes`` and their ``error``."""
+    """Store each vector with its ``home``, the ``lists`` to visit, ``codes`` and ``error``."""
 
     def encode(vectors: pa.Array) -> pa.Array:
         points = to_unit_length(to_matrix(vectors, quantizer.centroids.shape[1]))
-        lists, codes, error = quantizer.encode(points)
+        probed, codes, error = quantizer.encode(points)
         steps = np.arange(len(points) + 1)
         fields = {
-            "lists": to_lists(lists.ravel(), steps * lists.shape[1]),
+            "home": probed[:, 0],
+            "lists": to_lists(*quantizer.visits(points, probed)),
             "codes": from_bytes(codes.flatten(), steps * codes.shape[1], pa.binary()),
             "error": error,
         }
         return pa.record_batch(fields).to_struct_array()
 
-    coded = block_udf(encode, "lists array<int>, codes binary, error float")("vector")
+    coded = block_udf(encode, "home int, lists array<int>, codes binary, error float")("vector")
     return scratch_table(with_fields(distinct, coded))
 
 
@@ -105,10 +110,10 @@ def _probe(
     index: DataFrame, quantizer: ProductQuantizer, min_cosine: float, tile_rows: int
 ) -> DataFrame:
     """Bring each list's visitors, on the left, together with its members."""
-    shared = ("id", "copies", "vector", "lists[0] AS home")
+    shared = ("id", "copies", "vector", "home")
     visitors = index.selectExpr(*shared, "explode(lists) AS group", "true AS is_left")
     members = index.selectExpr(
-        *shared, "lists[0] AS group", "false AS is_left", "lists", "codes", "error"
+        *shared, "home AS group", "false AS is_left", "lists", "codes", "error"
     )
     sides = members.unionByName(visitors, allowMissingColumns=True)
     sizes = sides.groupBy("group").agg(
@@ -130,7 +135,7 @@ def _link(
     width = quantizer.centroids.shape[1]
     points = to_unit_length(to_matrix(visitors["vector"], width))
     codes = to_bytes(members["codes"])[0].reshape(len(members), -1)
-    reach = math.sqrt(2 - 2 * min_cosine) + members["error"].to_numpy()[:, None]
+    reach = quantizer.radius + members["error"].to_numpy()[:, None]
     distances = quantizer.squared_distances(members["group"][0].as_py(), codes, points)
     possible = (distances <= reach**2 + _ROUNDING) & _decided_here(visitors, members)
     rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
@@ -149,8 +154,11 @@ def _link(
 
 
 def _decided_here(visitors: pa.RecordBatch, members: pa.RecordBatch) -> np.ndarray:
-    """Two vectors that probe each other's lists are compared only where the smaller id visits."""
+    """Two vectors that visit each other's lists are compared only where the smaller id visits."""
     homes, home_of = np.unique(visitors["home"].to_numpy(), return_inverse=True)
-    probed = members["lists"].flatten().to_numpy().reshape(len(members), -1, 1)
-    returns_visit = (probed == homes).any(axis=1)[:, home_of]
+    lists, owners = members["lists"].flatten().to_numpy(), owners_of(members["lists"].offsets)
+    is_home = np.isin(lists, homes)
+    visits_home = np.zeros((len(members), len(homes)), bool)
+    visits_home[owners[is_home], np.searchsorted(homes, lists[is_home])] = True
+    returns_visit = visits_home[:, home_of]
     return ~returns_visit | (visitors["id"].to_numpy() < members["id"].to_numpy()[:, None])
