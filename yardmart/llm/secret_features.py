@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits, hexdigits
 from typing import NamedTuple
@@ -13,21 +13,24 @@ from typing import NamedTuple
 CONTEXT_CHARS = 48
 
 # Shapes in which a credential is marked by what surrounds it.
-_MARKED = (
+_ENCLOSED = (
     r"(?P<private_key>-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]+"
     r"-----END [A-Z ]{0,20}PRIVATE KEY-----)"
     r"|://[\w.%-]{1,64}:(?P<url_password>[^\s/@:]+)@"
-    r"|(?i:password|passwd|passphrase|pwd|secret|token|key|credentials?)[\"']? {0,4}(?:=>|:=|[:=])"
+)
+_ASSIGNED = (
+    r"(?i:password|passwd|passphrase|pwd|secret|token|key|credentials?)[\"']? {0,4}(?:=>|:=|[:=])"
     r" {0,4}[\"']?(?P<assignment>[!#-&(-+\--:<-~]{5,}[!#-&(*+\-/-9<-~])"
 )
 # Any long token is a candidate too, unless it is a plain word, at most capitalised.
-_CANDIDATE = re.compile(
-    _MARKED + r"|(?<![\w+/-])(?![A-Z]?[a-z]+(?![\w+/-]))"
-    r"(?P<token>eyJ[\w-]{13,}\.[\w-]+\.[\w-]+|[\w+/-]{16,}={0,2})",
-    re.ASCII,
+_TOKEN = (
+    r"(?<![\w+/-])(?![A-Z]?[a-z]+(?![\w+/-]))"
+    r"(?P<token>eyJ[\w-]{13,}\.[\w-]+\.[\w-]+|[\w+/-]{16,}={0,2})"
 )
+# Surer shapes come first, or a long name would pass for a token and hide the value assigned to it.
+_SHAPES = tuple(re.compile(shape, re.ASCII) for shape in (_ENCLOSED, _ASSIGNED, _TOKEN))
 # Matches every text that has a candidate, and suits Arrow's much faster automaton.
-SCREEN_PATTERN = _MARKED + r"|[0-9_+/-][\w+/-]{15}" + "".join(
+SCREEN_PATTERN = f"{_ENCLOSED}|{_ASSIGNED}" + r"|[0-9_+/-][\w+/-]{15}" + "".join(
     rf"|[A-Za-z][a-z]{{{run}}}[A-Z0-9_+/-][\w+/-]{{{14 - run}}}" for run in range(15)
 )
 
@@ -94,7 +97,7 @@ class Candidate(NamedTuple):
 
 def candidates_in(text: str) -> Iterator[Candidate]:
     """All candidates of a text, from left to right and without overlaps."""
-    for match in _CANDIDATE.finditer(text):
+    for match in _matches(_SHAPES, text, 0, len(text)):
         kind = match.lastgroup
         start, end = match.span(kind)
         before = text[max(start - CONTEXT_CHARS, 0) : start].rpartition("\n")[2]
@@ -102,6 +105,17 @@ def candidates_in(text: str) -> Iterator[Candidate]:
         yield Candidate(kind, start, end, match[kind], before, after)
 
 
+def _matches(shapes: Sequence[re.Pattern], text: str, start: int, end: int) -> Iterator[re.Match]:
+    """In order, the matches of the first shape, and those of the others between its values."""
+    if not shapes:
+        return
+    for match in shapes[0].finditer(text, start, end):
+        yield from _matches(shapes[1:], text, start, match.start(match.lastgroup))
+        yield match
+        start = match.end(match.lastgroup)
+    yield from _matches(shapes[1:], text, start, end)
+
+
 def describe(value: str, before: str, after: str, path: str) -> list[float]:
     """A candidate's length, character transitions, dictionary coverage, path and neighbours."""
     words_before, words_after = _words(before), _words(after)
