@@ -1,6 +1,7 @@
 """License wordings, whole and edited, at every place in a text."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -36,6 +37,19 @@ def test_a_passage_is_verified_whole_wherever_it_starts():
     assert rows_of(found, "first_word", "containment") == [(lead, 1.0) for lead, _ in texts]
 
 
+def test_a_license_is_known_by_its_own_terms_without_a_notice():
+    folder = Path("/usr/share/common-licenses")
+    listed = {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    listed |= {name: f"{name}.0" for name in ("GPL-2", "GPL-3", "LGPL-3")}
+    names = [*listed, "GFDL-1.3", "GPL-1", "LGPL-2", "MPL-1.1"]
+    if not all((folder / name).exists() for name in names):
+        pytest.skip("This system keeps no copies of the license texts.")
+    texts = [(name, (folder / name).read_text().partition("END OF TERMS")[0]) for name in names]
+    found = scan_licenses(frame("doc_id string, text string", texts))
+    by_passage = found.where("template LIKE '% passage'")
+    assert rows_of(by_passage, "doc_id", "license") == sorted(listed.items())
+
+
 def test_odd_texts():
     draw = random.Random(2)
     edited = MIT_GRANT.replace("any person", "any natural person").replace("hereby ", "").upper()

@@ -77,6 +77,40 @@ _GRANTS = {
         for terms, title in _COMMONS_TERMS.items()
     },
 }
+# A passage that only its own text has, for each license whose terms hold none of the above.
+_PASSAGES = {
+    "Apache-2.0": (
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND "
+        "CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"
+    ),
+    "MPL-2.0": (
+        'Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each '
+        "individual or legal entity"
+    ),
+    "GPL-2.0": (
+        "the danger that redistributors of a free program will individually obtain patent licenses"
+    ),
+    "GPL-3.0": (
+        "We, the Free Software Foundation, use the GNU General Public License for most of our "
+        "software; it applies also to any other work"
+    ),
+    "LGPL-2.1": (
+        "the Lesser General Public License, applies to some specially designated software "
+        "packages--typically libraries"
+    ),
+    "LGPL-3.0": (
+        "This version of the GNU Lesser General Public License incorporates the terms and "
+        "conditions of version 3 of the GNU General Public License, supplemented by"
+    ),
+    "AGPL-3.0": (
+        "specifically designed to ensure cooperation with the community in the case of network "
+        "server software"
+    ),
+    "CC0-1.0": (
+        "Certain owners wish to permanently relinquish those rights to a Work for the purpose of "
+        "contributing to a commons"
+    ),
+}
 
 TEMPLATES = (
     *(
@@ -85,5 +119,6 @@ TEMPLATES = (
         for verb in ("Licensed", "Released")
     ),
     *(Template(key, f"{key} text", text) for key, text in _GRANTS.items()),
+    *(Template(key, f"{key} passage", text) for key, text in _PASSAGES.items()),
     Template("LicenseRef-All-Rights-Reserved", "reservation of rights", "All rights reserved."),
 )
