@@ -147,3 +147,11 @@ def test_only_positions_seen_in_training_are_inferred(earlier):
     rows = [(2024, 1, "p1", earlier), (2025, 1, "p1", "WR"), (2025, 2, "p1", "QB")]
     stats = frame("season int, week int, player_id string, position string", rows)
     assert rows_of(infer_positions(normalize_player_stats(stats), 2025)) == [("p1", "QB", earlier)]
+
+
+def test_the_rarest_of_very_many_positions_can_be_inferred():
+    rows = [(2024, 1, f"p{number}", f"P{number // 2}", 0) for number in range(2400)]
+    rows += [(2024, 1, "passer", "QB", 300), (2025, 1, "new", None, 300)]
+    schema = "season int, week int, player_id string, position string, passing_yards int"
+    lines = normalize_player_stats(frame(schema, rows))
+    assert rows_of(infer_positions(lines, 2025)) == [("new", None, "QB")]

@@ -17,18 +17,16 @@ _TOP_GRADE = 11
 _TRAITS = [f"{name}:{grade}" for name in MEASURES for grade in range(_TOP_GRADE + 1)]
 
 
-def infer_positions(lines: DataFrame, season: int, max_positions: int = 1000) -> DataFrame:
+def infer_positions(lines: DataFrame, season: int) -> DataFrame:
     """Learn from the seasons before ``season``, and name a position for each of its players.
 
     The model is naive Bayes over the graded means of a player's measures, so it trains in one
     pass of counting and never sees an id, name or team. The prediction is null if no earlier
-    player has a listed position. The model has a class for the ``max_positions`` commonest ones.
+    player has a listed position. The model has a class for every position, however rare.
     """
     encoder = CountVectorizerModel.from_vocabulary(_TRAITS, "traits", "features")
     players = encoder.transform(checkpoint(player_seasons(lines)).withColumn("traits", _traits()))
     training = players.where((F.col("season") < season) & F.col("listed_position").isNotNull())
-    common = training.groupBy("listed_position").count().orderBy(F.desc("count"), "listed_position")
-    training = training.join(F.broadcast(common.limit(max_positions)), "listed_position", "semi")
     wanted = players.where(F.col("season") == season)
     positions = StringIndexer(inputCol="listed_position", outputCol="label").fit(training)
     if positions.labels:
