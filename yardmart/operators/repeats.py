@@ -11,6 +11,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yardmart.model import TEAM_WEEK, WEEK
+from yardmart.operators.team_weeks import TASK, by_team_week
+
 # As hashes, this many keys make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -32,11 +35,14 @@ def merge_repeats(rows: DataFrame, columns: Sequence[str], **aggregates: Column)
 def summable(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Reduce rows to keys and amounts whose sums count each distinct row once.
 
-    Rows that add nothing lose what tells them apart, and so merge before the shuffle.
+    The keys include season, week and team. A team's week ends up in one task, so its sums leave
+    that task as one row. Rows that add nothing lose what tells them apart, so that a crowd of
+    them merges before the shuffle.
     """
     others = [name for name in rows.columns if name not in (*keys, *amounts)]
-    identity = F.when(_adds_something(amounts), F.struct(*others)).alias("identity")
-    return rows.select(*keys, *amounts, identity).distinct().drop("identity")
+    identity = [F.when(_adds_something(amounts), F.col(name)).alias(name) for name in others]
+    told_apart = rows.select(*keys, *amounts, *identity)
+    return by_team_week(told_apart, _distinct_in_tasks, distinct_rows).select(*keys, *amounts)
 
 
 def fingerprints(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -70,5 +76,10 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame, clustered_by: Sequence[st
     return merge_repeats(both, arrived.columns, seen=F.max("seen")).where("NOT seen").drop("seen")
 
 
+def _distinct_in_tasks(rows: DataFrame) -> DataFrame:
+    row = F.struct(*rows.drop(TASK).columns).alias("row")
+    return rows.select(TASK, row).distinct().select("row.*")
+
+
 def _adds_something(amounts: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"`{name}` != 0" for name in amounts))
