@@ -66,3 +66,13 @@ def test_sums_hold_no_input_split_in_memory(stats):
 def test_crowds_are_summed_like_other_teams(spark, odd_feeds, monkeypatch):
     monkeypatch.setattr(team_weeks, "_CROWD", 3)
     assert_matches_sql(marts.team_week_metrics(spark, odd_feeds), marts.METRICS_SQL, odd_feeds)
+
+
+def test_insights_are_stored_in_one_shuffle(stats, store, written):
+    refresh.store_marts(store, FeedMarts.of(stats), Weeks.of(2025))
+    assert list(map(len, written[INSIGHTS.name])) == [1]
+
+
+def test_crowds_get_their_top_player_like_other_teams(spark, odd_feeds, monkeypatch):
+    monkeypatch.setattr(team_weeks, "_CROWD", 1)
+    assert_matches_sql(marts.mart_team_week(spark, odd_feeds), marts.MART_SQL, odd_feeds)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from yardmart.model import DEFAULT_THRESHOLDS, SIDE, Thresholds
 from yardmart.operators import marts
-from yardmart.operators.normalize import conform_lines
+from yardmart.operators.normalize import conform_lines, official_total_yards
 from yardmart.operators.repeats import summable
 from yardmart.runtime import checkpoint
 from yardmart.weeks import Weeks
@@ -17,7 +17,7 @@ from yardmart.weeks import Weeks
 
 @dataclass(frozen=True)
 class FeedMarts:
-    """Views over conformed lines that may still hold repeats. Each reads the lines once.
+    """Views over conformed lines that may still hold repeats. Each shuffles them once at most.
 
     Removing repeats is the costly step, so each view does no more of it than it must: sums tell
     apart only the lines that add to them, and the top player needs none at all. Views that use
@@ -51,9 +51,10 @@ class FeedMarts:
 
     def totals(self, sums: Mapping[str, str] = marts.METRIC_SUMS) -> DataFrame:
         """Each side's sums and best line, from which all marts follow."""
-        player = ("player_id", "player_name", "position", "player_total_yards_official")
-        lines = self.lines.withColumn("ranked", marts.ranked_line()).drop(*player)
-        return marts.side_totals(summable(lines, [*SIDE, "ranked"], list(sums)), sums, "ranked")
+        # What follows from other columns is added after the shuffle, to keep its rows narrow.
+        official, player = "player_total_yards_official", ("position", "player_id", "player_name")
+        lines = summable(self.lines.drop(official), [*SIDE, *player], list(sums))
+        return marts.side_totals(lines.withColumn(official, official_total_yards()), sums)
 
     def insights(self) -> DataFrame:
         """:meth:`yards` with the top player, that player's share and the dependency flag."""

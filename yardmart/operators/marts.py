@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardmart.functions.numbers import reaches, share
@@ -24,6 +24,7 @@ from yardmart.model import (
 )
 from yardmart.operators.hot_keys import join_lookup, with_previous
 from yardmart.operators.periods import rolling_std
+from yardmart.operators.team_weeks import TASK, by_team_week
 
 # The measures of a line that are summed per side, with the name of each sum.
 YARD_SUMS = {"passing_yards": "team_pass_yards", "rushing_yards": "team_rush_yards"}
@@ -34,6 +35,12 @@ METRIC_SUMS = {
     "rushing_tds": "team_rush_tds",
     "receiving_tds": "team_receiving_tds",
 }
+_TOP_PLAYER = (
+    "best.player_id AS top_player_id",
+    "best.player_name AS top_player_name",
+    "best.position AS top_player_position",
+    "-best.negated_yards AS top_player_yards",
+)
 
 
 def measure_sums(sums: Mapping[str, str]) -> list[Column]:
@@ -75,13 +82,7 @@ def best_per_team_week(rows: DataFrame, candidate: Column) -> DataFrame:
         rows.where("team IS NOT NULL")
         .groupBy("team", *WEEK)
         .agg(F.min(candidate).alias("best"))
-        .selectExpr(
-            *TEAM_WEEK,
-            "best.player_id AS top_player_id",
-            "best.player_name AS top_player_name",
-            "best.position AS top_player_position",
-            "-best.negated_yards AS top_player_yards",
-        )
+        .selectExpr(*TEAM_WEEK, *_TOP_PLAYER)
     )
 
 
@@ -93,17 +94,14 @@ def top_players(lines: DataFrame) -> DataFrame:
     return best_per_team_week(lines, ranked_line())
 
 
-def side_totals(
-    lines: DataFrame, sums: Mapping[str, str] = METRIC_SUMS, ranked: str | None = None
-) -> DataFrame:
+def side_totals(lines: DataFrame, sums: Mapping[str, str] = METRIC_SUMS) -> DataFrame:
     """Reduce lines without repeats to all that the marts need: sums and ``best_line`` per side.
 
-    Lines without an opponent make a row too, since one of them can be the week's best. ``ranked``
-    names a column that already holds :func:`ranked_line`.
+    Lines without an opponent make a row too, since one of them can be the week's best.
     """
     # Picking a line takes a sort, which is quickest with the most varied key first.
     by_side = lines.where("team IS NOT NULL").groupBy("team", "opponent", *WEEK)
-    totals = by_side.agg(*measure_sums(sums), F.min(ranked or ranked_line()).alias("best_line"))
+    totals = by_side.agg(*measure_sums(sums), F.min(ranked_line()).alias("best_line"))
     return totals.select(*SIDE, *sums.values(), "team_total_yards", "best_line")
 
 
@@ -139,8 +137,17 @@ def with_insights(sides: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
 
 
 def team_week_insights(totals: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Build rows of ``mart_team_week_insights`` from :func:`side_totals`."""
-    sides = join_top_player(metrics_of(totals), totals)
+    """Build rows of ``mart_team_week_insights`` from :func:`side_totals`, gathered by week."""
+
+    def in_place(sides: DataFrame) -> DataFrame:
+        best = F.min("best_line").over(Window.partitionBy("team", *WEEK, TASK))
+        return metrics_of(sides.withColumn("best", best)).selectExpr("*", *_TOP_PLAYER).drop("best")
+
+    def joined(sides: DataFrame) -> DataFrame:
+        return join_top_player(metrics_of(sides), sides).hint("rebalance", *WEEK)
+
+    needed = totals.select(*SIDE, "team_pass_yards", "team_total_yards", "best_line")
+    sides = by_team_week(needed, in_place, joined)
     return with_insights(sides, thresholds).select(*INSIGHTS.columns)
 
 

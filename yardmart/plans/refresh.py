@@ -10,7 +10,8 @@ from yardmart.model import DEFAULT_THRESHOLDS, INSIGHTS, LINES, METRICS, VOLATIL
 from yardmart.operators import marts
 from yardmart.operators.feed_marts import FeedMarts
 from yardmart.operators.report import weekly_reports
-from yardmart.runtime import checkpoint, run_together
+from yardmart.operators.team_weeks import tasks_for
+from yardmart.runtime import checkpoint, run_together, session_settings
 from yardmart.sources.files import AnyPath
 from yardmart.sources.report_files import write_report_files
 from yardmart.sources.store import Store
@@ -40,9 +41,10 @@ def refresh_marts(
     store: Store, totals: DataFrame, weeks: Weeks, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> None:
     """Derive insights and volatility, once the weeks' metrics are in the store."""
+    insights = marts.team_week_insights(totals, thresholds)
     run_together(
         store.spark,
-        lambda: store.replace_weeks(INSIGHTS, marts.team_week_insights(totals, thresholds), weeks),
+        lambda: store.replace_weeks(INSIGHTS, insights, weeks, gathered=True),
         lambda: rebuild_volatility(store, weeks.seasons),
     )
 
@@ -63,7 +65,7 @@ def store_marts(store: Store, feed: FeedMarts, weeks: Weeks) -> None:
     run_together(
         store.spark,
         lambda: refresh_metrics(store, totals, weeks),
-        lambda: store.replace_weeks(INSIGHTS, insights, weeks),
+        lambda: store.replace_weeks(INSIGHTS, insights, weeks, gathered=True),
         lambda: store.replace_seasons(VOLATILITY, marts.rolling_volatility(seasons), weeks.seasons),
     )
 

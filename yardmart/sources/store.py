@@ -51,6 +51,9 @@ class Store:
     A table is created by its first write, and later rows are matched to it by column name. If
     the names differ, ``on_drift`` decides: ``"fail"`` leaves the table alone, while
     ``"recreate"`` starts it afresh with the incoming columns and loses all its seasons.
+
+    A write shuffles each partition's rows into few files. ``gathered=True`` spares that shuffle
+    for rows that already lie so, with few partitions in each task.
     """
 
     def __init__(self, spark: SparkSession, root: AnyPath, on_drift: DriftPolicy = "fail") -> None:
@@ -112,12 +115,14 @@ class Store:
             return self.read(table, weeks)
         return self.spark.read.schema(table.schema).parquet()
 
-    def replace_weeks(self, table: Table, rows: DataFrame, weeks: Weeks) -> None:
+    def replace_weeks(
+        self, table: Table, rows: DataFrame, weeks: Weeks, *, gathered: bool = False
+    ) -> None:
         """Make the given weeks hold exactly their share of ``rows``, which may be nothing.
 
         Rows of other weeks are not stored, and other stored weeks are not touched.
         """
-        self._replace(table, WEEK, list(weeks), rows.where(weeks.condition()))
+        self._replace(table, WEEK, list(weeks), rows.where(weeks.condition()), gathered)
 
     def clear_weeks(self, table: Table, weeks: Weeks) -> None:
         """Make the given weeks hold nothing."""
@@ -128,9 +133,9 @@ class Store:
         wanted = rows.where(F.col("season").isin(list(seasons)))
         self._replace(table, SEASON, [(season,) for season in seasons], wanted)
 
-    def replace_present(self, table: Table, rows: DataFrame) -> None:
+    def replace_present(self, table: Table, rows: DataFrame, *, gathered: bool = False) -> None:
         """Replace those partitions for which ``rows`` has a row, and keep the others."""
-        self._overwrite(table, _rebalanced(table, rows))
+        self._overwrite(table, rows if gathered else _rebalanced(table, rows))
         self._show_to_sql(table)
 
     def rewrite(self, table: Table, weeks: Weeks, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -148,12 +153,12 @@ class Store:
         (staging / _STAGED_PARTITIONS).write_text(json.dumps(partitions))
         self._finish_rewrite(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, *, gathered: bool = False) -> None:
         """Add rows to the table."""
         # Appends share one folder for unfinished output. An attempt id of its own stops this
         # one from committing what a killed application left there.
         attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = self._writer(table, _rebalanced(table, rows)).mode("append")
+        writer = self._writer(table, rows if gathered else _rebalanced(table, rows)).mode("append")
         writer.option("mapreduce.job.application.attempt.id", attempt).save()
         self._show_to_sql(table)
 
@@ -179,6 +184,7 @@ class Store:
         partitioning: tuple[str, ...],
         partitions: Sequence[tuple[int, ...]],
         rows: DataFrame,
+        gathered: bool = False,
     ) -> None:
         if table.partitioning != partitioning:
             raise StoreError(f"{table.name} is not split by {' and '.join(partitioning)}.")
@@ -186,7 +192,8 @@ class Store:
         # an old file that outlives the write reveals such a partition without a second job.
         folders = [self._folder(table, key) for key in partitions] if self.has(table) else []
         old_files = [(folder, next(folder.children(), None)) for folder in folders]
-        self._overwrite(table, _rebalanced(table, rows) if len(partitions) > 1 else rows)
+        as_they_lie = gathered or len(partitions) <= 1
+        self._overwrite(table, rows if as_they_lie else _rebalanced(table, rows))
         for folder, old_file in old_files:
             if old_file is not None and old_file.exists():
                 nothing = self.read(table, Weeks()).drop(*partitioning)
