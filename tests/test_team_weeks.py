@@ -76,3 +76,25 @@ def test_insights_are_stored_in_one_shuffle(stats, store, written):
 def test_crowds_get_their_top_player_like_other_teams(spark, odd_feeds, monkeypatch):
     monkeypatch.setattr(team_weeks, "_CROWD", 1)
     assert_matches_sql(marts.mart_team_week(spark, odd_feeds), marts.MART_SQL, odd_feeds)
+
+
+def test_a_flood_of_copies_is_merged_before_its_shuffle(stats, monkeypatch):
+    monkeypatch.setattr(team_weeks, "_CROWD", 100)
+    flood = stats.where("player_id = 'P1'").selectExpr("*", "explode(sequence(1, 500))").drop("col")
+    lines = repeats.distinct_lines(stats.union(flood))
+    assert "Aggregate" in plan_of(lines).split("Exchange")[-1]
+    assert_same_rows(lines, stats.distinct())
+
+
+def test_stored_lines_are_summed_in_splits_that_follow_their_number(stats, store, monkeypatch):
+    load_lines(store, stats)
+    asked, side_totals = [], refresh.marts.side_totals
+
+    def note_and_sum(lines):
+        asked.append(store.spark.conf.get("spark.sql.files.minPartitionNum", None))
+        return side_totals(lines)
+
+    monkeypatch.setattr(team_weeks, "_MOST_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(refresh.marts, "side_totals", note_and_sum)
+    assert refresh.stored_totals(store).count() == 400
+    assert asked == ["20"]

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from yardmart.model import GAMES, LINES, MEASURES, WEEK
 from yardmart.operators import conform
-from yardmart.operators.repeats import distinct_rows
+from yardmart.operators.repeats import distinct_lines, distinct_rows
 from yardmart.weeks import FIRST_WEEK, Weeks
 
 # Names that feeds use for core columns. Of several columns for one name, the leftmost is used.
@@ -100,6 +100,9 @@ def normalize_player_stats(stats: DataFrame, weeks: Weeks | None = None) -> Data
     """Build rows of ``core_player_game_stats``.
 
     Lines that are equal once conformed count once. A revised line differs from the old one, so
-    both stay. The shuffle is on the whole line, which spreads even the largest team evenly.
+    both stay. The lines of a batch come gathered by week, so a store can write them as they lie.
     """
-    return distinct_rows(conform_lines(stats, weeks))
+    lines, official = conform_lines(stats, weeks), "player_total_yards_official"
+    if lines.isStreaming:
+        return distinct_rows(lines)
+    return distinct_lines(lines.drop(official)).withColumn(official, official_total_yards())

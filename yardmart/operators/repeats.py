@@ -32,6 +32,13 @@ def merge_repeats(rows: DataFrame, columns: Sequence[str], **aggregates: Column)
     )
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """The distinct ones among rows with a season, week and team, gathered by week for writing."""
+    return by_team_week(
+        lines, _distinct_in_tasks, lambda crowd: distinct_rows(crowd).hint("rebalance", *WEEK)
+    )
+
+
 def summable(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Reduce rows to keys and amounts whose sums count each distinct row once.
 

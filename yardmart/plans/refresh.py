@@ -20,7 +20,11 @@ from yardmart.weeks import Weeks
 
 def stored_totals(store: Store, weeks: Weeks | None = None) -> DataFrame:
     """Read the weeks' stored lines once, into the side totals from which all marts follow."""
-    return checkpoint(marts.side_totals(store.read(LINES, weeks)))
+    lines = store.read(LINES, weeks)
+    # A task sorts all the lines of its split, which take many times their size on disk.
+    splits = str(tasks_for(store.spark, lines.count()))
+    with session_settings(store.spark, {"spark.sql.files.minPartitionNum": splits}):
+        return checkpoint(marts.side_totals(lines))
 
 
 def refresh_metrics(store: Store, totals: DataFrame, weeks: Weeks) -> None:

@@ -72,8 +72,9 @@ def sink_replace_week(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the player lines, replace or clear each requested week and read the table back."""
     stats, store = player_stats(spark, sf_dir), empty_store(spark)
     corrections, reloaded = _corrections(spark, sf_dir)
-    store.replace_weeks(LINES, normalize_player_stats(stats), Weeks.of(seasons_in(stats)))
-    store.replace_weeks(LINES, normalize_player_stats(reloaded), corrections.weeks)
+    weeks = Weeks.of(seasons_in(stats))
+    store.replace_weeks(LINES, normalize_player_stats(stats), weeks, gathered=True)
+    store.replace_weeks(LINES, normalize_player_stats(reloaded), corrections.weeks, gathered=True)
     return store.read(LINES)
 
 
@@ -171,10 +172,10 @@ def stale_mart_weeks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Correct the stored lines alone, as an interrupted reload would, and list the stale weeks."""
     stats, store = player_stats(spark, sf_dir), empty_store(spark)
     weeks = Weeks.of(seasons_in(stats))
-    store.replace_weeks(LINES, normalize_player_stats(stats), weeks)
+    store.replace_weeks(LINES, normalize_player_stats(stats), weeks, gathered=True)
     refresh_weeks(store, weeks)
     corrections, reloaded = _corrections(spark, sf_dir)
-    store.replace_weeks(LINES, normalize_player_stats(reloaded), corrections.weeks)
+    store.replace_weeks(LINES, normalize_player_stats(reloaded), corrections.weeks, gathered=True)
     return stale_weeks(store)
 
 
