@@ -78,6 +78,12 @@ def test_crowds_get_their_top_player_like_other_teams(spark, odd_feeds, monkeypa
     assert_matches_sql(marts.mart_team_week(spark, odd_feeds), marts.MART_SQL, odd_feeds)
 
 
+def test_a_load_shuffles_its_lines_once(tmp_path, written):
+    feeds = league.schedule(), league.stats()
+    load_weeks(*feeds, league.SEASON, "1-3", tmp_path, tmp_path / "reports", until="core")
+    assert list(map(len, written[LINES.name])) == [1]
+
+
 def test_a_flood_of_copies_is_merged_before_its_shuffle(stats, monkeypatch):
     monkeypatch.setattr(team_weeks, "_CROWD", 100)
     flood = stats.where("player_id = 'P1'").selectExpr("*", "explode(sequence(1, 500))").drop("col")

@@ -75,7 +75,7 @@ class Load:
         lines = normalize_player_stats(self.stats, self.weeks)
         run_together(
             self.store.spark,
-            lambda: self.store.replace_weeks(LINES, lines, self.weeks),
+            lambda: self.store.replace_weeks(LINES, lines, self.weeks, gathered=True),
             lambda: self.store.replace_weeks(GAMES, games, self.weeks),
         )
 
