@@ -104,3 +104,16 @@ def test_stored_lines_are_summed_in_splits_that_follow_their_number(stats, store
     monkeypatch.setattr(refresh.marts, "side_totals", note_and_sum)
     assert refresh.stored_totals(store).count() == 400
     assert asked == ["20"]
+
+
+def test_a_stream_does_not_shuffle_its_new_lines_again(spark, odd_feeds, written):
+    streams.stream_player_lines(spark, odd_feeds)
+    assert len(written[LINES.name]) == 3
+    assert "REBALANCE" not in str(written)
+
+
+@pytest.mark.parametrize("crowd", [25, 50_000])
+def test_unseen_lines_are_exact_with_and_without_crowds(stats, monkeypatch, crowd):
+    monkeypatch.setattr(team_weeks, "_CROWD", crowd)
+    stored = stats.where("pmod(hash(player_id), 2) = 0").distinct()
+    assert_same_rows(repeats.unseen_rows(stats, stored, TEAM_WEEK), stats.subtract(stored))

@@ -76,11 +76,23 @@ def rows_near(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def unseen_rows(arrived: DataFrame, stored: DataFrame, clustered_by: Sequence[str]) -> DataFrame:
-    """The distinct rows of ``arrived`` that ``stored`` lacks, with nulls counting as equal."""
+    """The distinct rows of ``arrived`` that ``stored`` lacks, with nulls counting as equal.
+
+    If clustered by team and week, they come gathered like those of :func:`distinct_lines`.
+    """
     stored = rows_near(stored, arrived, clustered_by)
     seen = stored.select(*arrived.columns, F.lit(True).alias("seen"))
     both = seen.union(arrived.select("*", F.lit(False)))
-    return merge_repeats(both, arrived.columns, seen=F.max("seen")).where("NOT seen").drop("seen")
+
+    def unseen(rows: DataFrame, *within: str) -> DataFrame:
+        copies = rows.groupBy(*within, F.struct(*arrived.columns).alias("row"))
+        return copies.agg(F.max("seen").alias("seen")).where("NOT seen").select("row.*")
+
+    if not set(TEAM_WEEK) <= set(clustered_by):
+        return unseen(both)
+    return by_team_week(
+        both, lambda rows: unseen(rows, TASK), lambda crowd: unseen(crowd).hint("rebalance", *WEEK)
+    )
 
 
 def _distinct_in_tasks(rows: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ from yardmart.model import (
 from yardmart.operators import marts
 from yardmart.operators.normalize import conform_lines
 from yardmart.operators.reloads import Corrections
-from yardmart.operators.repeats import distinct_rows, unseen_rows
+from yardmart.operators.repeats import distinct_lines, unseen_rows
 from yardmart.quality.feeds import daily_arrivals
 from yardmart.runtime import checkpoint
 from yardmart.sources.store import Store
@@ -91,8 +91,8 @@ def stream_lines(stats: DataFrame, store: Store, run: StreamRun) -> StreamingQue
         if store.has(LINES):
             new = unseen_rows(lines, store.read(LINES, Weeks.found_in(lines)), TEAM_WEEK)
         else:
-            new = distinct_rows(lines)
-        store.append(LINES, new)
+            new = distinct_lines(lines)
+        store.append(LINES, new, gathered=True)
 
     return run.start(conform_lines(stats), "append", write)
 
