@@ -117,3 +117,10 @@ def test_unseen_lines_are_exact_with_and_without_crowds(stats, monkeypatch, crow
     monkeypatch.setattr(team_weeks, "_CROWD", crowd)
     stored = stats.where("pmod(hash(player_id), 2) = 0").distinct()
     assert_same_rows(repeats.unseen_rows(stats, stored, TEAM_WEEK), stats.subtract(stored))
+
+
+def test_a_feed_is_ingested_in_one_shuffle_and_few_files(stats, store, written):
+    load_lines(store, stats)
+    assert list(map(len, written[LINES.name])) == [1]
+    assert store.read(LINES).count() == 4000
+    assert len(store.read(LINES).inputFiles()) <= 3

@@ -49,7 +49,7 @@ LATEST_LINES = Table(
 
 def load_lines(store: Store, stats: DataFrame) -> None:
     """Store a feed of any layout as core lines, replacing the weeks for which it has a line."""
-    store.replace_present(LINES, normalize_player_stats(stats))
+    store.replace_present(LINES, normalize_player_stats(stats), gathered=True)
 
 
 def ingest_files(store: Store, files: DataFrame) -> None:
