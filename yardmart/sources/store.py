@@ -52,7 +52,7 @@ class Store:
     the names differ, ``on_drift`` decides: ``"fail"`` leaves the table alone, while
     ``"recreate"`` starts it afresh with the incoming columns and loses all its seasons.
 
-    A write shuffles each partition's rows into few files. ``gathered=True`` spares that shuffle
+    Replacing shuffles each partition's rows into few files. ``gathered=True`` spares that shuffle
     for rows that already lie so, with few partitions in each task.
     """
 
@@ -153,12 +153,12 @@ class Store:
         (staging / _STAGED_PARTITIONS).write_text(json.dumps(partitions))
         self._finish_rewrite(table)
 
-    def append(self, table: Table, rows: DataFrame, *, gathered: bool = False) -> None:
-        """Add rows to the table."""
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to the table as they lie: a task writes a file for each of its partitions."""
         # Appends share one folder for unfinished output. An attempt id of its own stops this
         # one from committing what a killed application left there.
         attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = self._writer(table, rows if gathered else _rebalanced(table, rows)).mode("append")
+        writer = self._writer(table, rows).mode("append")
         writer.option("mapreduce.job.application.attempt.id", attempt).save()
         self._show_to_sql(table)
 
