@@ -84,6 +84,13 @@ def test_a_load_shuffles_its_lines_once(tmp_path, written):
     assert list(map(len, written[LINES.name])) == [1]
 
 
+def test_more_lines_take_more_tasks(stats, monkeypatch):
+    monkeypatch.setattr(team_weeks, "_MOST_ROWS_PER_TASK", 200)
+    lines = normalize_player_stats(stats)
+    assert lines.count() == 4000
+    assert largest_task(lines) < 400
+
+
 def test_a_flood_of_copies_is_merged_before_its_shuffle(stats, monkeypatch):
     monkeypatch.setattr(team_weeks, "_CROWD", 100)
     flood = stats.where("player_id = 'P1'").selectExpr("*", "explode(sequence(1, 500))").drop("col")
