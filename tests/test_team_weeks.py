@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, assert_same_rows
 from yardmart.model import INSIGHTS, LINES, TEAM_WEEK
 from yardmart.operators import repeats, team_weeks
 from yardmart.operators.feed_marts import FeedMarts
+from yardmart.operators.marts import side_totals
 from yardmart.operators.normalize import normalize_player_stats
 from yardmart.plans import refresh
 from yardmart.plans.ingest import load_lines
@@ -131,3 +132,16 @@ def test_a_feed_is_ingested_in_one_shuffle_and_few_files(stats, store, written):
     assert list(map(len, written[LINES.name])) == [1]
     assert store.read(LINES).count() == 4000
     assert len(store.read(LINES).inputFiles()) <= 3
+
+
+def test_sides_are_summed_in_the_tasks_that_hold_their_lines(stats):
+    assert len(shuffles(FeedMarts.of(stats).totals())) == 1
+
+
+@pytest.mark.parametrize("crowd", [1, 3, 50_000])
+def test_side_totals_are_exact_with_and_without_crowds(spark, odd_feeds, monkeypatch, crowd):
+    feed = spark.read.parquet(f"{odd_feeds}/player_stats.parquet")
+    expected = side_totals(normalize_player_stats(feed))
+    monkeypatch.setattr(team_weeks, "_CROWD", crowd)
+    totals = FeedMarts.of(feed).totals()
+    assert sorted(totals.collect(), key=repr) == sorted(expected.collect(), key=repr)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -50,11 +50,15 @@ class FeedMarts:
         return marts.top_players(self.lines)
 
     def totals(self, sums: Mapping[str, str] = marts.METRIC_SUMS) -> DataFrame:
-        """Each side's sums and best line, from which all marts follow."""
+        """Each side's sums and best line, from which all marts follow, gathered by week."""
         # What follows from other columns is added after the shuffle, to keep its rows narrow.
         official, player = "player_total_yards_official", ("position", "player_id", "player_name")
-        lines = summable(self.lines.drop(official), [*SIDE, *player], list(sums))
-        return marts.side_totals(lines.withColumn(official, official_total_yards()), sums)
+
+        def add_up(distinct: DataFrame, dealt_by: Sequence[str]) -> DataFrame:
+            lines = distinct.withColumn(official, official_total_yards())
+            return marts.side_totals(lines, sums, dealt_by)
+
+        return summable(self.lines.drop(official), [*SIDE, *player], list(sums), add_up)
 
     def insights(self) -> DataFrame:
         """:meth:`yards` with the top player, that player's share and the dependency flag."""

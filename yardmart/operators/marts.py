@@ -6,7 +6,7 @@ sends one row per task and side.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,13 +94,16 @@ def top_players(lines: DataFrame) -> DataFrame:
     return best_per_team_week(lines, ranked_line())
 
 
-def side_totals(lines: DataFrame, sums: Mapping[str, str] = METRIC_SUMS) -> DataFrame:
+def side_totals(
+    lines: DataFrame, sums: Mapping[str, str] = METRIC_SUMS, dealt_by: Sequence[str] = ()
+) -> DataFrame:
     """Reduce lines without repeats to all that the marts need: sums and ``best_line`` per side.
 
-    Lines without an opponent make a row too, since one of them can be the week's best.
+    Lines without an opponent make a row too, since one of them can be the week's best. Lines
+    that are already ``dealt_by`` columns which keep each side whole are summed where they lie.
     """
     # Picking a line takes a sort, which is quickest with the most varied key first.
-    by_side = lines.where("team IS NOT NULL").groupBy("team", "opponent", *WEEK)
+    by_side = lines.where("team IS NOT NULL").groupBy("team", "opponent", *WEEK, *dealt_by)
     totals = by_side.agg(*measure_sums(sums), F.min(ranked_line()).alias("best_line"))
     return totals.select(*SIDE, *sums.values(), "team_total_yards", "best_line")
 

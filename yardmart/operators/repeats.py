@@ -6,7 +6,7 @@ lines of reserves for one, are common and crowd into few teams, so it pays not t
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,17 +39,29 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def summable(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+def summable(
+    rows: DataFrame,
+    keys: Sequence[str],
+    amounts: Sequence[str],
+    add_up: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
+) -> DataFrame:
     """Reduce rows to keys and amounts whose sums count each distinct row once.
 
     The keys include season, week and team. A team's week ends up in one task, so its sums leave
     that task as one row. Rows that add nothing lose what tells them apart, so that a crowd of
     them merges before the shuffle.
+
+    With ``add_up``, its sums are returned, gathered by week. It must group by team and week, and
+    also by the columns that it is handed, which spares the sums a shuffle of their own.
     """
-    others = [name for name in rows.columns if name not in (*keys, *amounts)]
-    identity = [F.when(_adds_something(amounts), F.col(name)).alias(name) for name in others]
-    told_apart = rows.select(*keys, *amounts, *identity)
-    return by_team_week(told_apart, _distinct_in_tasks, distinct_rows).select(*keys, *amounts)
+    told_apart = _told_apart(rows, keys, amounts)
+    if add_up is None:
+        return by_team_week(told_apart, _distinct_in_tasks, distinct_rows).select(*keys, *amounts)
+    return by_team_week(
+        told_apart,
+        lambda dealt: add_up(_distinct_in_tasks(dealt), [TASK]),
+        lambda crowd: add_up(distinct_rows(crowd), []).hint("rebalance", *WEEK),
+    )
 
 
 def fingerprints(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -95,9 +107,15 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame, clustered_by: Sequence[st
     )
 
 
+def _told_apart(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*keys, *amounts)]
+    identity = [F.when(_adds_something(amounts), F.col(name)).alias(name) for name in others]
+    return rows.select(*keys, *amounts, *identity)
+
+
 def _distinct_in_tasks(rows: DataFrame) -> DataFrame:
     row = F.struct(*rows.drop(TASK).columns).alias("row")
-    return rows.select(TASK, row).distinct().select("row.*")
+    return rows.select(TASK, row).distinct().select(TASK, "row.*")
 
 
 def _adds_something(amounts: Iterable[str]) -> Column:
