@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import league
 from tests.support import assert_matches_sql, assert_same_rows
-from yardmart.model import INSIGHTS, LINES, TEAM_WEEK
+from yardmart.model import INSIGHTS, LINES, METRICS, TEAM_WEEK
 from yardmart.operators import repeats, team_weeks
 from yardmart.operators.feed_marts import FeedMarts
 from yardmart.operators.marts import side_totals
@@ -145,3 +145,10 @@ def test_side_totals_are_exact_with_and_without_crowds(spark, odd_feeds, monkeyp
     monkeypatch.setattr(team_weeks, "_CROWD", crowd)
     totals = FeedMarts.of(feed).totals()
     assert sorted(totals.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
+def test_metrics_of_a_feed_are_stored_as_they_lie_in_few_files(stats, store, written):
+    refresh.store_marts(store, FeedMarts.of(stats), Weeks.of(2025))
+    assert written[METRICS.name] == [[]]
+    assert store.read(METRICS).count() == 400
+    assert len(store.read(METRICS).inputFiles()) <= 3

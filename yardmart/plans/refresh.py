@@ -27,9 +27,11 @@ def stored_totals(store: Store, weeks: Weeks | None = None) -> DataFrame:
         return checkpoint(marts.side_totals(lines))
 
 
-def refresh_metrics(store: Store, totals: DataFrame, weeks: Weeks) -> None:
-    """Replace the weeks' metrics by those among the side totals."""
-    store.replace_weeks(METRICS, marts.metrics_of(totals), weeks)
+def refresh_metrics(
+    store: Store, totals: DataFrame, weeks: Weeks, *, gathered: bool = False
+) -> None:
+    """Replace the weeks' metrics by those among the side totals, which may be gathered by week."""
+    store.replace_weeks(METRICS, marts.metrics_of(totals), weeks, gathered=gathered)
 
 
 def rebuild_volatility(store: Store, seasons: Sequence[int]) -> None:
@@ -68,7 +70,7 @@ def store_marts(store: Store, feed: FeedMarts, weeks: Weeks) -> None:
     seasons = marts.metrics_of(totals).unionByName(other_weeks, allowMissingColumns=True)
     run_together(
         store.spark,
-        lambda: refresh_metrics(store, totals, weeks),
+        lambda: refresh_metrics(store, totals, weeks, gathered=True),
         lambda: store.replace_weeks(INSIGHTS, insights, weeks, gathered=True),
         lambda: store.replace_seasons(VOLATILITY, marts.rolling_volatility(seasons), weeks.seasons),
     )
