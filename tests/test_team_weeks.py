@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import league
 from tests.support import assert_matches_sql, assert_same_rows
-from yardmart.model import INSIGHTS, LINES, METRICS, TEAM_WEEK
+from yardmart.model import INSIGHTS, LINES, METRICS, TEAM_WEEK, VOLATILITY
 from yardmart.operators import repeats, team_weeks
 from yardmart.operators.feed_marts import FeedMarts
 from yardmart.operators.marts import side_totals
@@ -152,3 +152,11 @@ def test_metrics_of_a_feed_are_stored_as_they_lie_in_few_files(stats, store, wri
     assert written[METRICS.name] == [[]]
     assert store.read(METRICS).count() == 400
     assert len(store.read(METRICS).inputFiles()) <= 3
+
+
+@pytest.mark.parametrize("seasons, regrouped", [(3, False), (20, True)])
+def test_only_many_seasons_of_volatility_are_regrouped(stats, store, written, seasons, regrouped):
+    history = stats.withColumn("season", F.expr(f"explode(sequence(2001, {2000 + seasons}))"))
+    refresh.store_marts(store, FeedMarts.of(history), Weeks.of(range(2001, 2001 + seasons)))
+    assert ("REBALANCE" in str(written[VOLATILITY.name])) == regrouped
+    assert store.read(VOLATILITY).count() == 400 * seasons

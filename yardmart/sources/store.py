@@ -31,6 +31,8 @@ _VIEW_FOLDER = "_views"
 _STAGING_FOLDER, _STAGED_PARTITIONS = "_staging", "_partitions.json"
 # Holds the root of the store whose tables and views a session's SQL sees.
 _OPEN_STORE_SETTING = "spark.yardmart.openStore"
+# A task's rows still make large files when they are cut into so many seasons.
+_FEW_SEASONS = 8
 
 
 class StoreError(RuntimeError):
@@ -129,9 +131,13 @@ class Store:
         self.replace_weeks(table, self.read_or_empty(table, Weeks()), weeks)
 
     def replace_seasons(self, table: Table, rows: DataFrame, seasons: Sequence[int]) -> None:
-        """Like :meth:`replace_weeks`, for a table that is split by season alone."""
+        """Like :meth:`replace_weeks`, for a table that is split by season alone.
+
+        The rows of a few seasons are written as they lie, with a file for each task and season.
+        """
         wanted = rows.where(F.col("season").isin(list(seasons)))
-        self._replace(table, SEASON, [(season,) for season in seasons], wanted)
+        partitions = [(season,) for season in seasons]
+        self._replace(table, SEASON, partitions, wanted, len(partitions) <= _FEW_SEASONS)
 
     def replace_present(self, table: Table, rows: DataFrame, *, gathered: bool = False) -> None:
         """Replace those partitions for which ``rows`` has a row, and keep the others."""
