@@ -160,3 +160,15 @@ def test_only_many_seasons_of_volatility_are_regrouped(stats, store, written, se
     refresh.store_marts(store, FeedMarts.of(history), Weeks.of(range(2001, 2001 + seasons)))
     assert ("REBALANCE" in str(written[VOLATILITY.name])) == regrouped
     assert store.read(VOLATILITY).count() == 400 * seasons
+
+
+def test_the_columns_of_a_game_are_shuffled_side_by_side(stats, monkeypatch):
+    dealt = []
+
+    def note_and_deal(rows, *steps):
+        dealt.append(rows.columns[:5])
+        return team_weeks.by_team_week(rows, *steps)
+
+    monkeypatch.setattr(repeats, "by_team_week", note_and_deal)
+    FeedMarts.of(stats).totals()
+    assert dealt == [["season", "week", "game_id", "team", "opponent"]]

@@ -108,9 +108,10 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame, clustered_by: Sequence[st
 
 
 def _told_apart(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    # The columns keep their order: side by side, those of the game compress better in a shuffle.
     others = [name for name in rows.columns if name not in (*keys, *amounts)]
-    identity = [F.when(_adds_something(amounts), F.col(name)).alias(name) for name in others]
-    return rows.select(*keys, *amounts, *identity)
+    adds = _adds_something(amounts)
+    return rows.withColumns({name: F.when(adds, F.col(name)) for name in others})
 
 
 def _distinct_in_tasks(rows: DataFrame) -> DataFrame:
