@@ -16,6 +16,7 @@ from yardmart.plans import refresh
 from yardmart.plans.ingest import load_lines
 from yardmart.plans.load import load_weeks
 from yardmart.queries import core, marts, streams
+from yardmart.runtime import session_settings
 from yardmart.sources.store import Store
 from yardmart.weeks import Weeks
 
@@ -54,6 +55,10 @@ def shuffles(rows):
     return re.findall(r"\bExchange .*", plan_of(rows))
 
 
+def codecs(store, table):
+    return {name.split(".")[-2] for name in store.read(table).inputFiles()}
+
+
 def largest_task(rows):
     counted = rows.groupBy(F.spark_partition_id()).agg(F.count(F.expr("nullif(team, '')")))
     return max(size for _, size in counted.collect())
@@ -172,3 +177,12 @@ def test_the_columns_of_a_game_are_shuffled_side_by_side(stats, monkeypatch):
     monkeypatch.setattr(repeats, "by_team_week", note_and_deal)
     FeedMarts.of(stats).totals()
     assert dealt == [["season", "week", "game_id", "team", "opponent"]]
+
+
+@pytest.mark.parametrize(
+    "settings, codec", [({}, "zstd"), ({"spark.sql.parquet.compression.codec": "snappy"}, "snappy")]
+)
+def test_marts_are_compressed_tightly_unless_the_session_chooses(stats, store, settings, codec):
+    with session_settings(store.spark, settings):
+        refresh.store_marts(store, FeedMarts.of(stats), Weeks.of(2025))
+    assert [codecs(store, table) for table in (METRICS, INSIGHTS, VOLATILITY)] == [{codec}] * 3

@@ -55,7 +55,8 @@ class Store:
     ``"recreate"`` starts it afresh with the incoming columns and loses all its seasons.
 
     Replacing shuffles each partition's rows into few files. ``gathered=True`` spares that shuffle
-    for rows that already lie so, with few partitions in each task.
+    for rows that already lie so, with few partitions in each task. Files are compressed with
+    Zstandard, unless the session sets a Parquet codec of its own.
     """
 
     def __init__(self, spark: SparkSession, root: AnyPath, on_drift: DriftPolicy = "fail") -> None:
@@ -216,7 +217,8 @@ class Store:
         if table.order:
             aligned = aligned.sortWithinPartitions(*table.partitioning, *table.order)
         writer = aligned.write.format("parquet").option("path", str(self._folder(table)))
-        return writer.partitionBy(*table.partitioning)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        return writer.option("compression", codec).partitionBy(*table.partitioning)
 
     def _schema_for(self, table: Table, rows: DataFrame) -> StructType:
         """Return the schema to write ``rows`` with, creating or recreating the table for it."""
