@@ -10,13 +10,13 @@ from tests.support import assert_matches_sql, assert_same_rows
 from yardmart.model import INSIGHTS, LINES, METRICS, TEAM_WEEK, VOLATILITY
 from yardmart.operators import repeats, team_weeks
 from yardmart.operators.feed_marts import FeedMarts
-from yardmart.operators.marts import side_totals
+from yardmart.operators.marts import join_top_player, metrics_of, side_totals
 from yardmart.operators.normalize import normalize_player_stats
 from yardmart.plans import refresh
 from yardmart.plans.ingest import load_lines
 from yardmart.plans.load import load_weeks
 from yardmart.queries import core, marts, streams
-from yardmart.runtime import session_settings
+from yardmart.runtime import checkpoint, session_settings
 from yardmart.sources.store import Store
 from yardmart.weeks import Weeks
 
@@ -47,6 +47,12 @@ def written(monkeypatch):
     return writes
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -186,3 +192,13 @@ def test_marts_are_compressed_tightly_unless_the_session_chooses(stats, store, s
     with session_settings(store.spark, settings):
         refresh.store_marts(store, FeedMarts.of(stats), Weeks.of(2025))
     assert [codecs(store, table) for table in (METRICS, INSIGHTS, VOLATILITY)] == [{codec}] * 3
+
+
+def test_top_players_are_shuffled_again_only_for_crowds(stats, no_broadcasts, monkeypatch):
+    totals = checkpoint(FeedMarts.of(stats).totals())
+    plain = join_top_player(metrics_of(totals), totals)
+    monkeypatch.setattr(team_weeks, "_CROWD", 0)
+    splittable = join_top_player(metrics_of(totals), totals)
+    assert [len(shuffles(plain)), len(shuffles(splittable))] == [2, 3]
+    assert plain.columns == splittable.columns
+    assert_same_rows(plain, splittable)

@@ -24,7 +24,7 @@ from yardmart.model import (
 )
 from yardmart.operators.hot_keys import join_lookup, with_previous
 from yardmart.operators.periods import rolling_std
-from yardmart.operators.team_weeks import TASK, by_team_week
+from yardmart.operators.team_weeks import TASK, by_team_week, has_crowds
 
 # The measures of a line that are summed per side, with the name of each sum.
 YARD_SUMS = {"passing_yards": "team_pass_yards", "rushing_yards": "team_rush_yards"}
@@ -114,8 +114,15 @@ def metrics_of(totals: DataFrame) -> DataFrame:
 
 
 def join_top_player(metrics: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach to each of a team's sides its top player of the week in :func:`side_totals`."""
-    return join_lookup(metrics, best_per_team_week(totals, F.col("best_line")), TEAM_WEEK, "left")
+    """Attach to each of a team's sides its top player of the week in :func:`side_totals`.
+
+    The top players are joined in the tasks that pick them, unless a team has so many sides in a
+    week that Spark must be able to split them. The totals are read twice, so they should be stored.
+    """
+    best = best_per_team_week(totals, F.col("best_line"))
+    if has_crowds(totals):
+        return join_lookup(metrics, best, TEAM_WEEK, "left")
+    return metrics.join(best, list(TEAM_WEEK), "left")
 
 
 def with_pass_share(sides: DataFrame) -> DataFrame:

@@ -56,6 +56,11 @@ def by_team_week(
     return dealt(rows.where(~in_crowd)).unionByName(crowded(rows.where(in_crowd)))
 
 
+def has_crowds(rows: DataFrame) -> bool:
+    """Whether a team's week may have too many rows to share a task. They are counted at once."""
+    return any(week.crowds for week in _count_weeks(rows))
+
+
 def _count_weeks(rows: DataFrame) -> list[Row]:
     """For each week's ``slot``: its team slots that are ``crowds``, and the others' ``size``."""
     return sorted(
