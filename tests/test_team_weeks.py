@@ -15,7 +15,7 @@ from yardmart.operators.normalize import normalize_player_stats
 from yardmart.plans import refresh
 from yardmart.plans.ingest import load_lines
 from yardmart.plans.load import load_weeks
-from yardmart.queries import core, marts, streams
+from yardmart.queries import core, loads, marts, streams
 from yardmart.runtime import checkpoint, session_settings
 from yardmart.sources.store import Store
 from yardmart.weeks import Weeks
@@ -202,3 +202,8 @@ def test_top_players_are_shuffled_again_only_for_crowds(stats, no_broadcasts, mo
     assert [len(shuffles(plain)), len(shuffles(splittable))] == [2, 3]
     assert plain.columns == splittable.columns
     assert_same_rows(plain, splittable)
+
+
+def test_scheduled_runs_store_volatility_from_the_tasks_that_compute_it(spark, odd_feeds, written):
+    loads.load_changed_weeks(spark, odd_feeds)
+    assert "REBALANCE" not in str(written[VOLATILITY.name])
