@@ -207,3 +207,12 @@ def test_top_players_are_shuffled_again_only_for_crowds(stats, no_broadcasts, mo
 def test_scheduled_runs_store_volatility_from_the_tasks_that_compute_it(spark, odd_feeds, written):
     loads.load_changed_weeks(spark, odd_feeds)
     assert "REBALANCE" not in str(written[VOLATILITY.name])
+
+
+def test_a_week_loaded_again_is_compressed_tightly_beside_older_files(stats, store):
+    with session_settings(store.spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        load_lines(store, stats)
+    lines = normalize_player_stats(stats)
+    store.replace_weeks(LINES, lines, Weeks.of(2025, 2), gathered=True)
+    assert codecs(store, LINES) == {"snappy", "zstd"}
+    assert_same_rows(store.read(LINES), lines)
