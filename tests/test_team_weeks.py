@@ -15,7 +15,8 @@ from yardmart.operators.normalize import normalize_player_stats
 from yardmart.plans import refresh
 from yardmart.plans.ingest import load_lines
 from yardmart.plans.load import load_weeks
-from yardmart.queries import core, loads, marts, streams
+from yardmart.quality import tables
+from yardmart.queries import audits, core, loads, marts, streams
 from yardmart.runtime import checkpoint, session_settings
 from yardmart.sources.store import Store
 from yardmart.weeks import Weeks
@@ -216,3 +217,18 @@ def test_a_week_loaded_again_is_compressed_tightly_beside_older_files(stats, sto
     store.replace_weeks(LINES, lines, Weeks.of(2025, 2), gathered=True)
     assert codecs(store, LINES) == {"snappy", "zstd"}
     assert_same_rows(store.read(LINES), lines)
+
+
+def test_lines_of_scheduled_teams_are_not_searched_for_variants(spark, stats):
+    schedule = spark.range(99).selectExpr(
+        "2025 AS season", "1 AS week", "'T' || id AS home_team", "'T' || (id + 99) AS away_team"
+    )
+    lines = stats.union(stats.where("team = 'T0'").withColumn("season", F.lit(2024)))
+    unscheduled = lines.where("season = 2024 OR team IN ('T198', 'T199')")
+    assert_same_rows(tables.variant_candidates(schedule, lines), unscheduled)
+
+
+def test_variants_too_many_to_broadcast_are_all_found(spark, odd_feeds, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 0)
+    variants = audits.team_code_variants(spark, odd_feeds)
+    assert_matches_sql(variants, audits.TEAM_CODE_VARIANTS_SQL, odd_feeds)

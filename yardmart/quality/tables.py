@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from yardmart.analysis.games import scheduled_sides
 from yardmart.model import GAMES, LINES, METRICS, SIDE, TEAM_SEASON, TEAM_WEEK, WEEK
 from yardmart.operators.hot_keys import join_lookup
+from yardmart.operators.repeats import MAX_BROADCAST_KEYS
+from yardmart.runtime import checkpoint
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -65,6 +67,21 @@ def reconcile_passes(metrics: DataFrame) -> DataFrame:
     ).where("yard_gap != 0 OR td_gap != 0")
 
 
+def variant_candidates(schedule: DataFrame, lines: DataFrame) -> DataFrame:
+    """Keep every line that can count in :func:`team_code_variants`, and as few others as is cheap.
+
+    The hashes of the codes that the schedule lacks are broadcast, which drops the other lines
+    before any shuffle. If those codes are too many for that, all lines are kept.
+    """
+    code = F.xxhash64(*TEAM_SEASON)
+    scheduled = scheduled_sides(schedule).select(*TEAM_SEASON).distinct()
+    unknown = lines.select(*TEAM_SEASON).distinct().join(scheduled, list(TEAM_SEASON), "anti")
+    codes = checkpoint(unknown.select(code.alias("unknown_code")))
+    if codes.count() > MAX_BROADCAST_KEYS:
+        return lines
+    return lines.join(F.broadcast(codes), code == F.col("unknown_code"), "semi")
+
+
 def team_code_variants(schedule: DataFrame, totals: DataFrame) -> DataFrame:
     """List team codes that only the statistics use, with the sides and yards filed under them.
 

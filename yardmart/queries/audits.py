@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yardmart.operators.feed_marts import FeedMarts
 from yardmart.operators.marts import YARD_SUMS, team_week_metrics
 from yardmart.operators.normalize import normalize_games, normalize_player_stats
 from yardmart.quality import feeds, tables
@@ -94,8 +95,9 @@ FROM metrics ANTI JOIN sides USING (season, week, team, opponent)
 
 def team_code_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Team codes that the schedule does not know, each with the team that was likely meant."""
-    totals = feed_marts(spark, sf_dir).totals(YARD_SUMS)
-    return tables.team_code_variants(game_schedule(spark, sf_dir), totals)
+    schedule = game_schedule(spark, sf_dir)
+    lines = tables.variant_candidates(schedule, feed_marts(spark, sf_dir).lines)
+    return tables.team_code_variants(schedule, FeedMarts(lines).totals(YARD_SUMS))
 
 
 TEAM_CODE_VARIANTS_SQL = f"""
