@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import league
 from tests.support import assert_matches_sql, assert_same_rows
-from yardmart.model import INSIGHTS, LINES, METRICS, TEAM_WEEK, VOLATILITY
+from yardmart.model import INSIGHTS, LINES, LOADED_TABLES, METRICS, TEAM_WEEK, VOLATILITY
 from yardmart.operators import repeats, team_weeks
 from yardmart.operators.feed_marts import FeedMarts
 from yardmart.operators.marts import join_top_player, metrics_of, side_totals
@@ -232,3 +232,9 @@ def test_variants_too_many_to_broadcast_are_all_found(spark, odd_feeds, monkeypa
     monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 0)
     variants = audits.team_code_variants(spark, odd_feeds)
     assert_matches_sql(variants, audits.TEAM_CODE_VARIANTS_SQL, odd_feeds)
+
+
+def test_a_load_compresses_all_its_tables_tightly(tmp_path):
+    feeds = league.schedule(), league.stats()
+    store = load_weeks(*feeds, league.SEASON, "1-3", tmp_path, tmp_path / "reports", until="marts")
+    assert [codecs(store, table) for table in LOADED_TABLES] == [{"zstd"}] * 5
