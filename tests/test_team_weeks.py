@@ -16,7 +16,7 @@ from yardmart.plans import refresh
 from yardmart.plans.ingest import load_lines
 from yardmart.plans.load import load_weeks
 from yardmart.quality import tables
-from yardmart.queries import audits, core, loads, marts, streams
+from yardmart.queries import audits, core, loads, marts, reloads, streams
 from yardmart.runtime import checkpoint, session_settings
 from yardmart.sources.store import Store
 from yardmart.weeks import Weeks
@@ -238,3 +238,9 @@ def test_a_load_compresses_all_its_tables_tightly(tmp_path):
     feeds = league.schedule(), league.stats()
     store = load_weeks(*feeds, league.SEASON, "1-3", tmp_path, tmp_path / "reports", until="marts")
     assert [codecs(store, table) for table in LOADED_TABLES] == [{"zstd"}] * 5
+
+
+def test_the_impact_of_a_reload_stores_only_what_it_compares(spark, odd_feeds):
+    stored = re.findall("Scan ExistingRDD.*", plan_of(reloads.reload_impact(spark, odd_feeds)))
+    assert stored
+    assert not re.search("top_player_id|top_player_position|share", str(stored))

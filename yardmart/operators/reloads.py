@@ -13,6 +13,10 @@ from yardmart.weeks import FIRST_WEEK, LAST_WEEK, Weeks, collect_calendar
 
 DEVIATION_TOLERANCE = 1e-6
 
+_FIGURES = ("team_pass_yards", "team_rush_yards", "top_player_name", "top_player_yards")
+# With the deviation that follows from them, these are all that `mart_changes` reads.
+COMPARED_COLUMNS = (*SIDE, *_FIGURES, "team_total_yards")
+
 
 def rejection() -> Column:
     """Why a request cannot be applied; null for a valid one."""
@@ -73,11 +77,8 @@ def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """List the sides that were ``added``, ``removed``, ``changed`` or moved ``volatility_only``."""
 
     def state(mart: DataFrame, name: str) -> DataFrame:
-        figures = F.struct(
-            "team_pass_yards", "team_rush_yards", "top_player_name", "top_player_yards"
-        )
         side = F.struct(
-            figures.alias("figures"),
+            F.struct(*_FIGURES).alias("figures"),
             F.col("team_total_yards").alias("total"),
             F.col("rolling_std_total_yards").alias("deviation"),
         )

@@ -8,7 +8,7 @@ from yardmart.model import LINES, WEEK
 from yardmart.operators.feed_marts import FeedMarts
 from yardmart.operators.marts import with_trend
 from yardmart.operators.normalize import normalize_player_stats
-from yardmart.operators.reloads import Corrections, mart_changes
+from yardmart.operators.reloads import COMPARED_COLUMNS, Corrections, mart_changes
 from yardmart.plans.load import load_weeks, reload_weeks
 from yardmart.plans.pack import publish_view
 from yardmart.plans.refresh import refresh_weeks, store_marts, write_reports
@@ -113,8 +113,9 @@ def reload_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     corrections, reloaded = _corrections(spark, sf_dir)
     feed = FeedMarts.of(player_stats(spark, sf_dir), corrections.weeks.whole_seasons())
-    old = checkpoint(feed.insights())
-    new = corrections.replace(old, checkpoint(FeedMarts.of(reloaded).insights()))
+    old = checkpoint(feed.insights().select(*COMPARED_COLUMNS))
+    corrected = checkpoint(FeedMarts.of(reloaded).insights().select(*COMPARED_COLUMNS))
+    new = corrections.replace(old, corrected)
     return mart_changes(with_trend(old), with_trend(new))
 
 
