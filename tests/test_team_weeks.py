@@ -244,3 +244,9 @@ def test_the_impact_of_a_reload_stores_only_what_it_compares(spark, odd_feeds):
     stored = re.findall("Scan ExistingRDD.*", plan_of(reloads.reload_impact(spark, odd_feeds)))
     assert stored
     assert not re.search("top_player_id|top_player_position|share", str(stored))
+
+
+def test_a_resumed_load_shuffles_no_lines_or_volatility_for_layout(spark, odd_feeds, written):
+    loads.backfill_resume(spark, odd_feeds)
+    assert list(map(len, written[LINES.name])) == [1]
+    assert "REBALANCE" not in str(written[VOLATILITY.name])
