@@ -250,3 +250,9 @@ def test_a_resumed_load_shuffles_no_lines_or_volatility_for_layout(spark, odd_fe
     loads.backfill_resume(spark, odd_feeds)
     assert list(map(len, written[LINES.name])) == [1]
     assert "REBALANCE" not in str(written[VOLATILITY.name])
+
+
+def test_dependency_flags_shuffle_sides_and_top_players_once_each(spark, odd_feeds, no_broadcasts):
+    flags = marts.dependency_flag(spark, odd_feeds)
+    assert len(shuffles(flags)) == 2
+    assert_matches_sql(flags, marts.DEPENDENCY_FLAGS_SQL, odd_feeds)
