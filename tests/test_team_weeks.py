@@ -15,6 +15,7 @@ from yardmart.operators.normalize import normalize_player_stats
 from yardmart.plans import refresh
 from yardmart.plans.ingest import load_lines
 from yardmart.plans.load import load_weeks
+from yardmart.plans.status import check_reports
 from yardmart.quality import tables
 from yardmart.queries import audits, core, loads, marts, reloads, streams
 from yardmart.runtime import checkpoint, session_settings
@@ -256,3 +257,21 @@ def test_dependency_flags_shuffle_sides_and_top_players_once_each(spark, odd_fee
     flags = marts.dependency_flag(spark, odd_feeds)
     assert len(shuffles(flags)) == 2
     assert_matches_sql(flags, marts.DEPENDENCY_FLAGS_SQL, odd_feeds)
+
+
+def test_reports_rank_sides_in_splits_that_follow_their_number(stats, store, tmp_path, monkeypatch):
+    largest, weekly_reports = [], refresh.weekly_reports
+
+    def note_and_rank(weeks, metrics, insights, *others):
+        largest.append(largest_task(insights))
+        return weekly_reports(weeks, metrics, insights, *others)
+
+    monkeypatch.setattr(team_weeks, "_MOST_ROWS_PER_TASK", 50)
+    monkeypatch.setattr(refresh, "weekly_reports", note_and_rank)
+    weeks, folder = Weeks.of(2025, "1-2"), tmp_path / "reports"
+    refresh.store_marts(store, FeedMarts.of(stats), weeks)
+    with session_settings(store.spark, {"spark.sql.files.minPartitionNum": "1"}):
+        refresh.write_reports(store, weeks, folder)
+        assert [report.stale for report in check_reports(store, folder).collect()] == [False, False]
+    assert len(largest) == 2
+    assert max(largest) < 100

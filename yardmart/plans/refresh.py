@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +19,19 @@ from yardmart.sources.store import Store
 from yardmart.weeks import Weeks
 
 
+def small_splits(stored: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, read tables as long as this one in splits that a task can sort in memory.
+
+    Rows take many times their size on disk, so they are counted to size the splits.
+    """
+    splits = str(tasks_for(stored.sparkSession, stored.count()))
+    return session_settings(stored.sparkSession, {"spark.sql.files.minPartitionNum": splits})
+
+
 def stored_totals(store: Store, weeks: Weeks | None = None) -> DataFrame:
     """Read the weeks' stored lines once, into the side totals from which all marts follow."""
     lines = store.read(LINES, weeks)
-    # A task sorts all the lines of its split, which take many times their size on disk.
-    splits = str(tasks_for(store.spark, lines.count()))
-    with session_settings(store.spark, {"spark.sql.files.minPartitionNum": splits}):
+    with small_splits(lines):
         return checkpoint(marts.side_totals(lines))
 
 
@@ -93,4 +101,5 @@ def write_reports(
     store: Store, weeks: Weeks, folder: AnyPath, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> None:
     """Write the weeks' report files. Those of other weeks keep their text."""
-    write_report_files(stored_reports(store, weeks, thresholds), folder)
+    with small_splits(store.read(METRICS, weeks)):
+        write_report_files(stored_reports(store, weeks, thresholds), folder)

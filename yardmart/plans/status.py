@@ -21,7 +21,8 @@ from yardmart.model import (
 )
 from yardmart.operators import marts
 from yardmart.operators.leaderboards import comparable
-from yardmart.plans.refresh import stored_reports, stored_totals
+from yardmart.plans.refresh import small_splits, stored_reports, stored_totals
+from yardmart.runtime import checkpoint
 from yardmart.sources.files import AnyPath
 from yardmart.sources.report_files import read_report_files
 from yardmart.sources.store import MissingTableError, Store
@@ -100,7 +101,9 @@ def check_reports(
     A reload rewrites only its own weeks' reports, yet it can shift later weeks' volatility.
     """
     files = read_report_files(store.spark, report_folder)
-    fresh = stored_reports(store, Weeks.found_in(files), thresholds)
+    weeks = Weeks.found_in(files)
+    with small_splits(store.read(METRICS, weeks)):
+        fresh = checkpoint(stored_reports(store, weeks, thresholds))
     return files.join(fresh.select(*WEEK, F.col("markdown").alias("fresh")), list(WEEK)).select(
         *files.columns, (F.col("markdown") != F.col("fresh")).alias("stale")
     )
