@@ -1,17 +1,19 @@
 """Streaming jobs against the batch operators, with scrambled arrivals, crashes and restarts."""
 
 import random
+from collections import defaultdict
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import odd_feeds
 from tests.support import arrow_table, assert_same_rows, frame, rows_of
 from yardmart.analysis.games import box_scores
 from yardmart.model import INSIGHTS, LINES, METRICS
-from yardmart.operators import repeats
+from yardmart.operators import repeats, team_weeks
 from yardmart.operators.feed_marts import FeedMarts
 from yardmart.operators.normalize import normalize_player_stats
 from yardmart.quality.feeds import daily_arrivals
@@ -82,6 +84,24 @@ def lines():
     return scrambled
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """By table or journal, an accumulator of the rows that all scans of it have produced."""
+    counts, read = defaultdict(lambda: spark.sparkContext.accumulator(0)), Store.read
+
+    def counted_read(store, table, weeks=None):
+        count = counts[table.name]
+
+        def tally():
+            count.add(1)
+            return True
+
+        return read(store, table, weeks).where(F.udf(tally, "boolean").asNondeterministic()())
+
+    monkeypatch.setattr(Store, "read", counted_read)
+    return counts
+
+
 def batch_insights(feed):
     return FeedMarts.of(feed).insights()
 
@@ -156,6 +176,37 @@ def line(week, player, yards, request_id=None, team="AAA"):
     return {**side, "player_id": player, "passing_yards": yards, "request_id": request_id}
 
 
+@pytest.mark.parametrize("crowd", [2, 50_000])
+def test_a_batch_scans_the_stored_lines_once(stats, store, run, rows_read, monkeypatch, crowd):
+    monkeypatch.setattr(team_weeks, "_CROWD", crowd)
+    stats.drop([line(1, "p1", 10), line(1, "p2", 20), line(1, "p3", 30, team="CCC")])
+    jobs.stream_lines(stats.stream, store, run).awaitTermination()
+    stats.drop([line(1, "p1", 10), line(1, "p4", 40, team="CCC")])
+    jobs.stream_lines(stats.stream, store, run).awaitTermination()
+
+    assert rows_read[LINES.name].value == 3
+    assert rows_of(store.read(LINES), "player_id") == [("p1",), ("p2",), ("p3",), ("p4",)]
+
+
+def test_the_line_stream_takes_nulls_repeats_and_empty_batches(stats, store, run):
+    nameless = [line(1, None, None, team=None), line(1, "", 0, team=None)]
+    for batch in (
+        [],
+        nameless * 2,
+        [*nameless, line(1, None, 0, team=None)],
+        [line(None, "p1", 5), line(19, "p1", 5)],
+        [line(2, "p1", 5, team=""), line(2, "p1", 6, team="")],
+    ):
+        stats.drop(batch)
+        jobs.stream_lines(stats.stream, store, run).awaitTermination()
+    assert rows_of(store.read(LINES), "week", "team", "player_id", "passing_yards") == [
+        (1, None, None, 0),
+        (1, None, "", 0),
+        (2, "", "p1", 5),
+        (2, "", "p1", 6),
+    ]
+
+
 def test_a_late_flood_of_one_line_recomputes_only_its_own_team(spark, stats, store, run):
     stats.drop([line(week, "p1", 10, team=team) for week in (1, 2, 3) for team in ("AAA", "CCC")])
     jobs.stream_trends(stats.stream, store, run).awaitTermination()

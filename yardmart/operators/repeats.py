@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from yardmart.model import TEAM_WEEK, WEEK
 from yardmart.operators.team_weeks import TASK, by_team_week
+from yardmart.runtime import checkpoint
 
 # As hashes, this many keys make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -77,11 +78,12 @@ def rows_near(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> Dat
     """The stored rows whose ``keys``, among them ``team``, hash like those of an arrived row.
 
     The range of the arrived teams reaches the scan. Few enough hashes are broadcast, which drops
-    the other rows before any shuffle.
+    the other rows before any shuffle. Their number only picks the join, so an estimate will do.
     """
     cluster = F.xxhash64(*keys).alias("cluster")
-    clusters = arrived.select(cluster, "team").distinct()
-    count, first, last = clusters.agg(F.count("*"), F.min("team"), F.max("team")).first()
+    clusters = arrived.select(cluster).distinct()
+    extent = arrived.agg(F.approx_count_distinct(cluster), F.min("team"), F.max("team"))
+    count, first, last = extent.first()
     in_range = stored.where(F.col("team").between(first, last) | F.col("team").isNull())
     clusters = F.broadcast(clusters) if count <= MAX_BROADCAST_KEYS else clusters
     return in_range.select("*", cluster).join(clusters, "cluster", "semi").drop("cluster")
@@ -91,16 +93,20 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame, clustered_by: Sequence[st
     """The distinct rows of ``arrived`` that ``stored`` lacks, with nulls counting as equal.
 
     If clustered by team and week, they come gathered like those of :func:`distinct_lines`.
+    ``stored`` is scanned once.
     """
-    stored = rows_near(stored, arrived, clustered_by)
-    seen = stored.select(*arrived.columns, F.lit(True).alias("seen"))
-    both = seen.union(arrived.select("*", F.lit(False)))
+    gathered = set(TEAM_WEEK) <= set(clustered_by)
+    near = rows_near(stored, arrived, clustered_by).select(*arrived.columns)
+    if gathered:
+        # Gathering goes over its rows to count them, to deal them, and once more for crowds.
+        near = checkpoint(near)
+    both = near.withColumn("seen", F.lit(True)).union(arrived.select("*", F.lit(False)))
 
     def unseen(rows: DataFrame, *within: str) -> DataFrame:
         copies = rows.groupBy(*within, F.struct(*arrived.columns).alias("row"))
         return copies.agg(F.max("seen").alias("seen")).where("NOT seen").select("row.*")
 
-    if not set(TEAM_WEEK) <= set(clustered_by):
+    if not gathered:
         return unseen(both)
     return by_team_week(
         both, lambda rows: unseen(rows, TASK), lambda crowd: unseen(crowd).hint("rebalance", *WEEK)
