@@ -33,6 +33,16 @@ def test_one_machine_falls_back_to_a_temporary_folder(monkeypatch, tmp_path):
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
+def test_cached_rows_of_one_large_key_are_split_and_freed_afterwards(spark):
+    one_week = spark.range(0, 20_000, 1, 4).selectExpr("id", "id DIV 20000 AS week")
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    with runtime.session_settings(spark, small_tasks):
+        with runtime.cached(one_week.hint("rebalance", "week")) as rows:
+            assert rows.storageLevel.useDisk
+            assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert not rows.storageLevel.useDisk
+
+
 def test_scratch_folders_are_new_and_inside_the_shared_one(spark):
     shared = Path(urlparse(runtime.shared_folder(spark)).path)
     first, second = (Path(urlparse(str(runtime.scratch_folder(spark))).path) for _ in range(2))

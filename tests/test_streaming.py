@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import odd_feeds
 from tests.support import arrow_table, assert_same_rows, frame, rows_of
 from yardmart.analysis.games import box_scores
-from yardmart.model import INSIGHTS, LINES, METRICS
+from yardmart.model import INSIGHTS, LINES, METRICS, WEEK
 from yardmart.operators import repeats, team_weeks
 from yardmart.operators.feed_marts import FeedMarts
 from yardmart.operators.normalize import normalize_player_stats
@@ -207,6 +207,32 @@ def test_the_line_stream_takes_nulls_repeats_and_empty_batches(stats, store, run
     ]
 
 
+def test_box_scores_sum_odd_lines_without_reading_them_back(
+    spark, tmp_path, stats, store, run, rows_read
+):
+    schedule = Landing(spark, tmp_path / "schedule", feeds.SCHEDULE_SCHEMA)
+    schedule.drop([(2025, 1, home, "BBB", 7, 3) for home in ("AAA", "AAA", "CCC", None)])
+    stats.drop([line(1, None, 10), line(1, None, 10), line(1, "p1", None, team="CCC")])
+    jobs.stream_box_scores(schedule.stream, stats.stream, store, run).awaitTermination()
+    stats.drop([line(1, None, 10), line(1, "", 10), line(1, "p1", 99, team=None)])
+    jobs.stream_box_scores(schedule.stream, stats.stream, store, run).awaitTermination()
+
+    assert rows_read["seen"].value == 1
+    assert rows_of(store.read(jobs.BOX_SCORES).drop(*WEEK)) == [
+        ("AAA", "BBB", 7, 3, 20, None, 1.0, None),
+        ("CCC", "BBB", 7, 3, 0, None, None, None),
+    ]
+
+
+def test_rows_hashed_early_keep_the_fingerprints_that_journals_hold():
+    rows = frame("team string, id string, yards int", [("A", None, 1), ("A", "", 1), ("B", "p", 0)])
+    early = repeats.hash_details(rows, ["team"], ["yards"])
+    halves = [f"xxhash64({half}, id, id IS NULL) AS hash_{half}" for half in (1, 2)]
+    expected = rows.where("yards != 0").selectExpr("team", "yards", *halves)
+    assert rows_of(early.where("yards = 0")) == [("B", 0, None, None)]
+    assert_same_rows(repeats.fingerprints(early, ["team"], ["yards"]), expected)
+
+
 def test_a_late_flood_of_one_line_recomputes_only_its_own_team(spark, stats, store, run):
     stats.drop([line(week, "p1", 10, team=team) for week in (1, 2, 3) for team in ("AAA", "CCC")])
     jobs.stream_trends(stats.stream, store, run).awaitTermination()

stream_game_box_scores: work out a batch's fingerprints once

Symptom: Each batch hashed its lines again for every use, shuffled the new fingerprints a second time to write them, and read them back from the journal to sum them.
Evidence: On 4.8 million lines, 2.9 million of the 24,191,782 rows read were fingerprints that the batch had just written, and the cached batch held all 17 columns of a line.
Fix: Hash the lines before the batch is cached, and write both journals from one result that is already gathered by week and is freed with the batch. The journals keep their format.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1599 -> 1458 s, shuffle 4.41 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 31.63 -> 18.18 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 201 -> 315 MB; at 6 GB of input CPU 6976 -> 6166 s, shuffle 31.22 -> 24.90 GB, spill 1.26 -> 0.00 GB, read 191.41 -> 109.52 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 1108 -> 872 MB; with hot keys, at 1 GB of input CPU 2110 -> 1751 s, shuffle 6.99 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 38.26 -> 20.53 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -17,6 +17,7 @@ from yardmart.runtime import checkpoint
 
 # As hashes, this many keys make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
+_HASH_HALVES = ("hash_1", "hash_2")
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -65,13 +66,26 @@ def summable(
     )
 
 
-def fingerprints(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Reduce the rows that add something to keys, amounts and a 128-bit hash of all the rest."""
+def hash_details(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Reduce rows to keys, amounts and a 128-bit hash of the rest, null where a row adds nothing.
+
+    Rows that were reduced before keep their hash.
+    """
+    if set(_HASH_HALVES) <= set(rows.columns):
+        return rows.select(*keys, *amounts, *_HASH_HALVES)
     others = [F.col(name) for name in rows.columns if name not in (*keys, *amounts)]
     # Hashing skips nulls, so their places are hashed too.
     hashed = [*others, *(column.isNull() for column in others)]
-    halves = [F.xxhash64(F.lit(half), *hashed).alias(f"hash_{half}") for half in (1, 2)]
-    return rows.where(_adds_something(amounts)).select(*keys, *amounts, *halves)
+    halves = [
+        F.when(_adds_something(amounts), F.xxhash64(F.lit(half), *hashed)).alias(name)
+        for half, name in enumerate(_HASH_HALVES, 1)
+    ]
+    return rows.select(*keys, *amounts, *halves)
+
+
+def fingerprints(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Reduce the rows that add something to keys, amounts and a 128-bit hash of all the rest."""
+    return hash_details(rows, keys, amounts).where(_adds_something(amounts))
 
 
 def rows_near(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:

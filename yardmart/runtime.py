@@ -103,6 +103,22 @@ def scratch_table(rows: DataFrame, partitioning: Sequence[str] = ()) -> DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for all jobs within the block, and free their space afterwards.
+
+    What does not fit the executors' memory goes to their disks.
+    """
+    # By default, a cached plan leaves a large partition of its last shuffle in one task.
+    resizing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, resizing):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs at once, so that one uses the executors another leaves idle.
 

@@ -164,12 +164,12 @@ def stream_box_scores(
     """Keep ``mart_game_box_scores`` current from two streams, whichever has a game first."""
     totals = RunningTotals(store.spark, run, marts.YARD_SUMS)
     scores = Journal(store.spark, run, "scores", order=())
-    lines = conform_lines(stats).where(marts.names_both_teams())
+    lines = totals.narrowed(conform_lines(stats).where(marts.names_both_teams()))
 
     def write(arrived: DataFrame, batch: int) -> None:
         games = played_games(arrived)
         scores.record(games, batch)
-        changed = totals.add(arrived.where(marts.names_both_teams()).select(*LINES.columns), batch)
+        changed = totals.add(arrived.where(marts.names_both_teams()).select(*lines.columns), batch)
         changed |= Weeks.found_in(games)
         current = box_scores(scores.read(changed), totals.current(changed))
         store.replace_weeks(BOX_SCORES, current, changed)

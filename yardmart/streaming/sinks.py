@@ -66,10 +66,13 @@ class Journal:
         self._store = Store(spark, run.folder)
         self._table = Table(name, schema_of(), (*WEEK, "batch"), order)
 
-    def record(self, rows: DataFrame, batch: int) -> None:
-        """Note a batch's rows, in place of what an earlier attempt at it noted."""
+    def record(self, rows: DataFrame, batch: int, *, gathered: bool = False) -> None:
+        """Note a batch's rows, in place of what an earlier attempt at it noted.
+
+        Rows that come ``gathered`` by week are written as they lie.
+        """
         entries = rows.withColumn("batch", F.lit(batch).cast("long"))
-        self._store.replace_present(self._table, entries)
+        self._store.replace_present(self._table, entries, gathered=gathered)
 
     def read(self, weeks: Weeks) -> DataFrame | None:
         """All entries about the weeks, or ``None`` if nothing was ever noted."""

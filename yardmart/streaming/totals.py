@@ -7,9 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardmart.model import SIDE
+from yardmart.model import SIDE, WEEK
 from yardmart.operators.marts import measure_sums
-from yardmart.operators.repeats import distinct_rows, fingerprints, rows_near, unseen_rows
+from yardmart.operators.repeats import (
+    distinct_rows,
+    fingerprints,
+    hash_details,
+    rows_near,
+    unseen_rows,
+)
+from yardmart.runtime import cached
 from yardmart.streaming.sinks import Journal, StreamRun
 from yardmart.weeks import Weeks
 
@@ -33,22 +40,26 @@ class RunningTotals:
         self._seen, self._added = Journal(spark, run, "seen"), Journal(spark, run, "added")
         self._sums, self._key, self._least = sums, key, least
 
+    def narrowed(self, lines: DataFrame) -> DataFrame:
+        """Cut lines down to what :meth:`add` needs, so that a stream caches smaller batches."""
+        return lines if self._least else hash_details(lines, self._key, list(self._sums))
+
     def add(self, lines: DataFrame, batch: int) -> Weeks:
         """Take in a batch, possibly for the second time, and name the weeks that it touches."""
         weeks, arrived = Weeks.found_in(lines), fingerprints(lines, self._key, list(self._sums))
         if (seen := self._seen.read(weeks)) is None:
-            self._seen.record(distinct_rows(arrived), batch)
+            new = distinct_rows(arrived).hint("rebalance", *WEEK)
         else:
-            earlier = seen.where(F.col("batch") < batch)
-            self._seen.record(unseen_rows(arrived, earlier, self._key), batch)
-        new = self._seen.read(weeks).where(F.col("batch") == batch)
+            new = unseen_rows(arrived, seen.where(F.col("batch") < batch), self._key)
         touched = lines.withColumns(self._least).select(*self._key, *self._least)
         added = (
             touched.unionByName(new.select(*self._key, *self._sums), allowMissingColumns=True)
             .groupBy(*self._key)
             .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in self._sums], *self._minima())
         )
-        self._added.record(added, batch)
+        with cached(new):
+            self._added.record(added, batch)
+            self._seen.record(new, batch, gathered=True)
         return weeks
 
     def current(self, weeks: Weeks, only: DataFrame | None = None) -> DataFrame | None:
