@@ -254,6 +254,40 @@ def test_a_late_flood_of_one_line_recomputes_only_its_own_team(spark, stats, sto
     ]
 
 
+def test_trends_note_only_changed_rows_and_do_not_read_them_back(
+    spark, stats, store, run, rows_read
+):
+    stats.drop([line(1, None, None), *[line(week, None, 10) for week in (3, 4, 5)] * 2])
+    jobs.stream_trends(stats.stream, store, run).awaitTermination()
+    stats.drop([line(1, None, 0), line(2, "", 4), line(5, None, 10), line(5, "p1", 9, team=None)])
+    jobs.stream_trends(stats.stream, store, run).awaitTermination()
+
+    assert rows_read["trends"].value == 4
+    noted = Journal(spark, run, "trends").read(Weeks.of(2025))
+    assert rows_of(noted.where("batch = 1"), "week") == [(2,), (3,), (4,)]
+    assert rows_of(store.read(jobs.TRENDS), "week", "team_total_yards", "wow_change") == [
+        (1, 0, None),
+        (2, 4, 4),
+        (3, 10, 6),
+        (4, 10, 0),
+        (5, 10, 0),
+    ]
+
+
+def test_a_repeated_batch_finds_the_same_changes(spark, run):
+    journal, columns = Journal(spark, run, "totals"), "season int, week int, team string, yards int"
+    journal.record(frame(columns, [(2025, 1, team, None) for team in "ABC"]), 0)
+    rows = frame(columns, [(2025, 1, "A", None), (2025, 1, "B", 2), (2025, 1, "D", None)])
+    journal.record(rows.where("team = 'B'"), 1)
+    latest = journal.overlay(rows, [*WEEK, "team"], Weeks.of(2025), 1)
+    assert rows_of(latest, "team", "yards", "changed") == [
+        ("A", None, False),
+        ("B", 2, True),
+        ("C", None, False),
+        ("D", None, True),
+    ]
+
+
 def test_a_request_that_brings_no_file_still_clears_its_week(spark, tmp_path, store, run):
     original = frame(odd_feeds.STATS, [line(week, "p1", 1) for week in (1, 2, 3)])
     store.replace_present(METRICS, FeedMarts.of(original).metrics())

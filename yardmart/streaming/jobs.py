stream_rolling_volatility: journal only the trend rows that change

Symptom: Each batch journaled all rows of its teams in the weeks it rewrote, changed or not, then read them back with all their earlier versions.
Evidence: On 4.8 million lines, three batches wrote 1,293,814 journal rows for a table of 612,150, and read 2.2 million back.
Fix: Lay the recomputed rows over the earlier entries once, write the table from that result, and journal only what is new or differs. The stream also caches its lines already hashed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1616 -> 1554 s, shuffle 5.17 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 24.19 -> 12.79 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 226 -> 315 MB; at 6 GB of input CPU 7173 -> 6319 s, shuffle 37.08 -> 30.46 GB, spill 3.02 -> 0.00 GB, read 146.13 -> 76.76 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 1108 -> 582 MB; with hot keys, at 1 GB of input CPU 2400 -> 2273 s, shuffle 9.40 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 30.02 -> 15.84 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 436 -> 427 MB.

@@ -7,8 +7,7 @@ started query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from yardmart.analysis.games import box_scores, played_games
@@ -38,7 +37,7 @@ from yardmart.operators.normalize import conform_lines
 from yardmart.operators.reloads import Corrections
 from yardmart.operators.repeats import distinct_lines, unseen_rows
 from yardmart.quality.feeds import daily_arrivals
-from yardmart.runtime import checkpoint
+from yardmart.runtime import cached, checkpoint
 from yardmart.sources.store import Store
 from yardmart.streaming.sinks import Journal, StreamRun
 from yardmart.streaming.totals import RunningTotals
@@ -115,21 +114,22 @@ def stream_trends(stats: DataFrame, store: Store, run: StreamRun) -> StreamingQu
     """Keep each side's total, rolling deviation and change current in ``mart_team_week_trend``.
 
     A late line also moves the games after its own, so those weeks are repaired with it. Only the
-    teams that got a line are worked out again; the others' rows come from a journal.
+    teams that got a line are worked out again; the others' rows come from a journal of changes.
     """
     totals = RunningTotals(store.spark, run, marts.YARD_SUMS)
     trends = Journal(store.spark, run, "trends")
-    age = F.row_number().over(Window.partitionBy(*SIDE).orderBy(F.desc("batch")))
 
     def write(lines: DataFrame, batch: int) -> None:
         moved = totals.add(lines, batch).and_later()
         sides = totals.current(moved.whole_seasons(), only=lines.select(*TEAM_SEASON))
         fresh = marts.with_trend(checkpoint(sides)).where(moved.condition())
-        trends.record(fresh.select(*TRENDS.columns), batch)
-        latest = trends.read(moved).withColumn("age", age).where("age = 1")
-        store.replace_weeks(TRENDS, latest.select(*TRENDS.columns), moved)
+        with cached(trends.overlay(fresh.select(*TRENDS.columns), SIDE, moved, batch)) as latest:
+            store.replace_weeks(TRENDS, latest.drop("changed"), moved)
+            # The journal goes last: writing to it drops the cached rows that were read from it.
+            trends.record(latest.where("changed").drop("changed"), batch)
 
-    return run.start(conform_lines(stats).where(marts.names_both_teams()), "append", write)
+    arriving = totals.narrowed(conform_lines(stats).where(marts.names_both_teams()))
+    return run.start(arriving, "append", write)
 
 
 def stream_reloads(

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -77,3 +77,22 @@ class Journal:
     def read(self, weeks: Weeks) -> DataFrame | None:
         """All entries about the weeks, or ``None`` if nothing was ever noted."""
         return self._store.read_optional(self._table, weeks)
+
+    def overlay(self, rows: DataFrame, key: Sequence[str], weeks: Weeks, batch: int) -> DataFrame:
+        """The weeks' latest row per key, with a batch's rows laid over the earlier entries.
+
+        ``changed`` marks those of the batch that are new or differ. Only they need recording.
+        """
+        if (noted := self.read(weeks)) is None:
+            return rows.withColumn("changed", F.lit(True))
+        newest_first = Window.partitionBy(*key).orderBy(F.desc("batch"))
+        values = F.struct(*rows.drop(*key).columns)
+        as_before = values.eqNullSafe(F.lead(values).over(newest_first))
+        changed = (F.col("batch") == batch) & ~as_before
+        return (
+            noted.where(F.col("batch") < batch)
+            .unionByName(rows.withColumn("batch", F.lit(batch)))
+            .withColumns({"age": F.row_number().over(newest_first), "changed": changed})
+            .where("age = 1")
+            .select(*rows.columns, "changed")
+        )
